@@ -1,0 +1,38 @@
+"""A Spark session with the settings the jobs run best under, and helpers for sharing one."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+# These only affect speed and display. Results are the same in any session and time zone.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(name: str = "claimlake", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. The master and cluster size are left to ``spark-submit``."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark work at once, so that small tables fill the gaps large ones leave.
+
+    Results come in the order of ``items``. Every piece runs to its end before the first error
+    is raised, and each inherits the caller's job group so that it can be cancelled with it.
+    """
+    with ThreadPoolExecutor() as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [piece.result() for piece in pending]

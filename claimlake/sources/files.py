@@ -1,0 +1,74 @@
+"""The few file operations that the jobs need, on any file system Spark can reach."""
+
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def unique_name(label: str) -> str:
+    """A name that no other run will pick."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its file system in front."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if the folder is absent."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is delivered again: its size and time of change."""
+    system, location = _locate(spark, path)
+    return f"{system.getContentSummary(location).getLength()}@{system.getFileStatus(location).getModificationTime()}"
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all. It is an error if it exists."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{unique_name('draft')}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def create_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a new folder under ``parent``. That folder alone is removed when the application ends."""
+    folder = f"{parent.rstrip('/')}/{unique_name(label)}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder

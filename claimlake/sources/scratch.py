@@ -1,0 +1,37 @@
+"""Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimlake.sources import files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    return files.create_temporary_folder(spark, _shared_folder(spark), f"claimlake_{label}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from shared storage.
+
+    This cuts their lineage, lets several consumers each read only the columns they need, and
+    gives the planner a measured size on which to decide whether to broadcast them.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

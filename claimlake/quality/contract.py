@@ -1,0 +1,149 @@
+"""Data contracts: what a table promises its readers, and Spark queries that test the promise."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from claimlake.operators.frames import stack
+from claimlake.operators.skew import lookup
+
+
+@dataclass(frozen=True)
+class Field:
+    """One column of a contract. A null, or a NaN, can break only ``not_null``.
+
+    With ``coerce`` a column of another type is accepted if each of its values can be cast.
+    """
+
+    name: str
+    type: str = "string"
+    nullable: bool = False
+    unique: bool = False
+    minimum: float | None = None
+    maximum: float | None = None
+    allowed: tuple[str, ...] | None = None
+    pattern: str | None = None
+    coerce: bool = False
+
+
+@dataclass(frozen=True)
+class Contract:
+    """The columns that a table must have; it may have more. The first identifies a row in reports."""
+
+    table: str
+    fields: tuple[Field, ...]
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromDDL(", ".join(f"{field.name} {field.type}" for field in self.fields))
+
+
+@dataclass(frozen=True)
+class _RowRule:
+    column: str
+    name: str
+    broken: Column
+    value: Column
+
+    @property
+    def labels(self) -> list[Column]:
+        return _labels(self.column, self.name)
+
+
+def _labels(column: str, rule: str) -> list[Column]:
+    return [F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
+
+
+def _rules_for(field: Field, actual_type: str | None) -> Iterator[_RowRule]:
+    """The rules of a field that can be judged row by row. An absent or mistyped column fails in every row."""
+    if actual_type is None:
+        yield _RowRule(field.name, "present", F.lit(True), F.lit(None))
+        return
+    value = given = F.col(field.name)
+    if actual_type != field.type:
+        if not field.coerce:
+            yield _RowRule(field.name, "type", F.lit(True), F.lit(actual_type))
+            return
+        value = given.try_cast(field.type)
+        yield _RowRule(field.name, "type", given.isNotNull() & value.isNull(), given)
+    if field.type == "double":
+        value = F.nanvl(value, F.lit(None))
+
+    if not field.nullable:
+        yield _RowRule(field.name, "not_null", value.isNull(), value)
+    if field.minimum is not None or field.maximum is not None:
+        yield _RowRule(field.name, "range", (value < F.lit(field.minimum)) | (value > F.lit(field.maximum)), value)
+    if field.allowed is not None:
+        yield _RowRule(field.name, "allowed", ~value.isin(*field.allowed), value)
+    if field.pattern is not None:
+        yield _RowRule(field.name, "pattern", ~value.rlike(rf"\A(?:{field.pattern})\z"), value)
+
+
+def _row_rules(rows: DataFrame, contract: Contract) -> list[_RowRule]:
+    types = dict(rows.dtypes)
+    return [rule for field in contract.fields for rule in _rules_for(field, types.get(field.name))]
+
+
+def _unique_columns(rows: DataFrame, contract: Contract) -> list[str]:
+    return [field.name for field in contract.fields if field.unique and field.name in rows.columns]
+
+
+def coercions(rows: DataFrame, contract: Contract) -> dict[str, Column]:
+    """The casts that would give coercible columns their declared types; none if they have them."""
+    types = dict(rows.dtypes)
+    mistyped = [field for field in contract.fields if field.coerce and types.get(field.name, field.type) != field.type]
+    return {field.name: F.col(field.name).try_cast(field.type) for field in mistyped}
+
+
+def rule_report(rows: DataFrame, contract: Contract) -> DataFrame:
+    """One row per rule, with ``checked_rows`` and the number of ``violations``.
+
+    All row rules are counted in one pass without moving a row. Uniqueness shuffles its column alone.
+    """
+    reports = []
+    if rules := _row_rules(rows, contract):
+        counts = [F.struct(*rule.labels, F.count_if(rule.broken).alias("violations")) for rule in rules]
+        counted = rows.agg(F.count("*").alias("checked_rows"), F.array(*counts).alias("counts"))
+        reports.append(counted.select("checked_rows", F.inline("counts")))
+    for column in _unique_columns(rows, contract):
+        size = F.col("count")
+        repeats = F.when((size > 1) & F.col(column).isNotNull(), size)
+        reports.append(
+            rows.groupBy(column)
+            .count()
+            .agg(
+                F.coalesce(F.sum(size), F.lit(0)).alias("checked_rows"),
+                *_labels(column, "unique"),
+                F.coalesce(F.sum(repeats), F.lit(0)).alias("violations"),
+            )
+        )
+    table = F.lit(contract.table).alias("table_name")
+    return stack(reports).select(table, "column_name", "rule", "checked_rows", "violations")
+
+
+def failure_cases(rows: DataFrame, contract: Contract) -> DataFrame:
+    """One row for each row and rule it breaks, with the ``row_key`` and the offending value as text."""
+    key = contract.columns[0]
+    row_key = (F.col(key) if key in rows.columns else F.lit(None)).cast("string").alias("row_key")
+
+    def case(labels: list[Column], value: Column) -> list[Column]:
+        return [*labels, row_key, value.cast("string").alias("failure_case")]
+
+    reports = []
+    if rules := _row_rules(rows, contract):
+        cases = F.array(*(F.when(rule.broken, F.struct(*case(rule.labels, rule.value))) for rule in rules))
+        reports.append(rows.select(F.inline(cases)).dropna(subset="rule"))
+    for column in _unique_columns(rows, contract):
+        repeated = rows.groupBy(column).count().where("count > 1")
+        offenders = lookup(
+            rows.select(case(_labels(column, "unique"), F.col(column)) + [column]), repeated, column, "left_semi"
+        )
+        reports.append(offenders.drop(column))
+    return stack(reports)

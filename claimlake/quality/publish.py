@@ -1,0 +1,74 @@
+"""Write, audit, publish: a table changes only if its new rows are all there and keep its contract."""
+
+import logging
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Row
+
+from claimlake.quality.contract import Contract, coercions, failure_cases, rule_report
+from claimlake.sources.warehouse import Table
+
+log = logging.getLogger(__name__)
+
+LOADED = "loaded"
+SKIPPED = "skipped"
+REJECTED = "rejected"
+FAILED = "failed"
+
+CASES_SHOWN = 5
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What became of one attempt to publish a table.
+
+    The status is ``loaded``, ``skipped`` (no rows), ``rejected`` (a rule is broken) or ``failed``
+    (an error). ``rows`` are the rows as they were written, published or not.
+    """
+
+    table: str
+    status: str
+    built_rows: int = 0
+    rows: DataFrame | None = field(default=None, compare=False, repr=False)
+    broken_rules: tuple[Row, ...] = ()
+    cases: tuple[Row, ...] = ()
+    error: Exception | None = None
+
+
+def publish(
+    rows: DataFrame, table: Table, contract: Contract | None = None, built_from: Mapping[str, str] | None = None
+) -> Outcome:
+    """Replace a table whole, unless there are no rows or any of them breaks the contract.
+
+    The rows are computed once, into a draft, and it is the draft that is checked. Readers see
+    the previous version until the moment the draft has passed.
+    """
+    draft = table.draft(rows)
+    report = rule_report(draft.rows, contract).collect() if contract else []
+    count = report[0].checked_rows if report else draft.rows.count()
+    if count == 0:
+        log.warning("%s has no rows and was left as it is", table.name)
+        return Outcome(table.name, SKIPPED, 0, draft.rows)
+
+    if broken := tuple(rule for rule in report if rule.violations):
+        summary = ", ".join(f"{rule.column_name} {rule.rule} ({rule.violations} rows)" for rule in broken)
+        log.error("%s was rejected and left as it is: %s", table.name, summary)
+        cases = show_cases(table.name, failure_cases(draft.rows, contract))
+        return Outcome(table.name, REJECTED, count, draft.rows, broken, cases)
+
+    if contract and (casts := coercions(draft.rows, contract)):
+        draft = table.draft(draft.rows.withColumns(casts))
+    table.publish(draft, built_from)
+    log.info("%s was published with %d rows", table.name, count)
+    return Outcome(table.name, LOADED, count, draft.rows)
+
+
+def show_cases(table: str, cases: DataFrame) -> tuple[Row, ...]:
+    """Put the first few failure cases in the run log, and return them."""
+    shown = tuple(cases.take(CASES_SHOWN))
+    for case in shown:
+        log.error(
+            "%s: row %s breaks %s %s with %r", table, case.row_key, case.column_name, case.rule, case.failure_case
+        )
+    return shown

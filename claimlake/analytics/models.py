@@ -141,12 +141,14 @@ def segment_patients(encounters: DataFrame, segments: int = 5) -> DataFrame:
     )
     # Logarithms, scaled to equal variance, keep the heaviest users from each claiming a segment.
     axes = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in ("total_claim_cost", "encounter_count", "stay_days")]
-    spreads = usage.agg(*(F.struct(F.mean(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if not any(deviation for _, deviation in spreads):
+    moments = [F.struct(F.mean(axis), F.stddev_pop(axis)) for axis in axes]
+    distinct_points, *spreads = usage.agg(F.approx_count_distinct(F.struct(*axes)), *moments).first()
+    if distinct_points < 2:
         return usage.withColumn("segment", F.lit(1))
     points = _with_features(usage, [(axis - mean) / (deviation or 1) for axis, (mean, deviation) in zip(axes, spreads)])
 
-    model = KMeans(k=segments, maxIter=100, tol=1e-2, seed=1).fit(points)
+    # Training fails unless it starts with k different centres. Each starting step finds at least one.
+    model = KMeans(k=min(segments, distinct_points), initSteps=segments, maxIter=100, tol=1e-2, seed=1).fit(points)
     costs = [centre[0] for centre in model.clusterCenters()]
     by_cost = sorted(range(len(costs)), key=costs.__getitem__)
     segment = F.array_position(F.lit(by_cost), F.col("prediction")).cast("int")

@@ -1,6 +1,7 @@
 """Names, codes, keys and fuzzy word matching."""
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -35,27 +36,28 @@ def closest_word(text: Column, term: str, min_similarity: float) -> Column:
     Case is ignored. The score is the share of trigrams that the two words have in common, each
     word padded with two spaces in front and one behind. Of equally close words the least wins.
     """
-    padded = f"  {term.lower()} "
-    wanted = sorted({padded[at : at + 3] for at in range(len(padded) - 2)})
+    term = term.lower()
+    wanted = sorted({f"  {term} "[at : at + 3] for at in range(len(term) + 1)})
     inner = [gram for gram in wanted if " " not in gram]
-    # A close word has most of the term's trigrams. Substring tests rule out nearly every text,
-    # and then nearly every word, before any trigram set is built.
+    # A close word must have some of the term's inner trigrams. Substring tests rule out most
+    # texts, and one pattern most words of the rest, before any set of trigrams is built.
     inner_needed = math.ceil(min_similarity * len(wanted) - 1e-9) - (len(wanted) - len(inner))
-
-    def may_be_close(candidate: Column) -> Column:
-        return sum((candidate.contains(gram).cast("int") for gram in inner), F.lit(0)) >= inner_needed
+    any_inner = "|".join(map(re.escape, inner)) if inner_needed > 0 else ""
 
     def scored(word: Column) -> Column:
-        spaced = F.concat(F.lit("  "), word, F.lit(" "))
-        grams = F.array_distinct(F.regexp_extract_all(spaced, F.lit("(?=(...))."), 1))
-        term_grams = F.lit(wanted)
-        score = F.size(F.array_intersect(grams, term_grams)) / F.size(F.array_union(grams, term_grams))
-        return F.struct((-score).alias("distance"), word.alias("word"))
+        padded = F.concat(F.lit("  "), word, F.lit(" "))
+        grams = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: padded.substr(at, F.lit(3)))
+        shared = F.size(F.filter(F.lit(wanted), lambda gram: padded.contains(gram)))
+        score = F.when(word == term, 1.0).otherwise(shared / (len(wanted) + F.size(F.array_distinct(grams)) - shared))
+        return F.struct(word.alias("word"), score.alias("score"))
+
+    def better(best: Column, match: Column) -> Column:
+        wins = F.coalesce(match["score"] > best["score"], match["score"] >= min_similarity)
+        return F.when(wins, match).otherwise(best)
 
     lowered = F.lower(text)
-    candidates = F.transform(F.filter(F.regexp_extract_all(lowered, F.lit(_WORD), 0), may_be_close), scored)
-    close = F.filter(candidates, lambda match: -match["distance"] >= min_similarity)
-    best = F.transform(
-        F.sort_array(close), lambda match: F.struct(match["word"].alias("word"), (-match["distance"]).alias("score"))
-    )
-    return F.when(may_be_close(lowered), F.get(best, 0))
+    words = F.filter(F.regexp_extract_all(lowered, F.lit(_WORD), 0), lambda word: word.rlike(any_inner))
+    nothing = F.lit(None).cast("struct<word: string, score: double>")
+    best = F.aggregate(F.transform(F.sort_array(F.array_distinct(words)), scored), nothing, better)
+    inner_found = sum((lowered.contains(gram).cast("int") for gram in inner), F.lit(0))
+    return F.when(inner_found >= inner_needed, best)

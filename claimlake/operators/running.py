@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from claimlake.functions.evaluation import once
 from claimlake.operators.skew import SALT, HotKeys, find_hot_keys, hot_key_rows, salt_of
 from claimlake.sources.scratch import materialize
 
@@ -129,11 +130,11 @@ def _with_slices(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
 
     # A binary search for the number of cuts at or before the row, one projection per halving.
     searched = rows.join(F.broadcast(cuts), key, "left").withColumn("_passed", F.lit(0))
-    passed, position = F.col("_passed"), F.col(_POSITION)
     for bit in reversed(range(most_cuts.bit_length())):
-        further = passed + 2**bit
+        further = f"_passed + {2**bit}"
         searched = searched.withColumn(
-            "_passed", F.when(F.get("_cuts", further - 1) <= position, further).otherwise(passed)
+            "_passed", F.expr(f"if(get(_cuts, {further} - 1) <= {_POSITION}, {further}, _passed)")
         )
-    number = F.when(F.get("_cuts", passed - 1) == position, 2 * passed).otherwise(2 * passed + 1)
-    return searched.withColumn(_SLICE, number).drop("_cuts", "_passed")
+    number = F.expr(f"if(get(_cuts, _passed - 1) = {_POSITION}, 2 * _passed, 2 * _passed + 1)")
+    # Were the optimizer to write the steps out as one expression, it would triple with each of them.
+    return searched.withColumn(_SLICE, once(number)).drop("_cuts", "_passed")

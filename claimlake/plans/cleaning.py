@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import to_amount, to_time
+from claimlake.functions.evaluation import once
 from claimlake.functions.money import total
 from claimlake.functions.text import recode, title_case
 from claimlake.functions.times import instant, stay_days
@@ -46,14 +47,14 @@ def complete_rows(rows: DataFrame, source: Source) -> DataFrame:
 
 
 def _typed(rows: DataFrame, source: Source) -> DataFrame:
-    """The rows without a ``drop_reason``, with times and amounts converted."""
+    """The rows without a ``drop_reason``, with whichever times and amounts were delivered converted."""
     rows = complete_rows(rows, source)
-    readers = dict.fromkeys(source.times, to_time) | dict.fromkeys(source.amounts, to_amount)
-    converted = {source.bronze_name(name): read(F.col(source.bronze_name(name))) for name, read in readers.items()}
+    readers = {source.bronze_name(name): to_time for name in source.times}
+    readers |= {source.bronze_name(name): to_amount for name in source.amounts}
+    converted = {name: read(F.col(name)) for name, read in readers.items() if name in rows.columns}
     if source.event_time:
-        # Exploding a single value stops Spark from copying the costly parse into the filter.
         event_time = source.bronze_name(source.event_time)
-        rows = rows.withColumn(event_time, F.explode(F.array(converted.pop(event_time)))).dropna(subset=event_time)
+        rows = rows.withColumn(event_time, once(converted.pop(event_time))).dropna(subset=event_time)
     return rows.withColumns(converted)
 
 

@@ -20,7 +20,8 @@ _ENDS_IN_QUOTE = rf'\A(?:{_FIELD}(?:,|{_LINE_END}))*+"(?:[^"]++|"")*+\z'
 
 
 def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

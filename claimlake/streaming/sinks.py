@@ -67,13 +67,13 @@ class UpsertTable:
 
     def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start upserting the rows that a streaming aggregate updates."""
-        if not self._table.exists():
-            self._table.create_empty(self._numbered(changes, 0).schema)
+        self._create_for(changes)
         writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
         return _start(self._table.spark, writer, self._table.path, every)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Make these the current rows of their keys. A batch that is replayed changes nothing."""
+        self._create_for(changes)
         self._table.append(self._numbered(changes, batch))
         if len(self._table.version().parts) > self._max_parts:
             self._table.replace(self._newest())
@@ -82,6 +82,10 @@ class UpsertTable:
         """The current row of every key."""
         return self._newest().drop(_BATCH)
 
+    def _create_for(self, changes: DataFrame) -> None:
+        if not self._table.exists():
+            self._table.create_empty(self._numbered(changes, 0).schema)
+
     def _newest(self) -> DataFrame:
         rows = self._table.read()
         values = rows.drop(_BATCH, *self._keys).columns

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.operators.skew import SALT, find_hot_keys, lookup
+from claimlake.operators.skew import find_hot_keys, lookup
 from claimlake.sources.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -77,14 +77,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterati
     links = materialize(shares.union(degrees.select(node, node, F.lit(0.0), is_sink)))
     hot = find_hot_keys(links, "node")
     # Partitioned once and cached, so that only scores move. A lost block is rebuilt from the stored links.
-    links = hot.scatter(links).repartition("node", SALT).persist()
+    links = hot.scatter(links).repartition(*hot.join_columns).persist()
     try:
         scores = degrees.select(node, F.lit(1 / node_count).alias("score"))
         stranded = sink_count / node_count
         for iteration in range(1, iterations + 1):
             received = F.sum(F.col("score") * F.col("share")) + stranded / node_count
             scores = (
-                links.join(hot.replicate(scores.select(node, "score")).hint("shuffle_hash"), ["node", SALT])
+                links.join(hot.replicate(scores.select(node, "score")).hint("shuffle_hash"), hot.join_columns)
                 .groupBy(F.col("target").alias("node"))
                 .agg(
                     ((1 - damping) / node_count + damping * received).alias("score"), F.max("is_sink").alias("is_sink")

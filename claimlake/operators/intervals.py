@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
-from claimlake.operators.running import accumulate, running_sum
-from claimlake.operators.skew import find_hot_keys, lookup
+from claimlake.operators.running import accumulate_along, running_sum
+from claimlake.operators.skew import lookup
 from claimlake.sources.scratch import materialize
 
 # Grids for visits, for stays, and for intervals of months or years.
@@ -136,11 +136,11 @@ def _bracket(intervals: Intervals, points: Points, key: str, values: Mapping[str
         points.rows.select(key, *bounds(at, at, False), *(value.alias(name) for name, value in values.items())),
         allowMissingColumns=True,
     )
-    hot = find_hot_keys(timeline, key)
-    for bound in ("_before", "_through"):
-        sums = {f"{bound}{name}": running_sum(F.coalesce(name, F.lit(0))) for name in values}
-        timeline = accumulate(timeline, key, F.col(bound), sums, hot=hot)
-    return timeline
+    orders = [
+        (F.col(bound), {f"{bound}{name}": running_sum(F.coalesce(name, F.lit(0))) for name in values})
+        for bound in ("_before", "_through")
+    ]
+    return accumulate_along(timeline, key, orders)
 
 
 def _floor_log2(number: Column) -> Column:

@@ -1,12 +1,12 @@
 """Running aggregates along each key's timeline, without any key having to fit one task.
 
-A window puts all rows of a key in one task. Here the timeline of a hot key is cut at sampled
-positions into slices that are windowed independently. What each slice inherits from the earlier
-ones is worked out on one subtotal per slice. Keys that are not hot are a single slice, so the
-rows themselves are shuffled once, as for a plain window.
+A window puts all rows of a key in one task, which is right for ordinary keys. The timeline of a
+hot key is instead cut, at sampled positions, into slices that are windowed independently. What
+each slice inherits from the earlier ones is worked out on one subtotal per slice. The sample
+only decides where the cuts fall: every row is processed, and the result is the window's.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -19,7 +19,6 @@ from claimlake.sources.scratch import materialize
 # Bounds both broadcasts below: there are at most this many cuts, and two slices per cut and one per key.
 MAX_CUTS = 65_535
 
-_POSITION = "_position"
 _SLICE = "_slice"
 _IS_PROBE = "_is_probe"
 
@@ -56,18 +55,41 @@ def accumulate(
 ) -> DataFrame:
     """Add each measure, aggregated over the rows of the same key at the same or an earlier position.
 
-    ``position`` is anything that sorts and is never null. With ``exclusive`` only earlier rows
-    count, and positions must then be distinct within a key. A measure over no rows is null.
-    Pass ``hot`` if the hot keys are known already, or are cheaper to find upstream.
+    ``position`` is anything that sorts; neither it nor the key may be null. With ``exclusive``
+    only earlier rows count, and positions must then be distinct within a key. A measure over no
+    rows is null. Pass ``hot`` if the hot keys are known already, or are cheaper to find upstream.
     """
+    return accumulate_along(rows, key, [(position, measures)], exclusive=exclusive, hot=hot)
+
+
+def accumulate_along(
+    rows: DataFrame,
+    key: str,
+    orders: Sequence[tuple[Column, Mapping[str, Measure]]],
+    *,
+    exclusive: bool = False,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """``accumulate`` for several pairs of a position and its measures. Ordinary keys are shuffled once for all."""
     hot = find_hot_keys(rows, key) if hot is None else hot
-    columns = [*(name for name in rows.columns if name not in measures), *measures]
-    rows = rows.withColumns({_POSITION: position, **{name: measure.value for name, measure in measures.items()}})
+    sweeps = [_Sweep(key, f"_position{at}", measures, exclusive) for at, (_, measures) in enumerate(orders)]
+    positions = {sweep.position: position for sweep, (position, _) in zip(sweeps, orders)}
+    values = {name: measure.value for sweep in sweeps for name, measure in sweep.measures.items()}
+    columns = [*(name for name in rows.columns if name not in values), *values]
+
+    ordinary = rows.withColumns(positions | values)
     if hot:
-        return _accumulate_in_slices(materialize(rows), key, measures, exclusive, hot).select(columns)
-    window = _so_far(Window.partitionBy(key).orderBy(_POSITION), exclusive)
-    totals = {name: measure.aggregate(F.col(name)).over(window) for name, measure in measures.items()}
-    return rows.withColumns(totals).select(columns)
+        stored = materialize(ordinary)
+        ordinary, crowded = stored.where(~hot.matches()), stored.where(hot.matches())
+    for sweep in sweeps:
+        ordinary = sweep.over_whole_keys(ordinary)
+    if not hot:
+        return ordinary.select(columns)
+
+    sliced = crowded
+    for sweep in sweeps:
+        sliced = sweep.over_slices(sliced, _Slicer(crowded, key, sweep.position, hot.estimated_rows))
+    return ordinary.select(columns).union(sliced.select(columns))
 
 
 def look_back(
@@ -86,55 +108,74 @@ def look_back(
     return accumulate(timeline, key, F.col("_at"), named).where(_IS_PROBE).drop("_at", _IS_PROBE)
 
 
-def _so_far(window: WindowSpec, exclusive: bool) -> WindowSpec:
-    if exclusive:
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+class _Slicer:
+    """Cuts for the timelines in ``rows``, drawn once and stored so that every use sees the same ones."""
 
+    def __init__(self, rows: DataFrame, key: str, position: str, estimated_rows: int):
+        self.rows, self._key, self._position = rows, key, position
+        rows_per_slice = max(2, hot_key_rows(rows.sparkSession) / 4, 2 * estimated_rows / MAX_CUTS)
+        self._most_cuts = min(MAX_CUTS, int(2 * estimated_rows / rows_per_slice) + 1)
+        drawn = rows.select(key, position).sample(1 / rows_per_slice, seed=0).limit(self._most_cuts)
+        self._cuts = materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
+
+    def with_slices(self, rows: DataFrame) -> DataFrame:
+        """Number each key's slices in order: 2n for rows on its n-th cut, 2n + 1 for those up to the next."""
+        # A binary search for the number of cuts at or before the row, one projection per halving.
+        searched = rows.join(F.broadcast(self._cuts), self._key, "left").withColumn("_passed", F.lit(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            further = f"_passed + {2**bit}"
+            step = F.expr(f"if(get(_cuts, {further} - 1) <= {self._position}, {further}, _passed)")
+            searched = searched.withColumn("_passed", step)
+        number = F.expr(f"if(get(_cuts, _passed - 1) = {self._position}, 2 * _passed, 2 * _passed + 1)")
+        # Were the optimizer to write the steps out as one expression, it would triple with each of them.
+        return searched.withColumn(_SLICE, once(number)).drop("_cuts", "_passed")
 
-def _accumulate_in_slices(
-    rows: DataFrame, key: str, measures: Mapping[str, Measure], exclusive: bool, hot: HotKeys
-) -> DataFrame:
-    sliced = _with_slices(rows, key, hot)
-    on_cut = F.col(_SLICE) % 2 == 0
-
-    def inheritance(name: str, measure: Measure) -> Column:
-        earlier = measure.aggregate(F.col(name)).over(_so_far(Window.partitionBy(key).orderBy(_SLICE), True))
-        return earlier if exclusive else measure.merge(earlier, F.when(on_cut, F.col(name)))
-
-    inherited = (
-        sliced.where(hot.matches())
-        .groupBy(key, _SLICE)
-        .agg(*(measure.aggregate(F.col(name)).alias(name) for name, measure in measures.items()))
-        .select(
-            key, _SLICE, *(inheritance(name, measure).alias(f"_inherited{name}") for name, measure in measures.items())
-        )
-    )
 
-    # Rows on a cut share one position and inherit their whole result. They need not meet each
-    # other, so a position that holds a large share of the rows is spread out as well.
-    salted = sliced.withColumn(SALT, F.when(on_cut, salt_of(rows)).otherwise(0))
-    window = _so_far(Window.partitionBy(key, _SLICE, SALT).orderBy(_POSITION), exclusive)
-    within = {name: measure.aggregate(F.when(~on_cut, F.col(name))).over(window) for name, measure in measures.items()}
-    merged = {name: measure.merge(F.col(f"_inherited{name}"), F.col(name)) for name, measure in measures.items()}
-    return salted.withColumns(within).join(F.broadcast(inherited), [key, _SLICE], "left").withColumns(merged)
-
-
-def _with_slices(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Number each key's slices in order: 2n for rows on its n-th cut, 2n + 1 for those up to the next."""
-    rows_per_slice = max(2, hot_key_rows(rows.sparkSession) / 4, 2 * hot.estimated_rows / MAX_CUTS)
-    most_cuts = min(MAX_CUTS, int(2 * hot.estimated_rows / rows_per_slice) + 1)
-    sample = rows.where(hot.matches()).select(key, _POSITION).sample(1 / rows_per_slice, seed=0).limit(most_cuts)
-    # Stored, because the subtotals and the rows must see the very same cuts.
-    cuts = materialize(sample.groupBy(key).agg(F.sort_array(F.collect_set(_POSITION)).alias("_cuts")))
-
-    # A binary search for the number of cuts at or before the row, one projection per halving.
-    searched = rows.join(F.broadcast(cuts), key, "left").withColumn("_passed", F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"_passed + {2**bit}"
-        searched = searched.withColumn(
-            "_passed", F.expr(f"if(get(_cuts, {further} - 1) <= {_POSITION}, {further}, _passed)")
-        )
-    number = F.expr(f"if(get(_cuts, _passed - 1) = {_POSITION}, 2 * _passed, 2 * _passed + 1)")
-    # Were the optimizer to write the steps out as one expression, it would triple with each of them.
-    return searched.withColumn(_SLICE, once(number)).drop("_cuts", "_passed")
+@dataclass(frozen=True)
+class _Sweep:
+    """One pass along a position column. Each measure's column holds its value before, and its result after."""
+
+    key: str
+    position: str
+    measures: Mapping[str, Measure]
+    exclusive: bool
+
+    def over_whole_keys(self, rows: DataFrame) -> DataFrame:
+        window = self._window(self.key)
+        return rows.withColumns(self._each(lambda name, measure: measure.aggregate(F.col(name)).over(window)))
+
+    def over_slices(self, rows: DataFrame, slicer: _Slicer) -> DataFrame:
+        # Rows on a cut share one position and inherit their whole result. They need not meet each
+        # other, so a position that holds a large share of the rows is spread out as well.
+        salted = slicer.with_slices(rows).withColumn(SALT, F.when(_on_cut(), salt_of(slicer.rows)).otherwise(0))
+        window = self._window(self.key, _SLICE, SALT)
+        own = self._each(lambda name, measure: measure.aggregate(F.when(~_on_cut(), F.col(name))).over(window))
+        merged = self._each(lambda name, measure: measure.merge(F.col("_inherited")[name], F.col(name)))
+        joined = salted.withColumns(own).join(F.broadcast(self._inheritances(slicer)), [self.key, _SLICE], "left")
+        return joined.withColumns(merged).select(rows.columns)
+
+    def _inheritances(self, slicer: _Slicer) -> DataFrame:
+        """Per slice, each measure over the earlier slices and, where rows count their ties, over a cut itself."""
+        earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        counts_itself = F.lit(False) if self.exclusive else _on_cut()
+
+        def inherited(name: str, measure: Measure) -> Column:
+            subtotal = F.col(name)
+            return measure.merge(measure.aggregate(subtotal).over(earlier), F.when(counts_itself, subtotal)).alias(name)
+
+        subtotals = self._each(lambda name, measure: measure.aggregate(F.col(name)).alias(name))
+        slices = slicer.with_slices(slicer.rows).groupBy(self.key, _SLICE).agg(*subtotals.values())
+        return slices.select(self.key, _SLICE, F.struct(*self._each(inherited).values()).alias("_inherited"))
+
+    def _window(self, *group: str) -> WindowSpec:
+        ordered = Window.partitionBy(*group).orderBy(self.position)
+        if self.exclusive:
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def _each(self, column: Callable[[str, Measure], Column]) -> dict[str, Column]:
+        return {name: column(name, measure) for name, measure in self.measures.items()}
+
+
+def _on_cut() -> Column:
+    return F.col(_SLICE) % 2 == 0

@@ -64,12 +64,19 @@ class HotKeys:
         """Whether a row has a hot key."""
         return F.xxhash64(*self.columns).isin(list(self.hashes))
 
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns on which scattered rows meet replicated ones."""
+        return [*self.columns, SALT] if self else list(self.columns)
+
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a salt column that divides the rows of each hot key and is 0 for all others."""
-        return rows.withColumn(SALT, F.when(self.matches(), salt_of(rows)).otherwise(0))
+        """If any key is hot, add a salt that divides the rows of hot keys and is 0 for all others."""
+        return rows.withColumn(SALT, F.when(self.matches(), salt_of(rows)).otherwise(0)) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once per salt, so that they meet every scattered row."""
+        if not self:
+            return rows
         last = F.when(self.matches(), salt_count(rows.sparkSession) - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
@@ -94,9 +101,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = (on,) if isinstance(on, str) else tuple(on)
     fits_broadcast = input_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = None if fits_broadcast else find_hot_keys(facts, *keys)
-    if not hot:
-        return facts.join(dimension, keys, how)
-    return hot.scatter(facts).join(hot.replicate(dimension), [*keys, SALT], how).drop(SALT)
+    hot = HotKeys(keys) if fits_broadcast else find_hot_keys(facts, *keys)
+    return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)

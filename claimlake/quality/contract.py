@@ -1,6 +1,6 @@
 """Data contracts: what a table promises its readers, and Spark queries that test the promise."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -130,20 +130,40 @@ def rule_report(rows: DataFrame, contract: Contract) -> DataFrame:
 
 def failure_cases(rows: DataFrame, contract: Contract) -> DataFrame:
     """One row for each row and rule it breaks, with the ``row_key`` and the offending value as text."""
-    key = contract.columns[0]
-    row_key = (F.col(key) if key in rows.columns else F.lit(None)).cast("string").alias("row_key")
-
-    def case(labels: list[Column], value: Column) -> list[Column]:
-        return [*labels, row_key, value.cast("string").alias("failure_case")]
-
-    reports = []
-    if rules := _row_rules(rows, contract):
-        cases = F.array(*(F.when(rule.broken, F.struct(*case(rule.labels, rule.value))) for rule in rules))
-        reports.append(rows.select(F.inline(cases)).dropna(subset="rule"))
+    row_key = _row_key(rows, contract)
+    reports = _row_cases(rows, row_key, _row_rules(rows, contract))
     for column in _unique_columns(rows, contract):
-        repeated = rows.groupBy(column).count().where("count > 1")
-        offenders = lookup(
-            rows.select(case(_labels(column, "unique"), F.col(column)) + [column]), repeated, column, "left_semi"
-        )
-        reports.append(offenders.drop(column))
+        candidates = rows.select(column, *_case(_labels(column, "unique"), row_key, F.col(column)))
+        reports.append(lookup(candidates, _repeated(rows, column), column, "left_semi").drop(column))
     return stack(reports)
+
+
+def failure_examples(rows: DataFrame, contract: Contract, broken: Collection[tuple[str, str]]) -> DataFrame:
+    """Cases of the ``(column, rule)`` pairs known to be broken, cheap to take a few of.
+
+    No other rule is tested again, and a repeated value is listed once rather than for each of its rows.
+    """
+    rules = [rule for rule in _row_rules(rows, contract) if (rule.column, rule.name) in broken]
+    repeats = [
+        _repeated(rows, column).select(_case(_labels(column, rule), F.col(column), F.col(column)))
+        for column, rule in broken
+        if rule == "unique"
+    ]
+    return stack(_row_cases(rows, _row_key(rows, contract), rules) + repeats)
+
+
+def _row_key(rows: DataFrame, contract: Contract) -> Column:
+    return F.col(contract.columns[0]) if contract.columns[0] in rows.columns else F.lit(None)
+
+
+def _case(labels: list[Column], row_key: Column, value: Column) -> list[Column]:
+    return [*labels, row_key.cast("string").alias("row_key"), value.cast("string").alias("failure_case")]
+
+
+def _row_cases(rows: DataFrame, row_key: Column, rules: list[_RowRule]) -> list[DataFrame]:
+    cases = [F.when(rule.broken, F.struct(*_case(rule.labels, row_key, rule.value))) for rule in rules]
+    return [rows.select(F.inline(F.array(*cases))).dropna(subset="rule")] if cases else []
+
+
+def _repeated(rows: DataFrame, column: str) -> DataFrame:
+    return rows.dropna(subset=column).groupBy(column).count().where("count > 1")

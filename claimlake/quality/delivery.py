@@ -8,9 +8,9 @@ from claimlake.sources.csv_files import infer_types, read_csv
 
 def file_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """The number of records and columns in each of the five CSV files, to compare with the sender's."""
-    return per_source(lambda source: table_shape(read_csv(spark, f"{folder}/{source.file_name}")))
+    return per_source(spark, lambda source: table_shape(read_csv(spark, f"{folder}/{source.file_name}")))
 
 
 def column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type that each column of the five CSV files would have if it were not read as text."""
-    return per_source(lambda source: infer_types(read_csv(spark, f"{folder}/{source.file_name}")))
+    return per_source(spark, lambda source: infer_types(read_csv(spark, f"{folder}/{source.file_name}")))

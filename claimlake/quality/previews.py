@@ -46,7 +46,7 @@ def _breaking(rows: DataFrame, key: str, *fields: Field) -> DataFrame:
 
 def extract_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each of the five extracts."""
-    return per_source(lambda source: Extracts(spark, folder).raw(source).agg(_row_count()))
+    return per_source(spark, lambda source: Extracts(spark, folder).raw(source).agg(_row_count()))
 
 
 def clinic_header_spellings(spark: SparkSession, folder: str) -> DataFrame:

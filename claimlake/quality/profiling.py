@@ -1,18 +1,25 @@
-"""What is in a delivered table. Each function takes text cells in which missing ones are null."""
+"""What is in a delivered table. ``cells`` are text in which missing values are null."""
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.cells import is_number, quoted, to_time
+from claimlake.functions.cells import is_number, nullify_missing, quoted, to_time
 from claimlake.operators.frames import stack
+from claimlake.session import side_by_side
 from claimlake.sources.catalog import SOURCES, Source
 
 
-def per_source(report: Callable[[Source], DataFrame], sources: Iterable[Source] = SOURCES) -> DataFrame:
+def per_source(
+    spark: SparkSession, report: Callable[[Source], DataFrame], sources: Iterable[Source] = SOURCES
+) -> DataFrame:
     """The same report for several source tables, under one another and led by ``table_name``."""
-    return stack(report(source).select(F.lit(source.name).alias("table_name"), "*") for source in sources)
+
+    def labelled(source: Source) -> DataFrame:
+        return report(source).select(F.lit(source.name).alias("table_name"), "*")
+
+    return stack(side_by_side(spark, labelled, sources))
 
 
 def _cells(rows: DataFrame) -> list[Column]:
@@ -48,10 +55,16 @@ def column_statistics(cells: DataFrame) -> DataFrame:
     )
 
 
-def first_and_last(cells: DataFrame, key: str, count: int = 2) -> DataFrame:
-    """The first and last ``count`` rows by key, each as one line of text. Nothing is sorted in full."""
-    text = F.array_join(F.array(*_cells(cells)), "|", "")
-    lines = cells.dropna(subset=key).select(F.col(key).alias("row_id"), text.alias("row_text"))
+def first_and_last(raw: DataFrame, key: str, count: int = 2) -> DataFrame:
+    """The first and last ``count`` rows of a raw table by key, each as one line of text.
+
+    The outermost keys are found from that column alone. Filtering on them then lets the scan
+    skip nearly all of the table by its statistics.
+    """
+    keys = nullify_missing(raw.select(key)).dropna()
+    outermost_keys = keys.orderBy(key).limit(count).union(keys.orderBy(F.desc(key)).limit(count)).collect()
+    cells = nullify_missing(raw.where(F.col(key).isin([value for (value,) in outermost_keys])))
+    lines = cells.select(F.col(key).alias("row_id"), F.array_join(F.array(*_cells(cells)), "|", "").alias("row_text"))
 
     def end(side: str, ascending: bool) -> DataFrame:
         outermost = lines.orderBy("row_id", "row_text", ascending=ascending).limit(count)

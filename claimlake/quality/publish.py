@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
-from claimlake.quality.contract import Contract, coercions, failure_cases, rule_report
+from claimlake.quality.contract import Contract, coercions, failure_examples, rule_report
 from claimlake.sources.warehouse import Table
 
 log = logging.getLogger(__name__)
@@ -54,8 +54,8 @@ def publish(
     if broken := tuple(rule for rule in report if rule.violations):
         summary = ", ".join(f"{rule.column_name} {rule.rule} ({rule.violations} rows)" for rule in broken)
         log.error("%s was rejected and left as it is: %s", table.name, summary)
-        cases = show_cases(table.name, failure_cases(draft.rows, contract))
-        return Outcome(table.name, REJECTED, count, draft.rows, broken, cases)
+        examples = failure_examples(draft.rows, contract, [(rule.column_name, rule.rule) for rule in broken])
+        return Outcome(table.name, REJECTED, count, draft.rows, broken, show_cases(table.name, examples))
 
     if contract and (casts := coercions(draft.rows, contract)):
         draft = table.draft(draft.rows.withColumns(casts))

@@ -24,26 +24,26 @@ from claimlake.sources.scratch import materialize
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, distinct values and lengths of every source column."""
     extracts = Extracts(spark, folder)
-    return per_source(lambda source: profiling.column_statistics(extracts.cells(source)))
+    return per_source(spark, lambda source: profiling.column_statistics(extracts.cells(source)))
 
 
 def head_tail(spark: SparkSession, folder: str, count: int = 2) -> DataFrame:
     """A preview of the first and last rows of each source table by id."""
     extracts = Extracts(spark, folder)
-    return per_source(lambda source: profiling.first_and_last(extracts.cells(source), source.key, count))
+    return per_source(spark, lambda source: profiling.first_and_last(extracts.raw(source), source.key, count))
 
 
 def conversion_losses(spark: SparkSession, folder: str) -> DataFrame:
     """How many times and amounts cannot be read and would silently become null or 0."""
     extracts = Extracts(spark, folder)
     typed = [source for source in SOURCES if source.times or source.amounts]
-    return per_source(lambda source: profiling.conversion_losses(extracts.cells(source), source), typed)
+    return per_source(spark, lambda source: profiling.conversion_losses(extracts.cells(source), source), typed)
 
 
 def repeated_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The ids that repeat in each source table, telling plain resends from conflicting versions."""
     extracts = Extracts(spark, folder)
-    return per_source(lambda source: integrity.repeated_keys(extracts.cells(source), source.key))
+    return per_source(spark, lambda source: integrity.repeated_keys(extracts.cells(source), source.key))
 
 
 def silver_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def silver_dropped_rows(spark: SparkSession, folder: str) -> DataFrame:
         outcome = F.coalesce(drop_reason(source), F.lit("kept")).alias("outcome")
         return Extracts(spark, folder).bronze(source).groupBy(outcome).agg(F.count("*").alias("row_count"))
 
-    return per_source(outcomes)
+    return per_source(spark, outcomes)
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:

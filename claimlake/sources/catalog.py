@@ -1,13 +1,13 @@
 """The source tables of a billing delivery: their columns, standard names and required cells."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def text_schema(names: list[str] | tuple[str, ...]) -> StructType:
+def text_schema(names: Iterable[str]) -> StructType:
     """A schema in which every column is nullable text."""
     return StructType([StructField(name, StringType()) for name in names])
 

@@ -1,48 +1,103 @@
 """Headed CSV in a file or a folder of files, read and written without changing a value."""
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from claimlake.functions import csv_syntax
 from claimlake.functions.cells import is_number, nullify_missing, quoted, to_number, to_whole_number
+from claimlake.functions.evaluation import once
+from claimlake.operators.skew import input_bytes
 from claimlake.sources.catalog import text_schema
-from claimlake.sources.csv_text import field_count
+from claimlake.sources.csv_large import split_into_records
 
-# Quotes are escaped by doubling them, a backslash is ordinary text, and spaces are data.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Splitting a file costs two shuffles, so up to this size it is quicker to leave it to one task.
+SPLIT_ABOVE_BYTES = 2**30
 
 _IRREGULAR = "_irregular_record"
 
+# Quotes are escaped by doubling them, a backslash is ordinary text, and spaces are data.
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Values may hold line breaks, and a file whose header is not the expected one is an error.
+READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _IRREGULAR}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write rows as a new folder of headed CSV files."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+    rows.write.options(**_DIALECT).csv(path, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def record_schema(header: Sequence[str]) -> StructType:
+    """The schema to go with ``READ_OPTIONS``: all text, plus a column for records of the wrong length."""
+    return text_schema([*header, _IRREGULAR])
+
+
+def refuse_long_records(records: DataFrame) -> DataFrame:
+    """Fail on a record with more fields than its header, which Spark would cut short in silence."""
+    cells = records.drop(_IRREGULAR).columns
+    # Spark counts a record's fields only if every column is read, which the checksum sees to.
+    error = _too_long(len(cells), F.hash(*map(quoted, cells)))
+    is_long = F.array_size(csv_syntax.split_fields(F.col(_IRREGULAR))) > len(cells)
+    return records.where(F.when(is_long, error).otherwise(True))
+
+
+def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Read every column as text, with missing cells as null.
 
     A short record is padded with nulls. A record with more fields than the header, or a file
     whose header differs from its neighbours', fails the read rather than lose or misplace cells.
+    Files of more than ``split_above`` bytes are each read by many tasks.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.where(~F.col("value").isin("", "\r")).first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    header = next(csv.reader([first.value]))
+
+    is_large = F.col("_metadata.file_size") > split_above
+    cells = _read_file_by_file(spark, path, header, first.value, ~is_large)
+    if input_bytes(lines) > split_above and not lines.where(is_large).isEmpty():
+        cells = cells.union(_read_in_pieces(lines.where(is_large), header))
+    return nullify_missing(cells.toDF(*(name or f"unnamed_{at}" for at, name in enumerate(header))))
+
 
-    Because a value may hold line breaks, each file is read by one task, so a large table should
-    come as a folder of files. If no value does, ``multiline=False`` also splits single files.
+def _too_long(width: int, checksum: Column) -> Column:
+    return F.raise_error(F.format_string(f"The record with checksum %d has more than {width} fields", checksum))
+
+
+def _read_file_by_file(spark: SparkSession, path: str, header: list[str], line: str, chosen: Column) -> DataFrame:
+    """Spark's CSV source, split at LF alone: told of CRLF, it would rewrite those inside values too.
+
+    In a file whose header ``line`` ends in CR, a record's last field then keeps that CR unless it is quoted.
     """
-    options = {**CSV_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**options).csv(path).columns
-    reader = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord=_IRREGULAR)
-    records = reader.schema(text_schema([*header, _IRREGULAR])).csv(path)
-    # Spark counts a record's fields only if every column is read, which the checksum sees to.
-    checksum = F.hash(*map(quoted, header)).cast("string")
-    too_long = F.raise_error(
-        F.concat(F.lit(f"{path} has more than {len(header)} fields in the record with checksum "), checksum)
+    names = [*header[:-1], header[-1] + "\r"] if line.endswith(header[-1] + "\r") and line[-2] != '"' else header
+    source = spark.read.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
+    records, cells = refuse_long_records(source.where(chosen)), [F.col(quoted(name)) for name in names]
+    if not line.endswith("\r"):
+        return records.select(cells)
+
+    def without_return(cell: Column, may_be_last: Column) -> Column:
+        return F.when(may_be_last & cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
+
+    may_be_last = [*[F.col(_IRREGULAR).isNotNull()] * (len(cells) - 1), F.lit(True)]
+    is_blank = may_be_last[0] & cells[0].eqNullSafe("\r")
+    return records.where(~is_blank).select(*map(without_return, cells, may_be_last))
+
+
+def _read_in_pieces(lines: DataFrame, header: list[str]) -> DataFrame:
+    fields = F.col("fields")
+    cells = [csv_syntax.unquote(F.get(fields, at)) for at in range(len(header))]
+    is_data = (
+        F.when(F.array_size(fields) > len(header), _too_long(len(header), F.hash(fields)))
+        .when(~F.col("is_header"), True)
+        .when(F.array(*cells) == F.lit(header), False)
+        .otherwise(F.raise_error(f"A file's header is not {', '.join(header)}"))
     )
-    checked = records.where(F.when(field_count(F.col(_IRREGULAR)) > len(header), too_long).otherwise(True))
-    return nullify_missing(checked.drop(_IRREGULAR))
+    return split_into_records(lines).withColumn("fields", once(fields)).where(is_data).select(cells)
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:
@@ -57,7 +112,7 @@ def infer_types(cells: DataFrame) -> DataFrame:
     without values is a double. ``non_numbers`` counts the values that make a column a string.
     """
 
-    def verdict(name: str):
+    def verdict(name: str) -> Column:
         cell = F.col(quoted(name))
         non_numbers = F.count_if(~is_number(cell))
         all_whole = F.bool_and(F.when(cell.isNotNull(), to_whole_number(cell).isNotNull()))

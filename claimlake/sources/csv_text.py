@@ -1,38 +1,33 @@
 """Many small CSV files held as one text value each, every one with a header of its own.
 
 Spark's CSV source applies one header to all files and cannot fail them one by one. Here each
-file is split by regular expressions in the task that holds it, with no shuffle.
+file is split up in the task that holds it, with no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.functions import csv_syntax
 from claimlake.functions.cells import nullify_missing
 from claimlake.functions.text import recode
 from claimlake.sources.catalog import Source
 
-# A quote opens a field only at its start. Every repeat is possessive, which keeps matching linear.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_LINE_END = r"\r?\n"
-_RECORD = rf"\G(?:{_LINE_END})*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)"
-_ENDS_IN_QUOTE = rf'\A(?:{_FIELD}(?:,|{_LINE_END}))*+"(?:[^"]++|"")*+\z'
 
+def _text() -> Column:
+    return csv_syntax.without_byte_order_mark(F.col("content"))
 
-def _raw_fields(record: Column) -> Column:
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
+def _spellings() -> Column:
+    return F.transform(csv_syntax.split_fields(F.col("_first_record")), csv_syntax.unquote)
 
-def _unquote(field: Column) -> Column:
-    inside = F.regexp_extract(field, r'\A"((?:[^"]++|"")*+)"', 1)
-    after = F.substr(field, F.length(inside) + 3)
-    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
+def _with_first_record(files: DataFrame) -> DataFrame:
+    return files.withColumn("_first_record", csv_syntax.first_record(_text()))
 
-def field_count(record: Column) -> Column:
-    """How many fields the text of one CSV record has."""
-    return F.array_size(_raw_fields(record))
+
+def _normalized(name: Column) -> Column:
+    trimmed = F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
+    return F.lower(F.replace(trimmed, F.lit(" "), F.lit("_")))
 
 
 def read_small_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,27 +41,11 @@ def read_small_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _without_byte_order_mark(content: str) -> Column:
-    return F.regexp_replace(content, r"\A\uFEFF", "")
-
-
-def _header_fields(text: Column) -> Column:
-    first_record = F.nullif(F.regexp_extract(text, _RECORD, 1), F.lit(""))
-    return F.transform(_raw_fields(first_record), _unquote)
-
-
-def _normalized(name: Column) -> Column:
-    trimmed = F.regexp_replace(name, r"(?U)\A\s+|\s+\z", "")
-    return F.lower(F.replace(trimmed, F.lit(" "), F.lit("_")))
-
-
 def header_spellings(files: DataFrame, source: Source) -> DataFrame:
     """Every spelling that occurs in a header, the bronze name it is read as, and in how many files."""
-    spellings = F.explode(F.array_distinct(_header_fields(_without_byte_order_mark("content"))))
-    counted = files.select(spellings.alias("spelling")).groupBy("spelling").agg(F.count("*").alias("file_count"))
-    return counted.select(
-        "spelling", recode(_normalized(F.col("spelling")), source.renames).alias("column_name"), "file_count"
-    )
+    spellings = _with_first_record(files).select(F.explode(F.array_distinct(_spellings())).alias("spelling"))
+    name = recode(_normalized(F.col("spelling")), source.renames)
+    return spellings.groupBy("spelling").agg(name.alias("column_name"), F.count("*").alias("file_count"))
 
 
 def parse_files(files: DataFrame, source: Source) -> DataFrame:
@@ -75,27 +54,31 @@ def parse_files(files: DataFrame, source: Source) -> DataFrame:
     ``records`` is null for a file that cannot be loaded: one that has no header, ends inside a
     quoted field, or has a record with more fields than its header.
     """
-    text, lines = F.col("_text"), F.col("_lines")
-    split = files.withColumn("_text", _without_byte_order_mark("content")).withColumn(
-        "_lines", F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 1), _raw_fields)
-    )
-    header = F.transform(F.transform(_header_fields(text), _normalized), lambda name: recode(name, source.renames))
+    lines = F.col("_lines")
+    header = F.transform(F.transform(_spellings(), _normalized), lambda name: recode(name, source.renames))
     widest = F.array_max(F.transform(lines, lambda fields: F.array_size(fields)))
-    loadable = (widest == F.array_size(F.get(lines, 0))) & ~text.rlike(_ENDS_IN_QUOTE)
+    loadable = (widest == F.array_size(F.get(lines, 0))) & ~csv_syntax.ends_in_quote(_text())
     records = F.when(loadable, F.slice(lines, 2, F.array_size(lines)))
-    return split.select("file_id", "file_name", header.alias("header"), records.alias("records"))
+    return (
+        _with_first_record(files)
+        .withColumn("_lines", F.transform(csv_syntax.split_records(_text()), csv_syntax.split_fields))
+        .select("file_id", "file_name", header.alias("header"), records.alias("records"))
+    )
 
 
 def file_records(parsed: DataFrame, source: Source) -> DataFrame:
     """The records of all loadable files under the source's bronze columns, matched by name in any order."""
     columns = source.bronze_columns
     places = F.transform(F.lit(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    records = parsed.withColumn("_places", places).select(
-        "file_id", "file_name", "_places", F.explode("records").alias("_fields")
-    )
     cells = [F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns)]
-    picked = records.select("file_id", F.col("file_name").alias("source_file"), *cells)
-    return nullify_missing(picked.withColumns({name: _unquote(F.col(name)) for name in columns}), columns)
+    records = (
+        parsed.withColumn("_places", places)
+        .withColumn("_fields", F.explode_outer("records"))
+        .dropna(subset="_fields")
+        .select("file_id", F.col("file_name").alias("source_file"), *cells)
+        .withColumns({name: csv_syntax.unquote(F.col(name)) for name in columns})
+    )
+    return nullify_missing(records, columns)
 
 
 def file_audit(parsed: DataFrame) -> DataFrame:

@@ -70,16 +70,17 @@ class ParquetTable:
         location = f"{self.path}/{folder}"
         if part_by is None:
             rows.write.parquet(location)
-            return Draft(self._scan(rows.schema, [folder]), {folder: folder})
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
-        written = [name for name in files.names_in(self.spark, location) if name.startswith(f"{_PART}=")]
-        parts = {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
-        return Draft(self._scan(rows.schema, [folder]), parts)
+            parts = {folder: folder}
+        else:
+            # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
+            rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
+            written = [name for name in files.names_in(self.spark, location) if name.startswith(f"{_PART}=")]
+            parts = {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
+        return Draft(rows.schema, lambda: self._scan(rows.schema, [folder]), parts)
 
     def publish(self, draft: Draft, built_from: Mapping[str, str] | None = None) -> None:
         """Make a draft the whole content of the table."""
-        self._commit(Version(self._latest_number() + 1, draft.rows.schema, draft.parts, built_from or {}))
+        self._commit(Version(self._latest_number() + 1, draft.schema, draft.parts, built_from or {}))
 
     def amend(
         self, base: Version, draft: Draft, replacing: Collection[str] = (), built_from: Mapping[str, str] | None = None
@@ -96,7 +97,7 @@ class ParquetTable:
         """Store rows as a new table."""
         self.require_absent()
         draft = self.draft(rows)
-        self._commit(Version(1, draft.rows.schema, draft.parts, {}))
+        self._commit(Version(1, draft.schema, draft.parts, {}))
 
     def create_empty(self, schema: StructType) -> None:
         """Create a table that has columns and no rows yet."""

@@ -1,10 +1,12 @@
 """What the layer jobs need from a place that keeps tables, be it a file system or a database."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 BRONZE = "bronze"
 SILVER = "silver"
@@ -24,9 +26,14 @@ class TableNotFoundError(LookupError):
 class Draft:
     """Rows that are written in full and can be checked, but that no reader of the table sees yet."""
 
-    rows: DataFrame
+    schema: StructType
+    read: Callable[[], DataFrame]
     parts: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.read()
+
 
 class Table(Protocol):
     """A table that is replaced in two steps: write a draft, then make it current."""

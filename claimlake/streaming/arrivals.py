@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cells import nullify_missing
 from claimlake.sources.catalog import Source, text_schema
-from claimlake.sources.csv_files import CSV_DIALECT
+from claimlake.sources.csv_files import READ_OPTIONS, record_schema, refuse_long_records
 
-# A stream has one schema, so a CSV file with other columns stops it rather than fill the wrong ones.
-_OPTIONS = {
-    "csv": {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"},
-    "parquet": {},
-}
-FILE_FORMATS = tuple(_OPTIONS)
+FILE_FORMATS = ("csv", "parquet")
 
 
 def read_arrivals(
     spark: SparkSession, folder: str, source: Source, file_format: str = "csv", files_per_batch: int | None = None
 ) -> DataFrame:
-    """A source's rows as their files arrive, with the base name of each row's file as ``source_file``."""
-    reader = spark.readStream.format(file_format).schema(text_schema(source.columns)).options(**_OPTIONS[file_format])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    rows = reader.load(folder).withColumn("source_file", F.col("_metadata.file_name"))
+    """A source's rows as their files arrive, with the base name of each row's file as ``source_file``.
+
+    A stream has one schema, so a CSV file with other columns stops it rather than fill the wrong ones.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    if file_format == "csv":
+        records = refuse_long_records(reader.options(**READ_OPTIONS).csv(folder, record_schema(source.columns)))
+    else:
+        records = reader.load(folder, file_format, text_schema(source.columns))
+    rows = records.select(*source.columns, F.col("_metadata.file_name").alias("source_file"))
     return nullify_missing(source.rename(rows), source.bronze_columns)

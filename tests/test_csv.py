@@ -2,20 +2,22 @@
 
 import csv
 import io
+import random
 from collections import Counter
 
 import pytest
 
 from claimlake.functions.cells import MISSING_TOKENS
+from claimlake.functions.csv_syntax import BYTE_ORDER_MARK
 from claimlake.plans import queries as plans
 from claimlake.quality import delivery, previews
 from claimlake.quality import queries as quality
 from claimlake.sources import csv_text
 from claimlake.sources.catalog import ENCOUNTERS
-from claimlake.sources.csv_files import normalize_headers, read_csv, read_csv_typed, write_csv
+from claimlake.sources.csv_files import SPLIT_ABOVE_BYTES, normalize_headers, read_csv, read_csv_typed, write_csv
 from claimlake.sources.extracts import Extracts
 from tests.small_delivery import deliver
-from tests.support import bag, rows_of
+from tests.support import bag, rows_of, settings
 
 AWKWARD = ["a\r\nb", "a\rb", "\n", "x\r", " x ", '"', '""', '"\n"', "\\", '\\"', "#x", "a\0b", ",", "😀", "007", None]
 
@@ -25,28 +27,54 @@ def csv_file(tmp_path, text, name="table.csv"):
     return str(tmp_path / name)
 
 
-def test_every_value_survives_writing_and_reading(spark, tmp_path):
+@pytest.fixture(params=[SPLIT_ABOVE_BYTES, 0], ids=["file_by_file", "in_pieces"])
+def read(request, spark):
+    return lambda path: read_csv(spark, str(path), split_above=request.param)
+
+
+def test_every_value_survives_writing_and_reading(spark, read, tmp_path):
     rows = [(left, right) for left in AWKWARD for right in AWKWARD] + [("long " * 20_000, None)]
     write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "table.csv"))
-    assert bag(read_csv(spark, str(tmp_path / "table.csv"))) == Counter(rows)
+    assert bag(read(tmp_path / "table.csv")) == Counter(rows)
 
 
-def test_short_records_are_padded_and_blank_lines_mean_nothing(spark, tmp_path):
-    table = read_csv(spark, csv_file(tmp_path, '\ufeff" First Name ",B.c\r\n1,NA\r\n\r\n2\r\n"3","x"'))
-    assert normalize_headers(table).columns == ["first_name", "b.c"]
-    assert bag(table) == Counter([("1", None), ("2", None), ("3", "x")])
+@pytest.mark.parametrize("last_name", ["B.c", '"B.c"'])
+def test_a_spreadsheet_export_is_read_as_it_was_meant(read, tmp_path, last_name):
+    text = f'{BYTE_ORDER_MARK}" First Name ",,{last_name}\r\n1,0,NA\r\n\r\n2\r\n3,,"x\r\ny"\r\n4,,z\n"5",,"x"'
+    table = read(csv_file(tmp_path, text))
+    assert normalize_headers(table).columns == ["first_name", "unnamed_1", "b.c"]
+    expected = [("1", "0", None), ("2", None, None), ("3", None, "x\r\ny"), ("4", None, "z"), ("5", None, "x")]
+    assert bag(table) == Counter(expected)
 
 
-def test_a_long_record_fails_the_read_even_if_no_column_is_asked_for(spark, tmp_path):
+def test_a_long_record_fails_the_read_even_if_no_column_is_asked_for(read, tmp_path):
     with pytest.raises(Exception, match="more than 2 fields"):
-        read_csv(spark, csv_file(tmp_path, "a,b\n1,2\n3,4,\n")).count()
+        read(csv_file(tmp_path, "a,b\n1,2\n3,4,\n")).count()
 
 
-def test_files_whose_headers_disagree_fail_the_read(spark, tmp_path):
+def test_files_whose_headers_disagree_fail_the_read(read, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "one.csv")
     csv_file(tmp_path, "b,a\n2,1\n", "two.csv")
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+        read(tmp_path).collect()
+
+
+def test_a_large_file_is_split_correctly_whatever_its_values_look_like(spark, any_size, tmp_path):
+    draw = random.Random(1)
+    fields = ["plain", '5\'11"', 'a""b', '"two\nlines"', '"1,2\n3,4\n"', '",\n"""', '"\n"', '""']
+    fields = fields * 300 + ['"' + "looks,like a record\n" * 900 + '"']
+    text = "a,b\n" + "".join(f"{draw.choice(fields)},{draw.choice(fields)}\n" for _ in range(5_000))
+    csv_file(tmp_path, text, "large.csv")
+    csv_file(tmp_path, "a,b\nsmall,file\n", "small.csv")
+    _, *records = csv.reader(io.StringIO(text + "small,file\n"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        found = bag(read_csv(spark, str(tmp_path), split_above=1_000))
+    assert found == Counter(tuple(field or None for field in record) for record in records)
+
+
+def test_a_large_file_that_ends_inside_a_quote_fails_the_read(spark, tmp_path):
+    with pytest.raises(Exception, match="ends inside a quoted field"):
+        read_csv(spark, csv_file(tmp_path, 'a,b\n1,"transfer stopp'), split_above=0).count()
 
 
 def test_one_stray_value_decides_a_type(spark, tmp_path):
@@ -72,7 +100,7 @@ def test_a_delivery_is_measured_from_its_files(spark, tmp_path):
 def parse_by_hand(content):
     """A file's raw header and its records by Python's CSV module; no records if it cannot be loaded."""
     *lines, last = [
-        line for line in csv.reader(io.StringIO(content.removeprefix("\ufeff") + "\nEND", newline="")) if line
+        line for line in csv.reader(io.StringIO(content.removeprefix(BYTE_ORDER_MARK) + "\nEND", newline="")) if line
     ]
     if not lines:
         return [], None

@@ -26,6 +26,7 @@ from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.arrivals import FILE_FORMATS
 from claimlake.streaming.jobs import Inbox, LiveTables, wait_for
+from claimlake.streaming.sinks import RunOptions
 
 _ROWS_SHOWN = 50
 _STREAMS = (
@@ -73,9 +74,8 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
-    live = LiveTables(
-        Inbox(options.inbox, options.format, options.files_per_batch), warehouse, options.as_of, options.every
-    )
+    inbox = Inbox(options.inbox, options.format, options.files_per_batch)
+    live = LiveTables(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
     starts = {source.bronze_table: partial(live.start_bronze, source) for source in SOURCES} | {
         "transactions": live.start_transactions,
         "claim_totals": live.start_claim_totals,
@@ -156,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--every", help="keep running at this interval, such as '5 minutes' (default: catch up and stop)"
     )
+    command.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
     command.set_defaults(run=_stream)
 
     command = commands.add_parser("scale-out", parents=[anywhere], help="multiply silver for a load test")

@@ -1,7 +1,8 @@
 """A Spark session with the settings the jobs run best under, and helpers for sharing one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,22 @@ def build_session(name: str = "claimlake", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark work at once, so that small tables fill the gaps large ones leave.
 

@@ -24,7 +24,7 @@ from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, TRANSACTIONS, Source
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
 from claimlake.streaming.arrivals import read_arrivals
-from claimlake.streaming.sinks import AppendTable, UpsertTable
+from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable
 
 
 @dataclass(frozen=True)
@@ -48,14 +48,10 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 
 class LiveTables:
-    """The tables that streams keep in a warehouse, and a method to start or resume the job behind each.
+    """The tables that streams keep in a warehouse, and a method to start or resume the job behind each."""
 
-    A job runs a batch ``every`` interval, such as ``"5 minutes"``. Without one it takes in what
-    has arrived and stops, to be started again by a scheduler.
-    """
-
-    def __init__(self, inbox: Inbox, warehouse: ParquetWarehouse, as_of: datetime, every: str | None = None):
-        self._inbox, self._warehouse, self._as_of, self._every = inbox, warehouse, as_of, every
+    def __init__(self, inbox: Inbox, warehouse: ParquetWarehouse, as_of: datetime, options: RunOptions = RunOptions()):
+        self._inbox, self._warehouse, self._as_of, self._options = inbox, warehouse, as_of, options
         spark, path = warehouse.spark, warehouse.path
         self.transactions = AppendTable(spark, path(SILVER, "live_claims_transactions"))
         self.unusable_transactions = AppendTable(spark, path(QUARANTINE, "live_claims_transactions"))
@@ -71,7 +67,7 @@ class LiveTables:
         """Append each arriving file of a source to bronze, unchanged and with lineage."""
         arrivals = self._arrivals(source).withColumnRenamed("source_file", "_file")
         rows = add_lineage(arrivals, F.col("_file"), self._as_of).drop("_file")
-        return [self.bronze(source).follow(rows, self._every)]
+        return [self.bronze(source).follow(rows, self._options)]
 
     def start_transactions(self) -> list[StreamingQuery]:
         """Clean transactions, dropping resends however late they come, and quarantine the unusable."""
@@ -81,12 +77,13 @@ class LiveTables:
         distinct = clean.dropDuplicates(clean.drop(stamp_field(SILVER).name).columns)
         unusable = arrivals.withColumn("reason", cleaning.drop_reason(TRANSACTIONS)).dropna(subset="reason")
         return [
-            self.transactions.follow(distinct, self._every), self.unusable_transactions.follow(unusable, self._every)
+            self.transactions.follow(distinct, self._options),
+            self.unusable_transactions.follow(unusable, self._options),
         ]
 
     def start_claim_totals(self) -> list[StreamingQuery]:
         """Keep each claim's billed, paid and outstanding totals current."""
-        return [self.claim_totals.follow(cleaning.claim_totals(self._arrivals(TRANSACTIONS)), self._every)]
+        return [self.claim_totals.follow(cleaning.claim_totals(self._arrivals(TRANSACTIONS)), self._options)]
 
     def start_latest_payers(self, payers: DataFrame) -> list[StreamingQuery]:
         """Keep each patient's payer current, naming it from ``payers`` in bronze form."""
@@ -95,7 +92,7 @@ class LiveTables:
         named = latest.select(
             "patient_id", "encounter_id", "payer_id", cleaning.or_default("payer_name", cleaning.SELF_PAY)
         )
-        return [self.latest_payers.follow(named, self._every)]
+        return [self.latest_payers.follow(named, self._options)]
 
     def start_payer_days(self) -> list[StreamingQuery]:
         """Keep each payer's daily cost and coverage current. A late encounter corrects its own day."""
@@ -105,14 +102,14 @@ class LiveTables:
         totals = days.agg(
             F.count("*").alias("encounter_count"), *(total(name).alias(name) for name in ENCOUNTERS.amounts)
         )
-        return [self.payer_days.follow(totals, self._every)]
+        return [self.payer_days.follow(totals, self._options)]
 
     def start_claims_in_stays(self) -> list[StreamingQuery]:
         """Match claims to the finished stays during which they start, whichever arrives first."""
         finished = cleaning.clean_encounters(self._arrivals(ENCOUNTERS)).dropna(subset="discharge_date")
         spans = Intervals(finished, F.col("encounter_date"), F.col("discharge_date"))
         pairs = claims_in_stays(cleaning.clean_claims(self._arrivals(CLAIMS)), spans)
-        return [self.claims_in_stays.follow(pairs, self._every)]
+        return [self.claims_in_stays.follow(pairs, self._options)]
 
     def _arrivals(self, source: Source) -> DataFrame:
         inbox = self._inbox

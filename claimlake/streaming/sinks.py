@@ -5,37 +5,51 @@ starting the same job on the same table always resumes it.
 """
 
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimlake.operators.ranking import greatest_per_key
+from claimlake.session import temporary_settings
 from claimlake.sources.parquet import ParquetTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _STARTING = threading.Lock()
 
 _BATCH = "_batch"
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
-    """Start a stream that runs a batch at each interval or, without one, stops once it has caught up.
+@dataclass(frozen=True)
+class RunOptions:
+    """How a stream runs.
 
-    Unless the session chooses otherwise, state is kept in RocksDB, where it may outgrow memory.
+    It runs a batch ``every`` interval, such as ``"5 minutes"``. Without one it takes in what has
+    arrived and stops, to be started again by a scheduler. ``state_partitions`` is fixed when a
+    stream first starts, so choose it for the state to come; it defaults to the shuffle partitions.
     """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, path: str, options: RunOptions) -> StreamingQuery:
+    """Start a stream. Unless the session chooses otherwise its state is in RocksDB, where it may outgrow memory."""
     writer = writer.option("checkpointLocation", f"{path}/_progress")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
     with _STARTING:
-        if spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
+        changes = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if options.state_partitions:
+            changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
         # A stream copies the session's settings as it starts.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
+        with temporary_settings(spark, changes):
             return writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
 
 
 class AppendTable:
@@ -44,10 +58,10 @@ class AppendTable:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
 
-    def follow(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, rows: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
         """Start appending a stream's rows."""
         writer = rows.writeStream.format("parquet").option("path", f"{self._path}/data")
-        return _start(self._spark, writer, self._path, every)
+        return _start(self._spark, writer, self._path, options)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -65,11 +79,11 @@ class UpsertTable:
     def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], max_parts: int = 32):
         self._table, self._keys, self._max_parts = ParquetTable(spark, path), keys, max_parts
 
-    def follow(self, changes: DataFrame, every: str | None = None) -> StreamingQuery:
+    def follow(self, changes: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
         """Start upserting the rows that a streaming aggregate updates."""
         self._create_for(changes)
         writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
-        return _start(self._table.spark, writer, self._table.path, every)
+        return _start(self._table.spark, writer, self._table.path, options)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Make these the current rows of their keys. A batch that is replayed changes nothing."""

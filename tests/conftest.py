@@ -3,9 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from claimlake.session import temporary_settings
 from claimlake.sources.parquet import ParquetWarehouse
 from tests.messy_extracts import messy_extracts
-from tests.support import AS_IF_LARGE, local_session, sample_folder, settings, write_extracts
+from tests.support import AS_IF_LARGE, local_session, sample_folder, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -30,13 +31,13 @@ def empty(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    with settings(spark, AS_IF_LARGE):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=[{}, AS_IF_LARGE], ids=["small", "as_if_large"])
 def any_size(spark, request) -> Iterator[None]:
-    with settings(spark, request.param):
+    with temporary_settings(spark, request.param):
         yield
 
 

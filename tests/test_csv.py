@@ -12,12 +12,13 @@ from claimlake.functions.csv_syntax import BYTE_ORDER_MARK
 from claimlake.plans import queries as plans
 from claimlake.quality import delivery, previews
 from claimlake.quality import queries as quality
+from claimlake.session import temporary_settings
 from claimlake.sources import csv_text
 from claimlake.sources.catalog import ENCOUNTERS
 from claimlake.sources.csv_files import SPLIT_ABOVE_BYTES, normalize_headers, read_csv, read_csv_typed, write_csv
 from claimlake.sources.extracts import Extracts
 from tests.small_delivery import deliver
-from tests.support import bag, rows_of, settings
+from tests.support import bag, rows_of
 
 AWKWARD = ["a\r\nb", "a\rb", "\n", "x\r", " x ", '"', '""', '"\n"', "\\", '\\"', "#x", "a\0b", ",", "😀", "007", None]
 
@@ -67,7 +68,7 @@ def test_a_large_file_is_split_correctly_whatever_its_values_look_like(spark, an
     csv_file(tmp_path, text, "large.csv")
     csv_file(tmp_path, "a,b\nsmall,file\n", "small.csv")
     _, *records = csv.reader(io.StringIO(text + "small,file\n"))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         found = bag(read_csv(spark, str(tmp_path), split_above=1_000))
     assert found == Counter(tuple(field or None for field in record) for record in records)
 

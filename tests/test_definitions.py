@@ -8,7 +8,8 @@ import pytest
 import claimlake
 from claimlake.definitions import sql_definition
 from claimlake.reports import available_reports
-from tests.support import AS_IF_LARGE, assert_same_table, run_sql, sample_folder, settings
+from claimlake.session import temporary_settings
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, sample_folder
 
 REPORTS = available_reports()
 DEFINED = {path.stem for path in Path(claimlake.__file__).parent.rglob("*.sql")}
@@ -20,7 +21,7 @@ def results(request, spark):
     folder = sample_folder("sf0.001") if request.param == "realistic" else request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [case["name"] for case in cases if case["results"] == request.param]
-    with settings(spark, AS_IF_LARGE if request.param == "messy" else {}), ThreadPoolExecutor(4) as pool:
+    with temporary_settings(spark, AS_IF_LARGE if request.param == "messy" else {}), ThreadPoolExecutor(4) as pool:
         yield folder, {name: pool.submit(lambda name: REPORTS[name](spark, folder).toArrow(), name) for name in names}
         pool.shutdown(cancel_futures=True)
 

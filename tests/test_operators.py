@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import graph, intervals, ranking, running, skew
 from claimlake.operators.replicate import replicate
-from tests.support import bag, plan_of, rows_of, settings, utc
+from claimlake.session import temporary_settings
+from tests.support import bag, plan_of, rows_of, utc
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -26,7 +27,7 @@ def largest_task_share(frame):
 
 def test_hot_keys_are_those_above_the_threshold(spark):
     rows = spark.createDataFrame([("hot",)] * 50 + [(None,)] * 30 + [("cold",)] * 19, "key string")
-    with settings(spark, {skew.HOT_KEY_SETTING: "20"}):
+    with temporary_settings(spark, {skew.HOT_KEY_SETTING: "20"}):
         hot = skew.find_hot_keys(rows, "key")
     assert set(rows_of(rows.where(hot.matches()))) == {("hot",), (None,)}
 
@@ -51,7 +52,7 @@ def test_a_lookup_refuses_join_types_that_salting_would_falsify(spark):
 @pytest.fixture
 def mostly_one_key(spark):
     changes = {skew.HOT_KEY_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1", **UNMERGED}
-    with settings(spark, changes):
+    with temporary_settings(spark, changes):
         yield spark.range(20_000).withColumn("key", F.when(F.col("id") % 10 < 8, 0).otherwise(F.col("id")))
 
 

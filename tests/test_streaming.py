@@ -13,13 +13,14 @@ from claimlake.functions.money import total
 from claimlake.plans import cleaning
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.silver import TRANSACTIONS_FACT
+from claimlake.session import temporary_settings
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PAYERS, TRANSACTIONS
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.streaming.jobs import Inbox, LiveTables, wait_for
 from claimlake.streaming.sinks import UpsertTable
 from tests.messy_extracts import messy_extracts
 from tests.small_delivery import AS_OF
-from tests.support import bag, rows_of, settings
+from tests.support import bag, rows_of
 
 FILES = 4
 
@@ -59,7 +60,7 @@ def live(spark, extracts, tmp_path_factory):
         queries = tables.start_bronze(ENCOUNTERS) + tables.start_latest_payers(extracts.bronze(PAYERS))
         wait_for(queries + [query for start in starts for query in start()])
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         arrive(folder / "inbox", 0)
         catch_up()
         forget_that_the_last_batch_finished(folder / "live")

@@ -22,7 +22,7 @@ from claimlake.operators.intervals import Intervals, Points, sum_within
 from claimlake.operators.skew import lookup
 from claimlake.plans.cleaning import UNKNOWN
 from claimlake.plans.silver import MAX_AGE
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 # The most common encounter types get terms of their own. Rarer and unseen ones share the general terms.
 _OWN_TERMS_FOR_TYPES = 12

@@ -7,7 +7,7 @@ from claimlake.functions.cells import to_time
 from claimlake.operators.graph import connected_components, page_rank
 from claimlake.operators.running import accumulate, running_max
 from claimlake.operators.skew import find_hot_keys, lookup
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 
 def identity_clusters(patients: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from claimlake.functions.money import join_amount, safe_ratio, split_amount, tot
 from claimlake.functions.times import utc_date
 from claimlake.operators.running import accumulate, running_sum
 from claimlake.operators.skew import lookup
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 
 def rolling_spend(claims: DataFrame) -> DataFrame:

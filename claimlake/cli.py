@@ -18,7 +18,7 @@ from claimlake.plans.scale_out import Copies, scale_out
 from claimlake.plans.silver import ENCOUNTERS_FACT, read_silver
 from claimlake.quality import delivery
 from claimlake.reports import available_reports
-from claimlake.session import build_session
+from claimlake.runtime.session import build_session
 from claimlake.sources.catalog import ENCOUNTERS, PATIENTS, PAYERS, SOURCES
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.jdbc import JdbcWarehouse
@@ -62,6 +62,14 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show((delivery.column_types if options.types else delivery.file_shapes)(spark, options.delivery))
 
 
+def _land(spark: SparkSession, options: argparse.Namespace) -> int:
+    extracts = Extracts(spark, options.extracts)
+    extracts.land(options.delivery)
+    if options.clinic_files:
+        extracts.land_clinic_files(options.clinic_files)
+    return 0
+
+
 def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
     encounters = CorrectedEncounters(warehouse)
@@ -143,6 +151,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--types", action="store_true", help="infer each column's type instead")
     command.set_defaults(run=_inspect)
 
+    command = commands.add_parser("land", help="turn a CSV delivery into the Parquet extracts that reports read")
+    command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
+    command.add_argument("--clinic-files", help="a folder of small CSV files of further encounters")
+    command.add_argument("--extracts", required=True, help="the folder for the new extracts")
+    command.set_defaults(run=_land)
+
     command = commands.add_parser("correct", parents=[in_folder, timed], help="merge encounter updates by month")
     command.add_argument("--extracts", required=True, help="the folder that holds encounter_updates.parquet")
     command.add_argument("--start-over", action="store_true", help="begin again from silver, as after a full refresh")

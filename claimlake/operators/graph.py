@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.skew import find_hot_keys, lookup
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

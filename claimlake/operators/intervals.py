@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from claimlake.operators.running import accumulate_along, running_sum
 from claimlake.operators.skew import lookup
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 # Grids for visits, for stays, and for intervals of months or years.
 _CELL_WIDTHS = (MICROS_PER_HOUR, MICROS_PER_DAY, 32 * MICROS_PER_DAY)

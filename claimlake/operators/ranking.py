@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.running import accumulate, running_sum
 from claimlake.operators.skew import lookup
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.evaluation import once
 from claimlake.operators.skew import SALT, HotKeys, find_hot_keys, hot_key_rows, salt_of
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 # Bounds both broadcasts below: there are at most this many cuts, and two slices per cut and one per key.
 MAX_CUTS = 65_535

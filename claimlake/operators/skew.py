@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.runtime.sizes import fits_broadcast, input_bytes
+
 HOT_KEY_SETTING = "spark.claimlake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 
@@ -32,10 +34,8 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` are computed from. Starts no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+def _is_negligible(rows: DataFrame) -> bool:
+    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _NEGLIGIBLE_BYTES_PER_ROW
 
 
 def salt_count(spark: SparkSession) -> int:
@@ -83,9 +83,9 @@ class HotKeys:
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of the key columns are hot, with one pass over those columns."""
-    threshold = hot_key_rows(rows.sparkSession)
-    if input_bytes(rows) < threshold * _NEGLIGIBLE_BYTES_PER_ROW:
+    if _is_negligible(rows):
         return HotKeys(columns)
+    threshold = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
     largest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -102,6 +102,5 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = (on,) if isinstance(on, str) else tuple(on)
-    fits_broadcast = input_bytes(dimension) <= facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    hot = HotKeys(keys) if fits_broadcast else find_hot_keys(facts, *keys)
+    hot = HotKeys(keys) if _is_negligible(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)

@@ -12,14 +12,14 @@ from claimlake.functions.cells import quoted
 from claimlake.functions.times import in_utc, instant
 from claimlake.operators.frames import stack
 from claimlake.plans.layer import LayerRun, Step, read_or_empty, run_layer
-from claimlake.quality.publish import CASES_SHOWN, LOADED, Outcome
-from claimlake.sources import files
+from claimlake.runtime import files
+from claimlake.runtime.scratch import materialize
 from claimlake.sources.catalog import SOURCES, Source, text_schema
 from claimlake.sources.csv_files import normalize_headers, read_csv
 from claimlake.sources.csv_text import file_records, parse_files
 from claimlake.sources.extracts import Extracts
-from claimlake.sources.scratch import materialize
 from claimlake.sources.warehouse import BRONZE, Warehouse
+from claimlake.validation.publish import CASES_SHOWN, LOADED, Outcome
 
 log = logging.getLogger(__name__)
 

@@ -14,9 +14,9 @@ from claimlake.operators.skew import lookup
 from claimlake.plans.cleaning import clean_encounters, drop_reason
 from claimlake.plans.layer import stamp
 from claimlake.plans.silver import ENCOUNTERS_CONTRACT
+from claimlake.runtime.scratch import materialize
 from claimlake.sources.catalog import ENCOUNTERS
 from claimlake.sources.parquet import ParquetWarehouse
-from claimlake.sources.scratch import materialize
 from claimlake.sources.warehouse import GOLD, QUARANTINE, SILVER
 
 log = logging.getLogger(__name__)

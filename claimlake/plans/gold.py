@@ -22,8 +22,8 @@ from claimlake.plans.silver import (
     SilverTable,
     read_silver,
 )
-from claimlake.quality.contract import Contract, Field
 from claimlake.sources.warehouse import GOLD, SILVER, Warehouse
+from claimlake.validation.contract import Contract, Field
 
 MONTHLY_SUMMARY_CONTRACT = Contract(
     "gold_patient_monthly_summary",

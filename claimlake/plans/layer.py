@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from claimlake.functions.times import in_utc, instant
 from claimlake.operators.frames import empty_frame, summary_frame
-from claimlake.quality.contract import Contract, Field
-from claimlake.quality.publish import FAILED, LOADED, Outcome, publish
-from claimlake.session import side_by_side
+from claimlake.runtime.session import side_by_side
 from claimlake.sources.warehouse import Table, Warehouse
+from claimlake.validation.contract import Contract, Field
+from claimlake.validation.publish import FAILED, LOADED, Outcome, publish
 
 log = logging.getLogger(__name__)
 

@@ -18,12 +18,12 @@ from claimlake.plans import bronze, cleaning, gold, refresh, repairs, scale_out,
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.corrections import CorrectedEncounters
 from claimlake.plans.scale_out import Copies
-from claimlake.quality.publish import publish
-from claimlake.session import side_by_side
+from claimlake.runtime.session import side_by_side
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, SILVER
+from claimlake.validation.publish import publish
 
 
 def _silver(

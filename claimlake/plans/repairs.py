@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from claimlake.operators.ranking import greatest_per_key
 from claimlake.operators.skew import lookup
 from claimlake.plans.silver import MAX_AGE, PATIENTS_CONTRACT, STANDARD_GENDERS
-from claimlake.quality.publish import publish
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 from claimlake.sources.warehouse import QUARANTINE, SILVER, Warehouse
+from claimlake.validation.publish import publish
 
 # The latest version of a posting wins. The other columns only make the choice repeatable.
 _POSTING_PRECEDENCE = (

@@ -17,9 +17,9 @@ from claimlake.operators.skew import lookup
 from claimlake.plans import cleaning
 from claimlake.plans.bronze import read_bronze
 from claimlake.plans.layer import LayerRun, Step, read_or_empty, run_layer, stamp, stamp_field
-from claimlake.quality.contract import Contract, Field
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PATIENTS, PAYERS, TRANSACTIONS, Source
 from claimlake.sources.warehouse import BRONZE, SILVER, Warehouse
+from claimlake.validation.contract import Contract, Field
 
 MAX_AGE = 120
 STANDARD_GENDERS = (*cleaning.GENDERS.values(), cleaning.UNKNOWN)

@@ -1 +1 @@
-"""Data contracts, publishing behind them, and reports on the state of a delivery."""
+"""Reports on the state of a delivery: its cells, keys, links and rule violations."""

@@ -15,12 +15,13 @@ from claimlake.functions.times import DEFAULT_AS_OF
 from claimlake.plans import cleaning, silver
 from claimlake.plans.bronze import add_lineage
 from claimlake.plans.layer import stamp
-from claimlake.quality.contract import Contract, Field, failure_cases
 from claimlake.quality.profiling import per_source
 from claimlake.sources import csv_text
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS, TRANSACTIONS
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.warehouse import SILVER
+from claimlake.validation.checks import failure_cases
+from claimlake.validation.contract import Contract, Field
 
 # The classes of encounter that senders are meant to use.
 ENCOUNTER_CLASSES = (

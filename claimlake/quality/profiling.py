@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cells import is_number, nullify_missing, quoted, to_time
 from claimlake.operators.frames import stack
-from claimlake.session import side_by_side
+from claimlake.runtime.session import side_by_side
 from claimlake.sources.catalog import SOURCES, Source
 
 

@@ -11,14 +11,14 @@ from claimlake.plans import gold, silver
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.cleaning import drop_reason
 from claimlake.quality import integrity, profiling
-from claimlake.quality.contract import failure_cases, rule_report
 from claimlake.quality.profiling import per_source
-from claimlake.quality.publish import show_cases
-from claimlake.session import side_by_side
+from claimlake.runtime.scratch import materialize
+from claimlake.runtime.session import side_by_side
 from claimlake.sources import csv_text
 from claimlake.sources.catalog import ENCOUNTERS, LINKS, NEXT_PATIENTS, PATIENTS, SOURCES, Source
 from claimlake.sources.extracts import Extracts
-from claimlake.sources.scratch import materialize
+from claimlake.validation.checks import failure_cases, rule_report
+from claimlake.validation.publish import CASES_SHOWN, log_cases
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,5 +108,5 @@ def failure_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_A
     """Every case that would reject the next patient extract, with its rule and offending value."""
     patients = materialize(CleanedExtracts(spark, folder, as_of).patients_dim(NEXT_PATIENTS))
     cases = failure_cases(patients, silver.PATIENTS_CONTRACT)
-    show_cases(silver.PATIENTS_DIM.name, cases)
+    log_cases(silver.PATIENTS_DIM.name, cases.take(CASES_SHOWN))
     return cases

@@ -4,7 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.sources import files
+from claimlake.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

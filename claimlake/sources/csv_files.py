@@ -26,9 +26,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _IRREGULAR}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a new folder of headed CSV files."""
-    rows.write.options(**_DIALECT).csv(path, lineSep="\n")
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write rows as a new folder of headed CSV files, each small enough for one task to read."""
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, lineSep="\n")
 
 
 def record_schema(header: Sequence[str]) -> StructType:
@@ -70,22 +70,27 @@ def _too_long(width: int, checksum: Column) -> Column:
 
 
 def _read_file_by_file(spark: SparkSession, path: str, header: list[str], line: str, chosen: Column) -> DataFrame:
-    """Spark's CSV source, split at LF alone: told of CRLF, it would rewrite those inside values too.
+    """The ``chosen`` files through Spark's CSV source. ``line`` is the header as it is written.
 
-    In a file whose header ``line`` ends in CR, a record's last field then keeps that CR unless it is quoted.
+    Records are split at LF alone, because told of CRLF the source would rewrite those inside
+    values too. In a CRLF file the last field of a record then keeps its CR, unless it is quoted.
     """
-    names = [*header[:-1], header[-1] + "\r"] if line.endswith(header[-1] + "\r") and line[-2] != '"' else header
+    has_returns = line.endswith("\r")
+    names = [*header[:-1], header[-1] + "\r"] if has_returns and not line.endswith('"\r') else header
     source = spark.read.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
-    records, cells = refuse_long_records(source.where(chosen)), [F.col(quoted(name)) for name in names]
-    if not line.endswith("\r"):
-        return records.select(cells)
+    records = refuse_long_records(source.where(chosen))
+    return _without_returns(records, names) if has_returns else records.drop(_IRREGULAR)
 
-    def without_return(cell: Column, may_be_last: Column) -> Column:
+
+def _without_returns(records: DataFrame, names: list[str]) -> DataFrame:
+    def trimmed(cell: Column, may_be_last: Column) -> Column:
         return F.when(may_be_last & cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
 
-    may_be_last = [*[F.col(_IRREGULAR).isNotNull()] * (len(cells) - 1), F.lit(True)]
-    is_blank = may_be_last[0] & cells[0].eqNullSafe("\r")
-    return records.where(~is_blank).select(*map(without_return, cells, may_be_last))
+    cells = [F.col(quoted(name)) for name in names]
+    is_short = F.col(_IRREGULAR).isNotNull()
+    may_be_last = [is_short] * (len(cells) - 1) + [F.lit(True)]
+    is_blank_line = may_be_last[0] & cells[0].eqNullSafe("\r")
+    return records.where(~is_blank_line).select(*map(trimmed, cells, may_be_last))
 
 
 def _read_in_pieces(lines: DataFrame, header: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimlake.functions import csv_syntax
 from claimlake.operators.running import accumulate, running_max, running_sum
 from claimlake.operators.skew import find_hot_keys
-from claimlake.sources.scratch import materialize
+from claimlake.runtime.scratch import materialize
 
 # Not a whole number, so that the ends of pieces cannot keep step with records of a fixed number of lines.
 _LINES_PER_PIECE = 100 * math.e

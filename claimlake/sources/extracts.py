@@ -5,7 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.functions.cells import nullify_missing
-from claimlake.sources.catalog import ENCOUNTERS, Source, text_schema
+from claimlake.runtime.session import side_by_side
+from claimlake.sources.catalog import ENCOUNTERS, SOURCES, Source, text_schema
+from claimlake.sources.csv_files import normalize_headers, read_csv
+from claimlake.sources.csv_text import read_small_files
 
 _UPDATE_ENVELOPE = "update_id bigint, received_at timestamp"
 _CLINIC_FILE = "file_id bigint, file_name string, received_at timestamp, content string"
@@ -21,6 +24,21 @@ class Extracts:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def land(self, delivery: str) -> None:
+        """Write the five CSV sources in a delivery folder as new extracts."""
+
+        def land_one(source: Source) -> None:
+            cells = normalize_headers(read_csv(self.spark, f"{delivery}/{source.file_name}"))
+            if absent := [name for name in source.required if name not in cells.columns]:
+                raise ValueError(f"{source.file_name} has no column {', '.join(absent)}")
+            cells.write.parquet(self.path(source.name))
+
+        side_by_side(self.spark, land_one, SOURCES)
+
+    def land_clinic_files(self, folder: str) -> None:
+        """Write the small CSV files under a folder as a new extract."""
+        read_small_files(self.spark, folder).write.parquet(self.path("encounter_files"))
+
     def raw(self, source: Source) -> DataFrame:
         """A source exactly as it was delivered."""
         return self.spark.read.schema(text_schema(source.columns)).parquet(self.path(source.name))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimlake.functions.cells import quoted
-from claimlake.sources import files
-from claimlake.sources.scratch import scratch_folder
+from claimlake.runtime import files
+from claimlake.runtime.scratch import scratch_folder
 from claimlake.sources.warehouse import Draft, TableExistsError, TableNotFoundError
 
 _PART = "table_part"

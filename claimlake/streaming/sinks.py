@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimlake.operators.ranking import greatest_per_key
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from claimlake.sources.parquet import ParquetTable
 
 _STATE_SETTINGS = {

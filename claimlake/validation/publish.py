@@ -1,13 +1,14 @@
 """Write, audit, publish: a table changes only if its new rows are all there and keep its contract."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row
 
-from claimlake.quality.contract import Contract, coercions, failure_examples, rule_report
 from claimlake.sources.warehouse import Table
+from claimlake.validation.checks import Verdict, judge
+from claimlake.validation.contract import Contract
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,7 @@ class Outcome:
     status: str
     built_rows: int = 0
     rows: DataFrame | None = field(default=None, compare=False, repr=False)
-    broken_rules: tuple[Row, ...] = ()
-    cases: tuple[Row, ...] = ()
+    verdict: Verdict | None = None
     error: Exception | None = None
 
 
@@ -45,30 +45,28 @@ def publish(
     the previous version until the moment the draft has passed.
     """
     draft = table.draft(rows)
-    report = rule_report(draft.rows, contract).collect() if contract else []
-    count = report[0].checked_rows if report else draft.rows.count()
-    if count == 0:
+    contract = contract or Contract(table.name, ())
+    verdict = judge(draft.rows, contract, CASES_SHOWN)
+    if verdict.row_count == 0:
         log.warning("%s has no rows and was left as it is", table.name)
-        return Outcome(table.name, SKIPPED, 0, draft.rows)
+        return Outcome(table.name, SKIPPED, 0, draft.rows, verdict)
 
-    if broken := tuple(rule for rule in report if rule.violations):
-        summary = ", ".join(f"{rule.column_name} {rule.rule} ({rule.violations} rows)" for rule in broken)
+    if verdict.violations:
+        summary = ", ".join(f"{column} {rule} ({count} rows)" for (column, rule), count in verdict.violations.items())
         log.error("%s was rejected and left as it is: %s", table.name, summary)
-        examples = failure_examples(draft.rows, contract, [(rule.column_name, rule.rule) for rule in broken])
-        return Outcome(table.name, REJECTED, count, draft.rows, broken, show_cases(table.name, examples))
+        log_cases(table.name, verdict.cases)
+        return Outcome(table.name, REJECTED, verdict.row_count, draft.rows, verdict)
 
-    if contract and (casts := coercions(draft.rows, contract)):
+    if casts := contract.coercions(draft.rows):
         draft = table.draft(draft.rows.withColumns(casts))
     table.publish(draft, built_from)
-    log.info("%s was published with %d rows", table.name, count)
-    return Outcome(table.name, LOADED, count, draft.rows)
+    log.info("%s was published with %d rows", table.name, verdict.row_count)
+    return Outcome(table.name, LOADED, verdict.row_count, draft.rows, verdict)
 
 
-def show_cases(table: str, cases: DataFrame) -> tuple[Row, ...]:
-    """Put the first few failure cases in the run log, and return them."""
-    shown = tuple(cases.take(CASES_SHOWN))
-    for case in shown:
+def log_cases(table: str, cases: Iterable[Row]) -> None:
+    """Put failure cases in the run log."""
+    for case in cases:
         log.error(
             "%s: row %s breaks %s %s with %r", table, case.row_key, case.column_name, case.rule, case.failure_case
         )
-    return shown

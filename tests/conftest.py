@@ -3,7 +3,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from claimlake.sources.parquet import ParquetWarehouse
 from tests.messy_extracts import messy_extracts
 from tests.support import AS_IF_LARGE, local_session, sample_folder, write_extracts

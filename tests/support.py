@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.operators.skew import HOT_KEY_SETTING
-from claimlake.session import build_session
+from claimlake.runtime.session import build_session
 from claimlake.sources.catalog import ENCOUNTERS, NEXT_PATIENTS, SOURCES
 
 _RECEIVED = ("received_at", pa.timestamp("us", "UTC"))

@@ -56,6 +56,18 @@ def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
     assert spark.read.parquet(f"{warehouse.path('bronze', 'live_encounters')}/data").count() == 5
 
 
+def test_reports_run_on_a_landed_delivery(spark, tmp_path, capsys):
+    delivery = deliver(tmp_path / "delivery")
+    extracts = ["--extracts", f"{tmp_path}/extracts"]
+    assert main(["land", "--delivery", delivery, "--clinic-files", delivery, *extracts]) == 0
+    assert main(["report", "gold_procedure_analysis", *extracts]) == main(
+        ["report", "clinic_file_audit", *extracts]
+    ) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|001|2|160.0|80.0|" in printed
+    assert "|encounters.csv|loaded|5|10|" in printed
+
+
 def test_a_report_is_listed_and_written(spark, sample, tmp_path, capsys):
     assert main(["reports"]) == 0
     assert "receivables_aging" in capsys.readouterr().out

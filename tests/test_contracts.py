@@ -2,8 +2,9 @@ from collections import Counter
 
 import pytest
 
-from claimlake.quality.contract import Contract, Field, failure_cases, rule_report
-from claimlake.quality.publish import publish
+from claimlake.validation.checks import failure_cases, rule_report
+from claimlake.validation.contract import Contract, Field
+from claimlake.validation.publish import publish
 from tests.support import bag, rows_of
 
 CONTRACT = Contract(
@@ -59,7 +60,8 @@ def test_the_report_counts_exactly_the_cases(spark):
 def test_a_rejected_table_keeps_its_old_rows_and_reports_five_cases(spark, table, caplog):
     assert publish(spark.createDataFrame(GOOD, SCHEMA), table, CONTRACT).status == "loaded"
     outcome = publish(spark.createDataFrame(BAD, SCHEMA), table, CONTRACT)
-    assert (outcome.status, outcome.built_rows, len(outcome.broken_rules), len(outcome.cases)) == ("rejected", 4, 8, 5)
+    assert (outcome.status, outcome.built_rows, len(outcome.verdict.cases)) == ("rejected", 4, 5)
+    assert outcome.verdict.violations == bag(failure_cases(outcome.rows, CONTRACT), "column_name", "rule")
     assert caplog.text.count(" breaks ") == 5
     assert bag(table.read()) == Counter(GOOD)
 
@@ -79,6 +81,6 @@ def test_coercible_columns_are_cast_and_extra_ones_kept(spark, table):
 def test_absent_mistyped_and_uncastable_columns_reject(spark, table):
     rows = spark.createDataFrame([("a", "old", "1.5", "Male")], "id string, age string, cost string, gender string")
     outcome = publish(rows, table, CONTRACT)
-    broken = {(rule.column_name, rule.rule) for rule in outcome.broken_rules}
+    broken = set(outcome.verdict.violations)
     assert broken == {("age", "type"), ("age", "not_null"), ("cost", "type"), ("month", "present")}
     assert not table.exists()

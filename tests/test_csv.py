@@ -12,7 +12,7 @@ from claimlake.functions.csv_syntax import BYTE_ORDER_MARK
 from claimlake.plans import queries as plans
 from claimlake.quality import delivery, previews
 from claimlake.quality import queries as quality
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from claimlake.sources import csv_text
 from claimlake.sources.catalog import ENCOUNTERS
 from claimlake.sources.csv_files import SPLIT_ABOVE_BYTES, normalize_headers, read_csv, read_csv_typed, write_csv

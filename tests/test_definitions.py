@@ -8,7 +8,7 @@ import pytest
 import claimlake
 from claimlake.definitions import sql_definition
 from claimlake.reports import available_reports
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from tests.support import AS_IF_LARGE, assert_same_table, run_sql, sample_folder
 
 REPORTS = available_reports()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import graph, intervals, ranking, running, skew
 from claimlake.operators.replicate import replicate
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from tests.support import bag, plan_of, rows_of, utc
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

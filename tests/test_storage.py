@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from claimlake.sources import scratch
+from claimlake.runtime import scratch
 from claimlake.sources.layouts import FilterLayout, JoinLayout
 from claimlake.sources.warehouse import TableExistsError, TableNotFoundError
 from tests.support import bag, plan_of, rows_of

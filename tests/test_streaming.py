@@ -13,7 +13,7 @@ from claimlake.functions.money import total
 from claimlake.plans import cleaning
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.silver import TRANSACTIONS_FACT
-from claimlake.session import temporary_settings
+from claimlake.runtime.session import temporary_settings
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PAYERS, TRANSACTIONS
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.streaming.jobs import Inbox, LiveTables, wait_for

@@ -14,8 +14,10 @@ from claimlake.operators.skew import input_bytes
 from claimlake.sources.catalog import text_schema
 from claimlake.sources.csv_large import split_into_records
 
-# Splitting a file costs two shuffles, so up to this size it is quicker to leave it to one task.
+# Reading a file in pieces is about eight times the work of reading it in one task. That pays only
+# for a large file that is also more than eight times one core's share of the delivery.
 SPLIT_ABOVE_BYTES = 2**30
+_SPLIT_OVERHEAD = 8
 
 _IRREGULAR = "_irregular_record"
 
@@ -45,12 +47,13 @@ def refuse_long_records(records: DataFrame) -> DataFrame:
     return records.where(F.when(is_long, error).otherwise(True))
 
 
-def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, split_above: int | None = None) -> DataFrame:
     """Read every column as text, with missing cells as null.
 
     A short record is padded with nulls. A record with more fields than the header, or a file
     whose header differs from its neighbours', fails the read rather than lose or misplace cells.
-    Files of more than ``split_above`` bytes are each read by many tasks.
+    Files of more than ``split_above`` bytes, by default those that would keep the cluster
+    waiting, are each read by many tasks.
     """
     lines = spark.read.text(path, lineSep="\n")
     first = lines.where(~F.col("value").isin("", "\r")).first()
@@ -58,9 +61,12 @@ def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTE
         raise ValueError(f"{path} has no header")
     header = next(csv.reader([first.value]))
 
+    total_bytes = input_bytes(lines)
+    if split_above is None:
+        split_above = max(SPLIT_ABOVE_BYTES, _SPLIT_OVERHEAD * total_bytes // spark.sparkContext.defaultParallelism)
     is_large = F.col("_metadata.file_size") > split_above
     cells = _read_file_by_file(spark, path, header, first.value, ~is_large)
-    if input_bytes(lines) > split_above and not lines.where(is_large).isEmpty():
+    if total_bytes > split_above and not lines.where(is_large).isEmpty():
         cells = cells.union(_read_in_pieces(lines.where(is_large), header))
     return nullify_missing(cells.toDF(*(name or f"unnamed_{at}" for at, name in enumerate(header))))
 

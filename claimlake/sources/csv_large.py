@@ -20,8 +20,8 @@ from claimlake.runtime.scratch import materialize
 _LINES_PER_PIECE = 100 * math.e
 
 
-def _text_in_order(order: str, text: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+def _in_order(order: str, text: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"]
 
 
 def _pieces(lines: DataFrame) -> DataFrame:
@@ -29,12 +29,19 @@ def _pieces(lines: DataFrame) -> DataFrame:
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
     )
     piece = F.struct("file_block_start", F.floor(F.col("line") / _LINES_PER_PIECE).alias("number"))
-    text = F.col("text")
+    # A line without quotes neither opens nor closes a field, and most lines have none.
+    with_quotes = F.array_join(F.filter("lines", lambda line: line.contains('"')), "")
     return (
         numbered.groupBy("file_path", piece.alias("piece"))
-        .agg(_text_in_order("line", F.concat("value", F.lit("\n"))).alias("text"))
-        .withColumn("open_from_outside", csv_syntax.ends_in_quote(text))
-        .withColumn("open_from_inside", csv_syntax.ends_in_quote(F.concat(F.lit('"'), text)))
+        .agg(_in_order("line", F.concat("value", F.lit("\n"))).alias("lines"))
+        .withColumn("with_quotes", with_quotes)
+        .select(
+            "file_path",
+            "piece",
+            F.array_join("lines", "").alias("text"),
+            csv_syntax.ends_in_quote(F.col("with_quotes")).alias("open_from_outside"),
+            csv_syntax.ends_in_quote(F.concat(F.lit('"'), "with_quotes")).alias("open_from_inside"),
+        )
     )
 
 
@@ -69,7 +76,7 @@ def split_into_records(lines: DataFrame) -> DataFrame:
     runs = (
         pieces.join(materialize(_runs(pieces)), ["file_path", "piece"])
         .groupBy("file_path", "run")
-        .agg(_text_in_order("piece", F.col("text")).alias("text"), F.max("closes").alias("closes"))
+        .agg(F.array_join(_in_order("piece", F.col("text")), "").alias("text"), F.max("closes").alias("closes"))
     )
     cut_off = F.raise_error(F.concat("file_path", F.lit(" ends inside a quoted field")))
     records = F.when(F.col("closes") == 1, csv_syntax.split_records(F.col("text"))).otherwise(cut_off)

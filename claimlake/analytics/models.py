@@ -90,9 +90,8 @@ def predict_costs(encounters: DataFrame, patients: DataFrame, cutoff: datetime)
     scored = predicted(recent)
     for key in ("provider_id", "payer_id"):
         levels = residuals.groupBy(key).agg((F.sum("residual") / (F.count("*") + _PRIOR_ENCOUNTERS)).alias("level"))
-        scored = lookup(scored, levels, key).withColumn("prediction", F.expr("prediction + coalesce(level, 0)")).drop(
-            "level"
-        )
+        adjusted = lookup(scored, levels, key).withColumn("prediction", F.expr("prediction + coalesce(level, 0)"))
+        scored = adjusted.drop("level")
     return scored.select(*reported, F.exp("prediction").alias("predicted_cost"))
 
 

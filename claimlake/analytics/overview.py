@@ -78,12 +78,9 @@ def cost_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
 def claims_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The number of distinct claims of registered patients from each city."""
     extracts = CleanedExtracts(spark, folder)
-    claims, cities = extracts.claims().select("patient_id", "claim_id"), extracts.patients().select(
-        "patient_id", "city"
-    )
-    return lookup(claims, cities, "patient_id", "inner").groupBy("city").agg(
-        F.count_distinct("claim_id").alias("claim_count")
-    )
+    claims = extracts.claims().select("patient_id", "claim_id")
+    located = lookup(claims, extracts.patients().select("patient_id", "city"), "patient_id", "inner")
+    return located.groupBy("city").agg(F.count_distinct("claim_id").alias("claim_count"))
 
 
 def patient_costs(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,37 +58,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterati
     Returns ``node``, ``weight_in``, ``weight_out`` and ``score``. Scores start equal and add up
     to 1; a node without outgoing edges shares its score among all nodes.
     """
-    node, nothing = F.col("node"), F.lit(0)
-    flows = (
-        nodes.select(node, nothing.alias("weight_in"), nothing.alias("weight_out"))
-        .union(edges.select("target", "weight", nothing))
-        .union(edges.select("source", nothing, "weight"))
-    )
-    degrees = materialize(flows.groupBy(node).agg(*(F.sum(name).alias(name) for name in ("weight_in", "weight_out"))))
-    is_sink = F.col("weight_out") == 0
-    node_count, sink_count = degrees.agg(F.count("*"), F.count_if(is_sink)).first()
+    degrees = materialize(_degrees(nodes, edges))
+    node_count, sink_count = degrees.agg(F.count("*"), F.count_if(F.col("weight_out") == 0)).first()
     if node_count == 0:
         return degrees.withColumn("score", F.lit(0.0))
 
-    shares = lookup(edges.withColumnRenamed("source", "node"), degrees, "node", "inner").select(
-        node, "target", (F.col("weight") / F.col("weight_out")).alias("share"), F.lit(False).alias("is_sink")
-    )
-    # An edge of share 0 from every node to itself keeps those that receive nothing, with no outer join.
-    links = materialize(shares.union(degrees.select(node, node, F.lit(0.0), is_sink)))
+    links = materialize(_shares(degrees, edges))
     hot = find_hot_keys(links, "node")
     # Partitioned once and cached, so that only scores move. A lost block is rebuilt from the stored links.
     links = hot.scatter(links).repartition(*hot.join_columns).persist()
     try:
-        scores = degrees.select(node, F.lit(1 / node_count).alias("score"))
+        scores = degrees.select("node", F.lit(1 / node_count).alias("score"))
         stranded = sink_count / node_count
+        passed_on, is_sink = damping * F.sum(F.col("score") * F.col("share")), F.max("is_sink").alias("is_sink")
         for iteration in range(1, iterations + 1):
-            received = F.sum(F.col("score") * F.col("share")) + stranded / node_count
+            for_everyone = (1 - damping + damping * stranded) / node_count
             scores = (
-                links.join(hot.replicate(scores.select(node, "score")).hint("shuffle_hash"), hot.join_columns)
+                links.join(hot.replicate(scores.drop("is_sink")).hint("shuffle_hash"), hot.join_columns)
                 .groupBy(F.col("target").alias("node"))
-                .agg(
-                    ((1 - damping) / node_count + damping * received).alias("score"), F.max("is_sink").alias("is_sink")
-                )
+                .agg((passed_on + for_everyone).alias("score"), is_sink)
             )
             if sink_count or iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores)
@@ -96,4 +84,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, iterati
                 stranded = scores.where("is_sink").agg(F.sum("score")).first()[0]
     finally:
         links.unpersist()
-    return degrees.join(scores.select(node, "score"), "node")
+    return degrees.join(scores.drop("is_sink"), "node")
+
+
+def _degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    nothing = F.lit(0)
+    flows = (
+        nodes.select("node", nothing.alias("weight_in"), nothing.alias("weight_out"))
+        .union(edges.select("target", "weight", nothing))
+        .union(edges.select("source", nothing, "weight"))
+    )
+    return flows.groupBy("node").agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+
+
+def _shares(degrees: DataFrame, edges: DataFrame) -> DataFrame:
+    """The share of its score that each ``node`` gives each ``target``.
+
+    An edge of share 0 from every node to itself keeps those that receive nothing in the result,
+    and tells whether the node ``is_sink``.
+    """
+    weighted = lookup(edges.withColumnRenamed("source", "node"), degrees, "node", "inner")
+    given = weighted.selectExpr("node", "target", "weight / weight_out AS share", "false AS is_sink")
+    return given.union(degrees.selectExpr("node", "node", "0", "weight_out = 0"))

@@ -63,7 +63,8 @@ def join_within(points: Points, intervals: Intervals, key: str) -> DataFrame:
         .withColumn("_cell", F.explode(F.when(start <= end, F.sequence(cell(start), cell(end)))))
     )
     filed_points = points.rows.withColumn("_width", F.explode(F.array(*fine, coarsest))).withColumn("_cell", cell(at))
-    pairs = filed_points.join(filed_intervals, [key, "_width", "_cell"]).where(at.between(start, end))
+    # The planner's size estimates do not see the rows multiply, so it must not broadcast on them.
+    pairs = filed_points.join(filed_intervals.hint("merge"), [key, "_width", "_cell"]).where(at.between(start, end))
     return pairs.drop("_start", "_end", "_width", "_cell")
 
 
@@ -88,40 +89,16 @@ def covering_intervals(points: Points, intervals: Intervals, key: str, preferenc
     splits into a few aligned blocks whose sizes are powers of two, as in a segment tree. Intervals
     are aggregated per block, and a point reads the one block of each size that holds it.
     """
-    times = Points(points.rows.select(key, points.at).distinct(), points.at)
-    ranges = intervals.rows.select(
-        key, intervals.start.alias("_start"), intervals.end.alias("_end"), preference.alias("best_cover")
-    )
-    bracketed = _bracket(Intervals(ranges, F.col("_start"), F.col("_end")), times, key, {"_times": F.lit(1)})
-    numbered = materialize(
-        bracketed.select(
-            key,
-            "_is_interval",
-            "best_cover",
-            F.timestamp_micros("_through").alias(points.at),
-            F.expr("if(_is_interval, _before_times + 1, _through_times)").alias("_first"),
-            F.col("_through_times").alias("_last"),
-        ).where("_first <= _last")
-    )
+    numbered = materialize(_number_times(points, intervals, key, preference))
     top_level = numbered.agg(F.max(_floor_log2(F.expr("_last - _first + 1")))).first()[0] or 0
-
-    blocks = (
-        _aligned_blocks(numbered.where("_is_interval"))
-        .groupBy(key, "_level", "_block")
-        .agg(F.count("*").alias("cover_count"), F.max("best_cover").alias("best_cover"))
-    )
-    # Numbers start at 1, so no range fills block 0 and a point can skip the sizes above its number.
-    levels = F.sequence(F.lit(0), F.least(_floor_log2(F.col("_last")), F.lit(top_level)))
-    covers = (
-        numbered.where("NOT _is_interval")
-        .select(key, points.at, "_last", F.explode(levels).alias("_level"))
-        .withColumn("_block", F.expr("shiftright(_last, _level)"))
-    )
-    covers = (
-        lookup(covers, materialize(blocks), [key, "_level", "_block"], "inner")
-        .groupBy(key, points.at)
-        .agg(F.sum("cover_count").alias("cover_count"), F.max("best_cover").alias("best_cover"))
-    )
+    block = [key, "_level", "_block"]
+    best = F.max("best_cover").alias("best_cover")
+
+    tiles = _aligned_blocks(numbered.where("_is_interval"))
+    blocks = materialize(tiles.groupBy(block).agg(F.count("*").alias("cover_count"), best))
+    enclosed = _enclosing_blocks(numbered.where("NOT _is_interval"), top_level).select(*block, points.at)
+    covers = lookup(enclosed, blocks, block, "inner").groupBy(key, points.at)
+    covers = covers.agg(F.sum("cover_count").alias("cover_count"), best)
     return lookup(points.rows, covers, [key, points.at]).fillna({"cover_count": 0})
 
 
@@ -143,6 +120,24 @@ def _bracket(intervals: Intervals, points: Points, key: str, values: Mapping[str
     return accumulate_along(timeline, key, orders)
 
 
+def _number_times(points: Points, intervals: Intervals, key: str, preference: Column) -> DataFrame:
+    """Each distinct time, and each interval that contains any, as a range ``_first.._last`` of numbers from 1."""
+    times = Points(points.rows.select(key, points.at).distinct(), points.at)
+    ranges = intervals.rows.select(
+        key, intervals.start.alias("_start"), intervals.end.alias("_end"), preference.alias("best_cover")
+    )
+    bracketed = _bracket(Intervals(ranges, F.col("_start"), F.col("_end")), times, key, {"_times": F.lit(1)})
+    numbered = bracketed.select(
+        key,
+        "_is_interval",
+        "best_cover",
+        F.timestamp_micros("_through").alias(points.at),
+        F.expr("if(_is_interval, _before_times + 1, _through_times)").alias("_first"),
+        F.col("_through_times").alias("_last"),
+    )
+    return numbered.where("_first <= _last")
+
+
 def _floor_log2(number: Column) -> Column:
     return F.length(F.bin(number)) - 1
 
@@ -161,3 +156,9 @@ def _aligned_blocks(ranges: DataFrame) -> DataFrame:
         .withColumn("_block", F.explode(unpaired))
         .dropna(subset="_block")
     )
+
+
+def _enclosing_blocks(times: DataFrame, top_level: int) -> DataFrame:
+    """The block of each size that holds a time's number. No range fills block 0, so that one is skipped."""
+    levels = F.sequence(F.lit(0), F.least(_floor_log2(F.col("_last")), F.lit(top_level)))
+    return times.withColumn("_level", F.explode(levels)).withColumn("_block", F.expr("shiftright(_last, _level)"))

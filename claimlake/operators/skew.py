@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.functions.cells import quoted
 from claimlake.runtime.sizes import fits_broadcast, input_bytes
 
 HOT_KEY_SETTING = "spark.claimlake.hotKeyRows"
@@ -62,7 +63,10 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has a hot key."""
-        return F.xxhash64(*self.columns).isin(list(self.hashes))
+        if not self:
+            return F.lit(False)
+        # One text is far quicker to hand to Spark than a thousand literals.
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.columns))}) IN ({', '.join(map(str, self.hashes))})")
 
     @property
     def join_columns(self) -> list[str]:

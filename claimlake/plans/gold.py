@@ -25,6 +25,7 @@ from claimlake.plans.silver import (
 from claimlake.sources.warehouse import GOLD, SILVER, Warehouse
 from claimlake.validation.contract import Contract, Field
 
+# What each mart promises: its columns, their types, and the rules they keep.
 MONTHLY_SUMMARY_CONTRACT = Contract(
     "gold_patient_monthly_summary",
     (

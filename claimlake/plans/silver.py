@@ -21,6 +21,7 @@ from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PATIENTS, PAYERS, TRAN
 from claimlake.sources.warehouse import BRONZE, SILVER, Warehouse
 from claimlake.validation.contract import Contract, Field
 
+# What each silver table promises: its columns in order, their types, and the rules they keep.
 MAX_AGE = 120
 STANDARD_GENDERS = (*cleaning.GENDERS.values(), cleaning.UNKNOWN)
 

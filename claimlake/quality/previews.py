@@ -102,10 +102,9 @@ def amount_formats(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters counted by payer and class, with the labels that stand in for a missing one."""
-    labels = cleaning.or_default("payer_id", cleaning.UNASSIGNED), cleaning.or_default(
-        "encounter_type", cleaning.UNKNOWN
-    )
-    return Extracts(spark, folder).bronze(ENCOUNTERS).groupBy(*labels).agg(_row_count())
+    payer = cleaning.or_default("payer_id", cleaning.UNASSIGNED)
+    kind = cleaning.or_default("encounter_type", cleaning.UNKNOWN)
+    return Extracts(spark, folder).bronze(ENCOUNTERS).groupBy(payer, kind).agg(_row_count())
 
 
 def gender_codes(spark: SparkSession, folder: str) -> DataFrame:

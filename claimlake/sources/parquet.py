@@ -7,15 +7,14 @@ that stops at any point leaves the previous version whole. No data is moved or d
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlake.functions.cells import quoted
 from claimlake.runtime import files
 from claimlake.runtime.scratch import scratch_folder
 from claimlake.sources.warehouse import Draft, TableExistsError, TableNotFoundError
@@ -104,16 +103,18 @@ class ParquetTable:
         self.require_absent()
         self._commit(Version(1, schema, {}, {}))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name. Those the rows lack are null; unknown ones are an error."""
+    def append(self, rows: DataFrame, part: str | None = None) -> None:
+        """Add rows, matching columns by name. Those the rows lack are null; unknown ones are an error.
+
+        Appending again under the same ``part`` name replaces those rows, which makes a retry harmless.
+        """
         base = self.version()
         if unknown := set(rows.columns) - set(base.schema.names):
             raise ValueError(f"{self.name} has no column named {', '.join(sorted(unknown))}")
-        given = {name: F.col(quoted(name)) for name in rows.columns}
-        aligned = [
-            given.get(column.name, F.lit(None)).cast(column.dataType).alias(column.name) for column in base.schema
-        ]
-        self.amend(base, self.draft(rows.select(aligned)))
+        draft = self.draft(rows.to(base.schema.toNullable()))
+        if part:
+            draft = Draft(draft.schema, draft.read, {part: folder for folder in draft.parts.values()})
+        self.amend(base, draft)
 
     def require_absent(self) -> None:
         if self.exists():
@@ -133,8 +134,15 @@ class ParquetTable:
         return f"{self.path}/_versions/{number:010d}.json"
 
     def _latest_number(self) -> int:
-        names = files.names_in(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        """Numbers have no gaps, so a search finds the last without listing what may be very many files."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
 
     def _commit(self, version: Version) -> None:
         content = {"schema": version.schema.jsonValue(), "parts": version.parts, "built_from": version.built_from}
@@ -153,8 +161,5 @@ class ParquetWarehouse:
         """The warehouse at ``root`` or, for a trial run without one, an empty one in scratch space."""
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
-    def path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
     def table(self, layer: str, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, self.path(layer, name))
+        return ParquetTable(self.spark, f"{self.root}/{layer}/{name}")

@@ -24,3 +24,14 @@ def read_arrivals(
         records = reader.load(folder, file_format, text_schema(source.columns))
     rows = records.select(*source.columns, F.col("_metadata.file_name").alias("source_file"))
     return nullify_missing(source.rename(rows), source.bronze_columns)
+
+
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes. Needs update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate reduces them
+    before the shuffle. A row is new if the first and last batch that held it are the same.
+    """
+    timed = rows.withColumn("_batch_time", F.current_timestamp())
+    seen = timed.groupBy(*rows.columns).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")

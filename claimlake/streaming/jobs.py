@@ -18,12 +18,12 @@ from claimlake.functions.times import utc_date
 from claimlake.operators.intervals import Intervals
 from claimlake.plans import cleaning
 from claimlake.plans.bronze import add_lineage
-from claimlake.plans.layer import stamp_field
+from claimlake.plans.layer import stamp, stamp_field
 from claimlake.plans.silver import transactions_fact
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, TRANSACTIONS, Source
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
-from claimlake.streaming.arrivals import read_arrivals
+from claimlake.streaming.arrivals import first_arrivals, read_arrivals
 from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable
 
 
@@ -52,67 +52,66 @@ class LiveTables:
 
     def __init__(self, inbox: Inbox, warehouse: ParquetWarehouse, as_of: datetime, options: RunOptions = RunOptions()):
         self._inbox, self._warehouse, self._as_of, self._options = inbox, warehouse, as_of, options
-        spark, path = warehouse.spark, warehouse.path
-        self.transactions = AppendTable(spark, path(SILVER, "live_claims_transactions"))
-        self.unusable_transactions = AppendTable(spark, path(QUARANTINE, "live_claims_transactions"))
-        self.claims_in_stays = AppendTable(spark, path(SILVER, "live_claims_in_stays"))
-        self.claim_totals = UpsertTable(spark, path(SILVER, "live_claim_totals"), ("claim_id",))
-        self.latest_payers = UpsertTable(spark, path(SILVER, "live_latest_payers"), ("patient_id",))
-        self.payer_days = UpsertTable(spark, path(GOLD, "live_payer_daily_totals"), ("service_day", "payer_id"))
+        table = warehouse.table
+        self.transactions = AppendTable(table(SILVER, "live_claims_transactions"))
+        self.unusable_transactions = AppendTable(table(QUARANTINE, "live_claims_transactions"))
+        self.claims_in_stays = AppendTable(table(SILVER, "live_claims_in_stays"))
+        self.claim_totals = UpsertTable(table(SILVER, "live_claim_totals"), ("claim_id",))
+        self.latest_payers = UpsertTable(table(SILVER, "live_latest_payers"), ("patient_id",))
+        self.payer_days = UpsertTable(table(GOLD, "live_payer_daily_totals"), ("service_day", "payer_id"))
 
     def bronze(self, source: Source) -> AppendTable:
-        return AppendTable(self._warehouse.spark, self._warehouse.path(BRONZE, f"live_{source.name}"))
+        return AppendTable(self._warehouse.table(BRONZE, f"live_{source.name}"))
 
     def start_bronze(self, source: Source) -> list[StreamingQuery]:
         """Append each arriving file of a source to bronze, unchanged and with lineage."""
         arrivals = self._arrivals(source).withColumnRenamed("source_file", "_file")
         rows = add_lineage(arrivals, F.col("_file"), self._as_of).drop("_file")
-        return [self.bronze(source).follow(rows, self._options)]
+        return [self.bronze(source).follow(rows, "append", self._options)]
 
     def start_transactions(self) -> list[StreamingQuery]:
         """Clean transactions, dropping resends however late they come, and quarantine the unusable."""
         arrivals = self._arrivals(TRANSACTIONS)
-        clean = transactions_fact(arrivals, self._as_of)
-        # A resend is one also when it arrives in a later run, under another stamp.
-        distinct = clean.dropDuplicates(clean.drop(stamp_field(SILVER).name).columns)
+        # A resend is one also when it arrives in a later run, so rows are compared without their stamp.
+        unstamped = transactions_fact(arrivals, self._as_of).drop(stamp_field(SILVER).name)
+        clean = stamp(first_arrivals(unstamped), SILVER, self._as_of)
         unusable = arrivals.withColumn("reason", cleaning.drop_reason(TRANSACTIONS)).dropna(subset="reason")
         return [
-            self.transactions.follow(distinct, self._options),
-            self.unusable_transactions.follow(unusable, self._options),
+            self.transactions.follow(clean, "update", self._options),
+            self.unusable_transactions.follow(unusable, "append", self._options),
         ]
 
     def start_claim_totals(self) -> list[StreamingQuery]:
         """Keep each claim's billed, paid and outstanding totals current."""
-        return [self.claim_totals.follow(cleaning.claim_totals(self._arrivals(TRANSACTIONS)), self._options)]
+        totals = cleaning.claim_totals(self._arrivals(TRANSACTIONS))
+        return [self.claim_totals.follow(totals, "update", self._options)]
 
     def start_latest_payers(self, payers: DataFrame) -> list[StreamingQuery]:
         """Keep each patient's payer current, naming it from ``payers`` in bronze form."""
         names = payers.groupBy("payer_id").agg(F.min("payer_name").alias("payer_name"))
         latest = cleaning.latest_encounters(self._arrivals(ENCOUNTERS)).join(names, "payer_id", "left")
-        named = latest.select(
-            "patient_id", "encounter_id", "payer_id", cleaning.or_default("payer_name", cleaning.SELF_PAY)
-        )
-        return [self.latest_payers.follow(named, self._options)]
+        name = cleaning.or_default("payer_name", cleaning.SELF_PAY)
+        named = latest.select("patient_id", "encounter_id", "payer_id", name)
+        return [self.latest_payers.follow(named, "update", self._options)]
 
     def start_payer_days(self) -> list[StreamingQuery]:
         """Keep each payer's daily cost and coverage current. A late encounter corrects its own day."""
-        days = cleaning.clean_encounters(self._arrivals(ENCOUNTERS)).groupBy(
-            utc_date(F.col("encounter_date")).alias("service_day"), cleaning.or_default("payer_id", cleaning.UNASSIGNED)
-        )
-        totals = days.agg(
-            F.count("*").alias("encounter_count"), *(total(name).alias(name) for name in ENCOUNTERS.amounts)
+        day = utc_date(F.col("encounter_date")).alias("service_day")
+        totals = (
+            cleaning.clean_encounters(self._arrivals(ENCOUNTERS))
+            .groupBy(day, cleaning.or_default("payer_id", cleaning.UNASSIGNED))
+            .agg(F.count("*").alias("encounter_count"), *(total(name).alias(name) for name in ENCOUNTERS.amounts))
         )
-        return [self.payer_days.follow(totals, self._options)]
+        return [self.payer_days.follow(totals, "update", self._options)]
 
     def start_claims_in_stays(self) -> list[StreamingQuery]:
         """Match claims to the finished stays during which they start, whichever arrives first."""
         finished = cleaning.clean_encounters(self._arrivals(ENCOUNTERS)).dropna(subset="discharge_date")
         spans = Intervals(finished, F.col("encounter_date"), F.col("discharge_date"))
         pairs = claims_in_stays(cleaning.clean_claims(self._arrivals(CLAIMS)), spans)
-        return [self.claims_in_stays.follow(pairs, self._options)]
+        return [self.claims_in_stays.follow(pairs, "append", self._options)]
 
     def _arrivals(self, source: Source) -> DataFrame:
         inbox = self._inbox
-        return read_arrivals(
-            self._warehouse.spark, f"{inbox.folder}/{source.name}", source, inbox.file_format, inbox.files_per_batch
-        )
+        folder = f"{inbox.folder}/{source.name}"
+        return read_arrivals(self._warehouse.spark, folder, source, inbox.file_format, inbox.files_per_batch)

@@ -7,9 +7,9 @@ starting the same job on the same table always resumes it.
 import threading
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from claimlake.operators.ranking import greatest_per_key
 from claimlake.runtime.session import temporary_settings
@@ -39,72 +39,70 @@ class RunOptions:
     state_partitions: int | None = None
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, path: str, options: RunOptions) -> StreamingQuery:
-    """Start a stream. Unless the session chooses otherwise its state is in RocksDB, where it may outgrow memory."""
-    writer = writer.option("checkpointLocation", f"{path}/_progress")
-    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
-    with _STARTING:
-        changes = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-        if options.state_partitions:
-            changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-        # A stream copies the session's settings as it starts.
-        with temporary_settings(spark, changes):
-            return writer.start()
-
-
 class AppendTable:
-    """A Parquet table to which a stream only adds rows."""
+    """A table to which each batch of a stream adds its rows as one part."""
+
+    def __init__(self, table: ParquetTable):
+        self._table = table
+
+    def follow(self, rows: DataFrame, output_mode: str, options: RunOptions = RunOptions()) -> StreamingQuery:
+        """Start or resume a stream. Unless the session says otherwise its state is in RocksDB, on disk."""
+        spark = self._table.spark
+        self._create_for(rows)
+        trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(self.write_batch).trigger(**trigger)
+        with _STARTING:
+            changes = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+            if options.state_partitions:
+                changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+            # A stream copies the session's settings as it starts.
+            with temporary_settings(spark, changes):
+                return writer.start(checkpointLocation=f"{self._table.path}/_progress")
+
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store one batch. If it is replayed after a crash, it takes the place of its first attempt."""
+        self._create_for(rows)
+        self._table.append(self._as_stored(rows, batch), part=f"batch {batch}")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self._table.read()
 
-    def follow(self, rows: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
-        """Start appending a stream's rows."""
-        writer = rows.writeStream.format("parquet").option("path", f"{self._path}/data")
-        return _start(self._spark, writer, self._path, options)
+    def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._spark.read.parquet(f"{self._path}/data")
+    def _create_for(self, rows: DataFrame) -> None:
+        if not self._table.exists():
+            self._table.create_empty(self._as_stored(rows, 0).schema)
 
 
-class UpsertTable:
-    """A Parquet table with one current row per key, of which a stream replaces some in each batch.
+class UpsertTable(AppendTable):
+    """A table with one current row per key, of which each batch of a stream replaces some.
 
     Random keys touch every file of a table, so rewriting files would cost the whole table per
     batch. Instead a batch stores only its changed rows and a read takes the newest for each key.
     After ``max_parts`` batches they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], max_parts: int = 32):
-        self._table, self._keys, self._max_parts = ParquetTable(spark, path), keys, max_parts
-
-    def follow(self, changes: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
-        """Start upserting the rows that a streaming aggregate updates."""
-        self._create_for(changes)
-        writer = changes.writeStream.outputMode("update").foreachBatch(self.upsert)
-        return _start(self._table.spark, writer, self._table.path, options)
+    def __init__(self, table: ParquetTable, keys: tuple[str, ...], max_parts: int = 32):
+        super().__init__(table)
+        self._keys, self._max_parts = keys, max_parts
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Make these the current rows of their keys. A batch that is replayed changes nothing."""
-        self._create_for(changes)
-        self._table.append(self._numbered(changes, batch))
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        super().write_batch(rows, batch)
         if len(self._table.version().parts) > self._max_parts:
             self._table.replace(self._newest())
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
         return self._newest().drop(_BATCH)
 
-    def _create_for(self, changes: DataFrame) -> None:
-        if not self._table.exists():
-            self._table.create_empty(self._numbered(changes, 0).schema)
+    def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
 
     def _newest(self) -> DataFrame:
-        rows = self._table.read()
+        version = self._table.version()
+        rows = self._table.read(version=version)
+        if len(version.parts) < 2:
+            return rows
         values = rows.drop(_BATCH, *self._keys).columns
         return greatest_per_key(rows, self._keys, [_BATCH, *values]).select(rows.columns)
-
-    @staticmethod
-    def _numbered(changes: DataFrame, batch: int) -> DataFrame:
-        return changes.withColumn(_BATCH, F.lit(batch).cast("bigint"))

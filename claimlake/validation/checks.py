@@ -4,12 +4,14 @@ All row rules are counted in one pass that moves no row. Uniqueness shuffles its
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlake.operators.frames import stack
 from claimlake.operators.skew import lookup
+from claimlake.runtime.session import side_by_side
 from claimlake.validation.contract import Contract, RowRule
 
 UNIQUE = "unique"
@@ -21,27 +23,17 @@ class Verdict:
 
     row_count: int
     violations: dict[tuple[str, str], int]
-    cases: tuple[Row, ...] = ()
+    cases: list[Row]
 
 
 def judge(rows: DataFrame, contract: Contract, case_count: int) -> Verdict:
     """Decide whether stored rows keep a contract. A repeated value makes one case, however many rows have it."""
-    rules = contract.row_rules(rows)
-    row_count, *counts = rows.agg(F.count("*"), *(F.count_if(rule.broken) for rule in rules)).first()
-    broken = {rule: count for rule, count in zip(rules, counts) if count}
-    violations = {(rule.column, rule.name): count for rule, count in broken.items()}
-    cases = _row_cases(rows, contract, list(broken)).take(case_count) if broken else []
-
-    for column in contract.unique_columns(rows):
-        # Kept for a moment, so that showing examples does not shuffle the column a second time.
-        repeated = _repeated(rows, column).persist()
-        try:
-            if count := repeated.agg(F.sum("count")).first()[0]:
-                violations[column, UNIQUE] = count
-                cases += repeated.select(_case(column, UNIQUE, F.col(column), F.col(column))).take(case_count)
-        finally:
-            repeated.unpersist()
-    return Verdict(row_count, violations, tuple(cases[:case_count]))
+    tests = [partial(_judge_row_rules, rows, contract)]
+    tests += [partial(_judge_uniqueness, rows, column) for column in contract.unique_columns(rows)]
+    verdicts = side_by_side(rows.sparkSession, lambda test: test(case_count), tests)
+    violations = {rule: count for verdict in verdicts for rule, count in verdict.violations.items()}
+    cases = [case for verdict in verdicts for case in verdict.cases]
+    return Verdict(verdicts[0].row_count, violations, cases[:case_count])
 
 
 def rule_report(rows: DataFrame, contract: Contract) -> DataFrame:
@@ -75,6 +67,28 @@ def failure_cases(rows: DataFrame, contract: Contract) -> DataFrame:
     return stack(reports)
 
 
+def _judge_row_rules(rows: DataFrame, contract: Contract, case_count: int) -> Verdict:
+    rules = contract.row_rules(rows)
+    row_count, *counts = rows.agg(F.count("*"), *(F.count_if(rule.broken) for rule in rules)).first()
+    broken = {rule: count for rule, count in zip(rules, counts) if count}
+    cases = _row_cases(rows, contract, list(broken)).take(case_count) if broken else []
+    return Verdict(row_count, {(rule.column, rule.name): count for rule, count in broken.items()}, cases)
+
+
+def _judge_uniqueness(rows: DataFrame, column: str, case_count: int) -> Verdict:
+    """The verdict on just the rows whose value repeats."""
+    # Kept for a moment, so that showing examples does not shuffle the column a second time.
+    repeated = _repeated(rows, column).persist()
+    try:
+        count = repeated.agg(F.sum("count")).first()[0]
+        if not count:
+            return Verdict(0, {}, [])
+        cases = repeated.select(_case(column, UNIQUE, F.col(column), F.col(column))).take(case_count)
+        return Verdict(count, {(column, UNIQUE): count}, cases)
+    finally:
+        repeated.unpersist()
+
+
 def _labels(column: str, rule: str) -> list[Column]:
     return [F.lit(column).alias("column_name"), F.lit(rule).alias("rule")]
 

@@ -47,13 +47,13 @@ def test_scaling_out_and_tuning_print_their_counts(loaded, tmp_path, capsys):
     assert "|join_count|5|" in printed
 
 
-def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
+def test_a_stream_catches_up_and_stops(warehouse, tmp_path):
     (tmp_path / "encounters").mkdir()
     (tmp_path / "encounters" / "first.csv").write_text(
         FILES["encounters"].replace(" Total Claim Cost ", "total_claim_cost")
     )
     assert main(["stream", "bronze_encounters", "--inbox", str(tmp_path), "--warehouse", warehouse.root]) == 0
-    assert spark.read.parquet(f"{warehouse.path('bronze', 'live_encounters')}/data").count() == 5
+    assert warehouse.table("bronze", "live_encounters").read().count() == 5
 
 
 def test_reports_run_on_a_landed_delivery(spark, tmp_path, capsys):

@@ -50,9 +50,8 @@ def test_only_touched_months_are_rewritten_and_an_emptied_one_vanishes(small):
     assert encounters.merge(updates, AS_OF) == encounters.refresh_mart() == ["2025-01", "2025-03", "2025-04"]
     assert [table.read(["2025-02"]).inputFiles() for table in (encounters.table, encounters.mart)] == untouched
     assert sorted(encounters.mart.version().parts) == ["2025-02", "2025-03", "2025-04"]
-    assert dict(rows_of(encounters.mart.read(), "year_month", "total_billed")) == {
-        "2025-02": 10, "2025-03": 30, "2025-04": 10
-    }
+    billed = dict(rows_of(encounters.mart.read(), "year_month", "total_billed"))
+    assert billed == {"2025-02": 10, "2025-03": 30, "2025-04": 10}
 
 
 def test_merging_again_rewrites_nothing_and_quarantines_nothing_twice(small):

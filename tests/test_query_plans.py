@@ -45,9 +45,8 @@ def test_the_transaction_fact_never_reads_notes_or_shuffles(spark, sample):
 
 
 def test_counting_the_join_reads_only_its_keys(spark, sample):
-    assert sorted(map(sorted, columns_read(plan_of(plans.patient_encounter_count(spark, sample))))) == [
-        ["id"], ["patient"]
-    ]
+    plan = plan_of(plans.patient_encounter_count(spark, sample))
+    assert sorted(map(sorted, columns_read(plan))) == [["id"], ["patient"]]
 
 
 @pytest.mark.parametrize("mart", gold.MARTS, ids=lambda mart: mart.name)

@@ -63,6 +63,13 @@ def test_rows_are_appended_to_an_empty_clone_by_column_name(spark, table):
         table.append(spark.range(1).withColumn("full_name", F.lit("x")))
 
 
+def test_the_latest_of_many_versions_is_found(spark, table):
+    draft = table.draft(spark.range(1))
+    for number in range(1, 20):
+        table.publish(draft)
+        assert table.version().number == number
+
+
 def test_parts_are_replaced_and_removed_without_touching_others(spark, table):
     part = F.concat(F.lit("part "), F.col("id") % 3)
     table.replace(spark.range(6), part_by=part)
@@ -113,9 +120,8 @@ def test_an_existing_layout_is_kept_and_opens_in_a_new_catalog(spark, tmp_path,
         return {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("*")}
 
     def lay_out(rows):
-        return JoinLayout(rows, rows, f"{tmp_path}/join", "id", buckets=4), FilterLayout(
-            rows, f"{tmp_path}/filter", "id"
-        )
+        for_join = JoinLayout(rows, rows, f"{tmp_path}/join", "id", buckets=4)
+        return for_join, FilterLayout(rows, f"{tmp_path}/filter", "id")
 
     numbers = spark.range(5).select(F.col("id").cast("string"))
     lay_out(numbers)

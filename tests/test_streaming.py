@@ -112,10 +112,10 @@ def test_a_file_with_other_columns_stops_the_stream(warehouse, tmp_path):
         wait_for(LiveTables(Inbox(str(tmp_path)), warehouse, AS_OF).start_bronze(PAYERS))
 
 
-def test_upserts_survive_replays_and_folding(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path / "table"), ("key",), max_parts=2)
+def test_upserts_survive_replays_and_folding(spark, warehouse):
+    table = UpsertTable(warehouse.table("silver", "values"), ("key",), max_parts=2)
     batches = [[("a", 5), ("b", 5)], [("a", None)], [("b", 1), ("c", 1)], [("c", 0)]]
     for number in (0, 1, 1, 2, 3, 3):
-        table.upsert(spark.createDataFrame(batches[number], "key string, value int"), number)
+        table.write_batch(spark.createDataFrame(batches[number], "key string, value int"), number)
     assert bag(table.read()) == Counter([("a", None), ("b", 1), ("c", 0)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2

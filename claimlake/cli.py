@@ -119,8 +119,8 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list_reports() -> int:
-    for name, report in sorted(available_reports().items()):
-        print(f"{name:34}{inspect.getdoc(report).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(report).splitlines()[0] for name, report in available_reports().items()}
+    print("\n".join(f"{name:34}{purposes[name]}" for name in sorted(purposes)))
     return 0
 
 

@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlake.functions.evaluation import once
-from claimlake.operators.skew import SALT, HotKeys, find_hot_keys, hot_key_rows, salt_of
+from claimlake.operators.skew import SALT, HotKeys, find_hot_keys, salt_of
 from claimlake.runtime.scratch import materialize
+from claimlake.runtime.sizes import shuffle_partitions
 
 # Bounds both broadcasts below: there are at most this many cuts, and two slices per cut and one per key.
 MAX_CUTS = 65_535
 
+# Random cuts make uneven slices. With many to a partition, the differences average out.
+_SLICES_PER_PARTITION = 16
+_LEAST_ROWS_PER_SLICE = 8
+
 _SLICE = "_slice"
 _IS_PROBE = "_is_probe"
 
@@ -113,9 +118,10 @@ class _Slicer:
 
     def __init__(self, rows: DataFrame, key: str, position: str, estimated_rows: int):
         self.rows, self._key, self._position = rows, key, position
-        rows_per_slice = max(2, hot_key_rows(rows.sparkSession) / 4, 2 * estimated_rows / MAX_CUTS)
-        self._most_cuts = min(MAX_CUTS, int(2 * estimated_rows / rows_per_slice) + 1)
-        drawn = rows.select(key, position).sample(1 / rows_per_slice, seed=0).limit(self._most_cuts)
+        wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+        self._most_cuts = 2 * wanted - 1
+        chance = min(wanted / estimated_rows, 1 / _LEAST_ROWS_PER_SLICE)
+        drawn = rows.select(key, position).sample(chance, seed=0).limit(self._most_cuts)
         self._cuts = materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
 
     def with_slices(self, rows: DataFrame) -> DataFrame:

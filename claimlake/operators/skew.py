@@ -13,35 +13,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
-from claimlake.runtime.sizes import fits_broadcast, input_bytes
+from claimlake.runtime.sizes import broadcast_limit, fits_broadcast, input_bytes, shuffle_partitions
 
+# A key is hot if it would fill half a shuffle partition by itself, and has at least this many rows.
 HOT_KEY_SETTING = "spark.claimlake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 20_000
+DEFAULT_HOT_KEY_ROWS = 5_000
 
 # Only the largest keys are spread. Any other then holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 SALT = "_salt"
 
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_SALTS = 4_096
 
-# An input stored in fewer bytes than this for each row of a hot key is too small to be worth sampling.
-_NEGLIGIBLE_BYTES_PER_ROW = 500
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    """From how many rows a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _is_negligible(rows: DataFrame) -> bool:
-    return input_bytes(rows) < hot_key_rows(rows.sparkSession) * _NEGLIGIBLE_BYTES_PER_ROW
-
 
 def salt_count(spark: SparkSession) -> int:
     """Over how many groups a hot key is spread: enough to reach every shuffle partition."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    return min(4 * shuffle_partitions(spark), _MAX_SALTS)
 
 
 def salt_of(rows: DataFrame) -> Column:
@@ -85,15 +74,25 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def _is_small(rows: DataFrame) -> bool:
+    """Whether the session would hand all the input to one task anyway, so that no key can be too large."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of the key columns are hot, with one pass over those columns."""
-    if _is_negligible(rows):
+    if _is_small(rows):
         return HotKeys(columns)
-    threshold = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    counts = rows.select(*columns).sample(fraction, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
-    largest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return HotKeys(columns, tuple(key["hash"] for key in largest), int(sum(key["count"] for key in largest) / fraction))
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+
+    sampled = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("hash"))
+    counts = sampled.rollup("hash").count().where(F.col("count") >= least_rows * fraction)
+    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
+    half_a_partition = largest.pop(None, 0) / shuffle_partitions(spark) / 2
+    hot = {key: count for key, count in largest.items() if count >= half_a_partition}
+    return HotKeys(columns, tuple(hot), int(sum(hot.values()) / fraction))
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -106,5 +105,5 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = (on,) if isinstance(on, str) else tuple(on)
-    hot = HotKeys(keys) if _is_negligible(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
+    hot = HotKeys(keys) if _is_small(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)

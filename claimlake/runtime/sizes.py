@@ -1,13 +1,23 @@
-"""What the planner knows of a frame's size. Asking starts no job."""
+"""What the planner knows of sizes and their limits. Asking starts no job."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _size_of(plan: JavaObject) -> int:
     return int(str(plan.stats().sizeInBytes()))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session divides its largest shuffles."""
+    return spark._jconf.numShufflePartitions()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a table; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` are computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
@@ -16,4 +26,4 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are under the session's limit, so that Spark will broadcast them in a join."""
-    return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)

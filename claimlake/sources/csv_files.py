@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from claimlake.functions import csv_syntax
 from claimlake.functions.cells import is_number, nullify_missing, quoted, to_number, to_whole_number
 from claimlake.functions.evaluation import once
-from claimlake.operators.skew import input_bytes
+from claimlake.runtime.sizes import input_bytes
 from claimlake.sources.catalog import text_schema
 from claimlake.sources.csv_large import split_into_records
 

@@ -70,8 +70,10 @@ def test_running_totals_spread_a_hot_key_over_tasks(mostly_one_key, position):
 def test_the_deepest_search_for_slices_is_still_planned_at_once(spark):
     rows = spark.range(100).withColumn("key", F.lit("hot"))
     trillion = skew.HotKeys(("key",), tuple(rows.select(F.xxhash64("key")).first()), estimated_rows=10**12)
-    summed = running.accumulate(rows, "key", F.col("id"), {"so_far": running.running_sum(F.col("id"))}, hot=trillion)
-    assert len(plan_of(summed)) < 50_000
+    measures = {"so_far": running.running_sum(F.col("id"))}
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        summed = running.accumulate(rows, "key", F.col("id"), measures, hot=trillion)
+    assert "32768" in plan_of(summed) and len(plan_of(summed)) < 50_000
     assert max(rows_of(summed, "so_far")) == (4950,)
 
 

@@ -56,16 +56,18 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.01)
     A first pass keeps a fixed number of candidates per column (Misra and Gries, 1982), which is
     sure to include every heavy value. A second counts just those, so no column is shuffled.
     """
-    candidates = rows.freqItems(list(columns), support=min_share / 2).first()
-    total_rows = rows.count()
-    only_candidates = [
-        F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)
-        for name, values in zip(columns, candidates)
-    ]
+    names, cell = list(columns), ["column_name", "key_value"]
+    # At most 2 / min_share per column, whatever the size of the table.
+    candidates = (
+        rows.freqItems(names, support=min_share / 2)
+        .toDF(*names)
+        .unpivot([], names, *cell)
+        .withColumn("key_value", F.explode("key_value"))
+    )
     return (
-        rows.select(only_candidates)
-        .unpivot([], list(columns), "column_name", "key_value")
-        .groupBy("column_name", "key_value")
-        .agg(F.count("key_value").alias("rows_estimate"), F.lit(total_rows).cast("bigint").alias("total_rows"))
+        rows.unpivot([], names, *cell)
+        .join(F.broadcast(candidates), cell, "left_semi")
+        .groupBy(cell)
+        .agg(F.count("*").alias("rows_estimate"), F.lit(rows.count()).cast("bigint").alias("total_rows"))
         .where(F.col("rows_estimate") / F.col("total_rows") >= min_share)
     )

@@ -38,13 +38,16 @@ def record_schema(header: Sequence[str]) -> StructType:
     return text_schema([*header, _IRREGULAR])
 
 
-def refuse_long_records(records: DataFrame) -> DataFrame:
-    """Fail on a record with more fields than its header, which Spark would cut short in silence."""
-    cells = records.drop(_IRREGULAR).columns
+def refuse_broken_records(records: DataFrame) -> DataFrame:
+    """Fail on a record that is too long, or short because it breaks off inside a quote. Spark would accept both."""
+    cells, text = records.drop(_IRREGULAR).columns, F.col(_IRREGULAR)
     # Spark counts a record's fields only if every column is read, which the checksum sees to.
-    error = _too_long(len(cells), F.hash(*map(quoted, cells)))
-    is_long = F.array_size(csv_syntax.split_fields(F.col(_IRREGULAR))) > len(cells)
-    return records.where(F.when(is_long, error).otherwise(True))
+    too_long = _too_long(len(cells), F.hash(*map(quoted, cells)))
+    return records.where(
+        F.when(csv_syntax.ends_in_quote(text), F.raise_error("A file ends inside a quoted field"))
+        .when(F.array_size(csv_syntax.split_fields(text)) > len(cells), too_long)
+        .otherwise(True)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, split_above: int | None = None) -> DataFrame:
@@ -84,7 +87,7 @@ def _read_file_by_file(spark: SparkSession, path: str, header: list[str], line:
     has_returns = line.endswith("\r")
     names = [*header[:-1], header[-1] + "\r"] if has_returns and not line.endswith('"\r') else header
     source = spark.read.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
-    records = refuse_long_records(source.where(chosen))
+    records = refuse_broken_records(source.where(chosen))
     return _without_returns(records, names) if has_returns else records.drop(_IRREGULAR)
 
 

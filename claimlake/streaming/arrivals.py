@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cells import nullify_missing
 from claimlake.sources.catalog import Source, text_schema
-from claimlake.sources.csv_files import READ_OPTIONS, record_schema, refuse_long_records
+from claimlake.sources.csv_files import READ_OPTIONS, record_schema, refuse_broken_records
 
 FILE_FORMATS = ("csv", "parquet")
 
@@ -19,7 +19,7 @@ def read_arrivals(
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
     if file_format == "csv":
-        records = refuse_long_records(reader.options(**READ_OPTIONS).csv(folder, record_schema(source.columns)))
+        records = refuse_broken_records(reader.options(**READ_OPTIONS).csv(folder, record_schema(source.columns)))
     else:
         records = reader.load(folder, file_format, text_schema(source.columns))
     rows = records.select(*source.columns, F.col("_metadata.file_name").alias("source_file"))

@@ -73,7 +73,12 @@ def test_a_large_file_is_split_correctly_whatever_its_values_look_like(spark, an
     assert found == Counter(tuple(field or None for field in record) for record in records)
 
 
-def test_a_large_file_that_ends_inside_a_quote_fails_the_read(spark, tmp_path):
+def test_a_file_that_ends_inside_a_quote_fails_the_read(read, tmp_path):
+    with pytest.raises(Exception, match="ends inside a quoted field"):
+        read(csv_file(tmp_path, 'a,b,c\n1,"transfer stopp')).count()
+
+
+def test_reading_in_pieces_notices_that_even_in_the_last_field(spark, tmp_path):
     with pytest.raises(Exception, match="ends inside a quoted field"):
         read_csv(spark, csv_file(tmp_path, 'a,b\n1,"transfer stopp'), split_above=0).count()
 

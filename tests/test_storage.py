@@ -106,7 +106,7 @@ def test_a_lookup_by_value_reads_only_that_value(spark, tmp_path):
     rows = spark.createDataFrame(
         [(kind, str(number)) for kind in kinds for number in range(9)], "kind string, note string"
     )
-    layout = FilterLayout(rows, str(tmp_path), "kind", ["note"])
+    layout = FilterLayout.ensure(rows, str(tmp_path), "kind", ["note"])
     assert bag(layout.all_rows()) == bag(rows)
     for kind in kinds[:-1]:
         assert bag(layout.rows_with(kind), "kind") == Counter({(kind,): 9})
@@ -120,8 +120,8 @@ def test_an_existing_layout_is_kept_and_opens_in_a_new_catalog(spark, tmp_path,
         return {path: path.stat().st_mtime_ns for path in Path(tmp_path).rglob("*")}
 
     def lay_out(rows):
-        for_join = JoinLayout(rows, rows, f"{tmp_path}/join", "id", buckets=4)
-        return for_join, FilterLayout(rows, f"{tmp_path}/filter", "id")
+        for_join = JoinLayout.ensure(rows, rows, f"{tmp_path}/join", "id", buckets=4)
+        return for_join, FilterLayout.ensure(rows, f"{tmp_path}/filter", "id")
 
     numbers = spark.range(5).select(F.col("id").cast("string"))
     lay_out(numbers)
@@ -137,7 +137,7 @@ def test_an_existing_layout_is_kept_and_opens_in_a_new_catalog(spark, tmp_path,
 def test_hot_keys_are_kept_out_of_the_buckets_and_no_row_is_lost(spark, tmp_path, as_if_large):
     left = spark.createDataFrame([("hot",), ("cold",), (None,), ("alone",)], "id string")
     right = spark.createDataFrame([("hot",)] * 30 + [("cold",)] * 2 + [(None,)] * 20, "id string")
-    layout = JoinLayout(left, right, str(tmp_path), "id")
+    layout = JoinLayout.ensure(left, right, str(tmp_path), "id")
     seen = []
     joined = layout.apply(lambda one, other: seen.append(other) or one.join(other, "id"))
     assert bag(joined) == Counter({("hot",): 30, ("cold",): 2})

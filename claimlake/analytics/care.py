@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.money import total
 from claimlake.functions.times import MICROS_PER_DAY, instant, utc_date
 from claimlake.operators.intervals import Intervals, Points, covering_intervals, join_within
-from claimlake.operators.running import accumulate, look_back, running_max, running_min, running_sum
+from claimlake.operators.running import Sweep, accumulate, look_back, running_max, running_min, running_sum
 from claimlake.operators.skew import find_hot_keys
 from claimlake.plans.cleaning import stays
 
@@ -24,7 +24,7 @@ def _claim_starts(claims: DataFrame) -> Points:
 
 
 def claims_in_stays(claims: DataFrame, spans: Intervals) -> DataFrame:
-    """Each claim paired with every stay of its patient during which it starts. Works on streams too."""
+    """Each claim paired with every stay of its patient during which it starts."""
     pairs = join_within(_claim_starts(claims), spans, "patient_id")
     return pairs.select("patient_id", "encounter_id", "claim_id", "claim_start_date")
 
@@ -62,16 +62,20 @@ def readmissions(encounters: DataFrame, within_days: int = READMISSION_DAYS) ->
 def episodes(encounters: DataFrame, as_of: datetime) -> DataFrame:
     """Each patient's stays merged wherever they overlap or touch, with the cost of each such episode."""
     spans, start = stays(encounters, as_of), F.col("encounter_date")
-    hot = find_hot_keys(encounters, "patient_id")
     starts = encounters.groupBy("patient_id", start).agg(
         F.max(F.greatest(spans.start, spans.end)).alias("end"),
         F.count("*").alias("rows"),
         total("total_claim_cost").alias("cost"),
     )
     # A stay opens an episode unless some earlier one reaches as far as its start.
-    reached = accumulate(starts, "patient_id", start, {"reach": running_max(F.col("end"))}, exclusive=True, hot=hot)
     opens = F.when(F.col("reach") >= start, 0).otherwise(1)
-    numbered = accumulate(reached, "patient_id", start, {"episode_no": running_sum(opens)}, hot=hot)
+    numbered = accumulate(
+        starts,
+        "patient_id",
+        Sweep(start, {"reach": running_max(F.col("end"))}, exclusive=True),
+        Sweep(start, {"episode_no": running_sum(opens)}),
+        hot=find_hot_keys(encounters, "patient_id"),
+    )
     return numbered.groupBy("patient_id", "episode_no").agg(
         F.min(start).alias("episode_start"),
         F.max("end").alias("episode_end"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.cells import to_time
 from claimlake.operators.graph import connected_components, page_rank
-from claimlake.operators.running import accumulate, running_max
+from claimlake.operators.running import Sweep, accumulate, running_max
 from claimlake.operators.skew import find_hot_keys, lookup
 from claimlake.runtime.scratch import materialize
 
@@ -42,14 +42,8 @@ def referral_rank(encounters: DataFrame, damping: float = 0.85, iterations: int
     """Score providers by PageRank over the moves that patients make from one provider to the next."""
     order = ("encounter_date", "encounter_id", "provider_id")
     attended = encounters.dropna(subset="provider_id").select("patient_id", *order)
-    visits = accumulate(
-        attended.distinct(),
-        "patient_id",
-        F.struct(*order),
-        {"previous": running_max(F.struct(*order))},
-        exclusive=True,
-        hot=find_hot_keys(attended, "patient_id"),
-    )
+    in_time = Sweep(F.struct(*order), {"previous": running_max(F.struct(*order))}, exclusive=True)
+    visits = accumulate(attended.distinct(), "patient_id", in_time, hot=find_hot_keys(attended, "patient_id"))
     steps = visits.groupBy(F.col("previous.provider_id").alias("source"), F.col("provider_id").alias("target"))
     steps = materialize(steps.agg(F.count("*").alias("weight")))
     ranked = page_rank(

@@ -10,7 +10,7 @@ from claimlake.functions.cells import to_amount, to_time
 from claimlake.functions.money import safe_ratio, total
 from claimlake.functions.times import elapsed_days, utc_date
 from claimlake.operators.ranking import exact_quantiles, greatest_per_key
-from claimlake.operators.running import accumulate, look_back, running_max, running_sum
+from claimlake.operators.running import Sweep, accumulate, look_back, running_max, running_sum
 from claimlake.operators.skew import find_hot_keys, lookup
 from claimlake.plans.cleaning import UNASSIGNED, or_default
 
@@ -35,20 +35,21 @@ def performance_at_service(claims: DataFrame, encounters: DataFrame) -> DataFram
 def payer_periods(encounters: DataFrame) -> DataFrame:
     """Each patient's unbroken runs of encounters under one payer, each valid until the next begins."""
     start = F.col("encounter_date")
-    hot = find_hot_keys(encounters, "patient_id")
     visits = greatest_per_key(encounters, ["patient_id", "encounter_date"], ["encounter_id", "payer_id"]).select(
         "patient_id", start, or_default("payer_id", UNASSIGNED)
     )
-    previous = {"previous": running_max(F.struct(start, "payer_id"))}
-    compared = accumulate(visits, "patient_id", start, previous, exclusive=True, hot=hot)
-    flagged = compared.select(
-        *visits.columns, (~F.col("previous.payer_id").eqNullSafe(F.col("payer_id"))).alias("opens")
+    opens = ~F.col("previous.payer_id").eqNullSafe(F.col("payer_id"))
+    numbered = accumulate(
+        visits,
+        "patient_id",
+        Sweep(start, {"previous": running_max(F.struct(start, "payer_id"))}, exclusive=True),
+        Sweep(start, {"opened": running_sum(opens.cast("int"))}),
+        hot=find_hot_keys(encounters, "patient_id"),
     )
-    numbered = accumulate(flagged, "patient_id", start, {"opened": running_sum(F.col("opens").cast("int"))}, hot=hot)
 
     # A visit that opens a period is also sent to the one before, to close it.
     closes = F.col("closes")
-    roles = F.when(F.col("opens") & (F.col("opened") > 1), F.lit([False, True])).otherwise(F.lit([False]))
+    roles = F.when(opens & (F.col("opened") > 1), F.lit([False, True])).otherwise(F.lit([False]))
     return (
         numbered.withColumn("closes", F.explode(roles))
         .groupBy("patient_id", (F.col("opened") - closes.cast("int")).alias("period_no"))

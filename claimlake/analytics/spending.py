@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.money import join_amount, safe_ratio, split_amount, total
 from claimlake.functions.times import utc_date
-from claimlake.operators.running import accumulate, running_sum
+from claimlake.operators.running import Sweep, accumulate, running_sum
 from claimlake.operators.skew import lookup
 from claimlake.runtime.scratch import materialize
 
@@ -38,10 +38,8 @@ def concentration(claims: DataFrame) -> DataFrame:
     levels = materialize(patients.groupBy(billed).agg(F.count("*").alias("tied"), F.lit(0).alias("everybody")))
     tied = F.col("tied")
     units, fractions = (running_sum(part * tied) for part in split_amount(billed))
-    running = accumulate(
-        levels, "everybody", -billed, {"reached": running_sum(tied), "units": units, "fractions": fractions}
-    )
-    ranks = running.select(
+    costliest_first = Sweep(-billed, {"reached": running_sum(tied), "units": units, "fractions": fractions})
+    ranks = accumulate(levels, "everybody", costliest_first).select(
         billed,
         (F.col("reached") - tied + 1).alias("spend_rank"),
         safe_ratio(join_amount(F.col("units"), F.col("fractions")), F.lit(everything)).alias("cumulative_share"),

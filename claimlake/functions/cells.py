@@ -48,10 +48,13 @@ def nullify_missing(rows: DataFrame, columns: Iterable[str] | None = None) -> Da
     """Turn every spelling of "no value" into null, by default in all text columns."""
     chosen = {name for name, kind in rows.dtypes if kind == "string"} if columns is None else set(columns)
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+    longest = max(map(len, MISSING_TOKENS))
 
     def cleaned(name: str) -> str:
         cell = quoted(name)
-        return f"CASE WHEN {cell} NOT IN ({tokens}) THEN {cell} END AS {cell}" if name in chosen else cell
+        # Its length alone clears an id, a time or a long note, which then need not be hashed.
+        present = f"octet_length({cell}) > {longest} OR {cell} NOT IN ({tokens})"
+        return f"CASE WHEN {present} THEN {cell} END AS {cell}" if name in chosen else cell
 
     return rows.selectExpr(*map(cleaned, rows.columns))
 

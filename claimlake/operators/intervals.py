@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
-from claimlake.operators.running import accumulate_along, running_sum
-from claimlake.operators.skew import lookup
+from claimlake.operators.running import Sweep, accumulate, running_sum
+from claimlake.operators.skew import find_hot_keys, lookup
 from claimlake.runtime.scratch import materialize
 
 # Grids for visits, for stays, and for intervals of months or years.
@@ -42,8 +42,13 @@ class Intervals:
     end: Column
 
 
+def time_cell(time: Column, width: Column) -> Column:
+    """The number, from 0, of the cell that holds a time in a grid of so many microseconds."""
+    return F.floor(F.least(F.greatest(F.unix_micros(time), F.lit(0)), F.lit(_GRID_END)) / width)
+
+
 def join_within(points: Points, intervals: Intervals, key: str) -> DataFrame:
-    """One row for each point and interval that contains it. Works on streams too.
+    """One row for each point and interval that contains it.
 
     An interval is filed under the cells it touches in the finest grid that suits its length, and
     a point under its own cell in every grid. A pair can thus meet in one cell only, and the rows
@@ -51,7 +56,7 @@ def join_within(points: Points, intervals: Intervals, key: str) -> DataFrame:
     """
 
     def cell(time: Column) -> Column:
-        return F.floor(F.least(F.greatest(F.unix_micros(time), F.lit(0)), F.lit(_GRID_END)) / F.col("_width"))
+        return time_cell(time, F.col("_width"))
 
     start, end, at = F.col("_start"), F.col("_end"), F.col(points.at)
     length = F.unix_micros(end) - F.unix_micros(start)
@@ -109,15 +114,16 @@ def _bracket(intervals: Intervals, points: Points, key: str, values: Mapping[str
         return [before.alias("_before"), through.alias("_through"), F.lit(is_interval).alias("_is_interval")]
 
     start, end, at = map(F.unix_micros, (intervals.start, intervals.end, points.at))
+    hot = find_hot_keys(intervals.rows.select(key).union(points.rows.select(key)), key)
+    marks = points.rows.select(key, *bounds(at, at, False), *(value.alias(name) for name, value in values.items()))
     timeline = intervals.rows.select("*", *bounds(start - 1, end, True)).unionByName(
-        points.rows.select(key, *bounds(at, at, False), *(value.alias(name) for name, value in values.items())),
-        allowMissingColumns=True,
+        materialize(marks) if hot else marks, allowMissingColumns=True
     )
-    orders = [
-        (F.col(bound), {f"{bound}{name}": running_sum(F.coalesce(name, F.lit(0))) for name in values})
+    sweeps = [
+        Sweep(F.col(bound), {f"{bound}{name}": running_sum(F.coalesce(name, F.lit(0))) for name in values})
         for bound in ("_before", "_through")
     ]
-    return accumulate_along(timeline, key, orders)
+    return accumulate(timeline, key, *sweeps, hot=hot)
 
 
 def _number_times(points: Points, intervals: Intervals, key: str, preference: Column) -> DataFrame:

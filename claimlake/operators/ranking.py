@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.operators.running import accumulate, running_sum
-from claimlake.operators.skew import lookup
+from claimlake.operators.running import Sweep, accumulate, running_sum
+from claimlake.operators.skew import find_hot_keys, lookup
 from claimlake.runtime.scratch import materialize
 
 
@@ -38,9 +38,8 @@ def exact_quantiles(rows: DataFrame, key: str, value: str, percents: Mapping[str
     """
     counts = materialize(rows.groupBy(key, value).agg(F.count("*").alias("_rows"), F.count(value).alias("_values")))
     sizes = counts.groupBy(key).agg(F.sum("_values").alias("_size"))
-    walked = accumulate(
-        lookup(counts, sizes, key, "inner"), key, F.struct(value), {"_reached": running_sum(F.col("_values"))}
-    )
+    ascending = Sweep(F.struct(value), {"_reached": running_sum(F.col("_values"))})
+    walked = accumulate(lookup(counts, sizes, key, "inner"), key, ascending, hot=find_hot_keys(counts, key))
     quantiles = [
         F.min(F.when(F.col("_reached") * 100 >= F.col("_size") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()

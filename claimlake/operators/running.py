@@ -24,6 +24,7 @@ MAX_CUTS = 65_535
 _SLICES_PER_PARTITION = 16
 _LEAST_ROWS_PER_SLICE = 8
 
+_POSITION = "_position"
 _SLICE = "_slice"
 _IS_PROBE = "_is_probe"
 
@@ -49,52 +50,51 @@ def running_min(value: Column) -> Measure:
     return Measure(value, F.min, F.least)
 
 
-def accumulate(
-    rows: DataFrame,
-    key: str,
-    position: Column,
-    measures: Mapping[str, Measure],
-    *,
-    exclusive: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add each measure, aggregated over the rows of the same key at the same or an earlier position.
+@dataclass(frozen=True)
+class Sweep:
+    """One pass along each key's timeline that adds a column for each of its measures.
 
-    ``position`` is anything that sorts; neither it nor the key may be null. With ``exclusive``
-    only earlier rows count, and positions must then be distinct within a key. A measure over no
-    rows is null. Pass ``hot`` if the hot keys are known already, or are cheaper to find upstream.
+    A measure is aggregated over the rows at the same or an earlier ``position``, which is anything
+    that sorts and is never null. With ``exclusive`` only earlier rows count, and positions must
+    then be distinct within a key. A measure over no rows is null.
     """
-    return accumulate_along(rows, key, [(position, measures)], exclusive=exclusive, hot=hot)
 
+    position: Column
+    measures: Mapping[str, Measure]
+    exclusive: bool = False
 
-def accumulate_along(
-    rows: DataFrame,
-    key: str,
-    orders: Sequence[tuple[Column, Mapping[str, Measure]]],
-    *,
-    exclusive: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """``accumulate`` for several pairs of a position and its measures. Ordinary keys are shuffled once for all."""
+    def prepared(self, rows: DataFrame) -> DataFrame:
+        """The rows with their position, and each measure's value in the column that will hold its result."""
+        return rows.withColumns({_POSITION: self.position} | {name: each.value for name, each in self.measures.items()})
+
+    def window(self, *group: str) -> WindowSpec:
+        ordered = Window.partitionBy(*group).orderBy(_POSITION)
+        if self.exclusive:
+            return ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def each(self, column: Callable[[str, Measure], Column]) -> dict[str, Column]:
+        return {name: column(name, measure).alias(name) for name, measure in self.measures.items()}
+
+
+def accumulate(rows: DataFrame, key: str, *sweeps: Sweep, hot: HotKeys | None = None) -> DataFrame:
+    """Run sweeps over the rows of each key, which is never null. A sweep may use the results of earlier ones.
+
+    Ordinary keys are shuffled once for all sweeps and never stored. If any key is hot, ``rows``
+    are read a second time to pick out its rows, so store them first if they are costly to
+    compute. Pass ``hot`` if the hot keys are known already, or are cheaper to find upstream.
+    """
     hot = find_hot_keys(rows, key) if hot is None else hot
-    sweeps = [_Sweep(key, f"_position{at}", measures, exclusive) for at, (_, measures) in enumerate(orders)]
-    positions = {sweep.position: position for sweep, (position, _) in zip(sweeps, orders)}
-    values = {name: measure.value for sweep in sweeps for name, measure in sweep.measures.items()}
-    columns = [*(name for name in rows.columns if name not in values), *values]
-
-    ordinary = rows.withColumns(positions | values)
-    if hot:
-        stored = materialize(ordinary)
-        ordinary, crowded = stored.where(~hot.matches()), stored.where(hot.matches())
+    ordinary = rows.where(~hot.matches())
     for sweep in sweeps:
-        ordinary = sweep.over_whole_keys(ordinary)
+        ordinary = _over_whole_keys(ordinary, key, sweep)
     if not hot:
-        return ordinary.select(columns)
+        return ordinary
 
-    sliced = crowded
+    crowded = rows.where(hot.matches())
     for sweep in sweeps:
-        sliced = sweep.over_slices(sliced, _Slicer(crowded, key, sweep.position, hot.estimated_rows))
-    return ordinary.select(columns).union(sliced.select(columns))
+        crowded = _over_slices(crowded, key, sweep, hot.estimated_rows)
+    return ordinary.unionByName(crowded)
 
 
 def look_back(
@@ -103,84 +103,66 @@ def look_back(
     """Give each probe the measures over its key's events at or before it: an as-of join.
 
     Probes and events are merged into one timeline, so no probe is ever paired with an event.
-    Negate both positions to look ahead.
+    Negate both positions to look ahead. The probes are computed only once.
     """
+    hot = find_hot_keys(probes.select(key).union(events.select(key)), key)
+    asked = (materialize(probes) if hot else probes).withColumns({"_at": probe_at, _IS_PROBE: F.lit(True)})
     values = [measure.value.alias(name) for name, measure in measures.items()]
-    timeline = probes.withColumns({"_at": probe_at, _IS_PROBE: F.lit(True)}).unionByName(
-        events.select(key, event_at.alias("_at"), *values), allowMissingColumns=True
-    )
+    timeline = asked.unionByName(events.select(key, event_at.alias("_at"), *values), allowMissingColumns=True)
     named = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
-    return accumulate(timeline, key, F.col("_at"), named).where(_IS_PROBE).drop("_at", _IS_PROBE)
-
-
-class _Slicer:
-    """Cuts for the timelines in ``rows``, drawn once and stored so that every use sees the same ones."""
-
-    def __init__(self, rows: DataFrame, key: str, position: str, estimated_rows: int):
-        self.rows, self._key, self._position = rows, key, position
-        wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
-        self._most_cuts = 2 * wanted - 1
-        chance = min(wanted / estimated_rows, 1 / _LEAST_ROWS_PER_SLICE)
-        drawn = rows.select(key, position).sample(chance, seed=0).limit(self._most_cuts)
-        self._cuts = materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_set(position)).alias("_cuts")))
-
-    def with_slices(self, rows: DataFrame) -> DataFrame:
-        """Number each key's slices in order: 2n for rows on its n-th cut, 2n + 1 for those up to the next."""
-        # A binary search for the number of cuts at or before the row, one projection per halving.
-        searched = rows.join(F.broadcast(self._cuts), self._key, "left").withColumn("_passed", F.lit(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = f"_passed + {2**bit}"
-            step = F.expr(f"if(get(_cuts, {further} - 1) <= {self._position}, {further}, _passed)")
-            searched = searched.withColumn("_passed", step)
-        number = F.expr(f"if(get(_cuts, _passed - 1) = {self._position}, 2 * _passed, 2 * _passed + 1)")
-        # Were the optimizer to write the steps out as one expression, it would triple with each of them.
-        return searched.withColumn(_SLICE, once(number)).drop("_cuts", "_passed")
-
-
-@dataclass(frozen=True)
-class _Sweep:
-    """One pass along a position column. Each measure's column holds its value before, and its result after."""
-
-    key: str
-    position: str
-    measures: Mapping[str, Measure]
-    exclusive: bool
-
-    def over_whole_keys(self, rows: DataFrame) -> DataFrame:
-        window = self._window(self.key)
-        return rows.withColumns(self._each(lambda name, measure: measure.aggregate(F.col(name)).over(window)))
-
-    def over_slices(self, rows: DataFrame, slicer: _Slicer) -> DataFrame:
-        # Rows on a cut share one position and inherit their whole result. They need not meet each
-        # other, so a position that holds a large share of the rows is spread out as well.
-        salted = slicer.with_slices(rows).withColumn(SALT, F.when(_on_cut(), salt_of(slicer.rows)).otherwise(0))
-        window = self._window(self.key, _SLICE, SALT)
-        own = self._each(lambda name, measure: measure.aggregate(F.when(~_on_cut(), F.col(name))).over(window))
-        merged = self._each(lambda name, measure: measure.merge(F.col("_inherited")[name], F.col(name)))
-        joined = salted.withColumns(own).join(F.broadcast(self._inheritances(slicer)), [self.key, _SLICE], "left")
-        return joined.withColumns(merged).select(rows.columns)
-
-    def _inheritances(self, slicer: _Slicer) -> DataFrame:
-        """Per slice, each measure over the earlier slices and, where rows count their ties, over a cut itself."""
-        earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        counts_itself = F.lit(False) if self.exclusive else _on_cut()
-
-        def inherited(name: str, measure: Measure) -> Column:
-            subtotal = F.col(name)
-            return measure.merge(measure.aggregate(subtotal).over(earlier), F.when(counts_itself, subtotal)).alias(name)
-
-        subtotals = self._each(lambda name, measure: measure.aggregate(F.col(name)).alias(name))
-        slices = slicer.with_slices(slicer.rows).groupBy(self.key, _SLICE).agg(*subtotals.values())
-        return slices.select(self.key, _SLICE, F.struct(*self._each(inherited).values()).alias("_inherited"))
-
-    def _window(self, *group: str) -> WindowSpec:
-        ordered = Window.partitionBy(*group).orderBy(self.position)
-        if self.exclusive:
-            return ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-
-    def _each(self, column: Callable[[str, Measure], Column]) -> dict[str, Column]:
-        return {name: column(name, measure) for name, measure in self.measures.items()}
+    return accumulate(timeline, key, Sweep(F.col("_at"), named), hot=hot).where(_IS_PROBE).drop("_at", _IS_PROBE)
+
+
+def _over_whole_keys(rows: DataFrame, key: str, sweep: Sweep) -> DataFrame:
+    results = sweep.each(lambda name, measure: measure.aggregate(F.col(name)).over(sweep.window(key)))
+    return sweep.prepared(rows).withColumns(results).drop(_POSITION)
+
+
+def _over_slices(rows: DataFrame, key: str, sweep: Sweep, estimated_rows: int) -> DataFrame:
+    stored = materialize(sweep.prepared(rows))
+    sliced = _with_slices(stored, key, estimated_rows)
+    # Rows on a cut share one position and inherit their whole result. They need not meet each
+    # other, so a position that holds a large share of the rows is spread out as well.
+    salted = sliced.withColumn(SALT, F.when(_on_cut(), salt_of(stored)).otherwise(0))
+    window = sweep.window(key, _SLICE, SALT)
+    own = sweep.each(lambda name, measure: measure.aggregate(F.when(~_on_cut(), F.col(name))).over(window))
+    merged = sweep.each(lambda name, measure: measure.merge(F.col("_inherited")[name], F.col(name)))
+    joined = salted.withColumns(own).join(F.broadcast(_inheritances(sliced, key, sweep)), [key, _SLICE], "left")
+    return joined.withColumns(merged).select(stored.drop(_POSITION).columns)
+
+
+def _with_slices(rows: DataFrame, key: str, estimated_rows: int) -> DataFrame:
+    """Number each key's slices in order: 2n for rows on its n-th cut, 2n + 1 for those up to the next."""
+    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)
+    most_cuts = 2 * wanted - 1
+    chance = min(wanted / estimated_rows, 1 / _LEAST_ROWS_PER_SLICE)
+    drawn = rows.select(key, _POSITION).sample(chance, seed=0).limit(most_cuts)
+    # Stored, so that every use sees the same cuts.
+    cuts = materialize(drawn.groupBy(key).agg(F.sort_array(F.collect_set(_POSITION)).alias("_cuts")))
+
+    # A binary search for the number of cuts at or before the row, one projection per halving.
+    searched = rows.join(F.broadcast(cuts), key, "left").withColumn("_passed", F.lit(0))
+    for bit in reversed(range(most_cuts.bit_length())):
+        further = f"_passed + {2**bit}"
+        step = F.expr(f"if(get(_cuts, {further} - 1) <= {_POSITION}, {further}, _passed)")
+        searched = searched.withColumn("_passed", step)
+    number = F.expr(f"if(get(_cuts, _passed - 1) = {_POSITION}, 2 * _passed, 2 * _passed + 1)")
+    # Were the optimizer to write the steps out as one expression, it would triple with each of them.
+    return searched.withColumn(_SLICE, once(number)).drop("_cuts", "_passed")
+
+
+def _inheritances(sliced: DataFrame, key: str, sweep: Sweep) -> DataFrame:
+    """Per slice, each measure over the earlier slices and, where rows count their ties, over a cut itself."""
+    earlier = Window.partitionBy(key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    counts_itself = F.lit(False) if sweep.exclusive else _on_cut()
+
+    def inherited(name: str, measure: Measure) -> Column:
+        subtotal = F.col(name)
+        return measure.merge(measure.aggregate(subtotal).over(earlier), F.when(counts_itself, subtotal))
+
+    subtotals = sweep.each(lambda name, measure: measure.aggregate(F.col(name)))
+    slices = sliced.groupBy(key, _SLICE).agg(*subtotals.values())
+    return slices.select(key, _SLICE, F.struct(*sweep.each(inherited).values()).alias("_inherited"))
 
 
 def _on_cut() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
-from claimlake.runtime.sizes import broadcast_limit, fits_broadcast, input_bytes, shuffle_partitions
+from claimlake.runtime.sizes import fits_broadcast, is_small, shuffle_partitions
 
 # A key is hot if it would fill half a shuffle partition by itself, and has at least this many rows.
 HOT_KEY_SETTING = "spark.claimlake.hotKeyRows"
@@ -74,14 +74,9 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the session would hand all the input to one task anyway, so that no key can be too large."""
-    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
-
-
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of the key columns are hot, with one pass over those columns."""
-    if _is_small(rows):
+    if is_small(rows):
         return HotKeys(columns)
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -105,5 +100,5 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = (on,) if isinstance(on, str) else tuple(on)
-    hot = HotKeys(keys) if _is_small(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
+    hot = HotKeys(keys) if is_small(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)

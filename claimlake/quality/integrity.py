@@ -6,12 +6,14 @@ Rows are counted per key before anything is joined, so a key with very many rows
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.operators.repeats import possible_repeats
+
 
 def repeated_keys(cells: DataFrame, key: str) -> DataFrame:
     """The keys that occur more than once. A ``version_count`` of 1 means that the same row was resent."""
     # A digest stands in for the row, so that long free text is not shuffled.
     version = F.unhex(F.sha2(F.to_json(F.array(*cells.columns)), 256))
-    versions = cells.dropna(subset=key).groupBy(F.col(key).alias("key_value"), version).count()
+    versions = possible_repeats(cells, key).groupBy(F.col(key).alias("key_value"), version).count()
     keys = versions.groupBy("key_value").agg(F.sum("count").alias("row_count"), F.count("*").alias("version_count"))
     return keys.where("row_count > 1")
 

@@ -10,7 +10,7 @@ def _size_of(plan: JavaObject) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session divides its largest shuffles."""
-    return spark._jconf.numShufflePartitions()
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -24,6 +24,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(_size_of(leaves.apply(at)) for at in range(leaves.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the session would hand all the input of ``rows`` to one task, so that spreading it gains nothing."""
+    return input_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are under the session's limit, so that Spark will broadcast them in a join."""
     return _size_of(rows._jdf.queryExecution().optimizedPlan()) <= broadcast_limit(rows.sparkSession)

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import csv_syntax
-from claimlake.operators.running import accumulate, running_max, running_sum
-from claimlake.operators.skew import find_hot_keys
+from claimlake.operators.running import Sweep, accumulate, running_max, running_sum
 from claimlake.runtime.scratch import materialize
 
 # Not a whole number, so that the ends of pieces cannot keep step with records of a fixed number of lines.
@@ -52,19 +51,17 @@ def _runs(pieces: DataFrame) -> DataFrame:
     state after it is that after the last fixed one, flipped once for every flip since.
     """
     place, outside, inside = F.col("piece"), F.col("open_from_outside"), F.col("open_from_inside")
-    hot = find_hot_keys(pieces, "file_path")
-
     flips = running_sum((outside & ~inside).cast("int"))
-    counted = accumulate(pieces.drop("text"), "file_path", place, {"flips": flips}, hot=hot)
-    fixed = running_max(
-        F.when(outside == inside, F.struct(place, (outside.cast("int") - F.col("flips")).alias("base")))
+    anchor = F.struct(place, (outside.cast("int") - F.col("flips")).alias("base"))
+    closes = 1 - F.pmod(F.coalesce("fixed.base", F.lit(0)) + F.col("flips"), F.lit(2))
+    numbered = accumulate(
+        pieces.drop("text"),
+        "file_path",
+        Sweep(place, {"flips": flips}),
+        Sweep(place, {"fixed": running_max(F.when(outside == inside, anchor))}),
+        Sweep(place, {"closed": running_sum(closes)}),
     )
-    anchored = accumulate(counted, "file_path", place, {"fixed": fixed}, hot=hot)
-
-    still_open = F.pmod(F.coalesce("fixed.base", F.lit(0)) + F.col("flips"), F.lit(2))
-    ended = anchored.select("file_path", place, (1 - still_open).alias("closes"))
-    numbered = accumulate(ended, "file_path", place, {"closed": running_sum(F.col("closes"))}, hot=hot)
-    return numbered.select("file_path", place, "closes", (F.col("closed") - F.col("closes")).alias("run"))
+    return numbered.select("file_path", place, closes.alias("closes"), (F.col("closed") - closes).alias("run"))
 
 
 def split_into_records(lines: DataFrame) -> DataFrame:

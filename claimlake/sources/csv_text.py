@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimlake.functions import csv_syntax
 from claimlake.functions.cells import nullify_missing
+from claimlake.functions.evaluation import once
 from claimlake.functions.text import recode
 from claimlake.sources.catalog import Source
 
@@ -70,13 +71,15 @@ def file_records(parsed: DataFrame, source: Source) -> DataFrame:
     """The records of all loadable files under the source's bronze columns, matched by name in any order."""
     columns = source.bronze_columns
     places = F.transform(F.lit(columns), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    cells = [F.get("_fields", F.col("_places")[at]).alias(name) for at, name in enumerate(columns)]
+    # Unquoting each column by itself would generate a method too long for the JVM to compile.
+    cells = F.transform("_places", lambda place: csv_syntax.unquote(F.get("_fields", place)))
+    named = [F.col("_cells")[at].alias(name) for at, name in enumerate(columns)]
     records = (
         parsed.withColumn("_places", places)
         .withColumn("_fields", F.explode_outer("records"))
         .dropna(subset="_fields")
-        .select("file_id", F.col("file_name").alias("source_file"), *cells)
-        .withColumns({name: csv_syntax.unquote(F.col(name)) for name in columns})
+        .withColumn("_cells", once(cells))
+        .select("file_id", F.col("file_name").alias("source_file"), *named)
     )
     return nullify_missing(records, columns)
 

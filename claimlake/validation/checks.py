@@ -1,6 +1,6 @@
 """Testing rows against a contract. Every rule is always tested, not only up to the first failure.
 
-All row rules are counted in one pass that moves no row. Uniqueness shuffles its column alone.
+All row rules are counted in one pass that moves no row. Uniqueness shuffles hashes of its column.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from claimlake.operators.frames import stack
+from claimlake.operators.repeats import possible_repeats
 from claimlake.operators.skew import lookup
 from claimlake.runtime.session import side_by_side
 from claimlake.validation.contract import Contract, RowRule
@@ -37,22 +38,12 @@ def judge(rows: DataFrame, contract: Contract, case_count: int) -> Verdict:
 
 
 def rule_report(rows: DataFrame, contract: Contract) -> DataFrame:
-    """One row per rule, broken or not, with ``checked_rows`` and the number of ``violations``."""
-    reports = []
-    if rules := contract.row_rules(rows):
-        counts = [
-            F.struct(*_labels(rule.column, rule.name), F.count_if(rule.broken).alias("violations")) for rule in rules
-        ]
-        counted = rows.agg(F.count("*").alias("checked_rows"), F.array(*counts).alias("counts"))
-        reports.append(counted.select("checked_rows", F.inline("counts")))
-    for column in contract.unique_columns(rows):
-        size = F.col("count")
-        repeats = F.when((size > 1) & F.col(column).isNotNull(), size)
-        checked, violations = (F.coalesce(F.sum(count), F.lit(0)) for count in (size, repeats))
-        sizes = rows.groupBy(column).count()
-        reports.append(
-            sizes.agg(checked.alias("checked_rows"), *_labels(column, UNIQUE), violations.alias("violations"))
-        )
+    """One row per rule, broken or not, with ``checked_rows`` and the number of ``violations``.
+
+    The row rules are counted along with the first unique column, so most tables are computed only once.
+    """
+    first, *others = contract.unique_columns(rows) or [None]
+    reports = [_tally(rows, contract.row_rules(rows), first), *(_tally(rows, [], column) for column in others)]
     table = F.lit(contract.table).alias("table_name")
     return stack(reports).select(table, "column_name", "rule", "checked_rows", "violations")
 
@@ -76,17 +67,30 @@ def _judge_row_rules(rows: DataFrame, contract: Contract, case_count: int) -> Ve
 
 
 def _judge_uniqueness(rows: DataFrame, column: str, case_count: int) -> Verdict:
-    """The verdict on just the rows whose value repeats."""
-    # Kept for a moment, so that showing examples does not shuffle the column a second time.
-    repeated = _repeated(rows, column).persist()
-    try:
-        count = repeated.agg(F.sum("count")).first()[0]
-        if not count:
-            return Verdict(0, {}, [])
-        cases = repeated.select(_case(column, UNIQUE, F.col(column), F.col(column))).take(case_count)
-        return Verdict(count, {(column, UNIQUE): count}, cases)
-    finally:
-        repeated.unpersist()
+    """The verdict on just the rows whose value repeats. The cases are the values that repeat most."""
+    # The rollup's grand total sorts first, so that one query gives both the count and the cases.
+    totals = _repeated(rows, column).rollup(column).agg(F.sum("count").alias("_rows"))
+    cases = totals.select("_rows", F.struct(*_case(column, UNIQUE, F.col(column), F.col(column))).alias("case"))
+    largest = cases.orderBy(F.desc("_rows"), "case.row_key").take(case_count + 1)
+    if not largest:
+        return Verdict(0, {}, [])
+    (count, _), *values = largest
+    return Verdict(count, {(column, UNIQUE): count}, [value.case for value in values])
+
+
+def _tally(rows: DataFrame, rules: list[RowRule], unique_column: str | None) -> DataFrame:
+    keys, size = [unique_column] if unique_column else [], F.col("_rows")
+    counts = [F.count_if(rule.broken).alias(f"_rule{at}") for at, rule in enumerate(rules)]
+    groups = rows.groupBy(keys).agg(F.count("*").alias("_rows"), *counts)
+
+    def overall(count: Column) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    broken = {(rule.column, rule.name): F.col(f"_rule{at}") for at, rule in enumerate(rules)}
+    broken |= {(key, UNIQUE): F.when((size > 1) & F.col(key).isNotNull(), size) for key in keys}
+    lines = [F.struct(*_labels(*rule), overall(count).alias("violations")) for rule, count in broken.items()]
+    totals = groups.agg(overall(size).alias("checked_rows"), F.array(*lines).alias("lines"))
+    return totals.select("checked_rows", F.inline("lines"))
 
 
 def _labels(column: str, rule: str) -> list[Column]:
@@ -104,4 +108,4 @@ def _row_cases(rows: DataFrame, contract: Contract, rules: list[RowRule]) -> Dat
 
 
 def _repeated(rows: DataFrame, column: str) -> DataFrame:
-    return rows.dropna(subset=column).groupBy(column).count().where("count > 1")
+    return possible_repeats(rows, column).groupBy(column).count().where("count > 1")

@@ -84,3 +84,20 @@ def test_absent_mistyped_and_uncastable_columns_reject(spark, table):
     broken = set(outcome.verdict.violations)
     assert broken == {("age", "type"), ("age", "not_null"), ("cost", "type"), ("month", "present")}
     assert not table.exists()
+
+
+@pytest.mark.parametrize("unique", [(), ("id",), ("id", "gender")])
+def test_any_number_of_unique_columns_is_reported_and_judged_alike(spark, table, any_size, unique):
+    contract = Contract("people", tuple(Field(name, unique=name in unique) for name in ("id", "gender")))
+    rows = spark.createDataFrame(GOOD + BAD, SCHEMA)
+    expected = {("id", "not_null"): 2, ("gender", "not_null"): 3} | {(name, "unique"): 2 for name in unique}
+    report = rows_of(rule_report(rows, contract), "column_name", "rule", "violations")
+    assert {(column, rule): violations for column, rule, violations in report} == expected
+    assert publish(rows, table, contract).verdict.violations == expected
+
+
+def test_the_values_that_repeat_most_are_the_cases_shown(spark, table):
+    rows = spark.createDataFrame([(f"id{times}",) for times in range(1, 9) for _ in range(times)], "id string")
+    verdict = publish(rows, table, Contract("people", (Field("id", unique=True),))).verdict
+    assert verdict.violations == {("id", "unique"): 35}
+    assert [case.failure_case for case in verdict.cases] == ["id8", "id7", "id6", "id5", "id4"]

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlake.operators import graph, intervals, ranking, running, skew
+from claimlake.operators.repeats import possible_repeats
 from claimlake.operators.replicate import replicate
 from claimlake.runtime.session import temporary_settings
 from tests.support import bag, plan_of, rows_of, utc
@@ -63,7 +64,8 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(mostly_one_key):
 
 @pytest.mark.parametrize("position", ["id", "id % 2"], ids=["many_positions", "two_positions"])
 def test_running_totals_spread_a_hot_key_over_tasks(mostly_one_key, position):
-    summed = running.accumulate(mostly_one_key, "key", F.expr(position), {"so_far": running.running_sum(F.col("id"))})
+    sweep = running.Sweep(F.expr(position), {"so_far": running.running_sum(F.col("id"))})
+    summed = running.accumulate(mostly_one_key, "key", sweep)
     assert largest_task_share(summed.where("so_far >= 0")) < 0.3
 
 
@@ -72,7 +74,7 @@ def test_the_deepest_search_for_slices_is_still_planned_at_once(spark):
     trillion = skew.HotKeys(("key",), tuple(rows.select(F.xxhash64("key")).first()), estimated_rows=10**12)
     measures = {"so_far": running.running_sum(F.col("id"))}
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        summed = running.accumulate(rows, "key", F.col("id"), measures, hot=trillion)
+        summed = running.accumulate(rows, "key", running.Sweep(F.col("id"), measures), hot=trillion)
     assert "32768" in plan_of(summed) and len(plan_of(summed)) < 50_000
     assert max(rows_of(summed, "so_far")) == (4950,)
 
@@ -90,7 +92,8 @@ def test_running_measures_include_rows_at_the_same_position(spark, any_size):
         seen = [value for other, when, value in rows if other == key and when <= at and value is not None]
         return key, at, own, *((sum(seen), max(seen), min(seen)) if seen else (None,) * 3)
 
-    assert bag(running.accumulate(frame, "key", F.col("at"), measures)) == Counter(expected(*row) for row in rows)
+    found = running.accumulate(frame, "key", running.Sweep(F.col("at"), measures))
+    assert bag(found) == Counter(expected(*row) for row in rows)
 
 
 def test_an_exclusive_running_maximum_gives_the_previous_row(spark, any_size):
@@ -98,11 +101,30 @@ def test_an_exclusive_running_maximum_gives_the_previous_row(spark, any_size):
     rows = sorted({(skewed_key(draw), draw.randrange(4), f"id{draw.randrange(99)}") for _ in range(400)})
     position = F.struct("at", "id")
     frame = spark.createDataFrame(draw.sample(rows, len(rows)), "key string, at int, id string")
-    found = running.accumulate(frame, "key", position, {"previous": running.running_max(position)}, exclusive=True)
+    sweep = running.Sweep(position, {"previous": running.running_max(position)}, exclusive=True)
+    found = running.accumulate(frame, "key", sweep)
     expected = [(*row, before[2] if before[0] == row[0] else None) for before, row in pairwise([(None,) * 3, *rows])]
     assert bag(found, "key", "at", "id", "previous.id") == Counter(expected)
 
 
+def test_a_sweep_builds_on_the_one_before_and_only_hot_rows_are_stored(spark, as_if_large):
+    rows = spark.range(60).withColumn("key", F.when(F.col("id") < 40, 0).otherwise(F.col("id")))
+    place = running.Sweep(F.col("id"), {"place": running.running_sum(F.lit(1))})
+    places = running.Sweep(F.col("id"), {"places": running.running_sum(F.col("place"))})
+    found = running.accumulate(rows, "key", place, places)
+    assert bag(found, "id", "places") == Counter((id, (id + 1) * (id + 2) // 2 if id < 40 else 1) for id in range(60))
+    assert set(rows_of(spark.read.schema("key bigint").parquet(*found.inputFiles()))) == {(0,)}
+
+
+@pytest.mark.parametrize(("limit", "others_kept"), [("20000", False), ("-1", True)], ids=["few", "too_many"])
+def test_possible_repeats_miss_no_repeated_key(spark, tmp_path, limit, others_kept):
+    keys = F.when(F.col("id") < 5_000, F.md5((F.col("id") % 4_990).cast("string")))
+    spark.range(5_005).select("id", keys.alias("key")).write.parquet(f"{tmp_path}/rows")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = possible_repeats(spark.read.parquet(f"{tmp_path}/rows"), "key")
+    assert bag(found, "id") == Counter((id,) for id in range(5_000) if others_kept or id % 4_990 < 10)
+
+
 @pytest.fixture(scope="module")
 def timeline(spark):
     """Points, intervals of every length and direction, and the pairs in which one contains the other."""

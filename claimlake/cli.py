@@ -11,6 +11,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake import views
 from claimlake.plans import refresh, workload
 from claimlake.plans.bronze import read_bronze
 from claimlake.plans.corrections import CorrectedEncounters
@@ -20,12 +21,13 @@ from claimlake.quality import delivery
 from claimlake.reports import available_reports
 from claimlake.runtime.session import build_session
 from claimlake.sources.catalog import ENCOUNTERS, PATIENTS, PAYERS, SOURCES
+from claimlake.sources.csv_files import write_csv
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.jdbc import JdbcWarehouse
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import Warehouse
 from claimlake.streaming.arrivals import FILE_FORMATS
-from claimlake.streaming.jobs import Inbox, LiveTables, wait_for
+from claimlake.streaming.jobs import Inbox, LiveJobs, wait_for
 from claimlake.streaming.sinks import RunOptions
 
 _ROWS_SHOWN = 50
@@ -44,6 +46,16 @@ def _show(rows: DataFrame) -> int:
     return 0
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+    if not options.output:
+        return _show(rows)
+    if options.output_format == "csv":
+        write_csv(rows, options.output)
+    else:
+        rows.write.parquet(options.output)
+    return 0
+
+
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if not options.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, options.warehouse)
@@ -54,6 +66,8 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     layers = options.layer or refresh.LAYERS
     runs = refresh.refresh(options.delivery, _warehouse(spark, options), options.as_of, layers, options.resume)
+    if options.history:
+        refresh.record_history(spark, runs, options.as_of, options.history)
     _show(refresh.load_audit(runs))
     return 1 if any(run.not_loaded for run in runs) else 0
 
@@ -83,7 +97,7 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
     inbox = Inbox(options.inbox, options.format, options.files_per_batch)
-    live = LiveTables(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
+    live = LiveJobs(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
     starts = {source.bronze_table: partial(live.start_bronze, source) for source in SOURCES} | {
         "transactions": live.start_transactions,
         "claim_totals": live.start_claim_totals,
@@ -111,10 +125,20 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     report = available_reports()[options.name]
     offered = {"as_of": options.as_of, "target": options.target}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
-    rows = report(spark, options.extracts, **accepted)
-    if not options.output:
-        return _show(rows)
-    rows.write.parquet(options.output)
+    return _deliver(report(spark, options.extracts, **accepted), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    views.open_views(ParquetWarehouse(spark, options.warehouse))
+    rows = spark.sql(options.statement)
+    if not options.explain:
+        return _deliver(rows, options)
+    rows.explain("formatted")
+    return 0
+
+
+def _register(spark: SparkSession, options: argparse.Namespace) -> int:
+    print("\n".join(views.register_views(ParquetWarehouse(spark, options.warehouse))))
     return 0
 
 
@@ -124,7 +148,7 @@ def _list_reports() -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
+def build_parser() -> argparse.ArgumentParser:
     timed = argparse.ArgumentParser(add_help=False)
     timed.add_argument(
         "--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the run time (default: now)"
@@ -134,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     anywhere.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as user")
     in_folder = argparse.ArgumentParser(add_help=False)
     in_folder.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    with_output = argparse.ArgumentParser(add_help=False)
+    with_output.add_argument("--output", help="write all rows to this new folder instead of showing the first")
+    with_output.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
 
     parser = argparse.ArgumentParser(prog="claimlake", description="Healthcare billing on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -144,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
         "--layer", action="append", choices=refresh.LAYERS, help="run only this layer; may be repeated"
     )
     command.add_argument("--resume", action="store_true", help="keep what a stopped run with this --as-of had finished")
+    command.add_argument("--history", help="a Parquet folder to which each table's outcome and time are added")
     command.set_defaults(run=_refresh)
 
     command = commands.add_parser("inspect", help="count the records and columns of a CSV delivery")
@@ -186,20 +214,27 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--layouts", required=True, help="the folder for the layouts; existing ones are kept")
     command.set_defaults(run=_tune)
 
-    command = commands.add_parser("report", parents=[timed], help="run one report on Parquet extracts")
+    command = commands.add_parser("report", parents=[timed, with_output], help="run one report on Parquet extracts")
     command.add_argument("name", choices=available_reports(), metavar="NAME", help="see the reports command")
     command.add_argument("--extracts", required=True, help="the folder of the <table>.parquet files")
     command.add_argument("--target", help="the warehouse for whatever the report stores (default: scratch space)")
-    command.add_argument("--output", help="write all rows to this new Parquet folder instead of showing the first")
     command.set_defaults(run=_report)
 
+    command = commands.add_parser("sql", parents=[in_folder, with_output], help="query the warehouse's tables by name")
+    command.add_argument("statement", help="Spark SQL, such as 'SHOW VIEWS' or 'SELECT * FROM gold_payer_performance'")
+    command.add_argument("--explain", action="store_true", help="show the query's plan instead of its rows")
+    command.set_defaults(run=_sql)
+
+    command = commands.add_parser("register", parents=[in_folder], help="offer the tables as views in Spark's catalog")
+    command.set_defaults(run=_register)
+
     commands.add_parser("reports", help="list the reports")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a refresh did not load every table."""
-    parser = _parser()
+    parser = build_parser()
     options = parser.parse_args(arguments)
     if options.command == "reports":
         return _list_reports()

@@ -1,8 +1,9 @@
 """Running the tables of one layer: side by side, each succeeding or failing alone."""
 
 import logging
+import time
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -101,11 +102,13 @@ def run_layer(layer: str, steps: Iterable[Step], target: Warehouse, as_of: datet
         return publish(step.build(), table, step.contract, built_from)
 
     def run(step: Step) -> Outcome:
+        started = time.perf_counter()
         try:
-            return attempt(step, target.table(layer, step.table))
+            outcome = attempt(step, target.table(layer, step.table))
         except Exception as error:
             log.exception("%s failed and was left as it is", step.table)
-            return Outcome(step.table, FAILED, error=error)
+            outcome = Outcome(step.table, FAILED, error=error)
+        return replace(outcome, seconds=time.perf_counter() - started)
 
     finished = LayerRun(layer, target, tuple(side_by_side(target.spark, run, steps)))
     log.log(logging.WARNING if finished.not_loaded else logging.INFO, "%s", finished.summary())

@@ -3,10 +3,11 @@
 from collections.abc import Collection, Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.operators.frames import stack
+from claimlake.functions.times import in_utc
+from claimlake.operators.frames import stack, summary_frame
 from claimlake.plans.bronze import load_bronze
 from claimlake.plans.gold import load_gold
 from claimlake.plans.layer import LayerRun
@@ -15,6 +16,10 @@ from claimlake.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
 LAYERS = (BRONZE, SILVER, GOLD)
 
+_HISTORY = (
+    "as_of timestamp, layer string, table_name string, status string, built_rows bigint, seconds double, cause string"
+)
+
 
 def refresh(
     folder: str | None, warehouse: Warehouse, as_of: datetime, layers: Collection[str] = LAYERS, resume: bool = False
@@ -42,3 +47,13 @@ def load_audit(runs: Iterable[LayerRun]) -> DataFrame:
     """Per table of a refresh, its status and the number of rows that can now be read from it."""
     audit = stack(run.audit() for run in runs)
     return audit.select("layer", "table_name", "status", F.col("stored_rows").alias("row_count"))
+
+
+def record_history(spark: SparkSession, runs: Iterable[LayerRun], as_of: datetime, folder: str) -> None:
+    """Add what became of each table, why, and how long it took to a plain Parquet folder that outlives the log."""
+    records = [
+        (in_utc(as_of), run.layer, outcome.table, outcome.status, outcome.built_rows, outcome.seconds, outcome.cause())
+        for run in runs
+        for outcome in run.outcomes
+    ]
+    summary_frame(spark, records, _HISTORY).withColumn("recorded_at", F.now()).write.mode("append").parquet(folder)

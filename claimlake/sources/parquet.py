@@ -103,7 +103,7 @@ class ParquetTable:
         self.require_absent()
         self._commit(Version(1, schema, {}, {}))
 
-    def append(self, rows: DataFrame, part: str | None = None) -> None:
+    def append(self, rows: DataFrame, part: str | None = None, built_from: Mapping[str, str] | None = None) -> None:
         """Add rows, matching columns by name. Those the rows lack are null; unknown ones are an error.
 
         Appending again under the same ``part`` name replaces those rows, which makes a retry harmless.
@@ -112,9 +112,7 @@ class ParquetTable:
         if unknown := set(rows.columns) - set(base.schema.names):
             raise ValueError(f"{self.name} has no column named {', '.join(sorted(unknown))}")
         draft = self.draft(rows.to(base.schema.toNullable()))
-        if part:
-            draft = Draft(draft.schema, draft.read, {part: folder for folder in draft.parts.values()})
-        self.amend(base, draft)
+        self.amend(base, draft.named(part) if part else draft, built_from=built_from)
 
     def require_absent(self) -> None:
         if self.exists():
@@ -163,3 +161,8 @@ class ParquetWarehouse:
 
     def table(self, layer: str, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{layer}/{name}")
+
+    def tables(self, layer: str) -> list[ParquetTable]:
+        """The tables that have been published in a layer."""
+        found = [self.table(layer, name) for name in files.names_in(self.spark, f"{self.root}/{layer}")]
+        return [table for table in found if table.exists()]

@@ -34,6 +34,11 @@ class Draft:
     def rows(self) -> DataFrame:
         return self.read()
 
+    def named(self, part: str) -> "Draft":
+        """The same draft of one part, with that part under another name."""
+        (folder,) = self.parts.values()
+        return Draft(self.schema, self.read, {part: folder})
+
 
 class Table(Protocol):
     """A table that is replaced in two steps: write a draft, then make it current."""

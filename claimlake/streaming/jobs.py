@@ -12,18 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlake.analytics.care import claims_in_stays
 from claimlake.functions.money import total
 from claimlake.functions.times import utc_date
-from claimlake.operators.intervals import Intervals
 from claimlake.plans import cleaning
 from claimlake.plans.bronze import add_lineage
 from claimlake.plans.layer import stamp, stamp_field
 from claimlake.plans.silver import transactions_fact
-from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, TRANSACTIONS, Source
+from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, SOURCES, TRANSACTIONS, Source
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
 from claimlake.streaming.arrivals import first_arrivals, read_arrivals
+from claimlake.streaming.matching import StayMatcher
 from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable
 
 
@@ -48,10 +47,10 @@ def wait_for(queries: Iterable[StreamingQuery]) -> None:
 
 
 class LiveTables:
-    """The tables that streams keep in a warehouse, and a method to start or resume the job behind each."""
+    """The tables that streams keep in a warehouse."""
 
-    def __init__(self, inbox: Inbox, warehouse: ParquetWarehouse, as_of: datetime, options: RunOptions = RunOptions()):
-        self._inbox, self._warehouse, self._as_of, self._options = inbox, warehouse, as_of, options
+    def __init__(self, warehouse: ParquetWarehouse):
+        self._warehouse = warehouse
         table = warehouse.table
         self.transactions = AppendTable(table(SILVER, "live_claims_transactions"))
         self.unusable_transactions = AppendTable(table(QUARANTINE, "live_claims_transactions"))
@@ -63,6 +62,18 @@ class LiveTables:
     def bronze(self, source: Source) -> AppendTable:
         return AppendTable(self._warehouse.table(BRONZE, f"live_{source.name}"))
 
+    def all(self) -> list[AppendTable]:
+        """Every one of them, whether or not its stream was ever started."""
+        return [*map(self.bronze, SOURCES), *(each for each in vars(self).values() if isinstance(each, AppendTable))]
+
+
+class LiveJobs(LiveTables):
+    """The live tables, and a method to start or resume the job behind each."""
+
+    def __init__(self, inbox: Inbox, warehouse: ParquetWarehouse, as_of: datetime, options: RunOptions = RunOptions()):
+        super().__init__(warehouse)
+        self._inbox, self._as_of, self._options = inbox, as_of, options
+
     def start_bronze(self, source: Source) -> list[StreamingQuery]:
         """Append each arriving file of a source to bronze, unchanged and with lineage."""
         arrivals = self._arrivals(source).withColumnRenamed("source_file", "_file")
@@ -106,10 +117,9 @@ class LiveTables:
 
     def start_claims_in_stays(self) -> list[StreamingQuery]:
         """Match claims to the finished stays during which they start, whichever arrives first."""
-        finished = cleaning.clean_encounters(self._arrivals(ENCOUNTERS)).dropna(subset="discharge_date")
-        spans = Intervals(finished, F.col("encounter_date"), F.col("discharge_date"))
-        pairs = claims_in_stays(cleaning.clean_claims(self._arrivals(CLAIMS)), spans)
-        return [self.claims_in_stays.follow(pairs, "append", self._options)]
+        claims = cleaning.clean_claims(self._arrivals(CLAIMS))
+        encounters = cleaning.clean_encounters(self._arrivals(ENCOUNTERS))
+        return [StayMatcher(self.claims_in_stays).follow(claims, encounters, self._options)]
 
     def _arrivals(self, source: Source) -> DataFrame:
         inbox = self._inbox

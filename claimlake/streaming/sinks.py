@@ -5,6 +5,7 @@ starting the same job on the same table always resumes it.
 """
 
 import threading
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,13 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
 _BATCH = "_batch"
+_LAST_BATCH = "last_batch"
 
 
 @dataclass(frozen=True)
@@ -39,70 +43,123 @@ class RunOptions:
     state_partitions: int | None = None
 
 
+def start_stream(
+    rows: DataFrame, output_mode: str, write: Callable[[DataFrame, int], None], table: ParquetTable, options: RunOptions
+) -> StreamingQuery:
+    """Start or resume the stream behind a table. Unless the session says otherwise its state is in RocksDB."""
+    spark = table.spark
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
+    with _STARTING:
+        changes = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        if options.state_partitions:
+            changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        # A stream copies the session's settings as it starts.
+        with temporary_settings(spark, changes):
+            return writer.start(checkpointLocation=f"{table.path}/_progress")
+
+
 class AppendTable:
-    """A table to which each batch of a stream adds its rows as one part."""
+    """A table to which each batch of a stream adds its rows, as a part named by the batch's number.
+
+    Every ``fold_every`` parts are folded into one, so many of those into one again, and so on. A
+    stream that runs for years thus leaves few parts, and rewrites each row only a few times.
+    """
 
-    def __init__(self, table: ParquetTable):
-        self._table = table
+    def __init__(self, table: ParquetTable, fold_every: int = 32):
+        if fold_every < 2:
+            raise ValueError(f"fold_every must be at least 2, not {fold_every}")
+        self.table, self._fold_every = table, fold_every
 
     def follow(self, rows: DataFrame, output_mode: str, options: RunOptions = RunOptions()) -> StreamingQuery:
-        """Start or resume a stream. Unless the session says otherwise its state is in RocksDB, on disk."""
-        spark = self._table.spark
-        self._create_for(rows)
-        trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(self.write_batch).trigger(**trigger)
-        with _STARTING:
-            changes = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-            if options.state_partitions:
-                changes["spark.sql.shuffle.partitions"] = str(options.state_partitions)
-            # A stream copies the session's settings as it starts.
-            with temporary_settings(spark, changes):
-                return writer.start(checkpointLocation=f"{self._table.path}/_progress")
+        """Start or resume a stream whose batches are written to this table."""
+        self.create_for(rows)
+        return start_stream(rows, output_mode, self.write_batch, self.table, options)
+
+    def create_for(self, rows: DataFrame) -> None:
+        """Create the table for rows like these unless it exists, so that it can be read before any arrive."""
+        if not self.table.exists():
+            self.table.create_empty(self._as_stored(rows, 0).schema)
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store one batch. If it is replayed after a crash, it takes the place of its first attempt."""
-        self._create_for(rows)
-        self._table.append(self._as_stored(rows, batch), part=f"batch {batch}")
+        """Store one batch, unless it is stored already and is being replayed after a crash."""
+        self.create_for(rows)
+        if self.holds(batch):
+            # The stream's own state takes in a batch only as its rows are computed.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            self.table.append(self._as_stored(rows, batch), str(batch), {_LAST_BATCH: str(batch)})
+        self._fold(batch + 1)
+
+    def holds(self, batch: int) -> bool:
+        """Whether a batch is stored. Only the latest is ever replayed, so asking for an earlier one is an error."""
+        last = int(self.table.built_from().get(_LAST_BATCH, -1))
+        if batch < last:
+            raise RuntimeError(f"{self.table.name} holds batch {last} but was given {batch}: its progress is lost")
+        return batch == last
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self._table.read()
+        return self.table.read()
+
+    def newest_part(self) -> DataFrame:
+        """The stored rows of the last batch, and of those that it was just folded with."""
+        version = self.table.version()
+        return self.table.read([max(version.parts, key=int)], version)
 
     def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows
 
-    def _create_for(self, rows: DataFrame) -> None:
-        if not self._table.exists():
-            self._table.create_empty(self._as_stored(rows, 0).schema)
+    def _as_folded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _fold(self, batches: int) -> None:
+        span = 1
+        while batches % (span * self._fold_every) == 0:
+            span *= self._fold_every
+        if span == 1:
+            return
+        base, first = self.table.version(), batches - span
+        parts = [name for name in base.parts if int(name) >= first]
+        if len(parts) > 1:
+            draft = self.table.draft(self._as_folded(self.table.read(parts, base)))
+            self.table.amend(base, draft.named(str(first)), parts, base.built_from)
+
+
+class SortedTable(AppendTable):
+    """An append-only table whose files are sorted, so that a filter on those columns skips most of each."""
+
+    def __init__(self, table: ParquetTable, order: tuple[str, ...], fold_every: int = 32):
+        super().__init__(table, fold_every)
+        self._order = order
+
+    def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
+        return rows.sortWithinPartitions(*self._order)
+
+    def _as_folded(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._order)
 
 
 class UpsertTable(AppendTable):
     """A table with one current row per key, of which each batch of a stream replaces some.
 
     Random keys touch every file of a table, so rewriting files would cost the whole table per
-    batch. Instead a batch stores only its changed rows and a read takes the newest for each key.
-    After ``max_parts`` batches they are folded into one.
+    batch. Instead a batch stores only its changed rows, a read takes the newest for each key, and
+    folding drops the rows that have been replaced.
     """
 
-    def __init__(self, table: ParquetTable, keys: tuple[str, ...], max_parts: int = 32):
-        super().__init__(table)
-        self._keys, self._max_parts = keys, max_parts
-
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        super().write_batch(rows, batch)
-        if len(self._table.version().parts) > self._max_parts:
-            self._table.replace(self._newest())
+    def __init__(self, table: ParquetTable, keys: tuple[str, ...], fold_every: int = 32):
+        super().__init__(table, fold_every)
+        self._keys = keys
 
     def read(self) -> DataFrame:
-        return self._newest().drop(_BATCH)
+        version = self.table.version()
+        rows = self.table.read(version=version)
+        return (self._as_folded(rows) if len(version.parts) > 1 else rows).drop(_BATCH)
 
     def _as_stored(self, rows: DataFrame, batch: int) -> DataFrame:
         return rows.withColumn(_BATCH, F.lit(batch).cast("bigint"))
 
-    def _newest(self) -> DataFrame:
-        version = self._table.version()
-        rows = self._table.read(version=version)
-        if len(version.parts) < 2:
-            return rows
+    def _as_folded(self, rows: DataFrame) -> DataFrame:
         values = rows.drop(_BATCH, *self._keys).columns
         return greatest_per_key(rows, self._keys, [_BATCH, *values]).select(rows.columns)

@@ -34,6 +34,14 @@ class Outcome:
     rows: DataFrame | None = field(default=None, compare=False, repr=False)
     verdict: Verdict | None = None
     error: Exception | None = None
+    seconds: float = field(default=0.0, compare=False)
+
+    def cause(self) -> str | None:
+        """In one line, the error or the broken rules that kept the table from being loaded."""
+        if self.error:
+            return f"{type(self.error).__name__}: {self.error}".splitlines()[0]
+        broken = self.verdict.violations.items() if self.verdict else ()
+        return ", ".join(f"{column} {rule} ({count} rows)" for (column, rule), count in broken) or None
 
 
 def publish(
@@ -52,10 +60,10 @@ def publish(
         return Outcome(table.name, SKIPPED, 0, draft.rows, verdict)
 
     if verdict.violations:
-        summary = ", ".join(f"{column} {rule} ({count} rows)" for (column, rule), count in verdict.violations.items())
-        log.error("%s was rejected and left as it is: %s", table.name, summary)
+        outcome = Outcome(table.name, REJECTED, verdict.row_count, draft.rows, verdict)
+        log.error("%s was rejected and left as it is: %s", table.name, outcome.cause())
         log_cases(table.name, verdict.cases)
-        return Outcome(table.name, REJECTED, verdict.row_count, draft.rows, verdict)
+        return outcome
 
     if casts := contract.coercions(draft.rows):
         draft = table.draft(draft.rows.withColumns(casts))

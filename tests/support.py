@@ -1,6 +1,7 @@
 """Helpers that the tests share: sessions, extracts written from Python rows, and comparing results."""
 
 import os
+import tempfile
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
@@ -43,6 +44,7 @@ def local_session() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="claimlake-catalog-"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("claimlake tests", settings)

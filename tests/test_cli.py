@@ -3,7 +3,7 @@ import pytest
 from claimlake.cli import main
 from claimlake.sources.parquet import ParquetWarehouse
 from tests.small_delivery import FILES, assert_as_expected, deliver
-from tests.support import rows_of, utc, write_extracts
+from tests.support import bag, rows_of, utc, write_extracts
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +74,31 @@ def test_a_report_is_listed_and_written(spark, sample, tmp_path, capsys):
     output = f"{tmp_path}/aging"
     assert main(["report", "receivables_aging", "--extracts", sample, "--as-of", "2030-01-01", "--output", output]) == 0
     assert set(rows_of(spark.read.parquet(output), "age_band")) == {("91+",)}
+
+
+def test_sql_is_shown_explained_and_exported(spark, loaded, tmp_path, capsys):
+    query = ["sql", "SELECT procedure_code, total_amount FROM gold_procedure_analysis WHERE procedure_code = '001'"]
+    for more in ([], ["--explain"], ["--output", f"{tmp_path}/codes", "--output-format", "csv"]):
+        assert main([*query, "--warehouse", loaded.root, *more]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|001|160.0|" in printed and "EqualTo(procedure_code,001)" in printed
+    assert rows_of(spark.read.csv(f"{tmp_path}/codes", header=True)) == [("001", "160.0")]
+
+
+def test_registered_marts_are_read_by_another_session(spark, loaded):
+    assert main(["register", "--warehouse", loaded.root]) == 0
+    found = spark.newSession().table("gold.gold_payer_performance")
+    assert bag(found) == bag(loaded.table("gold", "gold_payer_performance").read())
+
+
+def test_the_history_keeps_every_run_and_why_a_table_was_not_loaded(spark, warehouse, tmp_path):
+    folder = deliver(tmp_path / "delivery", payers="Id,NAME\ny1,Alpha\ny1,Beta\n", claims="")
+    command = ["refresh", "--warehouse", warehouse.root, "--delivery", folder, "--history", f"{tmp_path}/history"]
+    assert [main([*command, "--layer", layer]) for layer in ("bronze", "silver")] == [1, 1]
+    history = spark.read.parquet(f"{tmp_path}/history")
+    assert history.where("seconds > 0").count() == 10
+    causes = dict(rows_of(history.dropna(subset="cause"), "table_name", "cause"))
+    assert causes == {
+        "bronze_claims": f"ValueError: {folder}/claims.csv has no header",
+        "silver_payers_dim": "payer_id unique (2 rows)",
+    }

@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,8 @@ from claimlake.plans.silver import TRANSACTIONS_FACT
 from claimlake.runtime.session import temporary_settings
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PAYERS, TRANSACTIONS
 from claimlake.sources.parquet import ParquetWarehouse
-from claimlake.streaming.jobs import Inbox, LiveTables, wait_for
-from claimlake.streaming.sinks import UpsertTable
+from claimlake.streaming.jobs import Inbox, LiveJobs, wait_for
+from claimlake.streaming.sinks import AppendTable, UpsertTable
 from tests.messy_extracts import messy_extracts
 from tests.small_delivery import AS_OF
 from tests.support import bag, rows_of
@@ -51,7 +52,7 @@ def extracts(spark, messy):
 @pytest.fixture(scope="module")
 def live(spark, extracts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("streams")
-    tables = LiveTables(Inbox(f"{folder}/inbox", files_per_batch=2), ParquetWarehouse(spark, f"{folder}/live"), AS_OF)
+    tables = LiveJobs(Inbox(f"{folder}/inbox", files_per_batch=2), ParquetWarehouse(spark, f"{folder}/live"), AS_OF)
 
     def catch_up():
         starts = (
@@ -109,13 +110,53 @@ def test_a_file_with_other_columns_stops_the_stream(warehouse, tmp_path):
     (tmp_path / "payers").mkdir()
     (tmp_path / "payers" / "swapped.csv").write_text("name,id,ownership\nAlpha,y1,PRIVATE\n")
     with pytest.raises(StreamingQueryException):
-        wait_for(LiveTables(Inbox(str(tmp_path)), warehouse, AS_OF).start_bronze(PAYERS))
+        wait_for(LiveJobs(Inbox(str(tmp_path)), warehouse, AS_OF).start_bronze(PAYERS))
 
 
 def test_upserts_survive_replays_and_folding(spark, warehouse):
-    table = UpsertTable(warehouse.table("silver", "values"), ("key",), max_parts=2)
+    table = UpsertTable(warehouse.table("silver", "values"), ("key",), fold_every=2)
     batches = [[("a", 5), ("b", 5)], [("a", None)], [("b", 1), ("c", 1)], [("c", 0)]]
     for number in (0, 1, 1, 2, 3, 3):
         table.write_batch(spark.createDataFrame(batches[number], "key string, value int"), number)
     assert bag(table.read()) == Counter([("a", None), ("b", 1), ("c", 0)])
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 2
+
+
+def test_appends_survive_replays_and_leave_few_parts(spark, warehouse):
+    live = AppendTable(warehouse.table("silver", "values"), fold_every=3)
+    for number in (0, 1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 8, 9):
+        live.write_batch(spark.range(number, number + 1, numPartitions=1), number)
+    assert bag(live.read()) == Counter((number,) for number in range(10))
+    assert list(live.table.version().parts) == ["0", "9"]
+
+
+def test_a_stream_that_has_lost_its_progress_is_stopped(spark, warehouse):
+    live = AppendTable(warehouse.table("silver", "values"))
+    for number in (0, 1):
+        live.write_batch(spark.range(1), number)
+    with pytest.raises(RuntimeError, match="progress is lost"):
+        live.write_batch(spark.range(1), 0)
+
+
+@pytest.mark.parametrize("order", [(CLAIMS, ENCOUNTERS), (ENCOUNTERS, CLAIMS)], ids=["claims_first", "stays_first"])
+def test_stays_of_any_length_meet_claims_of_another_batch_despite_a_crash(warehouse, tmp_path, monkeypatch, order):
+    days = [date(1960, 1, 1), *(date(2024, 1, 1) + timedelta(days=7 * week) for week in range(12)), date(9999, 1, 1)]
+    stays = [(start, stop) for start in days for stop in days]
+    records = {
+        CLAIMS: [{"id": day, "patientid": "p", "servicedate": day} for day in days],
+        ENCOUNTERS: [{"id": f"{start}/{stop}", "patient": "p", "start": start, "stop": stop} for start, stop in stays],
+    }
+    live = LiveJobs(Inbox(str(tmp_path)), warehouse, AS_OF)
+    for source in order:
+        (tmp_path / source.name).mkdir()
+    for source in order:
+        with open(tmp_path / source.name / "all.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, source.columns)
+            writer.writeheader()
+            writer.writerows(records[source])
+        with monkeypatch.context() as crash, pytest.raises(StreamingQueryException):
+            crash.setattr(live.claims_in_stays, "write_batch", None)
+            wait_for(live.start_claims_in_stays())
+        wait_for(live.start_claims_in_stays())
+    expected = [(f"{start}/{stop}", str(day)) for start, stop in stays for day in days if start <= day <= stop]
+    assert bag(live.claims_in_stays.read(), "encounter_id", "claim_id") == Counter(expected)

@@ -68,18 +68,17 @@ def encounters_by_cost(spark: SparkSession, folder: str) -> DataFrame:
 def cost_by_ownership(spark: SparkSession, folder: str) -> DataFrame:
     """Encounters and their cost under private payers, government payers, and neither or unknown ones."""
     extracts = CleanedExtracts(spark, folder)
-    costs = extracts.encounters().select("payer_id", "total_claim_cost")
-    owned = lookup(costs, extracts.payers().select("payer_id", "ownership"), "payer_id")
-    return owned.groupBy("ownership").agg(
-        F.count("*").alias("encounter_count"), total("total_claim_cost").alias("total_claim_cost")
-    )
+    cost = total("total_claim_cost").alias("total_claim_cost")
+    per_payer = extracts.encounters().groupBy("payer_id").agg(F.count("*").alias("encounters"), cost)
+    owned = per_payer.join(extracts.payers().select("payer_id", "ownership"), "payer_id", "left")
+    return owned.groupBy("ownership").agg(F.sum("encounters").alias("encounter_count"), cost)
 
 
 def claims_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """The number of distinct claims of registered patients from each city."""
     extracts = CleanedExtracts(spark, folder)
     claims = extracts.claims().select("patient_id", "claim_id")
-    located = lookup(claims, extracts.patients().select("patient_id", "city"), "patient_id", "inner")
+    located = lookup(claims, extracts.patients().select("patient_id", "city").distinct(), "patient_id", "inner")
     return located.groupBy("city").agg(F.count_distinct("claim_id").alias("claim_count"))
 
 

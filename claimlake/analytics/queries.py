@@ -4,10 +4,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.analytics import billing, care, estimates, models, network, payers, spending
+from claimlake.analytics import billing, care, estimates, finance, models, network, payers, spending
 from claimlake.functions.times import DEFAULT_AS_OF
 from claimlake.plans import cleaning
 from claimlake.plans.cleaned import CleanedExtracts
+from claimlake.runtime.scratch import materialize
 from claimlake.sources.catalog import ENCOUNTERS, PATIENTS, TRANSACTIONS
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import GOLD
@@ -32,6 +33,16 @@ def receivables_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAUL
     return billing.aged_receivables(CleanedExtracts(spark, folder).claims(), as_of)
 
 
+def receivables_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider's receivables month by month: opening balance, charges, adjustments, payments and closing."""
+    return finance.roll_forward(CleanedExtracts(spark, folder).postings())
+
+
+def provider_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """How dear each provider is for their own mix of procedures."""
+    return finance.price_levels(CleanedExtracts(spark, folder).postings())
+
+
 def duplicate_charges(spark: SparkSession, folder: str) -> DataFrame:
     """Likely double billing: the same charge entered under different ids."""
     return billing.double_billing(CleanedExtracts(spark, folder).postings())
@@ -80,6 +91,19 @@ def payment_lag_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     return payers.payment_lags(extracts.claims(), extracts.bronze(TRANSACTIONS), current_payers)
 
 
+def payer_payment_development(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What was paid under each payer for each month of service, and what will be once its claims are settled."""
+    extracts = CleanedExtracts(spark, folder)
+    current_payers = cleaning.latest_encounters(extracts.bronze(ENCOUNTERS))
+    triangle = finance.payment_triangle(extracts.claims(), extracts.postings(), current_payers, as_of)
+    return finance.expected_payments(materialize(triangle), as_of)
+
+
+def payer_member_months(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each payer's members and its coverage per member, month by month."""
+    return finance.member_months(CleanedExtracts(spark, folder).encounters(), as_of)
+
+
 def claims_in_stays(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every claim matched to each stay of the same patient during which it starts."""
     extracts = CleanedExtracts(spark, folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import join_amount, safe_ratio, split_amount, total
-from claimlake.functions.times import utc_date
+from claimlake.functions.times import month_label, month_number
 from claimlake.operators.running import Sweep, accumulate, running_sum
 from claimlake.operators.skew import lookup
 from claimlake.runtime.scratch import materialize
@@ -12,15 +12,15 @@ from claimlake.runtime.scratch import materialize
 
 def rolling_spend(claims: DataFrame) -> DataFrame:
     """Each patient's billed amount per month, beside the month before and the trailing twelve."""
-    months = claims.groupBy("patient_id", F.trunc(utc_date(F.col("claim_start_date")), "month").alias("month")).agg(
+    months = claims.groupBy("patient_id", month_number(F.col("claim_start_date")).alias("month")).agg(
         total("total_billed_amount").alias("billed_month")
     )
     # A window holds one row per month, so the calendar bounds it however many claims a patient has.
-    calendar = Window.partitionBy("patient_id").orderBy("month_no")
+    calendar = Window.partitionBy("patient_id").orderBy("month")
     year = calendar.rangeBetween(-11, 0)
-    return months.withColumn("month_no", F.year("month") * 12 + F.month("month")).select(
+    return months.select(
         "patient_id",
-        F.date_format("month", "yyyy-MM").alias("year_month"),
+        month_label(F.col("month")).alias("year_month"),
         "billed_month",
         total("billed_month", over=calendar.rangeBetween(-1, -1)).alias("billed_previous_month"),
         total("billed_month", over=year).alias("billed_12_months"),

@@ -12,12 +12,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake import views
-from claimlake.plans import refresh, workload
+from claimlake.plans import refresh, repairs, workload
 from claimlake.plans.bronze import read_bronze
 from claimlake.plans.corrections import CorrectedEncounters
+from claimlake.plans.history import PatientHistory
 from claimlake.plans.scale_out import Copies, scale_out
-from claimlake.plans.silver import ENCOUNTERS_FACT, read_silver
+from claimlake.plans.silver import ENCOUNTERS_FACT, PATIENTS_DIM, read_silver
 from claimlake.quality import delivery
+from claimlake.quality.reconciliation import reconcile_warehouse
 from claimlake.reports import available_reports
 from claimlake.runtime.session import build_session
 from claimlake.sources.catalog import ENCOUNTERS, PATIENTS, PAYERS, SOURCES
@@ -72,6 +74,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if any(run.not_loaded for run in runs) else 0
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
+    run = repairs.repair_silver(_warehouse(spark, options), options.as_of, options.tables)
+    _show(refresh.load_audit([run]))
+    return 1 if run.not_loaded else 0
+
+
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _show(reconcile_warehouse(_warehouse(spark, options)))
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.warehouse)
+    patients, undecided = read_silver(warehouse, PATIENTS_DIM), repairs.quarantined_patients(warehouse)
+    PatientHistory(warehouse).record(patients, undecided, options.as_of)
+    return 0
+
+
 def _inspect(spark: SparkSession, options: argparse.Namespace) -> int:
     return _show((delivery.column_types if options.types else delivery.file_shapes)(spark, options.delivery))
 
@@ -174,6 +193,16 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--history", help="a Parquet folder to which each table's outcome and time are added")
     command.set_defaults(run=_refresh)
 
+    command = commands.add_parser("repair", parents=[anywhere, timed], help="publish rejected silver tables repaired")
+    command.add_argument("tables", nargs="+", choices=repairs.REPAIRS)
+    command.set_defaults(run=_repair)
+
+    command = commands.add_parser("reconcile", parents=[anywhere], help="compare the money in each layer's tables")
+    command.set_defaults(run=_reconcile)
+
+    command = commands.add_parser("snapshot", parents=[in_folder, timed], help="add patients' changes to their history")
+    command.set_defaults(run=_snapshot)
+
     command = commands.add_parser("inspect", help="count the records and columns of a CSV delivery")
     command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
     command.add_argument("--types", action="store_true", help="infer each column's type instead")
@@ -233,7 +262,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a refresh did not load every table."""
+    """Run one command. The exit code is 1 if a refresh or repair did not load every table."""
     parser = build_parser()
     options = parser.parse_args(arguments)
     if options.command == "reports":

@@ -29,9 +29,10 @@ def join_amount(units: Column, fractions: Column) -> Column:
     return (units * _FRACTIONS_PER_UNIT + fractions + 0.0) / _FRACTIONS_PER_UNIT
 
 
-def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """The exact sum of an amount over a group or window; 0 if there is nothing to add."""
-    sums = [F.sum(part) for part in split_amount(F.col(amount) if isinstance(amount, str) else amount)]
+def total(amount: Column | str, over: WindowSpec | None = None, times: Column | None = None) -> Column:
+    """The exact sum of an amount over a group or window, each row counted so many ``times``; 0 without rows."""
+    parts = split_amount(F.col(amount) if isinstance(amount, str) else amount)
+    sums = [F.sum(part if times is None else part * times) for part in parts]
     if over is not None:
         sums = [part.over(over) for part in sums]
     return F.coalesce(join_amount(*sums), F.lit(0.0))

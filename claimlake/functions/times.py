@@ -51,3 +51,14 @@ def utc_date(time: Column) -> Column:
 def year_month(time: Column) -> Column:
     """The UTC month of a time, as ``YYYY-MM``."""
     return F.date_format(utc_date(time), "yyyy-MM")
+
+
+def month_number(time: Column) -> Column:
+    """The UTC month of a time, counted from January 1970, so that months can be subtracted."""
+    day = utc_date(time)
+    return (F.year(day) - 1970) * 12 + F.month(day) - 1
+
+
+def month_label(number: Column) -> Column:
+    """A ``month_number`` as ``YYYY-MM``."""
+    return F.date_format(F.add_months(F.date_from_unix_date(F.lit(0)), number), "yyyy-MM")

@@ -7,12 +7,13 @@ processed, never the result.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
+from claimlake.runtime.session import side_by_side
 from claimlake.runtime.sizes import fits_broadcast, is_small, shuffle_partitions
 
 # A key is hot if it would fill half a shuffle partition by itself, and has at least this many rows.
@@ -46,6 +47,7 @@ class HotKeys:
     columns: tuple[str, ...]
     hashes: tuple[int, ...] = ()
     estimated_rows: int = 0
+    salt: str = SALT
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -60,18 +62,18 @@ class HotKeys:
     @property
     def join_columns(self) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""
-        return [*self.columns, SALT] if self else list(self.columns)
+        return [*self.columns, self.salt] if self else list(self.columns)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """If any key is hot, add a salt that divides the rows of hot keys and is 0 for all others."""
-        return rows.withColumn(SALT, F.when(self.matches(), salt_of(rows)).otherwise(0)) if self else rows
+        return rows.withColumn(self.salt, F.when(self.matches(), salt_of(rows)).otherwise(0)) if self else rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once per salt, so that they meet every scattered row."""
         if not self:
             return rows
         last = F.when(self.matches(), salt_count(rows.sparkSession) - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), last)))
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
@@ -102,3 +104,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     keys = (on,) if isinstance(on, str) else tuple(on)
     hot = HotKeys(keys) if is_small(facts) or fits_broadcast(dimension) else find_hot_keys(facts, *keys)
     return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)
+
+
+def join_either_skewed(larger: DataFrame, smaller: DataFrame, key: str) -> DataFrame:
+    """An inner join for tables that may both repeat their key, as tables that were never validated can.
+
+    The rows of a hot key are scattered on the side where it is hot, and repeated on the other.
+    """
+    if fits_broadcast(smaller):
+        return larger.join(smaller, key)
+    larger, smaller = larger.dropna(subset=key), smaller.dropna(subset=key)
+    in_larger, in_smaller = side_by_side(larger.sparkSession, lambda rows: find_hot_keys(rows, key), (larger, smaller))
+    only_in_smaller = tuple(set(in_smaller.hashes) - set(in_larger.hashes))
+    in_smaller = replace(in_smaller, hashes=only_in_smaller, salt=f"{SALT}_of_smaller")
+    on = list(dict.fromkeys([*in_larger.join_columns, *in_smaller.join_columns]))
+    joined = in_smaller.replicate(in_larger.scatter(larger)).join(in_larger.replicate(in_smaller.scatter(smaller)), on)
+    return joined.drop(in_larger.salt, in_smaller.salt)

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from claimlake.functions.times import DEFAULT_AS_OF
-from claimlake.plans import cleaning
+from claimlake.plans import cleaning, gold
 from claimlake.plans.silver import CLAIMS_FACT, SilverTable, patients_dim
+from claimlake.runtime.scratch import materialize
+from claimlake.runtime.session import side_by_side
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PATIENTS, PAYERS, TRANSACTIONS, Source
 from claimlake.sources.extracts import Extracts
 
@@ -37,6 +39,14 @@ class CleanedExtracts(Extracts):
         """The rows of any silver table."""
         return table.build(self.bronze, self.as_of)
 
+    def mart_inputs(self) -> dict[SilverTable, DataFrame]:
+        """The silver tables behind all five marts. The two that take joins to build and feed several are stored."""
+
+        def rows(table: SilverTable) -> DataFrame:
+            return materialize(self.silver(table)) if len(table.sources) > 1 else self.silver(table)
+
+        return dict(zip(gold.INPUTS, side_by_side(self.spark, rows, gold.INPUTS)))
+
     def claims_fact(self) -> DataFrame:
         return self.silver(CLAIMS_FACT)
 

@@ -110,18 +110,17 @@ def patient_monthly_summary(claims: DataFrame, patients: DataFrame, as_of: datet
 
 def payer_performance(claims: DataFrame, patients: DataFrame, as_of: datetime) -> DataFrame:
     """What was billed and paid under each payer. All of a patient's claims go to their latest payer."""
-    insured = lookup(
-        claims.select("patient_id", "claim_id", *CLAIM_TOTALS),
-        patients.select("patient_id", "payer_id", "payer_name"),
-        "patient_id",
-    )
-    claim_count, paid = F.count_distinct("claim_id"), total("total_paid_amount")
+    # A claim counts once for each row of its patient. Rows that agree are counted rather than paired with it.
+    registrations = patients.groupBy("patient_id", "payer_id", "payer_name").count()
+    insured = lookup(claims.select("patient_id", "claim_id", *CLAIM_TOTALS), registrations, "patient_id")
+    billed, paid, owed = (total(name, times=F.coalesce("count", F.lit(1))) for name in CLAIM_TOTALS)
+    claim_count = F.count_distinct("claim_id")
     payers = insured.groupBy(or_default("payer_id", UNASSIGNED), or_default("payer_name", SELF_PAY)).agg(
         claim_count.alias("total_claims_count"),
-        total("total_billed_amount").alias("total_billed_amount"),
+        billed.alias("total_billed_amount"),
         paid.alias("total_paid_amount"),
         safe_ratio(paid, claim_count).alias("avg_paid_per_claim"),
-        safe_ratio(total("patient_responsibility_amount"), claim_count).alias("avg_patient_responsibility"),
+        safe_ratio(owed, claim_count).alias("avg_patient_responsibility"),
     )
     return stamp(payers, GOLD, as_of)
 

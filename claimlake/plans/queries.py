@@ -5,7 +5,7 @@ A silver table or mart is published only if it keeps its contract, but its rows
 either way, and whatever builds on a silver table here gets all of its rows, valid or not.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from claimlake.functions.text import prefix_key
 from claimlake.functions.times import DEFAULT_AS_OF
 from claimlake.operators.frames import summary_frame
-from claimlake.operators.skew import lookup
 from claimlake.plans import bronze, cleaning, gold, refresh, repairs, scale_out, silver, wide_tables, workload
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.corrections import CorrectedEncounters
+from claimlake.plans.history import PatientHistory
 from claimlake.plans.scale_out import Copies
 from claimlake.runtime.session import side_by_side
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS
@@ -208,16 +208,32 @@ def patients_quarantine(
 ) -> DataFrame:
     """Publish the valid rows of the next patient extract and quarantine the rest with a reason."""
     rows = CleanedExtracts(spark, folder, as_of).patients_dim(NEXT_PATIENTS)
-    return repairs.publish_valid_patients(rows, ParquetWarehouse.at(spark, target))
+    warehouse = ParquetWarehouse.at(spark, target)
+    sound = repairs.publish_valid_patients(rows, warehouse).rows
+    return sound.unionByName(repairs.quarantined_patients(warehouse), allowMissingColumns=True)
+
+
+def patients_dim_history(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    target: str | None = None,
+    next_after: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Record the valid rows of the current and then the next patient extract; each version and when it held."""
+    extracts, history = CleanedExtracts(spark, folder, as_of), PatientHistory(ParquetWarehouse.at(spark, target))
+    for source, moment in ((PATIENTS, as_of), (NEXT_PATIENTS, as_of + next_after)):
+        triaged = repairs.triage_patients(extracts.patients_dim(source))
+        history.record(triaged.where("reason IS NULL"), triaged.dropna(subset="reason"), moment)
+    return history.table.read()
 
 
 def transactions_dedupe(
     spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
 ) -> DataFrame:
     """Publish the transaction fact with resent and corrected postings resolved to one row per id."""
-    fact = silver.TRANSACTIONS_FACT
-    rows = repairs.resolve_resends(CleanedExtracts(spark, folder, as_of).silver(fact))
-    return publish(rows, ParquetWarehouse.at(spark, target).table(SILVER, fact.name), fact.contract).rows
+    rows = CleanedExtracts(spark, folder, as_of).silver(silver.TRANSACTIONS_FACT)
+    return repairs.publish_resolved_transactions(rows, ParquetWarehouse.at(spark, target)).rows
 
 
 def encounters_upsert(
@@ -331,9 +347,9 @@ def scaled_payer_links(
 ) -> DataFrame:
     """How many multiplied encounters find each payer; those under a null name have lost the link."""
     build = CleanedExtracts(spark, folder, as_of).silver
-    encounters = scale_out.multiply(build(silver.ENCOUNTERS_FACT).select("payer_id"), copies.facts)
-    linked = lookup(encounters, scale_out.scaled(silver.PAYERS_DIM, build, copies), "payer_id")
-    return linked.groupBy("payer_name").agg(F.count("*").alias("encounter_count"))
+    per_payer = scale_out.multiply(build(silver.ENCOUNTERS_FACT).groupBy("payer_id").count(), copies.facts)
+    linked = per_payer.join(scale_out.scaled(silver.PAYERS_DIM, build, copies), "payer_id", "left")
+    return linked.groupBy("payer_name").agg(F.sum("count").alias("encounter_count"))
 
 
 def scale_out_silver(

@@ -1,14 +1,28 @@
 """Ways to publish a table that its contract would otherwise reject whole."""
 
+from collections.abc import Iterable
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.ranking import greatest_per_key
 from claimlake.operators.skew import lookup
-from claimlake.plans.silver import MAX_AGE, PATIENTS_CONTRACT, STANDARD_GENDERS
+from claimlake.plans.bronze import read_bronze
+from claimlake.plans.layer import LayerRun, read_or_empty
+from claimlake.plans.silver import (
+    MAX_AGE,
+    PATIENTS_CONTRACT,
+    PATIENTS_DIM,
+    STANDARD_GENDERS,
+    TRANSACTIONS_CONTRACT,
+    TRANSACTIONS_FACT,
+)
 from claimlake.runtime.scratch import materialize
+from claimlake.runtime.session import side_by_side
 from claimlake.sources.warehouse import QUARANTINE, SILVER, Warehouse
-from claimlake.validation.publish import publish
+from claimlake.validation.publish import Outcome, publish
 
 # The latest version of a posting wins. The other columns only make the choice repeatable.
 _POSTING_PRECEDENCE = (
@@ -40,13 +54,39 @@ def triage_patients(patients: DataFrame) -> DataFrame:
     return lookup(distinct, contested, "patient_id").select(*patients.columns, reason.alias("reason"))
 
 
-def publish_valid_patients(patients: DataFrame, target: Warehouse) -> DataFrame:
-    """Publish the sound rows of the patient dimension and quarantine the rest. Returns both, with ``reason``."""
+def publish_resolved_transactions(transactions: DataFrame, target: Warehouse) -> Outcome:
+    """Publish the transaction fact with one row per id."""
+    table = target.table(SILVER, TRANSACTIONS_CONTRACT.table)
+    return publish(resolve_resends(transactions), table, TRANSACTIONS_CONTRACT)
+
+
+def publish_valid_patients(patients: DataFrame, target: Warehouse) -> Outcome:
+    """Publish the sound rows of the patient dimension and quarantine the rest."""
     triaged = triage_patients(patients)
     quarantine = target.table(QUARANTINE, PATIENTS_CONTRACT.table)
     # The quarantine goes first: if the job stops in between, no row has vanished without a trace.
-    held = quarantine.draft(triaged.dropna(subset="reason"))
-    quarantine.publish(held)
+    quarantine.publish(quarantine.draft(triaged.dropna(subset="reason")))
     sound = triaged.where(F.col("reason").isNull()).drop("reason")
-    outcome = publish(sound, target.table(SILVER, PATIENTS_CONTRACT.table), PATIENTS_CONTRACT)
-    return outcome.rows.unionByName(held.rows, allowMissingColumns=True)
+    return publish(sound, target.table(SILVER, PATIENTS_CONTRACT.table), PATIENTS_CONTRACT)
+
+
+def quarantined_patients(warehouse: Warehouse) -> DataFrame:
+    """The rows that the last repair kept out of the patient dimension, each with its ``reason``."""
+    schema = PATIENTS_CONTRACT.schema.add("reason", "string")
+    return read_or_empty(warehouse, QUARANTINE, PATIENTS_CONTRACT.table, schema)
+
+
+REPAIRS = {
+    "patients": (PATIENTS_DIM, publish_valid_patients),
+    "transactions": (TRANSACTIONS_FACT, publish_resolved_transactions),
+}
+
+
+def repair_silver(warehouse: Warehouse, as_of: datetime, names: Iterable[str] = tuple(REPAIRS)) -> LayerRun:
+    """Build the named tables from stored bronze once more, and publish them repaired."""
+
+    def repair(name: str) -> Outcome:
+        table, publish_repaired = REPAIRS[name]
+        return publish_repaired(table.build(partial(read_bronze, warehouse), as_of), warehouse)
+
+    return LayerRun(SILVER, warehouse, tuple(side_by_side(warehouse.spark, repair, sorted(set(names)))))

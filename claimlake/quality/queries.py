@@ -1,6 +1,7 @@
 """Reports on the quality of a folder of Parquet extracts, to be read before it is loaded."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.cleaning import drop_reason
 from claimlake.quality import integrity, profiling
 from claimlake.quality.profiling import per_source
+from claimlake.quality.reconciliation import reconcile
 from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
 from claimlake.sources import csv_text
@@ -88,20 +90,23 @@ def clinic_header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def silver_contract_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How many rows break each rule of the five silver contracts."""
     build = CleanedExtracts(spark, folder, as_of).silver
-    return stack(rule_report(build(table), table.contract) for table in silver.TABLES)
+    return stack(side_by_side(spark, lambda table: rule_report(build(table), table.contract), silver.TABLES))
 
 
 def gold_contract_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """How many rows break each rule of the five gold contracts."""
-    build = CleanedExtracts(spark, folder, as_of).silver
-    # These two take joins to build and feed several marts.
-    shared = (silver.CLAIMS_FACT, silver.PATIENTS_DIM)
-    stored = dict(zip(shared, side_by_side(spark, lambda table: materialize(build(table)), shared)))
-
-    def read(table: silver.SilverTable) -> DataFrame:
-        return stored[table] if table in stored else build(table)
-
-    return stack(rule_report(mart.build(read, as_of), mart.contract) for mart in gold.MARTS)
+    read = CleanedExtracts(spark, folder, as_of).mart_inputs().__getitem__
+    return stack(side_by_side(spark, lambda mart: rule_report(mart.build(read, as_of), mart.contract), gold.MARTS))
+
+
+def layer_reconciliation(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The money that each table would hold, and how much is lost or counted again on the way to it."""
+    extracts = CleanedExtracts(spark, folder, as_of)
+    inputs = extracts.mart_inputs()
+    builders = {source.bronze_table: partial(extracts.bronze, source) for source in SOURCES}
+    builders |= {table.name: partial(inputs.__getitem__, table) for table in inputs}
+    builders |= {mart.name: partial(mart.build, inputs.__getitem__, as_of) for mart in gold.MARTS}
+    return reconcile(spark, lambda _, name: builders[name]())
 
 
 def failure_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -102,3 +102,17 @@ def test_the_history_keeps_every_run_and_why_a_table_was_not_loaded(spark, wareh
         "bronze_claims": f"ValueError: {folder}/claims.csv has no header",
         "silver_payers_dim": "payer_id unique (2 rows)",
     }
+
+
+def test_a_faulty_delivery_is_repaired_and_its_money_accounted_for(warehouse, tmp_path, capsys):
+    resent = FILES["claims_transactions"] + FILES["claims_transactions"].splitlines()[1]
+    folder = deliver(tmp_path / "in", patients=FILES["patients"] + "p5,1990-01-01,a,b,X", claims_transactions=resent)
+    common = ["--warehouse", warehouse.root]
+    assert main(["refresh", *common, "--delivery", folder, "--layer", "bronze", "--layer", "silver"]) == 1
+    assert main(["repair", "patients", "transactions", *common]) == 0
+    assert main(["snapshot", *common]) == main(["reconcile", *common]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|silver_claims_transactions_fact|bronze_claims_transactions|4|165.0|-140.0|" in printed
+    assert "|gold_procedure_analysis|silver_claims_transactions_fact|NULL|NULL|NULL|" in printed
+    assert rows_of(warehouse.table("quarantine", "silver_patients_dim").read(), "reason") == [("gender",)]
+    assert warehouse.table("silver", "silver_patients_history").read().count() == 3

@@ -62,6 +62,21 @@ def test_a_lookup_spreads_a_hot_key_over_tasks(mostly_one_key):
     assert largest_task_share(skew.lookup(mostly_one_key, totals, "key", "inner")) < 0.3
 
 
+def test_a_join_spreads_a_hot_key_of_either_side_over_tasks(mostly_one_key):
+    totals = mostly_one_key.groupBy("key").count()
+    for sides in ((mostly_one_key, totals), (totals, mostly_one_key)):
+        assert largest_task_share(skew.join_either_skewed(*sides, "key")) < 0.3
+
+
+def test_a_join_salted_on_both_sides_equals_a_plain_one(spark, as_if_large):
+    def side(name, other):
+        keys = [name, "both", f"only {name}", None] * 20 + [other, other, "cold"]
+        return spark.createDataFrame([(key, at % 7) for at, key in enumerate(keys)], f"key string, {name} int")
+
+    left, right = side("one", "two"), side("two", "one")
+    assert bag(skew.join_either_skewed(left, right, "key")) == bag(left.join(right, "key"))
+
+
 @pytest.mark.parametrize("position", ["id", "id % 2"], ids=["many_positions", "two_positions"])
 def test_running_totals_spread_a_hot_key_over_tasks(mostly_one_key, position):
     sweep = running.Sweep(F.expr(position), {"so_far": running.running_sum(F.col("id"))})

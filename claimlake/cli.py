@@ -1,10 +1,10 @@
 """The command line: ``python -m claimlake <command>``, or the same file under ``spark-submit``."""
 
-import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 from pathlib import Path
@@ -48,7 +48,7 @@ def _show(rows: DataFrame) -> int:
     return 0
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
+def _deliver(rows: DataFrame, options: Namespace) -> int:
     if not options.output:
         return _show(rows)
     if options.output_format == "csv":
@@ -58,44 +58,44 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
     return 0
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if not options.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, options.warehouse)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
     return JdbcWarehouse(spark, options.warehouse, properties)
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    layers = options.layer or refresh.LAYERS
-    runs = refresh.refresh(options.delivery, _warehouse(spark, options), options.as_of, layers, options.resume)
+def _refresh(spark: SparkSession, options: Namespace) -> int:
+    warehouse, layers = _warehouse(spark, options), options.layer or refresh.LAYERS
+    runs = refresh.refresh(options.delivery, warehouse, options.as_of, layers, options.resume, options.time_format)
     if options.history:
         refresh.record_history(spark, runs, options.as_of, options.history)
     _show(refresh.load_audit(runs))
     return 1 if any(run.not_loaded for run in runs) else 0
 
 
-def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = repairs.repair_silver(_warehouse(spark, options), options.as_of, options.tables)
+def _repair(spark: SparkSession, options: Namespace) -> int:
+    run = repairs.repair_silver(_warehouse(spark, options), options.as_of, options.tables, options.time_format)
     _show(refresh.load_audit([run]))
     return 1 if run.not_loaded else 0
 
 
-def _reconcile(spark: SparkSession, options: argparse.Namespace) -> int:
+def _reconcile(spark: SparkSession, options: Namespace) -> int:
     return _show(reconcile_warehouse(_warehouse(spark, options)))
 
 
-def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
+def _snapshot(spark: SparkSession, options: Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
     patients, undecided = read_silver(warehouse, PATIENTS_DIM), repairs.quarantined_patients(warehouse)
     PatientHistory(warehouse).record(patients, undecided, options.as_of)
     return 0
 
 
-def _inspect(spark: SparkSession, options: argparse.Namespace) -> int:
+def _inspect(spark: SparkSession, options: Namespace) -> int:
     return _show((delivery.column_types if options.types else delivery.file_shapes)(spark, options.delivery))
 
 
-def _land(spark: SparkSession, options: argparse.Namespace) -> int:
+def _land(spark: SparkSession, options: Namespace) -> int:
     extracts = Extracts(spark, options.extracts)
     extracts.land(options.delivery)
     if options.clinic_files:
@@ -103,7 +103,7 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
+def _correct(spark: SparkSession, options: Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
     encounters = CorrectedEncounters(warehouse)
     if options.start_over or not encounters.table.exists():
@@ -113,7 +113,7 @@ def _correct(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+def _stream(spark: SparkSession, options: Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
     inbox = Inbox(options.inbox, options.format, options.files_per_batch)
     live = LiveJobs(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
@@ -128,26 +128,26 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _scale_out(spark: SparkSession, options: argparse.Namespace) -> int:
+def _scale_out(spark: SparkSession, options: Namespace) -> int:
     copies = Copies(options.payer_copies, options.patient_copies, options.fact_copies)
     return _show(
         scale_out(partial(read_silver, _warehouse(spark, options)), ParquetWarehouse(spark, options.target), copies)
     )
 
 
-def _tune(spark: SparkSession, options: argparse.Namespace) -> int:
+def _tune(spark: SparkSession, options: Namespace) -> int:
     warehouse = _warehouse(spark, options)
     return _show(workload.tune(read_bronze(warehouse, PATIENTS), read_bronze(warehouse, ENCOUNTERS), options.layouts))
 
 
-def _report(spark: SparkSession, options: argparse.Namespace) -> int:
+def _report(spark: SparkSession, options: Namespace) -> int:
     report = available_reports()[options.name]
     offered = {"as_of": options.as_of, "target": options.target}
     accepted = {name: value for name, value in offered.items() if name in inspect.signature(report).parameters}
     return _deliver(report(spark, options.extracts, **accepted), options)
 
 
-def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+def _sql(spark: SparkSession, options: Namespace) -> int:
     views.open_views(ParquetWarehouse(spark, options.warehouse))
     rows = spark.sql(options.statement)
     if not options.explain:
@@ -156,108 +156,128 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _register(spark: SparkSession, options: argparse.Namespace) -> int:
+def _register(spark: SparkSession, options: Namespace) -> int:
     print("\n".join(views.register_views(ParquetWarehouse(spark, options.warehouse))))
     return 0
 
 
+def _tables(spark: SparkSession, options: Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.warehouse)
+    if options.unused:
+        print(*warehouse.unused_folders(), sep="\n")
+        return 0
+    for layer, table in warehouse.tables():
+        version = table.version()
+        print(f"{layer:12}{table.name:40}version {version.number:<8}{version.built_from.get('as_of', '')}".rstrip())
+    return 0
+
+
 def _list_reports() -> int:
     purposes = {name: inspect.getdoc(report).splitlines()[0] for name, report in available_reports().items()}
     print("\n".join(f"{name:34}{purposes[name]}" for name in sorted(purposes)))
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    timed = argparse.ArgumentParser(add_help=False)
-    timed.add_argument(
-        "--as-of", type=datetime.fromisoformat, default=datetime.now(timezone.utc), help="the run time (default: now)"
-    )
-    anywhere = argparse.ArgumentParser(add_help=False)
-    anywhere.add_argument("--warehouse", required=True, help="the warehouse: a folder or a jdbc: URL")
-    anywhere.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as user")
-    in_folder = argparse.ArgumentParser(add_help=False)
-    in_folder.add_argument("--warehouse", required=True, help="the warehouse's folder")
-    with_output = argparse.ArgumentParser(add_help=False)
-    with_output.add_argument("--output", help="write all rows to this new folder instead of showing the first")
-    with_output.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
-
-    parser = argparse.ArgumentParser(prog="claimlake", description="Healthcare billing on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _timed(command: ArgumentParser) -> None:
+    now = datetime.now(timezone.utc)
+    command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run time (default: now)")
 
-    command = commands.add_parser("refresh", parents=[anywhere, timed], help="load bronze, silver and gold")
-    command.add_argument("--delivery", help="the folder of the five CSV files; needed for bronze")
-    command.add_argument(
-        "--layer", action="append", choices=refresh.LAYERS, help="run only this layer; may be repeated"
-    )
-    command.add_argument("--resume", action="store_true", help="keep what a stopped run with this --as-of had finished")
-    command.add_argument("--history", help="a Parquet folder to which each table's outcome and time are added")
-    command.set_defaults(run=_refresh)
 
-    command = commands.add_parser("repair", parents=[anywhere, timed], help="publish rejected silver tables repaired")
-    command.add_argument("tables", nargs="+", choices=repairs.REPAIRS)
-    command.set_defaults(run=_repair)
+def _anywhere(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="the warehouse: a folder or a jdbc: URL")
+    command.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as user")
+
 
-    command = commands.add_parser("reconcile", parents=[anywhere], help="compare the money in each layer's tables")
-    command.set_defaults(run=_reconcile)
+def _in_folder(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="the warehouse's folder")
 
-    command = commands.add_parser("snapshot", parents=[in_folder, timed], help="add patients' changes to their history")
-    command.set_defaults(run=_snapshot)
 
-    command = commands.add_parser("inspect", help="count the records and columns of a CSV delivery")
+def _builds_silver(command: ArgumentParser) -> None:
+    command.add_argument("--time-format", help="how times are written if not as ISO-8601, such as 'M/d/yyyy[ H:mm]'")
+
+
+def _with_output(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="write all rows to this new folder instead of showing the first")
+    command.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
+
+
+def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
+    command = add("inspect", _inspect, "count the records and columns of a CSV delivery")
     command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
     command.add_argument("--types", action="store_true", help="infer each column's type instead")
-    command.set_defaults(run=_inspect)
 
-    command = commands.add_parser("land", help="turn a CSV delivery into the Parquet extracts that reports read")
-    command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
-    command.add_argument("--clinic-files", help="a folder of small CSV files of further encounters")
-    command.add_argument("--extracts", required=True, help="the folder for the new extracts")
-    command.set_defaults(run=_land)
+    command = add("refresh", _refresh, "load bronze, silver and gold", _anywhere, _timed, _builds_silver)
+    command.add_argument("--delivery", help="the folder of the five CSV files; needed for bronze")
+    command.add_argument("--layer", action="append", choices=refresh.LAYERS, help="only this layer; may be repeated")
+    command.add_argument("--resume", action="store_true", help="keep what a stopped run with this --as-of had finished")
+    command.add_argument("--history", help="a Parquet folder to which each table's outcome and time are added")
+
+    command = add("repair", _repair, "publish rejected silver tables repaired", _anywhere, _timed, _builds_silver)
+    command.add_argument("tables", nargs="+", choices=repairs.REPAIRS)
+
+    add("snapshot", _snapshot, "add patients' changes to their history", _in_folder, _timed)
 
-    command = commands.add_parser("correct", parents=[in_folder, timed], help="merge encounter updates by month")
+    command = add("correct", _correct, "merge encounter updates by month", _in_folder, _timed)
     command.add_argument("--extracts", required=True, help="the folder that holds encounter_updates.parquet")
     command.add_argument("--start-over", action="store_true", help="begin again from silver, as after a full refresh")
-    command.set_defaults(run=_correct)
 
-    command = commands.add_parser("stream", parents=[in_folder, timed], help="keep tables current as files arrive")
+    command = add("stream", _stream, "keep tables current as files arrive", _in_folder, _timed)
     command.add_argument("jobs", nargs="+", choices=_STREAMS, metavar="JOB", help=", ".join(_STREAMS))
     command.add_argument("--inbox", required=True, help="the folder with one subfolder of arriving files per source")
     command.add_argument("--format", choices=FILE_FORMATS, default="csv")
     command.add_argument("--files-per-batch", type=int)
-    command.add_argument(
-        "--every", help="keep running at this interval, such as '5 minutes' (default: catch up and stop)"
-    )
+    command.add_argument("--every", help="run at this interval, such as '5 minutes' (default: catch up and stop)")
     command.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")
-    command.set_defaults(run=_stream)
 
-    command = commands.add_parser("scale-out", parents=[anywhere], help="multiply silver for a load test")
+
+def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
+    command = add("tables", _tables, "list the published tables and their versions", _in_folder)
+    command.add_argument("--unused", action="store_true", help="list the folders that no current version needs instead")
+
+    command = add("sql", _sql, "query the warehouse's tables by name", _in_folder, _with_output)
+    command.add_argument("statement", help="Spark SQL, such as 'SELECT * FROM gold_payer_performance'")
+    command.add_argument("--explain", action="store_true", help="show the query's plan instead of its rows")
+
+    add("register", _register, "offer the tables as views in Spark's catalog", _in_folder)
+    add("reconcile", _reconcile, "compare the money in each layer's tables", _anywhere)
+
+    command = add("land", _land, "turn a CSV delivery into the Parquet extracts that reports read")
+    command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
+    command.add_argument("--clinic-files", help="a folder of small CSV files of further encounters")
+    command.add_argument("--extracts", required=True, help="the folder for the new extracts")
+
+    add("reports", None, "list the reports")
+    command = add("report", _report, "run one report on Parquet extracts", _timed, _with_output)
+    command.add_argument("name", choices=available_reports(), metavar="NAME", help="see the reports command")
+    command.add_argument("--extracts", required=True, help="the folder of the <table>.parquet files")
+    command.add_argument("--target", help="the warehouse for whatever the report stores (default: scratch space)")
+
+
+def _add_load_test_commands(add: Callable[..., ArgumentParser]) -> None:
+    command = add("scale-out", _scale_out, "multiply silver for a load test", _anywhere)
     command.add_argument("--target", required=True, help="the folder of the warehouse that gets the copies")
     command.add_argument("--payer-copies", type=int, default=Copies.payers)
     command.add_argument("--patient-copies", type=int, default=Copies.patients)
     command.add_argument("--fact-copies", type=int, default=Copies.facts)
-    command.set_defaults(run=_scale_out)
 
-    command = commands.add_parser(
-        "tune", parents=[anywhere], help="lay bronze out for the standard lookups and time them"
-    )
+    command = add("tune", _tune, "lay bronze out for the standard lookups and time them", _anywhere)
     command.add_argument("--layouts", required=True, help="the folder for the layouts; existing ones are kept")
-    command.set_defaults(run=_tune)
 
-    command = commands.add_parser("report", parents=[timed, with_output], help="run one report on Parquet extracts")
-    command.add_argument("name", choices=available_reports(), metavar="NAME", help="see the reports command")
-    command.add_argument("--extracts", required=True, help="the folder of the <table>.parquet files")
-    command.add_argument("--target", help="the warehouse for whatever the report stores (default: scratch space)")
-    command.set_defaults(run=_report)
 
-    command = commands.add_parser("sql", parents=[in_folder, with_output], help="query the warehouse's tables by name")
-    command.add_argument("statement", help="Spark SQL, such as 'SHOW VIEWS' or 'SELECT * FROM gold_payer_performance'")
-    command.add_argument("--explain", action="store_true", help="show the query's plan instead of its rows")
-    command.set_defaults(run=_sql)
+def build_parser() -> ArgumentParser:
+    """All commands and their options. The parsed options name the function to ``run``."""
+    parser = ArgumentParser(prog="claimlake", description="Healthcare billing on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
 
-    command = commands.add_parser("register", parents=[in_folder], help="offer the tables as views in Spark's catalog")
-    command.set_defaults(run=_register)
+    def add(name: str, run: Callable | None, purpose: str, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(run=run)
+        for add_options in shared:
+            add_options(command)
+        return command
 
-    commands.add_parser("reports", help="list the reports")
+    for add_commands in (_add_loading_commands, _add_reading_commands, _add_load_test_commands):
+        add_commands(add)
     return parser
 
 

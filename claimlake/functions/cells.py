@@ -69,6 +69,13 @@ def to_time(cell: Column) -> Column:
     return with_zone.try_cast("timestamp")
 
 
+def as_iso_time(cell: Column, time_format: str) -> Column:
+    """Rewrite a UTC time in a format such as ``M/d/yyyy[ H:mm]`` so that ``to_time`` reads it. Other cells stay."""
+    time = F.try_to_timestamp(F.concat(cell, F.lit("|Z")), F.lit(f"{time_format}'|'X"))
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.coalesce(in_utc.cast("string"), cell)
+
+
 def is_number(cell: Column) -> Column:
     """Whether a cell is a plain decimal number, with an optional sign, exponent and padding."""
     return cell.rlike(_NUMBER)

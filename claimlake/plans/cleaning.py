@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.cells import to_amount, to_time
+from claimlake.functions.cells import as_iso_time, to_amount, to_time
 from claimlake.functions.evaluation import once
 from claimlake.functions.money import total
 from claimlake.functions.text import recode, title_case
@@ -41,6 +41,12 @@ def drop_reason(source: Source) -> Column:
     return F.coalesce(*reasons)
 
 
+def standardize_times(rows: DataFrame, source: Source, time_format: str | None) -> DataFrame:
+    """Rows in bronze form with the times that are in a sender's own format, if they have one, as ISO-8601."""
+    times = [name for name in map(source.bronze_name, source.times) if time_format and name in rows.columns]
+    return rows.withColumns({name: as_iso_time(F.col(name), time_format) for name in times}) if times else rows
+
+
 def complete_rows(rows: DataFrame, source: Source) -> DataFrame:
     """The rows that have all of the source's required cells."""
     return rows.dropna(subset=[source.bronze_name(name) for name in source.required])

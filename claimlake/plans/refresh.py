@@ -22,7 +22,12 @@ _HISTORY = (
 
 
 def refresh(
-    folder: str | None, warehouse: Warehouse, as_of: datetime, layers: Collection[str] = LAYERS, resume: bool = False
+    folder: str | None,
+    warehouse: Warehouse,
+    as_of: datetime,
+    layers: Collection[str] = LAYERS,
+    resume: bool = False,
+    time_format: str | None = None,
 ) -> list[LayerRun]:
     """Run the chosen layers in order. Only bronze needs the delivery in ``folder``.
 
@@ -37,7 +42,7 @@ def refresh(
     if BRONZE in layers:
         runs.append(load_bronze(folder, warehouse, as_of, resume=resume))
     if SILVER in layers:
-        runs.append(load_silver(warehouse, warehouse, as_of, resume=resume))
+        runs.append(load_silver(warehouse, warehouse, as_of, resume=resume, time_format=time_format))
     if GOLD in layers:
         runs.append(load_gold(warehouse, warehouse, as_of, resume=resume))
     return runs

@@ -2,14 +2,12 @@
 
 from collections.abc import Iterable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.ranking import greatest_per_key
 from claimlake.operators.skew import lookup
-from claimlake.plans.bronze import read_bronze
 from claimlake.plans.layer import LayerRun, read_or_empty
 from claimlake.plans.silver import (
     MAX_AGE,
@@ -18,6 +16,7 @@ from claimlake.plans.silver import (
     STANDARD_GENDERS,
     TRANSACTIONS_CONTRACT,
     TRANSACTIONS_FACT,
+    bronze_reader,
 )
 from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
@@ -82,11 +81,13 @@ REPAIRS = {
 }
 
 
-def repair_silver(warehouse: Warehouse, as_of: datetime, names: Iterable[str] = tuple(REPAIRS)) -> LayerRun:
+def repair_silver(
+    warehouse: Warehouse, as_of: datetime, names: Iterable[str] = tuple(REPAIRS), time_format: str | None = None
+) -> LayerRun:
     """Build the named tables from stored bronze once more, and publish them repaired."""
 
     def repair(name: str) -> Outcome:
         table, publish_repaired = REPAIRS[name]
-        return publish_repaired(table.build(partial(read_bronze, warehouse), as_of), warehouse)
+        return publish_repaired(table.build(bronze_reader(warehouse, time_format), as_of), warehouse)
 
     return LayerRun(SILVER, warehouse, tuple(side_by_side(warehouse.spark, repair, sorted(set(names)))))

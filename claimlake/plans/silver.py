@@ -175,17 +175,29 @@ def read_silver(warehouse: Warehouse, table: SilverTable) -> DataFrame:
     return read_or_empty(warehouse, SILVER, table.name, table.contract.schema)
 
 
+def bronze_reader(warehouse: Warehouse, time_format: str | None) -> Callable[[Source], DataFrame]:
+    """What gives ``SilverTable.build`` the stored bronze tables, with times in a form that it can read."""
+    return lambda source: cleaning.standardize_times(read_bronze(warehouse, source), source, time_format)
+
+
 def load_silver(
     source: Warehouse,
     target: Warehouse,
     as_of: datetime,
     tables: tuple[SilverTable, ...] = TABLES,
     resume: bool = False,
+    time_format: str | None = None,
 ) -> LayerRun:
-    """Build the silver tables from the bronze in ``source`` and publish those that pass to ``target``."""
+    """Build the silver tables from the bronze in ``source`` and publish those that pass to ``target``.
+
+    Times may be in ``time_format``, a Spark datetime pattern, as well as in ISO-8601.
+    """
+    read = bronze_reader(source, time_format)
 
     def step(table: SilverTable) -> Step:
         inputs = {each.bronze_table: source.table(BRONZE, each.bronze_table).revision() for each in table.sources}
-        return Step(table.name, partial(table.build, partial(read_bronze, source), as_of), inputs, table.contract)
+        if time_format:
+            inputs["time_format"] = time_format
+        return Step(table.name, partial(table.build, read, as_of), inputs, table.contract)
 
     return run_layer(SILVER, map(step, tables), target, as_of, resume)

@@ -8,7 +8,7 @@ that stops at any point leaves the previous version whole. No data is moved or d
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from claimlake.runtime import files
 from claimlake.runtime.scratch import scratch_folder
-from claimlake.sources.warehouse import Draft, TableExistsError, TableNotFoundError
+from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER, Draft, TableExistsError, TableNotFoundError
 
 _PART = "table_part"
+_COMPANIONS = "companions"
 
 
 @dataclass(frozen=True)
@@ -73,8 +74,7 @@ class ParquetTable:
         else:
             # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
             rows.withColumn(_PART, part_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(location)
-            written = [name for name in files.names_in(self.spark, location) if name.startswith(f"{_PART}=")]
-            parts = {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
+            parts = self._parts_in(folder)
         return Draft(rows.schema, lambda: self._scan(rows.schema, [folder]), parts)
 
     def publish(self, draft: Draft, built_from: Mapping[str, str] | None = None) -> None:
@@ -118,11 +118,28 @@ class ParquetTable:
         if self.exists():
             raise TableExistsError(self.path)
 
+    def companion(self, name: str) -> "ParquetTable":
+        """A table kept inside this one's folder, for working rows that mean nothing without it."""
+        return ParquetTable(self.spark, f"{self.path}/{_COMPANIONS}/{name}")
+
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and rejected drafts, for a retention job to expire."""
-        in_use = {folder.split("/")[0] for folder in self.version().parts.values()} if self.exists() else set()
-        names = files.names_in(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith("data_") and name not in in_use]
+        """Folders of earlier versions and unpublished drafts, for a retention job to expire.
+
+        A draft that is still being written is among them, so expire only those older than the longest run.
+        """
+        in_use = set(self.version().parts.values()) if self.exists() else set()
+        partly_used = {folder.split("/")[0] for folder in in_use} - in_use
+        written = {name for name in files.names_in(self.spark, self.path) if name.startswith("data_")} - partly_used
+        for folder in partly_used:
+            written.update(self._parts_in(folder).values())
+        unused = [f"{self.path}/{folder}" for folder in sorted(written - in_use)]
+        for name in files.names_in(self.spark, f"{self.path}/{_COMPANIONS}"):
+            unused += self.companion(name).unused_folders()
+        return unused
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = [name for name in files.names_in(self.spark, f"{self.path}/{folder}") if name.startswith(f"{_PART}=")]
+        return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in names}
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
@@ -162,7 +179,15 @@ class ParquetWarehouse:
     def table(self, layer: str, name: str) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{layer}/{name}")
 
-    def tables(self, layer: str) -> list[ParquetTable]:
-        """The tables that have been published in a layer."""
-        found = [self.table(layer, name) for name in files.names_in(self.spark, f"{self.root}/{layer}")]
-        return [table for table in found if table.exists()]
+    def tables(self) -> list[tuple[str, ParquetTable]]:
+        """Every table that has been published, with its layer."""
+        return [(layer, table) for layer, table in self._folders() if table.exists()]
+
+    def unused_folders(self) -> list[str]:
+        """The unused folders of all tables, also of those that have only ever been rejected."""
+        return [folder for _, table in self._folders() for folder in table.unused_folders()]
+
+    def _folders(self) -> Iterator[tuple[str, ParquetTable]]:
+        for layer in (BRONZE, SILVER, GOLD, QUARANTINE):
+            for name in files.names_in(self.spark, f"{self.root}/{layer}"):
+                yield layer, self.table(layer, name)

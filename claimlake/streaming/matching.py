@@ -17,7 +17,6 @@ from claimlake.functions.times import MICROS_PER_DAY
 from claimlake.operators.frames import empty_frame
 from claimlake.operators.intervals import Intervals, time_cell
 from claimlake.runtime.sizes import fits_broadcast
-from claimlake.sources.parquet import ParquetTable
 from claimlake.streaming.sinks import AppendTable, RunOptions, SortedTable, start_stream
 
 # A claim is filed under its period, and a stay under the one it starts in if it ends by the next.
@@ -53,7 +52,7 @@ def _periods_reached(events: DataFrame) -> tuple[set[int], set[int]]:
 
 def _near(earlier: DataFrame, periods: Collection[int], new: DataFrame) -> DataFrame:
     """The earlier events of some periods; for a small batch only those of its patients."""
-    near, patients = earlier.where(F.col("period").isin(sorted(periods))), new.select("patient_id")
+    near, patients = earlier.where(F.col("period").isin(sorted(periods))), new.select("patient_id").distinct()
     return near.join(F.broadcast(patients), "patient_id", "left_semi") if fits_broadcast(patients) else near
 
 
@@ -62,7 +61,7 @@ class StayMatcher:
 
     def __init__(self, pairs: AppendTable):
         self._pairs = pairs
-        self._seen = SortedTable(ParquetTable(pairs.table.spark, f"{pairs.table.path}/seen"), ("is_stay", "period"))
+        self._seen = SortedTable(pairs.table.companion("seen"), ("is_stay", "period"))
 
     def follow(self, claims: DataFrame, encounters: DataFrame, options: RunOptions = RunOptions()) -> StreamingQuery:
         """Start or resume matching streams of cleaned claims and encounters. An open stay matches nothing."""

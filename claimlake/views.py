@@ -1,16 +1,13 @@
 """The warehouse's tables under names that SQL can use."""
 
 import re
-from collections.abc import Iterable
 
 from claimlake.functions.cells import quoted
 from claimlake.runtime import files
 from claimlake.sources.parquet import ParquetTable, ParquetWarehouse
-from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
+from claimlake.sources.warehouse import QUARANTINE
 from claimlake.streaming.jobs import LiveTables
 
-_LAYERS = (BRONZE, SILVER, GOLD, QUARANTINE)
-
 
 def open_views(warehouse: ParquetWarehouse) -> list[str]:
     """Make every table a temporary view of its own name, with ``quarantine_`` before a quarantined one.
@@ -19,14 +16,13 @@ def open_views(warehouse: ParquetWarehouse) -> list[str]:
     """
     streamed = {live.table.path: live for live in LiveTables(warehouse).all()}
     names = []
-    for layer in _LAYERS:
-        for table in warehouse.tables(layer):
-            names.append(f"{layer}_{table.name}" if layer == QUARANTINE else table.name)
-            streamed.get(table.path, table).read().createOrReplaceTempView(quoted(names[-1]))
+    for layer, table in warehouse.tables():
+        names.append(f"{layer}_{table.name}" if layer == QUARANTINE else table.name)
+        streamed.get(table.path, table).read().createOrReplaceTempView(quoted(names[-1]))
     return names
 
 
-def register_views(warehouse: ParquetWarehouse, layers: Iterable[str] = _LAYERS) -> list[str]:
+def register_views(warehouse: ParquetWarehouse) -> list[str]:
     """Point the catalog's view ``<layer>.<table>`` at the current version of each table.
 
     Every session that shares the catalog can then query it without this package. The tables
@@ -34,12 +30,11 @@ def register_views(warehouse: ParquetWarehouse, layers: Iterable[str] = _LAYERS)
     """
     spark, streamed = warehouse.spark, {live.table.path for live in LiveTables(warehouse).all()}
     names = []
-    for layer in layers:
-        for table in warehouse.tables(layer):
-            if table.path not in streamed:
-                spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(layer)}")
-                spark.sql(f"CREATE OR REPLACE VIEW {quoted(layer)}.{quoted(table.name)} AS {_current_rows(table)}")
-                names.append(f"{layer}.{table.name}")
+    for layer, table in warehouse.tables():
+        if table.path not in streamed:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{quoted(table.name)} AS {_current_rows(table)}")
+            names.append(f"{layer}.{table.name}")
     return names
 
 

@@ -43,6 +43,8 @@ def local_session() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="claimlake-catalog-"),
         "spark.ui.showConsoleProgress": "false",

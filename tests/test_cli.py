@@ -116,3 +116,20 @@ def test_a_faulty_delivery_is_repaired_and_its_money_accounted_for(warehouse, tm
     assert "|gold_procedure_analysis|silver_claims_transactions_fact|NULL|NULL|NULL|" in printed
     assert rows_of(warehouse.table("quarantine", "silver_patients_dim").read(), "reason") == [("gender",)]
     assert warehouse.table("silver", "silver_patients_history").read().count() == 3
+
+
+def test_tables_are_listed_with_their_run_time(loaded, capsys):
+    assert main(["tables", "--warehouse", loaded.root]) == 0
+    listed = [line.split() for line in capsys.readouterr().out.splitlines()]
+    assert ["gold", "gold_payer_performance", "version", "1", "2026-01-01T00:00:00+00:00"] in listed
+
+
+def test_a_resumed_refresh_takes_up_a_time_format_that_was_missing(warehouse, tmp_path):
+    changed = {
+        "patients": FILES["patients"].replace("1980-06-15", "6/15/1980"),
+        "claims": FILES["claims"].replace("2024-01-02T01:00:00Z", "1/2/2024 1:00"),
+    }
+    command = ["refresh", "--warehouse", warehouse.root, "--delivery", deliver(tmp_path / "in", **changed)]
+    assert main([*command, "--as-of", "2026-01-01", "--layer", "bronze", "--layer", "silver"]) == 1
+    assert main([*command, "--as-of", "2026-01-01", "--resume", "--time-format", "M/d/yyyy[ H:mm]"]) == 0
+    assert_as_expected(warehouse)

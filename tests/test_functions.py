@@ -60,6 +60,17 @@ def test_what_only_resembles_a_time_is_null(spark):
     assert applied(spark, cells.to_time, lookalikes) == dict.fromkeys(lookalikes)
 
 
+def test_a_senders_own_time_format_is_read_in_utc_beside_iso(spark, any_size):
+    expected = {
+        "3/10/2024 2:30": utc("2024-03-10T02:30:00"),
+        "11/03/2024 09:30": utc("2024-11-03T09:30:00"),
+        "6/15/1930": utc("1930-06-15"),
+        "2024-03-10T02:30:00+01:00": utc("2024-03-10T01:30:00"),
+        **dict.fromkeys(["2/30/2024", "3/10/2024 noon", "junk", None]),
+    }
+    assert applied(spark, lambda cell: cells.to_time(cells.as_iso_time(cell, "M/d/yyyy[ H:mm]")), expected) == expected
+
+
 def test_numbers_and_amounts(spark):
     numbers = {"5": 5.0, " -5.25 ": -5.25, "+.5": 0.5, "5.": 5.0, "1.5E+2": 150.0, "007": 7.0}
     junk = [

@@ -101,7 +101,8 @@ class DyingWarehouse(ParquetWarehouse):
     dies_at: str
 
     def table(self, layer, name):
-        return (DyingTable if name == self.dies_at else ParquetTable)(self.spark, self.path(layer, name))
+        table = super().table(layer, name)
+        return DyingTable(self.spark, table.path) if name == self.dies_at else table
 
 
 @pytest.mark.parametrize("dies_at", ["bronze_claims", "silver_claims_fact", "gold_payer_performance"])

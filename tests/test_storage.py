@@ -80,6 +80,22 @@ def test_parts_are_replaced_and_removed_without_touching_others(spark, table):
     assert table.read(["part 2"]).inputFiles() == table.read(["part 2"], base).inputFiles()
 
 
+def test_exactly_the_folders_that_no_table_reads_are_unused(spark, warehouse, table):
+    part = (F.col("id") % 2).cast("string")
+    for each in (table, table.companion("seen")):
+        each.replace(spark.range(1))
+        each.replace(spark.range(2), part_by=part)
+        each.amend(each.version(), each.draft(spark.range(2, 3), part_by=part), replacing=["0"])
+    warehouse.table("gold", "rejected").draft(spark.range(1))
+
+    def folders(files):
+        return {str(Path(str(file).removeprefix("file://")).parent) for file in files}
+
+    in_use = folders(table.read().inputFiles() + table.companion("seen").read().inputFiles())
+    assert sorted(warehouse.unused_folders()) == sorted(folders(Path(warehouse.root).rglob("*.parquet")) - in_use)
+    assert len(warehouse.unused_folders()) == 5
+
+
 def test_a_change_to_an_outdated_version_is_refused(spark, table):
     table.replace(spark.range(1))
     outdated = table.version()

@@ -6,10 +6,10 @@ each slice inherits from the earlier ones is worked out on one subtotal per slic
 only decides where the cuts fall: every row is processed, and the result is the window's.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimlake.functions.evaluation import once
@@ -23,6 +23,7 @@ MAX_CUTS = 65_535
 # Random cuts make uneven slices. With many to a partition, the differences average out.
 _SLICES_PER_PARTITION = 16
 _LEAST_ROWS_PER_SLICE = 8
+_SLICED_ROWS_PER_TASK = 1_000_000
 
 _POSITION = "_position"
 _SLICE = "_slice"
@@ -124,13 +125,19 @@ def _over_slices(rows: DataFrame, key: str, sweep: Sweep, estimated_rows: int) -
     # Rows on a cut share one position and inherit their whole result. They need not meet each
     # other, so a position that holds a large share of the rows is spread out as well.
     salted = sliced.withColumn(SALT, F.when(_on_cut(), salt_of(stored)).otherwise(0))
+    spread = salted.repartition(_task_count(rows.sparkSession, estimated_rows), key, _SLICE, SALT)
     window = sweep.window(key, _SLICE, SALT)
     own = sweep.each(lambda name, measure: measure.aggregate(F.when(~_on_cut(), F.col(name))).over(window))
     merged = sweep.each(lambda name, measure: measure.merge(F.col("_inherited")[name], F.col(name)))
-    joined = salted.withColumns(own).join(F.broadcast(_inheritances(sliced, key, sweep)), [key, _SLICE], "left")
+    joined = spread.withColumns(own).join(F.broadcast(_inheritances(sliced, key, sweep)), [key, _SLICE], "left")
     return joined.withColumns(merged).select(stored.drop(_POSITION).columns)
 
 
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """Set by rows. Those of one key compress so well that, going by bytes, Spark would merge their slices again."""
+    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, rows // _SLICED_ROWS_PER_TASK))
+
+
 def _with_slices(rows: DataFrame, key: str, estimated_rows: int) -> DataFrame:
     """Number each key's slices in order: 2n for rows on its n-th cut, 2n + 1 for those up to the next."""
     wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_CUTS // 2)

@@ -1,7 +1,7 @@
 """The streaming jobs. They clean and aggregate with the same functions as the batch jobs.
 
-Billing rows come up to months late and none may be lost, so there are no watermarks. State
-grows with the number of keys and is partitioned across the cluster like a table.
+Billing rows come up to months late and none may be lost, so there are no watermarks. The
+state of an aggregate grows with its keys and is partitioned across the cluster like a table.
 """
 
 from collections.abc import Iterable

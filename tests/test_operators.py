@@ -84,6 +84,12 @@ def test_running_totals_spread_a_hot_key_over_tasks(mostly_one_key, position):
     assert largest_task_share(summed.where("so_far >= 0")) < 0.3
 
 
+def test_slices_are_not_merged_again_for_being_small(mostly_one_key):
+    with temporary_settings(mostly_one_key.sparkSession, dict.fromkeys(UNMERGED, "true")):
+        sweep = running.Sweep(F.col("id"), {"so_far": running.running_sum(F.lit(1))})
+        assert largest_task_share(running.accumulate(mostly_one_key, "key", sweep).where("so_far >= 0")) < 0.6
+
+
 def test_the_deepest_search_for_slices_is_still_planned_at_once(spark):
     rows = spark.range(100).withColumn("key", F.lit("hot"))
     trillion = skew.HotKeys(("key",), tuple(rows.select(F.xxhash64("key")).first()), estimated_rows=10**12)

@@ -28,8 +28,8 @@ from claimlake.sources.extracts import Extracts
 from claimlake.sources.jdbc import JdbcWarehouse
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import Warehouse
-from claimlake.streaming.arrivals import FILE_FORMATS
-from claimlake.streaming.jobs import Inbox, LiveJobs, wait_for
+from claimlake.streaming.arrivals import FILE_FORMATS, Inbox
+from claimlake.streaming.jobs import LiveJobs, wait_for
 from claimlake.streaming.sinks import RunOptions
 
 _ROWS_SHOWN = 50
@@ -115,7 +115,7 @@ def _correct(spark: SparkSession, options: Namespace) -> int:
 
 def _stream(spark: SparkSession, options: Namespace) -> int:
     warehouse = ParquetWarehouse(spark, options.warehouse)
-    inbox = Inbox(options.inbox, options.format, options.files_per_batch)
+    inbox = Inbox(options.inbox, options.format, options.files_per_batch, options.headers_like)
     live = LiveJobs(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
     starts = {source.bronze_table: partial(live.start_bronze, source) for source in SOURCES} | {
         "transactions": live.start_transactions,
@@ -225,6 +225,7 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
     command.add_argument("jobs", nargs="+", choices=_STREAMS, metavar="JOB", help=", ".join(_STREAMS))
     command.add_argument("--inbox", required=True, help="the folder with one subfolder of arriving files per source")
     command.add_argument("--format", choices=FILE_FORMATS, default="csv")
+    command.add_argument("--headers-like", help="a delivery whose files have the headers that arriving CSV files have")
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help="run at this interval, such as '5 minutes' (default: catch up and stop)")
     command.add_argument("--state-partitions", type=int, help="fixed at the first start (default: shuffle partitions)")

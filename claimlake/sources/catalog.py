@@ -1,6 +1,6 @@
 """The source tables of a billing delivery: their columns, standard names and required cells."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -43,6 +43,11 @@ class Source:
     def bronze_name(self, column: str) -> str:
         return self.renames.get(column, column)
 
+    def check_header(self, columns: Collection[str]) -> None:
+        """Refuse a delivery that lacks a required column, since cleaning would drop every row of it."""
+        if absent := [name for name in self.required if name not in columns]:
+            raise ValueError(f"{self.file_name} has no column {', '.join(absent)}")
+
     def rename(self, rows: DataFrame) -> DataFrame:
         """Give columns their bronze names. Absent ones are ignored and unknown ones stay."""
         return rows.toDF(*map(self.bronze_name, rows.columns))

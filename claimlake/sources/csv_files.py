@@ -3,8 +3,9 @@
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from claimlake.functions import csv_syntax
@@ -50,6 +51,14 @@ def refuse_broken_records(records: DataFrame) -> DataFrame:
     )
 
 
+def header_line(spark: SparkSession, path: str) -> str:
+    """The header of a file, or of one file in a folder, as it is written and with its CR if it has one."""
+    first = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
+    if first is None:
+        raise ValueError(f"{path} has no header")
+    return first.value
+
+
 def read_csv(spark: SparkSession, path: str, split_above: int | None = None) -> DataFrame:
     """Read every column as text, with missing cells as null.
 
@@ -59,36 +68,37 @@ def read_csv(spark: SparkSession, path: str, split_above: int | None = None) ->
     waiting, are each read by many tasks.
     """
     lines = spark.read.text(path, lineSep="\n")
-    first = lines.where(~F.col("value").isin("", "\r")).first()
-    if first is None:
-        raise ValueError(f"{path} has no header")
-    header = next(csv.reader([first.value]))
-
+    line = header_line(spark, path)
     total_bytes = input_bytes(lines)
     if split_above is None:
         split_above = max(SPLIT_ABOVE_BYTES, _SPLIT_OVERHEAD * total_bytes // spark.sparkContext.defaultParallelism)
     is_large = F.col("_metadata.file_size") > split_above
-    cells = _read_file_by_file(spark, path, header, first.value, ~is_large)
+    cells = read_file_by_file(spark.read, path, line, ~is_large)
     if total_bytes > split_above and not lines.where(is_large).isEmpty():
-        cells = cells.union(_read_in_pieces(lines.where(is_large), header))
-    return nullify_missing(cells.toDF(*(name or f"unnamed_{at}" for at, name in enumerate(header))))
+        cells = cells.union(_read_in_pieces(lines.where(is_large), _names_in(line)))
+    return nullify_missing(cells)
+
+
+def _names_in(line: str) -> list[str]:
+    return next(csv.reader([line]))
 
 
 def _too_long(width: int, checksum: Column) -> Column:
     return F.raise_error(F.format_string(f"The record with checksum %d has more than {width} fields", checksum))
 
 
-def _read_file_by_file(spark: SparkSession, path: str, header: list[str], line: str, chosen: Column) -> DataFrame:
+def read_file_by_file(reader: DataFrameReader | DataStreamReader, path: str, line: str, chosen: Column) -> DataFrame:
     """The ``chosen`` files through Spark's CSV source. ``line`` is the header as it is written.
 
     Records are split at LF alone, because told of CRLF the source would rewrite those inside
     values too. In a CRLF file the last field of a record then keeps its CR, unless it is quoted.
     """
-    has_returns = line.endswith("\r")
+    header, has_returns = _names_in(line), line.endswith("\r")
     names = [*header[:-1], header[-1] + "\r"] if has_returns and not line.endswith('"\r') else header
-    source = spark.read.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
+    source = reader.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
     records = refuse_broken_records(source.where(chosen))
-    return _without_returns(records, names) if has_returns else records.drop(_IRREGULAR)
+    cells = _without_returns(records, names) if has_returns else records.drop(_IRREGULAR)
+    return cells.toDF(*(name or f"unnamed_{at}" for at, name in enumerate(header)))
 
 
 def _without_returns(records: DataFrame, names: list[str]) -> DataFrame:

@@ -29,8 +29,7 @@ class Extracts:
 
         def land_one(source: Source) -> None:
             cells = normalize_headers(read_csv(self.spark, f"{delivery}/{source.file_name}"))
-            if absent := [name for name in source.required if name not in cells.columns]:
-                raise ValueError(f"{source.file_name} has no column {', '.join(absent)}")
+            source.check_header(cells.columns)
             cells.write.parquet(self.path(source.name))
 
         side_by_side(self.spark, land_one, SOURCES)

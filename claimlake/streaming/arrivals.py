@@ -1,29 +1,54 @@
 """Files that keep arriving in a folder, as a stream of rows in bronze form."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import nullify_missing
+from claimlake.sources import csv_files
 from claimlake.sources.catalog import Source, text_schema
-from claimlake.sources.csv_files import READ_OPTIONS, record_schema, refuse_broken_records
 
 FILE_FORMATS = ("csv", "parquet")
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, source: Source, file_format: str = "csv", files_per_batch: int | None = None
-) -> DataFrame:
-    """A source's rows as their files arrive, with the base name of each row's file as ``source_file``.
+@dataclass(frozen=True)
+class Inbox:
+    """The folder in which files arrive, in one subfolder per source table.
+
+    CSV files have the source's standard columns or, if ``headers_like`` names the folder of a
+    sample delivery, the header and line ends of the file there.
+    """
+
+    folder: str
+    file_format: str = "csv"
+    files_per_batch: int | None = None
+    headers_like: str | None = None
+
+
+def read_arrivals(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
+    """A source's standard columns as its files arrive, with the base name of each row's file as ``source_file``.
 
     A stream has one schema, so a CSV file with other columns stops it rather than fill the wrong ones.
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    if file_format == "csv":
-        records = refuse_broken_records(reader.options(**READ_OPTIONS).csv(folder, record_schema(source.columns)))
-    else:
-        records = reader.load(folder, file_format, text_schema(source.columns))
-    rows = records.select(*source.columns, F.col("_metadata.file_name").alias("source_file"))
-    return nullify_missing(source.rename(rows), source.bronze_columns)
+    records = _records(spark, inbox, source)
+    source.check_header(records.columns)
+    absent = {name: F.lit(None).cast("string") for name in source.columns if name not in records.columns}
+    rows = records.withColumns(absent | {"source_file": F.col("_metadata.file_name")})
+    return nullify_missing(source.rename(rows.select(*source.columns, "source_file")), source.bronze_columns)
+
+
+def _records(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
+    reader, folder = spark.readStream, f"{inbox.folder}/{source.name}"
+    if inbox.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
+    if inbox.file_format != "csv":
+        return reader.load(folder, inbox.file_format, text_schema(source.columns))
+    if inbox.headers_like:
+        line = csv_files.header_line(spark, f"{inbox.headers_like}/{source.file_name}")
+        return csv_files.normalize_headers(csv_files.read_file_by_file(reader, folder, line, F.lit(True)))
+    standard = reader.options(**csv_files.READ_OPTIONS).csv(folder, csv_files.record_schema(source.columns))
+    return csv_files.refuse_broken_records(standard)
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ state of an aggregate grows with its keys and is partitioned across the cluster
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,20 +20,11 @@ from claimlake.plans.silver import transactions_fact
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, SOURCES, TRANSACTIONS, Source
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
-from claimlake.streaming.arrivals import first_arrivals, read_arrivals
+from claimlake.streaming.arrivals import Inbox, first_arrivals, read_arrivals
 from claimlake.streaming.matching import StayMatcher
 from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable
 
 
-@dataclass(frozen=True)
-class Inbox:
-    """The folder in which files arrive, in one subfolder per source table."""
-
-    folder: str
-    file_format: str = "csv"
-    files_per_batch: int | None = None
-
-
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
@@ -122,6 +112,4 @@ class LiveJobs(LiveTables):
         return [StayMatcher(self.claims_in_stays).follow(claims, encounters, self._options)]
 
     def _arrivals(self, source: Source) -> DataFrame:
-        inbox = self._inbox
-        folder = f"{inbox.folder}/{source.name}"
-        return read_arrivals(self._warehouse.spark, folder, source, inbox.file_format, inbox.files_per_batch)
+        return read_arrivals(self._warehouse.spark, self._inbox, source)

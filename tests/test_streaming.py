@@ -17,8 +17,9 @@ from claimlake.plans.silver import TRANSACTIONS_FACT
 from claimlake.runtime.session import temporary_settings
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, PAYERS, TRANSACTIONS
 from claimlake.sources.parquet import ParquetWarehouse
-from claimlake.streaming.jobs import Inbox, LiveJobs, wait_for
-from claimlake.streaming.sinks import AppendTable, UpsertTable
+from claimlake.streaming.arrivals import Inbox
+from claimlake.streaming.jobs import LiveJobs, wait_for
+from claimlake.streaming.sinks import AppendTable, SortedTable, UpsertTable
 from tests.messy_extracts import messy_extracts
 from tests.small_delivery import AS_OF
 from tests.support import bag, rows_of
@@ -113,6 +114,31 @@ def test_a_file_with_other_columns_stops_the_stream(warehouse, tmp_path):
         wait_for(LiveJobs(Inbox(str(tmp_path)), warehouse, AS_OF).start_bronze(PAYERS))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_a_senders_own_header_is_declared_by_a_sample(warehouse, tmp_path, line_end):
+    header = f"Member Months, NAME ,Id{line_end}"
+    (tmp_path / "payers").mkdir()
+    (tmp_path / "payers.csv").write_text(header, newline="")
+    (tmp_path / "payers" / "first.csv").write_text(f'{header}12,"Alpha\r\nCare",y1{line_end}', newline="")
+    live = LiveJobs(Inbox(str(tmp_path), headers_like=str(tmp_path)), warehouse, AS_OF)
+    wait_for(live.start_bronze(PAYERS))
+    stored = rows_of(live.bronze(PAYERS).read(), *PAYERS.bronze_columns, "source_file")
+    assert stored == [("y1", "Alpha\r\nCare", None, "first.csv")]
+
+
+def test_a_sample_without_a_required_column_is_refused(warehouse, tmp_path):
+    (tmp_path / "payers").mkdir()
+    (tmp_path / "payers.csv").write_text("id,ownership\n")
+    with pytest.raises(ValueError, match="no column name"):
+        LiveJobs(Inbox(str(tmp_path), headers_like=str(tmp_path)), warehouse, AS_OF).start_bronze(PAYERS)
+
+
+def test_the_files_of_a_sorted_table_are_in_order(spark, warehouse):
+    live = SortedTable(warehouse.table("silver", "values"), ("id",))
+    live.write_batch(spark.range(5, 0, -1, numPartitions=1), 0)
+    assert rows_of(live.newest_part()) == [(1,), (2,), (3,), (4,), (5,)]
+
+
 def test_upserts_survive_replays_and_folding(spark, warehouse):
     table = UpsertTable(warehouse.table("silver", "values"), ("key",), fold_every=2)
     batches = [[("a", 5), ("b", 5)], [("a", None)], [("b", 1), ("c", 1)], [("c", 0)]]

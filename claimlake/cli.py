@@ -15,9 +15,9 @@ from claimlake import views
 from claimlake.plans import refresh, repairs, workload
 from claimlake.plans.bronze import read_bronze
 from claimlake.plans.corrections import CorrectedEncounters
-from claimlake.plans.history import PatientHistory
+from claimlake.plans.history import record_published_patients
 from claimlake.plans.scale_out import Copies, scale_out
-from claimlake.plans.silver import ENCOUNTERS_FACT, PATIENTS_DIM, read_silver
+from claimlake.plans.silver import ENCOUNTERS_FACT, read_silver
 from claimlake.quality import delivery
 from claimlake.quality.reconciliation import reconcile_warehouse
 from claimlake.reports import available_reports
@@ -85,9 +85,7 @@ def _reconcile(spark: SparkSession, options: Namespace) -> int:
 
 
 def _snapshot(spark: SparkSession, options: Namespace) -> int:
-    warehouse = ParquetWarehouse(spark, options.warehouse)
-    patients, undecided = read_silver(warehouse, PATIENTS_DIM), repairs.quarantined_patients(warehouse)
-    PatientHistory(warehouse).record(patients, undecided, options.as_of)
+    record_published_patients(ParquetWarehouse(spark, options.warehouse), options.as_of)
     return 0
 
 

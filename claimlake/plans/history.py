@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.times import in_utc, instant
+from claimlake.plans.layer import stamp_field
+from claimlake.plans.repairs import quarantined_patients
+from claimlake.plans.silver import PATIENTS_DIM, read_silver
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import SILVER
 
@@ -73,3 +76,10 @@ class PatientHistory:
         versions = next_versions(self.table.read([_CURRENT], base), patients, undecided, as_of)
         part = F.when(F.col("valid_to").isNull(), _CURRENT).otherwise(f"closed_{base.number}")
         self.table.amend(base, self.table.draft(versions, part), [_CURRENT], {"as_of": in_utc(as_of).isoformat()})
+
+
+def record_published_patients(warehouse: ParquetWarehouse, as_of: datetime) -> None:
+    """Record the published dimension. A quarantine counts only if it is from the run that built that dimension."""
+    patients, stamp = read_silver(warehouse, PATIENTS_DIM), stamp_field(SILVER).name
+    undecided = quarantined_patients(warehouse).join(patients.select(stamp).limit(1), stamp, "left_semi")
+    PatientHistory(warehouse).record(patients, undecided, as_of)

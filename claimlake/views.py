@@ -1,7 +1,5 @@
 """The warehouse's tables under names that SQL can use."""
 
-import re
-
 from claimlake.functions.cells import quoted
 from claimlake.runtime import files
 from claimlake.sources.parquet import ParquetTable, ParquetWarehouse
@@ -43,6 +41,6 @@ def _current_rows(table: ParquetTable) -> str:
     if not version.parts:
         nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in version.schema]
         return f"SELECT {', '.join(nulls)} WHERE false"
-    folders = ",".join(re.sub(r"[,{}]", r"\\\g<0>", folder) for folder in version.parts.values())
-    pattern = f"{files.qualified(table.spark, table.path)}/{{{folders}}}"
-    return f"SELECT {', '.join(map(quoted, version.schema.names))} FROM parquet.{quoted(pattern)}"
+    columns, path = ", ".join(map(quoted, version.schema.names)), files.qualified(table.spark, table.path)
+    folders = [quoted(f"{path}/{folder}") for folder in version.parts.values()]
+    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{folder}" for folder in folders)

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from claimlake.plans.history import TRACKED, PatientHistory
+from claimlake.plans.history import TRACKED, PatientHistory, record_published_patients
 from tests.support import bag, utc
 
 
@@ -39,3 +39,17 @@ def test_versions_open_and_close_as_patients_change_leave_and_return(spark, ware
         ]
     )
     assert closed_files and set(closed_files) < set(history.table.read().inputFiles())
+
+
+def test_a_quarantine_holds_a_patient_only_until_the_next_refresh(spark, warehouse):
+    def publish(layer, number, *ids):
+        cells = {name: F.lit("same") for name in TRACKED} | {"silver_processing_timestamp": F.lit(day(number))}
+        rows = spark.createDataFrame([(id,) for id in ids], "patient_id string").withColumns(cells)
+        warehouse.table(layer, "silver_patients_dim").replace(rows)
+
+    publish("quarantine", 2, "faulty")
+    for number, ids in enumerate([("steady", "faulty"), ("steady",), ("steady",)], start=1):
+        publish("silver", number, *ids)
+        record_published_patients(warehouse, day(number))
+    ends = bag(PatientHistory(warehouse).table.read(), "patient_id", "valid_to")
+    assert ends == Counter([("steady", None), ("faulty", day(3))])

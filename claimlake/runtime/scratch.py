@@ -1,10 +1,12 @@
 """Working tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.runtime import files
+from claimlake.runtime.session import temporary_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,14 +27,24 @@ def scratch_folder(spark: SparkSession, label: str = "scratch") -> str:
     return files.create_temporary_folder(spark, _shared_folder(spark), f"claimlake_{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
     This cuts their lineage, lets several consumers each read only the columns they need, and
-    gives the planner a measured size on which to decide whether to broadcast them.
+    gives the planner a measured size on which to decide whether to broadcast them. With ``by``,
+    each value of that column is kept apart, so that a filter on it reads nothing else.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     # Dictionaries take a quarter of the time to write ids, and would hide how large the rows are in memory.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark drops a query's shuffle files when the query ends and not at some later time.
+
+    This suits a job of several steps that each materialize their result: it then needs local disk
+    for its largest step, not for all of them.
+    """
+    return temporary_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -11,6 +11,9 @@ SPACE_SYMBOL = "▁".encode()
 
 _SPACE = ord(" ")
 
+# For each offset in a text at which the character map applies: the length of the longest match, and its replacement.
+Rules = dict[int, tuple[int, bytes]]
+
 
 @dataclass(frozen=True)
 class Normalizer:
@@ -27,17 +30,19 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and for its end the offset in ``text`` that it stems from."""
-        data, sources = self._replace(np.frombuffer(text, dtype=np.uint8))
+        data = np.frombuffer(text, dtype=np.uint8)
+        rules = self._longest_prefixes(data)
+        start = _after_leading_spaces(text, rules) if self.remove_extra_spaces else 0
+        if start == len(text):
+            return b"", np.zeros(1, dtype=np.int32)
+        data, sources = _replace(data, rules)
         if self.remove_extra_spaces:
             stays = ~_extra_spaces(data, sources)
             data, sources = data[stays], sources[stays]
-        if not text or self.remove_extra_spaces and not len(data):
-            return b"", np.zeros(1, dtype=np.int32)
 
         normalized, sources = data.tobytes(), np.append(sources, np.int32(len(text)))
         if self.add_dummy_prefix:
-            start = sources[0] if self.remove_extra_spaces else np.int32(0)
-            normalized, sources = b" " + normalized, np.append(start, sources)
+            normalized, sources = b" " + normalized, np.append(np.int32(start), sources)
         space = SPACE_SYMBOL if self.escape_spaces else b" "
         widths = np.where(np.frombuffer(normalized + b".", dtype=np.uint8) == _SPACE, len(space), 1)
         normalized, sources = normalized.replace(b" ", space), np.repeat(sources, widths)
@@ -46,22 +51,10 @@ class Normalizer:
             end -= len(space)
         return normalized[:end], sources[: end + 1]
 
-    def _replace(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From left to right, replace the longest prefix that the map knows, or else copy a character."""
-        parts, sources, done = [], [], 0
-        character_starts = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
-        for start, length, replacement in zip(*self._longest_prefixes(data)):
-            if start >= done:
-                new = self.character_map[replacement : self.character_map.index(0, replacement)]
-                parts += data[done:start], np.frombuffer(new, dtype=np.uint8)
-                sources += character_starts[done:start], np.full(len(new), start, dtype=np.int32)
-                done = start + length
-        return np.concatenate([*parts, data[done:]]), np.concatenate([*sources, character_starts[done:]])
-
-    def _longest_prefixes(self, data: np.ndarray) -> tuple[list[int], list[int], list[int]]:
-        """Walk the trie from every position at once: where a rule applies, its length and its replacement's place."""
+    def _longest_prefixes(self, data: np.ndarray) -> Rules:
+        """Walk the trie from every position at once."""
         if not self.character_map:
-            return [], [], []
+            return {}
         labels, children, replacements = self._trie
         lengths, found = np.zeros(len(data), dtype=np.int32), np.zeros(len(data), dtype=np.int32)
         starts, nodes, depth = np.arange(len(data)), np.zeros(len(data), dtype=np.int64), 0
@@ -74,7 +67,8 @@ class Normalizer:
             ends = replacements[nodes] > 0
             lengths[starts[ends]], found[starts[ends]] = depth, replacements[nodes[ends]]
         starts = np.flatnonzero(lengths)
-        return starts.tolist(), lengths[starts].tolist(), found[starts].tolist()
+        new = (self.character_map[at : self.character_map.index(0, at)] for at in found[starts].tolist())
+        return dict(zip(starts.tolist(), zip(lengths[starts].tolist(), new)))
 
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -88,6 +82,25 @@ class Normalizer:
         return labels, children, has_leaf * (4 + size + leaves)
 
 
+def _after_leading_spaces(text: bytes, rules: Rules) -> int:
+    at = 0
+    while (rule := rules.get(at, (1, text[at : at + 1])))[1] == b" ":
+        at += rule[0]
+    return at
+
+
+def _replace(data: np.ndarray, rules: Rules) -> tuple[np.ndarray, np.ndarray]:
+    """From left to right, apply a rule or else copy a character; the new bytes and the source of each."""
+    parts, sources, done = [], [], 0
+    character_starts = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * (data & 0xC0 != 0x80))
+    for start, (length, new) in rules.items():
+        if start >= done:
+            parts += data[done:start], np.frombuffer(new, dtype=np.uint8)
+            sources += character_starts[done:start], np.full(len(new), start, dtype=np.int32)
+            done = start + length
+    return np.concatenate([*parts, data[done:]]), np.concatenate([*sources, character_starts[done:]])
+
+
 def _extra_spaces(data: np.ndarray, sources: np.ndarray) -> np.ndarray:
     """The spaces that start the text, or that follow a space which stems from another place in it."""
     is_space = data == _SPACE

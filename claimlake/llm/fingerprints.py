@@ -90,7 +90,7 @@ def weighted_samples(
         level = np.floor(log_weights / step + shift)
         rank = scale * np.exp(step * (shift - level - 1))
         # Positive floats sort as their bits do, so the least 64-bit value has the winner's sample in its low half.
-        contests[:, 0] = mix32(level.astype(np.uint32) * (high | 1) + low)
+        contests[:, 0] = mix32(level.astype(np.int32).view(np.uint32) * (high | 1) + low)
         contests[:, 1] = rank.view(np.uint32)
         signatures[sample] = np.minimum.reduceat(contests.view("<u8").ravel().take(entries), starts)
     return signatures.T.view(np.int32)

@@ -22,7 +22,9 @@ from claimlake.llm.tasks import text_of, with_results
 _SLICE_BYTES = 4 << 20
 
 
-def with_fingerprints(documents: DataFrame, columns: Mapping[str, str] | None = None, *, samples: int = 128) -> DataFrame:
+def with_fingerprints(
+    documents: DataFrame, columns: Mapping[str, str] | None = None, *, samples: int = 128
+) -> DataFrame:
     """Add a fingerprint, an array of ``samples`` integers, for each text column.
 
     ``columns`` maps text columns to the names of their fingerprints; by default ``text`` gets
@@ -73,7 +75,7 @@ def text_signatures(texts: pa.Array, samples: int) -> np.ndarray:
 def weighted_samples(
     terms: np.ndarray, weights: np.ndarray, entries: np.ndarray, starts: np.ndarray, samples: int
 ) -> np.ndarray:
-    """Sample bags of hashed ``terms`` with positive ``weights``. A bag is the ``entries`` from one start to the next."""
+    """Sample bags of hashed ``terms`` with positive ``weights``. A bag is the ``entries`` between two starts."""
     log_weights = np.log(weights, dtype=np.float32)
     high, low = (terms >> 32).astype(np.uint32), terms.astype(np.uint32)
     seeds = iter(mix64(np.arange(1, 5 * samples + 1, dtype=np.uint64)).astype(np.uint32) | 1)

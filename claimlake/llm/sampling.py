@@ -35,5 +35,7 @@ def balanced_sample(rows: DataFrame, label_column: str, max_rows: int) -> DataFr
     chance = F.try_element_at(F.create_map(*chances), F.col(quoted(label_column))) if counts else F.lit(0)
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*map(quoted, rows.columns)), F.lit(_DRAWS)))
     chosen = materialize(drawn.where(F.col("draw") < chance * _DRAWS).distinct())
-    first_excess = chosen.select("draw").orderBy("draw").offset(max_rows).first()
-    return chosen.where(F.col("draw") < first_excess.draw) if first_excess else chosen
+    # Chance may draw a few rows too many. They are taken from the labels that had some to spare.
+    luck = F.when(chance < 1, F.try_divide(F.col("draw") + 1, chance)).otherwise(0)
+    excess = chosen.select(luck.alias("luck")).orderBy("luck").offset(max_rows).first()
+    return chosen.where(luck < excess.luck) if excess else chosen

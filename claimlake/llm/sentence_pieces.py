@@ -83,7 +83,9 @@ class PieceCodec:
         )
         if trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("models that put the space after a word are not supported")
-        options = (bool(rules.get(option, True)) for option in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES))
+        options = (
+            bool(rules.get(option, True)) for option in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES)
+        )
         self.normalizer = Normalizer(rules.get(_CHARACTER_MAP, b""), *options)
         self._decoder = SentencePieceProcessor(model_proto=model)
         self._cutter = cutter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZER)

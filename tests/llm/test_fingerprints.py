@@ -57,8 +57,12 @@ def test_a_fingerprint_depends_on_its_own_text_alone(spark):
 
 def test_two_columns_are_compared(spark):
     long = prose(1, 20_000)
-    pairs = [(1, "a b", "B  a"), (2, "a", "b"), (3, None, ""), (4, "", "a"), (5, long, f"{long} {prose(2, 20_000, 'lo')}")]
-    printed = with_fingerprints(spark.createDataFrame(pairs, "id int, old string, new string"), {"old": "a", "new": "b"})
+    pairs = [
+        (1, "a b", "B  a"), (2, "a", "b"), (3, None, ""), (4, "", "a"), (5, long, f"{long} {prose(2, 20_000, 'lo')}")
+    ]
+    printed = with_fingerprints(
+        spark.createDataFrame(pairs, "id int, old string, new string"), {"old": "a", "new": "b"}
+    )
     scores = dict(rows_of(printed.select("id", likeness(F.col("a"), F.col("b")))))
     assert scores == {1: 1, 2: 0, 3: 1, 4: 0, 5: pytest.approx(0.5, abs=0.15)}
 

@@ -28,12 +28,16 @@ def test_held_out_documents_are_identified(spark, sample):
     rows = rows_of(queries.document_languages(spark, sample))
     assert len(rows) == len(truth)
     assert all(held_out == is_held_out(key) and 0 <= score <= 1 for key, held_out, _, score, _ in rows)
-    assert np.mean([language == truth[key] and accepted for key, held_out, language, _, accepted in rows if held_out]) > 0.98
+    assert np.mean(
+        [language == truth[key] and accepted for key, held_out, language, _, accepted in rows if held_out]
+    ) > 0.98
 
 
 def test_held_out_labels_teach_nothing(spark, tmp_path):
     misled = [(key, text, "xx" if is_held_out(key) else language) for key, text, language in LABELLED]
-    one, other = (write_corpus(tmp_path / name, documents=rows) for name, rows in (("a", LABELLED), ("b", misled[::-1])))
+    one, other = (
+        write_corpus(tmp_path / name, documents=rows) for name, rows in (("a", LABELLED), ("b", misled[::-1]))
+    )
     assert bag(queries.document_languages(spark, one)) == bag(queries.document_languages(spark, other))
 
 

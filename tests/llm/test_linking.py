@@ -14,7 +14,9 @@ from tests.support import rows_of
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_union_find_links_each_node_to_the_least_of_its_component(links):
     nodes, roots = unite(*np.array(links, dtype=np.int64).reshape(-1, 2).T)
-    assert dict(zip(nodes, roots)) == {node: root for node, root in enumerate(groups_by_hand(30, links)) if node != root}
+    assert dict(zip(nodes, roots)) == {
+        node: root for node, root in enumerate(groups_by_hand(30, links)) if node != root
+    }
 
 
 def test_components_that_cross_many_tasks_are_merged(spark, as_if_large):

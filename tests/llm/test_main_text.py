@@ -27,7 +27,8 @@ LAYOUTS = {
     "anonymous": f'<div class="x1">{LINKS}</div><div class="k">{prose(4, 12)}</div><div class="q"><div class="z">{BODY}'
     f'</div><div class="w"><h3>More</h3><p>{prose(5, 15)}</p>{LINKS}</div></div><div class="f"><p>{prose(6, 14)}</div>',
     "table": f'<table><tr><td>{LINKS}<td class="c"><div>{BODY}</div><tr><td class="f">{prose(4, 10)}</table>',
-    "one_form": f'<form id="page"><div class="menu">{LINKS}</div><div class="layout-sidebar"><div>{BODY}</div></div></form>',
+    "one_form": f'<form id="page"><div class="menu">{LINKS}</div>'
+    f'<div class="layout-sidebar"><div>{BODY}</div></div></form>',
 }
 
 

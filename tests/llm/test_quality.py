@@ -53,7 +53,9 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
 
 def test_only_usable_labels_vote_and_their_number_is_bounded(spark, model):
     assert sorted(model.labels) == sorted(label for _, label in LABELS)
-    assert 0 < len(fit_quality_model(documents_of(spark, DOCUMENTS), labels_of(spark, LABELS), max_rows=20).labels) <= 20
+    assert 0 < len(
+        fit_quality_model(documents_of(spark, DOCUMENTS), labels_of(spark, LABELS), max_rows=20).labels
+    ) <= 20
 
 
 def test_blocked_votes_are_those_of_sorting_all_cosines(monkeypatch):
@@ -62,7 +64,9 @@ def test_blocked_votes_are_those_of_sorting_all_cosines(monkeypatch):
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     known, asked, labels = points[:100], points[100:], np.arange(100) % 2
     nearest = [sorted(zip(known @ point, labels))[-5:] for point in asked]
-    expected = [sum(cosine * label for cosine, label in votes) / sum(cosine for cosine, _ in votes) for votes in nearest]
+    expected = [
+        sum(cosine * label for cosine, label in votes) / sum(cosine for cosine, _ in votes) for votes in nearest
+    ]
     np.testing.assert_allclose(QualityModel(None, None, known, labels).vote(asked, 5), expected, atol=1e-8)
 
 
@@ -77,7 +81,9 @@ def test_the_whole_text_decides(model):
 
 
 def test_odd_rows_all_get_a_score(spark, model):
-    scored = rows_of(with_quality(documents_of(spark, ODD_ROWS).withColumn("score", F.lit("x")), model), "text", "score")
+    scored = rows_of(
+        with_quality(documents_of(spark, ODD_ROWS).withColumn("score", F.lit("x")), model), "text", "score"
+    )
     assert len(scored) == len(ODD_ROWS)
     assert all(0 <= score <= 1 and ((text or "").strip() or score == NO_EVIDENCE) for text, score in scored)
 

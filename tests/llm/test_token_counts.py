@@ -77,7 +77,9 @@ def test_a_tokenizer_of_another_kind_is_refused():
 
 
 def test_clashing_columns_are_replaced_and_a_filter_does_not_count_twice(spark):
-    documents = documents_of(spark, [(1, "two words")]).select("text", *(F.lit("x").alias(it) for it in ("N_TOKENS", "a.b")))
+    documents = documents_of(spark, [(1, "two words")]).select(
+        "text", *(F.lit("x").alias(it) for it in ("N_TOKENS", "a.b"))
+    )
     counted = with_token_counts(documents, tokenizer_file(VOCABULARY)).where("n_tokens > 0")
     assert rows_of(counted) == [("two words", 2, "x", 9)]
     assert plan_of(counted).count(") ArrowEvalPython") == 1 and "Exchange" not in plan_of(counted)

@@ -21,7 +21,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
-    return wrapped.select([F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
+    return wrapped.select(
+        [F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns]
+    )
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

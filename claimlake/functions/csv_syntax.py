@@ -1,4 +1,4 @@
-"""CSV as regular expressions, for text that Spark's CSV source cannot take as it comes.
+"""CSV as regular expressions: the one dialect in which every file is read, whatever its size or source.
 
 Records end in LF or CRLF and empty lines mean nothing. A quote opens a field only at its start.
 Every repeat is possessive, which keeps matching linear and off the stack for text of any length.
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"\r?\n"
-_RECORD = rf"\G(?:{_LINE_END})*+(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)"
+_RECORD = rf"\G(?:{_LINE_END})*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)|(?s:.++))"
 _ENDS_IN_QUOTE = rf'\A(?:{_FIELD}(?:,|{_LINE_END}))*+"{_IN_QUOTES}\z'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -27,7 +27,7 @@ def ends_in_quote(text: Column) -> Column:
 
 
 def split_records(text: Column) -> Column:
-    """The text of each complete record."""
+    """The text of each record. One that breaks off inside a quoted field is the last, and is empty."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 

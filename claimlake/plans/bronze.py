@@ -15,11 +15,11 @@ from claimlake.plans.layer import LayerRun, Step, read_or_empty, run_layer
 from claimlake.runtime import files
 from claimlake.runtime.scratch import materialize
 from claimlake.sources.catalog import SOURCES, Source, text_schema
-from claimlake.sources.csv_files import normalize_headers, read_csv
+from claimlake.sources.csv_files import SPLIT_ABOVE_BYTES, normalize_headers, read_csv
 from claimlake.sources.csv_text import file_records, parse_files
 from claimlake.sources.extracts import Extracts
-from claimlake.sources.warehouse import BRONZE, Warehouse
-from claimlake.validation.publish import CASES_SHOWN, LOADED, Outcome
+from claimlake.sources.warehouse import BRONZE, QUARANTINE, Warehouse
+from claimlake.validation.publish import LOADED, Outcome
 
 log = logging.getLogger(__name__)
 
@@ -43,14 +43,19 @@ def add_lineage(rows: DataFrame, source_file: Column | str, as_of: datetime) ->
     return rows.withColumns(dict(zip(LINEAGE.names, values)))
 
 
-def read_source(spark: SparkSession, folder: str, source: Source, as_of: datetime) -> DataFrame:
+def read_source(spark: SparkSession, folder: str, source: Source, as_of: datetime, split_above: int) -> DataFrame:
     """The rows of one delivered file in bronze form. Columns that are not declared pass through."""
-    cells = normalize_headers(read_csv(spark, f"{folder}/{source.file_name}"))
+    cells = normalize_headers(read_csv(spark, f"{folder}/{source.file_name}", split_above))
     return add_lineage(source.rename(cells), source.file_name, as_of)
 
 
 def load_bronze(
-    folder: str, target: Warehouse, as_of: datetime, sources: tuple[Source, ...] = SOURCES, resume: bool = False
+    folder: str,
+    target: Warehouse,
+    as_of: datetime,
+    sources: tuple[Source, ...] = SOURCES,
+    resume: bool = False,
+    split_above: int = SPLIT_ABOVE_BYTES,
 ) -> LayerRun:
     """Replace the bronze tables with the ``<table>.csv`` files or folders in ``folder``.
 
@@ -63,7 +68,7 @@ def load_bronze(
 
     def step(source: Source) -> Step:
         delivered = {source.file_name: files.signature(spark, f"{folder}/{source.file_name}")}
-        return Step(source.bronze_table, partial(read_source, spark, folder, source, as_of), delivered)
+        return Step(source.bronze_table, partial(read_source, spark, folder, source, as_of, split_above), delivered)
 
     return run_layer(BRONZE, map(step, sources), target, as_of, resume)
 
@@ -108,11 +113,15 @@ def control_totals(run: LayerRun) -> DataFrame:
     return stack(map(measure, run.outcomes))
 
 
-def ingest_small_files(texts: DataFrame, source: Source) -> DataFrame:
-    """The records of many small files with drifting headers, as one table. Files that fail are logged."""
+def ingest_small_files(texts: DataFrame, source: Source, target: Warehouse) -> DataFrame:
+    """The records of many small files with drifting headers, as one table.
+
+    The id and name of every file that fails replace the quarantine table ``failed_<source>_files``.
+    """
     parsed = materialize(parse_files(texts, source))
-    failed = parsed.where(F.col("records").isNull()).select("file_id", "file_name")
-    if examples := failed.take(CASES_SHOWN):
-        names = ", ".join(f"{file.file_name} ({file.file_id})" for file in examples)
-        log.warning("%d files could not be read and gave no rows, among them %s", failed.count(), names)
+    report = target.table(QUARANTINE, f"failed_{source.name}_files")
+    failed = report.draft(parsed.where(F.col("records").isNull()).select("file_id", "file_name"))
+    report.publish(failed)
+    if count := failed.rows.count():
+        log.warning("%d files could not be read and gave no rows; %s lists them", count, report.name)
     return file_records(parsed, source)

@@ -1,127 +1,85 @@
-"""Headed CSV in a file or a folder of files, read and written without changing a value."""
+"""Headed CSV in a file or a folder of files, read and written without changing a value.
+
+Spark's CSV source is not used for reading: it lets an unclosed quote swallow the rest of a file,
+rewrites line breaks inside values, and cannot divide a file whose values hold any.
+"""
 
 import csv
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from claimlake.functions import csv_syntax
 from claimlake.functions.cells import is_number, nullify_missing, quoted, to_number, to_whole_number
 from claimlake.functions.evaluation import once
 from claimlake.runtime.sizes import input_bytes
-from claimlake.sources.catalog import text_schema
 from claimlake.sources.csv_large import split_into_records
 
-# Reading a file in pieces is about eight times the work of reading it in one task. That pays only
-# for a large file that is also more than eight times one core's share of the delivery.
-SPLIT_ABOVE_BYTES = 2**30
-_SPLIT_OVERHEAD = 8
+# A file up to this size is held whole by one task. This decides where a file is parsed, never how.
+SPLIT_ABOVE_BYTES = 32 << 20
 
-_IRREGULAR = "_irregular_record"
+FILE_NAME = "_file_name"
 
 # Quotes are escaped by doubling them, a backslash is ordinary text, and spaces are data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Values may hold line breaks, and a file whose header is not the expected one is an error.
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": _IRREGULAR}
-
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = 50_000) -> None:
     """Write rows as a new folder of headed CSV files, each small enough for one task to read."""
     rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path, lineSep="\n")
 
 
-def record_schema(header: Sequence[str]) -> StructType:
-    """The schema to go with ``READ_OPTIONS``: all text, plus a column for records of the wrong length."""
-    return text_schema([*header, _IRREGULAR])
-
-
-def refuse_broken_records(records: DataFrame) -> DataFrame:
-    """Fail on a record that is too long, or short because it breaks off inside a quote. Spark would accept both."""
-    cells, text = records.drop(_IRREGULAR).columns, F.col(_IRREGULAR)
-    # Spark counts a record's fields only if every column is read, which the checksum sees to.
-    too_long = _too_long(len(cells), F.hash(*map(quoted, cells)))
-    return records.where(
-        F.when(csv_syntax.ends_in_quote(text), F.raise_error("A file ends inside a quoted field"))
-        .when(F.array_size(csv_syntax.split_fields(text)) > len(cells), too_long)
-        .otherwise(True)
-    )
-
-
-def header_line(spark: SparkSession, path: str) -> str:
-    """The header of a file, or of one file in a folder, as it is written and with its CR if it has one."""
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a file, or of one file in a folder, as they are written."""
     first = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r")).first()
     if first is None:
         raise ValueError(f"{path} has no header")
-    return first.value
+    return next(csv.reader([first.value]))
 
 
-def read_csv(spark: SparkSession, path: str, split_above: int | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTES) -> DataFrame:
     """Read every column as text, with missing cells as null.
 
-    A short record is padded with nulls. A record with more fields than the header, or a file
-    whose header differs from its neighbours', fails the read rather than lose or misplace cells.
-    Files of more than ``split_above`` bytes, by default those that would keep the cluster
-    waiting, are each read by many tasks.
+    A short record is padded with nulls. A record with more fields than the header, a file that
+    ends inside a quoted field, or one whose header differs from its neighbours', fails the read
+    rather than lose or misplace cells. A file of over ``split_above`` bytes is read by many tasks.
     """
-    lines = spark.read.text(path, lineSep="\n")
-    line = header_line(spark, path)
-    total_bytes = input_bytes(lines)
-    if split_above is None:
-        split_above = max(SPLIT_ABOVE_BYTES, _SPLIT_OVERHEAD * total_bytes // spark.sparkContext.defaultParallelism)
+    header, lines = read_header(spark, path), spark.read.text(path, lineSep="\n")
     is_large = F.col("_metadata.file_size") > split_above
-    cells = read_file_by_file(spark.read, path, line, ~is_large)
-    if total_bytes > split_above and not lines.where(is_large).isEmpty():
-        cells = cells.union(_read_in_pieces(lines.where(is_large), _names_in(line)))
+    cells = read_file_by_file(spark.read, path, header, ~is_large).drop(FILE_NAME)
+    if input_bytes(lines) > split_above and not lines.where(is_large).isEmpty():
+        cells = cells.union(_cells(split_into_records(lines.where(is_large), header), header))
     return nullify_missing(cells)
 
 
-def _names_in(line: str) -> list[str]:
-    return next(csv.reader([line]))
-
-
-def _too_long(width: int, checksum: Column) -> Column:
-    return F.raise_error(F.format_string(f"The record with checksum %d has more than {width} fields", checksum))
-
-
-def read_file_by_file(reader: DataFrameReader | DataStreamReader, path: str, line: str, chosen: Column) -> DataFrame:
-    """The ``chosen`` files through Spark's CSV source. ``line`` is the header as it is written.
-
-    Records are split at LF alone, because told of CRLF the source would rewrite those inside
-    values too. In a CRLF file the last field of a record then keeps its CR, unless it is quoted.
-    """
-    header, has_returns = _names_in(line), line.endswith("\r")
-    names = [*header[:-1], header[-1] + "\r"] if has_returns and not line.endswith('"\r') else header
-    source = reader.options(**READ_OPTIONS).csv(path, record_schema(names), lineSep="\n")
-    records = refuse_broken_records(source.where(chosen))
-    cells = _without_returns(records, names) if has_returns else records.drop(_IRREGULAR)
-    return cells.toDF(*(name or f"unnamed_{at}" for at, name in enumerate(header)))
-
-
-def _without_returns(records: DataFrame, names: list[str]) -> DataFrame:
-    def trimmed(cell: Column, may_be_last: Column) -> Column:
-        return F.when(may_be_last & cell.endswith("\r"), F.left(cell, F.length(cell) - 1)).otherwise(cell)
-
-    cells = [F.col(quoted(name)) for name in names]
-    is_short = F.col(_IRREGULAR).isNotNull()
-    may_be_last = [is_short] * (len(cells) - 1) + [F.lit(True)]
-    is_blank_line = may_be_last[0] & cells[0].eqNullSafe("\r")
-    return records.where(~is_blank_line).select(*map(trimmed, cells, may_be_last))
+def read_file_by_file(
+    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], chosen: Column
+) -> DataFrame:
+    """The cells of the ``chosen`` files and each row's ``FILE_NAME``. Each file is parsed in the task that reads it."""
+    texts = reader.text(path, wholetext=True).where(chosen)
+    text = F.concat(csv_syntax.without_byte_order_mark(F.col("value")), F.lit("\n"))
+    name, record = F.col("_metadata.file_name").alias(FILE_NAME), F.col("record")
+    # The outer variant, because Spark would split the text once more to see if a plain one has rows.
+    records = texts.select(name, F.posexplode_outer(csv_syntax.split_records(text)).alias("at", "record")).dropna()
+    cut_off = F.raise_error(F.concat(FILE_NAME, F.lit(" ends inside a quoted field")))
+    fields = F.when(record == "", cut_off).otherwise(csv_syntax.split_fields(record))
+    split = records.select(FILE_NAME, (F.col("at") == 0).alias("is_header"), once(fields).alias("fields"))
+    return _cells(split, header, FILE_NAME)
 
 
-def _read_in_pieces(lines: DataFrame, header: list[str]) -> DataFrame:
+def _cells(records: DataFrame, header: list[str], *also: str) -> DataFrame:
+    """The values of records' quoted ``fields``, after checking and dropping each that ``is_header``."""
     fields = F.col("fields")
-    cells = [csv_syntax.unquote(F.get(fields, at)) for at in range(len(header))]
+    names = F.transform(fields, lambda field: F.lower(csv_syntax.unquote(field)))
     is_data = (
-        F.when(F.array_size(fields) > len(header), _too_long(len(header), F.hash(fields)))
+        F.when(F.array_size(fields) > len(header), F.raise_error(f"A record has more than {len(header)} fields"))
         .when(~F.col("is_header"), True)
-        .when(F.array(*cells) == F.lit(header), False)
+        .when(names == F.lit([name.lower() for name in header]), False)
         .otherwise(F.raise_error(f"A file's header is not {', '.join(header)}"))
     )
-    return split_into_records(lines).withColumn("fields", once(fields)).where(is_data).select(cells)
+    cells = [csv_syntax.unquote(F.get(fields, at)).alias(name or f"unnamed_{at}") for at, name in enumerate(header)]
+    return records.where(is_data).select(*cells, *also)
 
 
 def normalize_headers(rows: DataFrame) -> DataFrame:

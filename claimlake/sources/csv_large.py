@@ -1,9 +1,11 @@
 """Reading one very large CSV file with many tasks, although its values may hold line breaks.
 
-A task that starts in the middle of a file cannot tell whether it is inside a quoted field, so
-Spark gives such a file to a single task. Here the lines are read in parallel and bundled into
-pieces. Each piece reports how it would end for either way of beginning; following those reports
-along the file shows where the pieces really end. One that ends inside a field is joined to the next.
+A task that starts in the middle of a file cannot tell whether it is inside a quoted field. But
+nearly every line is *whole*: it looks like one complete record. A first pass bundles the lines
+into pieces and keeps only the text of the other lines, and how the piece would end for either way
+of beginning. Following those reports along the file shows where each piece really begins. A second
+pass then takes the whole lines where they lie, except in the rare pieces where one of them turned
+out to be part of a value. So little more than the records with line breaks is ever shuffled.
 """
 
 import math
@@ -12,71 +14,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions import csv_syntax
+from claimlake.functions.evaluation import once
 from claimlake.operators.running import Sweep, accumulate, running_max, running_sum
 from claimlake.runtime.scratch import materialize
 
 # Not a whole number, so that the ends of pieces cannot keep step with records of a fixed number of lines.
 _LINES_PER_PIECE = 100 * math.e
 
+_PIECE = ["file_path", "block", "piece"]
 
-def _in_order(order: str, text: Column) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"]
+
+def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
+    """Turn the lines of the text source, split at LF, into each record's quoted ``fields`` and ``is_header``.
+
+    It is an error if a file ends inside a quoted field, or starts with a record of data.
+    """
+    numbered = _numbered(lines, header)
+    pieces = materialize(_pieces(numbered))
+    runs = materialize(_runs(pieces))
+    _refuse_broken_files(runs, header)
+
+    deceptive = materialize(runs.where("hides_whole_lines").select(_PIECE))
+    in_place = numbered.where("is_whole").select(*_PIECE, "fields").join(deceptive, _PIECE, "left_anti")
+    texts = pieces.where("text <> ''").select(*_PIECE, "text")
+    if not deceptive.isEmpty():
+        read_again = numbered.select(*_PIECE, "line", "value").join(deceptive, _PIECE, "left_semi")
+        entire = read_again.groupBy(_PIECE).agg(_joined(F.col("line"), F.concat("value", F.lit("\n"))).alias("text"))
+        texts = texts.join(deceptive, _PIECE, "left_anti").union(entire)
+
+    gathered = texts.join(runs, _PIECE).groupBy("file_path", "run").agg(_joined(_place(), F.col("text")).alias("text"))
+    records = gathered.select("run", F.posexplode_outer(csv_syntax.split_records(F.col("text"))).alias("at", "record"))
+    moved = records.dropna().select(csv_syntax.split_fields(F.col("record")), F.expr("run = 0 AND at = 0"))
+    return in_place.select("fields", F.lit(False).alias("is_header")).union(moved)
 
 
-def _pieces(lines: DataFrame) -> DataFrame:
-    numbered = lines.select(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"), "value"
+def _place() -> Column:
+    return F.struct("block", "piece")
+
+
+def _joined(order: Column, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+
+
+def _numbered(lines: DataFrame, header: list[str]) -> DataFrame:
+    """Each line with its piece, its ``fields`` if it were a record, and whether it ``is_whole``. A header is not."""
+    counted = lines.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
-    piece = F.struct("file_block_start", F.floor(F.col("line") / _LINES_PER_PIECE).alias("number"))
-    # A line without quotes neither opens nor closes a field, and most lines have none.
-    with_quotes = F.array_join(F.filter("lines", lambda line: line.contains('"')), "")
-    return (
-        numbered.groupBy("file_path", piece.alias("piece"))
-        .agg(_in_order("line", F.concat("value", F.lit("\n"))).alias("lines"))
-        .withColumn("with_quotes", with_quotes)
-        .select(
-            "file_path",
-            "piece",
-            F.array_join("lines", "").alias("text"),
-            csv_syntax.ends_in_quote(F.col("with_quotes")).alias("open_from_outside"),
-            csv_syntax.ends_in_quote(F.concat(F.lit('"'), "with_quotes")).alias("open_from_inside"),
-        )
+    value, fields = F.col("value"), F.col("fields")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    records = counted.withColumn("record", once(record))
+    split = records.withColumn("fields", once(csv_syntax.split_fields(F.col("record"))))
+    # The fields stop short of the line's end exactly if a quote opens and does not close.
+    opens = F.octet_length(F.array_join(fields, ",")) < F.octet_length("record")
+    is_data = (F.col("record") != "") & (F.lower(csv_syntax.unquote(F.get(fields, 0))) != header[0].lower())
+    is_whole = ~F.col("opens") & (F.array_size(fields) == len(header)) & is_data
+    piece = F.floor(F.col("line") / _LINES_PER_PIECE)
+    return split.withColumns({"opens": opens, "piece": piece}).withColumn("is_whole", is_whole)
+
+
+def _pieces(numbered: DataFrame) -> DataFrame:
+    value, is_whole = F.col("value"), F.col("is_whole")
+    stays_open = ~value.contains('"') | csv_syntax.ends_in_quote(F.concat(F.lit('"'), value))
+    text = F.when(~is_whole, F.concat(value, F.lit("\n")))
+    marks = F.struct("line", "opens", stays_open.alias("stays_open"), is_whole, text.alias("text"))
+
+    def follow(state: Column, line: Column) -> Column:
+        is_open = F.when(state["is_open"], line["stays_open"]).otherwise(line["opens"])
+        return F.struct(is_open.alias("is_open"), (state["hides"] | state["is_open"] & line["is_whole"]).alias("hides"))
+
+    def outcome(starts_open: bool) -> Column:
+        start = F.struct(F.lit(starts_open), F.lit(False)).cast("struct<is_open: boolean, hides: boolean>")
+        return F.aggregate("marks", start, follow)
+
+    bundled = numbered.groupBy(_PIECE).agg(
+        F.sort_array(F.collect_list(marks)).alias("marks"),
+        F.min_by(is_whole, F.when(F.col("record") != "", F.col("line"))).alias("starts_whole"),
     )
+    rest = F.array_join("marks.text", "").alias("text")
+    return bundled.select(*_PIECE, rest, "starts_whole", outcome(False).alias("outside"), outcome(True).alias("inside"))
 
 
 def _runs(pieces: DataFrame) -> DataFrame:
-    """Number the runs of pieces that begin and end between records, from 0 in each file.
+    """Number the runs of pieces that begin and end between records, from 0 in each file. Blank pieces end none.
 
     A piece ends in a fixed way however it begins, or flips the state, or passes it on. So the
     state after it is that after the last fixed one, flipped once for every flip since.
     """
-    place, outside, inside = F.col("piece"), F.col("open_from_outside"), F.col("open_from_inside")
-    flips = running_sum((outside & ~inside).cast("int"))
-    anchor = F.struct(place, (outside.cast("int") - F.col("flips")).alias("base"))
-    closes = 1 - F.pmod(F.coalesce("fixed.base", F.lit(0)) + F.col("flips"), F.lit(2))
-    numbered = accumulate(
+    outside, inside = F.col("outside.is_open"), F.col("inside.is_open")
+    anchor = F.struct(_place(), (outside.cast("int") - F.col("flips")).alias("base"))
+    ends_open = F.pmod(F.coalesce("fixed.base", F.lit(0)) + F.col("flips"), F.lit(2)) == 1
+    ends_run = (~ends_open & F.col("starts_whole").isNotNull()).cast("int")
+    before = {"run": running_sum(ends_run), "previous": running_max(F.struct(_place(), ends_open.alias("ends_open")))}
+    followed = accumulate(
         pieces.drop("text"),
         "file_path",
-        Sweep(place, {"flips": flips}),
-        Sweep(place, {"fixed": running_max(F.when(outside == inside, anchor))}),
-        Sweep(place, {"closed": running_sum(closes)}),
+        Sweep(_place(), {"flips": running_sum((outside & ~inside).cast("int"))}),
+        Sweep(_place(), {"fixed": running_max(F.when(outside == inside, anchor))}),
+        Sweep(_place(), before, exclusive=True),
+    )
+    return followed.select(
+        *_PIECE,
+        "starts_whole",
+        ends_open.alias("ends_open"),
+        F.coalesce("run", F.lit(0)).alias("run"),
+        F.expr("if(previous.ends_open, inside.hides, outside.hides)").alias("hides_whole_lines"),
     )
-    return numbered.select("file_path", place, closes.alias("closes"), (F.col("closed") - closes).alias("run"))
-
 
-def split_into_records(lines: DataFrame) -> DataFrame:
-    """Turn the lines of the text source, split at LF, into each record's quoted ``fields`` and ``is_header``.
 
-    A file that ends inside a quoted field fails the read.
-    """
-    pieces = materialize(_pieces(lines))
-    runs = (
-        pieces.join(materialize(_runs(pieces)), ["file_path", "piece"])
-        .groupBy("file_path", "run")
-        .agg(F.array_join(_in_order("piece", F.col("text")), "").alias("text"), F.max("closes").alias("closes"))
-    )
-    cut_off = F.raise_error(F.concat("file_path", F.lit(" ends inside a quoted field")))
-    records = F.when(F.col("closes") == 1, csv_syntax.split_records(F.col("text"))).otherwise(cut_off)
-    return runs.select("run", F.posexplode(records).alias("number", "record")).select(
-        csv_syntax.split_fields(F.col("record")).alias("fields"), F.expr("run = 0 AND number = 0").alias("is_header")
-    )
+def _refuse_broken_files(runs: DataFrame, header: list[str]) -> None:
+    ends = [
+        F.max_by("ends_open", _place()).alias("is_cut_off"), F.min_by("starts_whole", _place()).alias("is_headless")
+    ]
+    files = runs.dropna(subset="starts_whole").groupBy("file_path").agg(*ends)
+    if broken := files.where("is_cut_off OR is_headless").first():
+        fault = "ends inside a quoted field" if broken.is_cut_off else f"lacks the header {', '.join(header)}"
+        raise ValueError(f"{broken.file_path} {fault}")

@@ -17,7 +17,8 @@ class Inbox:
     """The folder in which files arrive, in one subfolder per source table.
 
     CSV files have the source's standard columns or, if ``headers_like`` names the folder of a
-    sample delivery, the header and line ends of the file there.
+    sample delivery, the header of the file there. One task holds each CSV file whole, so files of
+    more than a few hundred megabytes are for a batch load.
     """
 
     folder: str
@@ -34,8 +35,8 @@ def read_arrivals(spark: SparkSession, inbox: Inbox, source: Source) -> DataFram
     records = _records(spark, inbox, source)
     source.check_header(records.columns)
     absent = {name: F.lit(None).cast("string") for name in source.columns if name not in records.columns}
-    rows = records.withColumns(absent | {"source_file": F.col("_metadata.file_name")})
-    return nullify_missing(source.rename(rows.select(*source.columns, "source_file")), source.bronze_columns)
+    rows = records.withColumns(absent).select(*source.columns, F.col(csv_files.FILE_NAME).alias("source_file"))
+    return nullify_missing(source.rename(rows), source.bronze_columns)
 
 
 def _records(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
@@ -43,12 +44,11 @@ def _records(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
     if inbox.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
     if inbox.file_format != "csv":
-        return reader.load(folder, inbox.file_format, text_schema(source.columns))
-    if inbox.headers_like:
-        line = csv_files.header_line(spark, f"{inbox.headers_like}/{source.file_name}")
-        return csv_files.normalize_headers(csv_files.read_file_by_file(reader, folder, line, F.lit(True)))
-    standard = reader.options(**csv_files.READ_OPTIONS).csv(folder, csv_files.record_schema(source.columns))
-    return csv_files.refuse_broken_records(standard)
+        rows = reader.load(folder, inbox.file_format, text_schema(source.columns))
+        return rows.withColumn(csv_files.FILE_NAME, F.col("_metadata.file_name"))
+    sample = inbox.headers_like and f"{inbox.headers_like}/{source.file_name}"
+    header = csv_files.read_header(spark, sample) if sample else list(source.columns)
+    return csv_files.normalize_headers(csv_files.read_file_by_file(reader, folder, header, F.lit(True)))
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

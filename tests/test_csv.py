@@ -10,14 +10,17 @@ import pytest
 from claimlake.functions.cells import MISSING_TOKENS
 from claimlake.functions.csv_syntax import BYTE_ORDER_MARK
 from claimlake.plans import queries as plans
+from claimlake.plans.bronze import load_bronze, read_bronze
 from claimlake.quality import delivery, previews
 from claimlake.quality import queries as quality
+from claimlake.runtime.files import unique_name
 from claimlake.runtime.session import temporary_settings
-from claimlake.sources import csv_text
-from claimlake.sources.catalog import ENCOUNTERS
+from claimlake.sources import csv_large, csv_text
+from claimlake.sources.catalog import ENCOUNTERS, TRANSACTIONS, Source
 from claimlake.sources.csv_files import SPLIT_ABOVE_BYTES, normalize_headers, read_csv, read_csv_typed, write_csv
 from claimlake.sources.extracts import Extracts
-from tests.small_delivery import deliver
+from claimlake.streaming.arrivals import Inbox, read_arrivals
+from tests.small_delivery import AS_OF, deliver
 from tests.support import bag, rows_of
 
 AWKWARD = ["a\r\nb", "a\rb", "\n", "x\r", " x ", '"', '""', '"\n"', "\\", '\\"', "#x", "a\0b", ",", "😀", "007", None]
@@ -73,14 +76,60 @@ def test_a_large_file_is_split_correctly_whatever_its_values_look_like(spark, an
     assert found == Counter(tuple(field or None for field in record) for record in records)
 
 
-def test_a_file_that_ends_inside_a_quote_fails_the_read(read, tmp_path):
+@pytest.fixture(params=["file_by_file", "in_pieces", "streamed"])
+def read_text(request, spark, tmp_path):
+    """Reads the text of a file with the columns a and b, in each of the three ways."""
+
+    def read(text):
+        (tmp_path / "table").mkdir()
+        path = csv_file(tmp_path / "table", text)
+        if request.param != "streamed":
+            return bag(read_csv(spark, path, 0 if request.param == "in_pieces" else SPLIT_ABOVE_BYTES))
+        name, rows = unique_name("arrived"), read_arrivals(
+            spark, Inbox(str(tmp_path)), Source("table", ("a", "b"), {}, ())
+        )
+        writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+        writer.start(format="memory", queryName=name).awaitTermination()
+        return bag(spark.table(name), "a", "b")
+
+    return read
+
+
+@pytest.mark.parametrize(
+    "text, rows",
+    [
+        ("a,b\n1,5.0\r\n2,NA\r\n", [("1", "5.0"), ("2", None)]),
+        ('a,b\r\n1,"x\r"\r\n"y\r\nz",2\r\n"Bob" Smith,3\r\n', [("1", "x\r"), ("y\r\nz", "2"), ("Bob Smith", "3")]),
+        ("\r\n" * 600 + "a,b\r\na,b\r\n1,2\r", [("a", "b"), ("1", "2")]),
+    ],
+    ids=["mixed_line_ends", "quoted_returns", "blank_lines_first"],
+)
+def test_a_file_reads_the_same_at_any_size_and_in_a_stream(read_text, text, rows):
+    assert read_text(text) == Counter(rows)
+
+
+@pytest.mark.parametrize("broken", ['"transfer stopp', '1,"stray quote\n' + "3,4\n" * 990], ids=["first", "last"])
+def test_a_file_that_ends_inside_a_quote_fails_the_read(read_text, broken):
     with pytest.raises(Exception, match="ends inside a quoted field"):
-        read(csv_file(tmp_path, 'a,b,c\n1,"transfer stopp')).count()
+        read_text("a,b\n" + "1,2\n" * 9 + broken)
 
 
-def test_reading_in_pieces_notices_that_even_in_the_last_field(spark, tmp_path):
-    with pytest.raises(Exception, match="ends inside a quoted field"):
-        read_csv(spark, csv_file(tmp_path, 'a,b\n1,"transfer stopp'), split_above=0).count()
+def test_a_file_with_a_stray_quote_does_not_replace_its_table(warehouse, tmp_path):
+    def load(tenth_note):
+        notes = [tenth_note if number == 9 else "fine" for number in range(1_000)]
+        csv_file(tmp_path, "chargeid,notes\n" + "".join(f"t,{note}\n" for note in notes), TRANSACTIONS.file_name)
+        return load_bronze(str(tmp_path), warehouse, AS_OF, (TRANSACTIONS,)).outcomes[0].status
+
+    assert [load("fine"), load('"stray')] == ["loaded", "failed"]
+    assert read_bronze(warehouse, TRANSACTIONS).count() == 1_000
+
+
+def test_a_large_file_is_found_to_be_cut_off_without_moving_its_ordinary_lines(spark, tmp_path, monkeypatch):
+    stored, materialize = [], csv_large.materialize
+    monkeypatch.setattr(csv_large, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with pytest.raises(ValueError, match="ends inside a quoted field"):
+        read_csv(spark, csv_file(tmp_path, 'a,b\n1,"stray\n' + "3,4\n" * 5_000), split_above=0)
+    assert "".join(text for (text,) in rows_of(stored[0], "text")) == 'a,b\n1,"stray\n'
 
 
 def test_one_stray_value_decides_a_type(spark, tmp_path):
@@ -135,10 +184,12 @@ def records_by_hand(files):
             yield file_id, name, *(None if value in MISSING_TOKENS else value for value in values)
 
 
-def test_clinic_records_are_matched_to_columns_by_name(spark, clinics, caplog):
+def test_clinic_records_are_matched_by_name_and_every_failed_file_is_listed(spark, clinics, warehouse, caplog):
     folder, files = clinics
-    assert bag(plans.clinic_encounters(spark, folder)) == Counter(records_by_hand(files))
-    assert f"{sum(records is None for *_, records in files)} files could not be read" in caplog.text
+    assert bag(plans.clinic_encounters(spark, folder, warehouse.root)) == Counter(records_by_hand(files))
+    failed = [(file_id, name) for file_id, name, _, records in files if records is None]
+    assert bag(warehouse.table("quarantine", "failed_encounters_files").read()) == Counter(failed)
+    assert f"{len(failed)} files could not be read" in caplog.text
 
 
 def test_clinic_file_audit(spark, clinics):

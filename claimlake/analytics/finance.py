@@ -18,9 +18,6 @@ from claimlake.operators.skew import lookup
 from claimlake.plans.cleaning import CHARGE, UNASSIGNED, or_default
 from claimlake.runtime.scratch import materialize
 
-# A month's claims count as settled this many months later. Any payment after that is booked to this lag.
-SETTLED_AFTER_MONTHS = 12
-
 
 def _last_full_month(as_of: datetime) -> Column:
     return month_number(instant(as_of)) - 1
@@ -70,7 +67,7 @@ def payment_triangle(claims: DataFrame, postings: DataFrame, current_payers: Dat
         .groupBy("claim_id", month_number(F.col("transaction_date")).alias("paid_in"))
         .agg(total("payments").alias("paid"))
     )
-    lag = F.least(F.greatest(F.col("paid_in") - F.col("month"), F.lit(0)), F.lit(SETTLED_AFTER_MONTHS))
+    lag = F.greatest(F.col("paid_in") - F.col("month"), F.lit(0))
     return (
         payments.join(origins, "claim_id")
         .where(F.greatest("month", "paid_in") <= _last_full_month(as_of))
@@ -82,19 +79,22 @@ def payment_triangle(claims: DataFrame, postings: DataFrame, current_payers: Dat
 def expected_payments(triangle: DataFrame, as_of: datetime) -> DataFrame:
     """What each payer will have paid for each month of service in the end, by the chain-ladder method.
 
-    Payments for a recent month are taken to grow from lag to lag as they did for the payer's older months.
+    Payments for a recent month are taken to grow from lag to lag as they did for the payer's older
+    months, up to the longest lag at which the payer has ever paid.
     """
     age, lag, step = F.col("age"), F.col("lag"), F.col("step")
     aged = triangle.withColumn("age", _last_full_month(as_of) - F.col("month"))
-    steps = aged.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(SETTLED_AFTER_MONTHS))))
+    # Nothing grows at a lag without payments, so the payer's own lags are all the steps there are.
+    lags = aged.withColumn("lags", F.collect_set(lag).over(Window.partitionBy("payer_id")))
+    steps = lags.withColumn("step", F.explode("lags"))
     before, after = (total(F.when((age >= step) & counts, F.col("paid"))) for counts in (lag < step, lag <= step))
-    growth = steps.groupBy("payer_id", step).agg(F.coalesce(F.try_divide(after, before), F.lit(1.0)).alias("growth"))
-    to_the_end = F.product("growth").over(Window.partitionBy("payer_id").orderBy(step.desc()))
-    factors = growth.select("payer_id", (step - 1).alias("age"), to_the_end.alias("factor"))
+    growth = steps.groupBy("payer_id", (step - 1).alias("age")).agg(F.try_divide(after, before).alias("growth"))
 
     months = aged.groupBy("payer_id", "month", age).agg(total("paid").alias("paid_to_date"))
+    still_to_come = F.product("growth").over(Window.partitionBy("payer_id").orderBy(age.desc()))
+    developed = months.unionByName(growth, allowMissingColumns=True).withColumn("factor", still_to_come)
     factor = F.coalesce("factor", F.lit(1.0))
-    return months.join(factors, ["payer_id", "age"], "left").select(
+    return developed.dropna(subset="month").select(
         "payer_id",
         month_label(F.col("month")).alias("service_month"),
         "paid_to_date",

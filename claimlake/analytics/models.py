@@ -24,9 +24,6 @@ from claimlake.plans.cleaning import UNKNOWN
 from claimlake.plans.silver import MAX_AGE
 from claimlake.runtime.scratch import materialize
 
-# The most common encounter types get terms of their own. Rarer and unseen ones share the general terms.
-_OWN_TERMS_FOR_TYPES = 12
-
 # A provider's or payer's price level is weighed as if this many more encounters had shown none.
 _PRIOR_ENCOUNTERS = 10
 
@@ -60,31 +57,43 @@ def _log_duration(unit: int) -> Column:
 def predict_costs(encounters: DataFrame, patients: DataFrame, cutoff: datetime) -> DataFrame:
     """The typical cost of each priced encounter from ``cutoff`` on.
 
-    A ridge regression explains the logarithm of the cost by type, duration, age and gender.
-    Providers and payers are too many to be features, so what the regression leaves unexplained
-    is averaged for each of them and joined back.
+    Every type of encounter has its mean logarithm of the cost, and a ridge regression explains
+    the distance from it by duration, age and gender. What that leaves unexplained is averaged for
+    each provider and payer. All these levels are joined back, so there may be any number of them.
     """
     reported = ("encounter_id", "encounter_date", "encounter_type", "total_claim_cost")
     priced = encounters.where("total_claim_cost > 0").select(
         *reported, "discharge_date", "patient_id", "provider_id", "payer_id"
     )
-    rows = materialize(_with_demographics(priced, patients).withColumn("label", F.log("total_claim_cost")))
+    measured = {
+        "log_cost": F.log("total_claim_cost"),
+        "kind": F.trim("encounter_type"),
+        "days": _log_duration(MICROS_PER_DAY),
+        "hours": _log_duration(MICROS_PER_HOUR),
+    }
+    rows = materialize(_with_demographics(priced, patients).withColumns(measured))
     is_past = F.col("encounter_date") < instant(cutoff)
-    past, recent = rows.where(is_past & (F.col("label") < float("inf"))), rows.where(~is_past)
+    past, recent = rows.where(is_past & (F.col("log_cost") < float("inf"))), rows.where(~is_past)
 
-    kind = F.trim("encounter_type")
-    common = past.groupBy(kind.alias("kind")).count().orderBy(F.desc("count"), "kind").take(_OWN_TERMS_FOR_TYPES)
-    if not common:
+    means = [F.mean(name).alias(f"usual_{name}") for name in ("log_cost", "days", "hours")]
+    overall = past.agg(*means).first().asDict()
+    if None in overall.values():
         return recent.select(*reported, F.lit(1.0).alias("predicted_cost"))
-    kinds = [(kind == each.kind).cast("int") for each in common if each.kind != UNKNOWN.upper()]
+    by_kind = materialize(past.groupBy("kind").agg(*means))
+    days, hours = F.expr("days - usual_days"), F.expr("hours - usual_hours")
     # Where the type is not known, the duration in hours is the best sign of it.
-    untyped = 1 - sum(kinds, F.lit(0))
-    days = _log_duration(MICROS_PER_DAY)
-    features = [*kinds, untyped * _log_duration(MICROS_PER_HOUR), untyped * days, days, *_demographic_features()]
-    model = LinearRegression(solver="normal", regParam=1e-4).fit(_with_features(past, features))
+    is_untyped = (F.col("kind") == UNKNOWN.upper()) | F.col("usual_days").isNull()
+    features = [F.col("untyped") * hours, F.col("untyped") * days, days, *_demographic_features()]
+
+    def featured(part: DataFrame) -> DataFrame:
+        typed = lookup(part, by_kind, "kind").withColumn("untyped", is_untyped.cast("int")).fillna(overall)
+        return _with_features(typed.withColumn("label", F.expr("log_cost - usual_log_cost")), features)
+
+    past, recent = featured(past), featured(recent)
+    model = LinearRegression(solver="normal", regParam=1e-4).fit(past)
 
     def predicted(part: DataFrame) -> DataFrame:
-        return model.transform(_with_features(part, features)).drop("features")
+        return model.transform(part).drop("features")
 
     residuals = materialize(predicted(past).select("provider_id", "payer_id", F.expr("label - prediction AS residual")))
     scored = predicted(recent)
@@ -92,7 +101,7 @@ def predict_costs(encounters: DataFrame, patients: DataFrame, cutoff: datetime)
         levels = residuals.groupBy(key).agg((F.sum("residual") / (F.count("*") + _PRIOR_ENCOUNTERS)).alias("level"))
         adjusted = lookup(scored, levels, key).withColumn("prediction", F.expr("prediction + coalesce(level, 0)"))
         scored = adjusted.drop("level")
-    return scored.select(*reported, F.exp("prediction").alias("predicted_cost"))
+    return scored.select(*reported, F.expr("exp(usual_log_cost + prediction) AS predicted_cost"))
 
 
 def score_readmission_risk(encounters: DataFrame, patients: DataFrame, cutoff: datetime, as_of: datetime) -> DataFrame:

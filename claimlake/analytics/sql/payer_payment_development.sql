@@ -1,4 +1,4 @@
--- Payments by payer and month of service, developed to twelve months by the chain-ladder method.
+-- Payments by payer and month of service, developed to the longest delay by the chain-ladder method.
 WITH origins AS (
     SELECT claim_id, date_trunc('month', claim_start_date) AS served, coalesce(e.payer_id, 'UNASSIGNED') AS payer
     FROM cleaned_claims
@@ -8,7 +8,7 @@ WITH origins AS (
 received AS (
     SELECT
         payer AS payer_id, served, date_diff('month', served, $as_of()) - 1 AS age,
-        least(date_diff('month', served, date_trunc('month', transaction_date)), 12) AS delay, payments
+        date_diff('month', served, date_trunc('month', transaction_date)) AS delay, payments
     FROM cleaned_postings
     JOIN origins USING (claim_id)
     WHERE payments > 0 AND transaction_date < $as_of() AND served < $as_of()
@@ -18,7 +18,7 @@ steps AS (
     FROM (
         SELECT payer_id, step, payments, if(delay < step, payments, 0) AS earlier
         FROM received
-        JOIN range(1, 13) AS lags (step) ON step <= age AND delay <= step
+        JOIN (SELECT DISTINCT delay FROM received WHERE delay > 0) AS lags (step) ON step <= age AND delay <= step
     )
     GROUP BY payer_id, step
 ),

@@ -2,7 +2,7 @@ import pytest
 
 from claimlake.analytics import finance
 from claimlake.analytics import queries as analytics
-from tests.support import rows_of, sample_folder, utc
+from tests.support import rows_of, sample_folder, utc, write_extracts
 
 
 def test_recent_months_are_developed_as_older_ones_were(spark):
@@ -24,3 +24,16 @@ def test_payments_expected_a_year_ago_came_in(spark):
 
     (paid_then, expected_then), (paid_now, _) = totals("2025-01-01"), totals("2026-01-01")
     assert abs(expected_then - paid_now) < (paid_now - paid_then) / 2
+
+
+def test_a_payer_that_pays_after_eighteen_months_is_developed_that_far(spark, tmp_path):
+    served = {"old": "2023-01-10", "newer": "2024-10-10"}
+    paid = [("old", "2023-01-20", "100"), ("old", "2024-07-20", "300"), ("newer", "2024-10-20", "10")]
+    tables = {
+        "claims": [{"id": claim, "patientid": "p", "servicedate": day} for claim, day in served.items()],
+        "claims_transactions": [
+            {"chargeid": day, "claimid": claim, "fromdate": day, "payments": amount} for claim, day, amount in paid
+        ],
+    }
+    months = analytics.payer_payment_development(spark, write_extracts(tmp_path, tables), utc("2026-01-01"))
+    assert sorted(rows_of(months)) == [("UNASSIGNED", "2023-01", 400, 1, 400), ("UNASSIGNED", "2024-10", 10, 4, 40)]

@@ -32,6 +32,23 @@ def test_predicted_costs_beat_the_mean_of_their_type(spark, scale):
     assert root_mean_square(np.log(predicted.predicted_cost) - actual) < 0.9 * root_mean_square(baseline - actual)
 
 
+@pytest.mark.parametrize("type_count", [16, 100])
+def test_every_type_has_its_own_price_level_however_many_there_are(spark, tmp_path, type_count):
+    random = np.random.default_rng(0)
+    kinds, days = random.integers(type_count, size=6_000), random.integers(9, size=6_000)
+    is_recent = np.arange(6_000) % 3 == 0
+    costs = random.normal(6, 1.5, type_count)[kinds] + 0.3 * np.log1p(days) + random.normal(0, 0.2, 6_000)
+    encounters = [
+        {"id": str(at), "patient": "p", "start": f"{year}-06-01", "stop": f"{year}-06-0{1 + days[at]}"}
+        | {"encounterclass": f"type {kinds[at]}", "total_claim_cost": f"{np.exp(costs[at]):.4f}"}
+        for at, year in enumerate(2024 + is_recent)
+    ]
+    predicted = queries.encounter_cost_model(spark, write_extracts(tmp_path, {"encounters": encounters})).toPandas()
+    means = np.array([costs[~is_recent & (kinds == kind)].mean() for kind in range(type_count)])
+    baseline = root_mean_square((means[kinds] - costs)[is_recent])
+    assert root_mean_square(np.log(predicted.predicted_cost / predicted.total_claim_cost)) < 0.8 * baseline
+
+
 def test_predicted_costs_do_not_depend_on_the_costs_they_predict(spark, sample, tmp_path):
     def inflate(row):
         return [

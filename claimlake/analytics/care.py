@@ -25,7 +25,8 @@ def _claim_starts(claims: DataFrame) -> Points:
 
 def claims_in_stays(claims: DataFrame, spans: Intervals) -> DataFrame:
     """Each claim paired with every stay of its patient during which it starts."""
-    pairs = join_within(_claim_starts(claims), spans, "patient_id")
+    narrow = spans.rows.select("patient_id", "encounter_id", spans.start.alias("start"), spans.end.alias("end"))
+    pairs = join_within(_claim_starts(claims), Intervals(narrow, F.col("start"), F.col("end")), "patient_id")
     return pairs.select("patient_id", "encounter_id", "claim_id", "claim_start_date")
 
 

@@ -17,6 +17,9 @@ _FRACTIONS_PER_UNIT = 10_000.0
 # A decimal half, as in 0.00015, is stored a hair too high or too low. This tips it away from zero.
 _HALF_UP = 1e-6
 
+# A decimal of 38 digits holds a million million amounts below this without overflow.
+_DECIMAL_LIMIT = 1e22
+
 
 def split_amount(amount: Column) -> tuple[Column, Column]:
     """The nearest whole number of units, and the ten-thousandths left over."""
@@ -44,6 +47,28 @@ def add_amounts(*amounts: Column) -> Column:
     return join_amount(reduce(add, units), reduce(add, fractions))
 
 
+def subtractable_parts(amount: Column) -> dict[str, Column]:
+    """Parts of an amount whose running totals can be subtracted, whatever other amounts the totals hold.
+
+    Any plausible amount is an exact decimal. Larger and non-finite ones are counted apart, so
+    that they touch only the differences that they belong to.
+    """
+    size = F.abs(amount)
+    is_huge = (size >= _DECIMAL_LIMIT) & (size < float("inf"))
+    return {
+        "_exact": F.when(size < _DECIMAL_LIMIT, amount).cast("decimal(28, 4)"),
+        "_huge": F.when(is_huge, amount),
+        "_huge_count": F.when(is_huge, 1),
+        "_non_finite_count": F.when(size >= float("inf"), 1),
+    }
+
+
+def from_subtractable_parts() -> Column:
+    """The amount that the sums of ``subtractable_parts``, in columns of the same names, stand for."""
+    huge = F.when(F.col("_non_finite_count") > 0, float("nan")).when(F.col("_huge_count") > 0, F.col("_huge"))
+    return F.col("_exact").cast("double") + F.coalesce(huge, F.lit(0.0))
+
+
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 wherever it would be null, infinite or not a number."""
     ratio = F.try_divide(numerator, denominator)

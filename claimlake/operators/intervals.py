@@ -1,8 +1,8 @@
 """Relating points in time to the closed intervals of the same key that contain them.
 
 Joining on the key and filtering on time compares every point of a key with every interval of
-it. None of these operators does that, and only ``join_within`` forms pairs at all. An interval
-that ends before it starts contains nothing.
+it. None of these operators does that for a busy key, and only ``join_within`` forms pairs at
+all. An interval that ends before it starts contains nothing.
 """
 
 from collections.abc import Mapping
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from claimlake.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR
 from claimlake.operators.running import Sweep, accumulate, running_sum
-from claimlake.operators.skew import find_hot_keys, lookup
+from claimlake.operators.skew import MAX_HOT_KEYS, find_busy_keys, find_hot_keys, lookup, salt_both
 from claimlake.runtime.scratch import materialize
+from claimlake.runtime.session import side_by_side
+from claimlake.runtime.sizes import shuffle_partitions
 
 # Grids for visits, for stays, and for intervals of months or years.
 _CELL_WIDTHS = (MICROS_PER_HOUR, MICROS_PER_DAY, 32 * MICROS_PER_DAY)
@@ -24,6 +26,9 @@ _CELLS_BEFORE_NEXT_GRID = 16
 # such as 9999-12-31 does not multiply its row a hundred thousand times.
 _GRID_END = 36_525 * MICROS_PER_DAY
 
+# The width of a grid that has one cell.
+_ALL_TIME = 2 * _GRID_END
+
 
 @dataclass(frozen=True)
 class Points:
@@ -50,41 +55,49 @@ def time_cell(time: Column, width: Column) -> Column:
 def join_within(points: Points, intervals: Intervals, key: str) -> DataFrame:
     """One row for each point and interval that contains it.
 
-    An interval is filed under the cells it touches in the finest grid that suits its length, and
-    a point under its own cell in every grid. A pair can thus meet in one cell only, and the rows
-    of a busy key spread over as many tasks as it has cells.
+    The rows of an ordinary key simply meet. Of a busy key, an interval is filed under the cells it
+    touches in the finest grid that suits its length, and a point under its own cell in every grid,
+    so that a pair can meet in one cell only. A cell that is busy itself, as when times are mere
+    dates, is salted.
     """
-
-    def cell(time: Column) -> Column:
-        return time_cell(time, F.col("_width"))
-
-    start, end, at = F.col("_start"), F.col("_end"), F.col(points.at)
-    length = F.unix_micros(end) - F.unix_micros(start)
-    *fine, coarsest = (F.lit(width).cast("bigint") for width in _CELL_WIDTHS)
-    suitable = F.coalesce(*(F.when(length <= width * _CELLS_BEFORE_NEXT_GRID, width) for width in fine), coarsest)
-    filed_intervals = (
-        intervals.rows.withColumns({"_start": intervals.start, "_end": intervals.end})
-        .withColumn("_width", suitable)
-        .withColumn("_cell", F.explode(F.when(start <= end, F.sequence(cell(start), cell(end)))))
-    )
-    filed_points = points.rows.withColumn("_width", F.explode(F.array(*fine, coarsest))).withColumn("_cell", cell(at))
-    # The planner's size estimates do not see the rows multiply, so it must not broadcast on them.
-    pairs = filed_points.join(filed_intervals.hint("merge"), [key, "_width", "_cell"]).where(at.between(start, end))
-    return pairs.drop("_start", "_end", "_width", "_cell")
+    spark, start, end, at = points.rows.sparkSession, F.col("_start"), F.col("_end"), F.col(points.at)
+    spans = intervals.rows.withColumns({"_start": intervals.start, "_end": intervals.end})
+    busy = find_busy_keys(points.rows.select(key).union(spans.select(key)), key)
+    if not busy:
+        return points.rows.join(spans, key).where(at.between(start, end)).drop("_start", "_end")
+
+    is_busy = busy.matches() if len(busy.hashes) < MAX_HOT_KEYS else F.lit(True)
+    filed = _filed_points(points, is_busy), _filed_spans(spans, is_busy)
+    crowded = side_by_side(spark, lambda rows: find_busy_keys(rows.where(is_busy), key, "_width", "_cell"), filed)
+    *sides, on = salt_both(*filed, *crowded)
+    # Going by their bytes, Spark would broadcast or merge rows that are few but make a great many pairs.
+    spread_points, spread_spans = (rows.repartition(shuffle_partitions(spark), *on) for rows in sides)
+    pairs = spread_points.join(spread_spans.hint("merge"), on).where(at.between(start, end))
+    return pairs.drop("_start", "_end", *on[1:])
 
 
 def sum_within(intervals: Intervals, points: Points, key: str, values: Mapping[str, Column]) -> DataFrame:
     """Give each interval the sums of ``values`` over the points it contains; 0 if there are none.
 
     Each sum is the running total at the interval's end less that just before its start, so the
-    cost does not depend on how much intervals overlap. It is exact if the values are integers.
+    cost does not depend on how much intervals overlap. One sweep over these narrow events finds
+    both. It is exact if the values are integers or decimals.
     """
-    timeline = _bracket(intervals, points, key, values).where("_is_interval")
-    in_order = F.col("_before") < F.col("_through")
-    sums = [
-        F.when(in_order, F.col(f"_through{name}") - F.col(f"_before{name}")).otherwise(0).alias(name) for name in values
-    ]
-    return timeline.select(*intervals.rows.columns, *sums)
+    bounds = F.array(F.unix_micros(intervals.start) - 1, F.unix_micros(intervals.end))
+    numbered = intervals.rows.withColumns(
+        {"_interval": F.monotonically_increasing_id(), "_times": F.when(intervals.start <= intervals.end, bounds)}
+    )
+    measured = (value.alias(name) for name, value in values.items())
+    marks = points.rows.select(key, F.array(F.unix_micros(points.at)).alias("_times"), *measured)
+    stored = materialize(numbered.unionByName(marks, allowMissingColumns=True))
+
+    events = stored.select(key, "_interval", F.posexplode("_times").alias("_is_end", "_time"), *values)
+    in_time = Sweep(F.col("_time"), {name: running_sum(F.col(name)) for name in values})
+    totals = accumulate(events, key, in_time, hot=find_hot_keys(events, key)).dropna(subset="_interval")
+    signed = (F.when(F.col("_is_end") == 1, F.col(name)).otherwise(-F.col(name)) for name in values)
+    sums = totals.groupBy("_interval").agg(*(F.sum(total).alias(name) for name, total in zip(values, signed)))
+    summed = stored.dropna(subset="_interval").drop(*values).join(sums, "_interval", "left")
+    return summed.select(*intervals.rows.columns, *(F.coalesce(name, F.lit(0)).alias(name) for name in values))
 
 
 def covering_intervals(points: Points, intervals: Intervals, key: str, preference: Column) -> DataFrame:
@@ -107,41 +120,45 @@ def covering_intervals(points: Points, intervals: Intervals, key: str, preferenc
     return lookup(points.rows, covers, [key, points.at]).fillna({"cover_count": 0})
 
 
-def _bracket(intervals: Intervals, points: Points, key: str, values: Mapping[str, Column]) -> DataFrame:
-    """Intervals and points in one frame, each with the running sums just before it and through its end."""
+def _cell_of(time: str) -> Column:
+    return time_cell(F.col(time), F.col("_width"))
 
-    def bounds(before: Column, through: Column, is_interval: bool) -> list[Column]:
-        return [before.alias("_before"), through.alias("_through"), F.lit(is_interval).alias("_is_interval")]
 
-    start, end, at = map(F.unix_micros, (intervals.start, intervals.end, points.at))
-    hot = find_hot_keys(intervals.rows.select(key).union(points.rows.select(key)), key)
-    marks = points.rows.select(key, *bounds(at, at, False), *(value.alias(name) for name, value in values.items()))
-    timeline = intervals.rows.select("*", *bounds(start - 1, end, True)).unionByName(
-        materialize(marks) if hot else marks, allowMissingColumns=True
+def _filed_points(points: Points, is_busy: Column) -> DataFrame:
+    grids = F.when(is_busy, F.lit(list(_CELL_WIDTHS))).otherwise(F.lit([_ALL_TIME]))
+    return points.rows.withColumn("_width", F.explode(grids)).withColumn("_cell", _cell_of(points.at))
+
+
+def _filed_spans(spans: DataFrame, is_busy: Column) -> DataFrame:
+    length = F.unix_micros("_end") - F.unix_micros("_start")
+    *fine, coarsest = _CELL_WIDTHS
+    suitable = F.coalesce(
+        *(F.when(length <= width * _CELLS_BEFORE_NEXT_GRID, width) for width in fine), F.lit(coarsest)
     )
-    sweeps = [
-        Sweep(F.col(bound), {f"{bound}{name}": running_sum(F.coalesce(name, F.lit(0))) for name in values})
-        for bound in ("_before", "_through")
-    ]
-    return accumulate(timeline, key, *sweeps, hot=hot)
+    touched = F.when(length >= 0, F.sequence(_cell_of("_start"), _cell_of("_end")))
+    gridded = spans.withColumn("_width", F.when(is_busy, suitable).otherwise(_ALL_TIME))
+    return gridded.withColumn("_cell", F.explode(touched))
 
 
 def _number_times(points: Points, intervals: Intervals, key: str, preference: Column) -> DataFrame:
     """Each distinct time, and each interval that contains any, as a range ``_first.._last`` of numbers from 1."""
-    times = Points(points.rows.select(key, points.at).distinct(), points.at)
-    ranges = intervals.rows.select(
-        key, intervals.start.alias("_start"), intervals.end.alias("_end"), preference.alias("best_cover")
-    )
-    bracketed = _bracket(Intervals(ranges, F.col("_start"), F.col("_end")), times, key, {"_times": F.lit(1)})
-    numbered = bracketed.select(
+
+    def bounds(before: Column, through: Column, is_interval: bool) -> list[Column]:
+        return [before.alias("_before"), through.alias("_through"), F.lit(is_interval).alias("_is_interval")]
+
+    start, end, at = map(F.unix_micros, (intervals.start, intervals.end, points.at))
+    times = materialize(points.rows.select(key, *bounds(at, at, False)).distinct())
+    ranges = intervals.rows.select(key, *bounds(start - 1, end, True), preference.alias("best_cover"))
+    passed = running_sum((~F.col("_is_interval")).cast("int"))
+    counted = accumulate(
+        ranges.unionByName(times, allowMissingColumns=True),
         key,
-        "_is_interval",
-        "best_cover",
-        F.timestamp_micros("_through").alias(points.at),
-        F.expr("if(_is_interval, _before_times + 1, _through_times)").alias("_first"),
-        F.col("_through_times").alias("_last"),
+        Sweep(F.col("_before"), {"_earlier": passed}),
+        Sweep(F.col("_through"), {"_last": passed}),
     )
-    return numbered.where("_first <= _last")
+    time = F.timestamp_micros("_through").alias(points.at)
+    first = F.expr("if(_is_interval, _earlier + 1, _last) AS _first")
+    return counted.select(key, "_is_interval", "best_cover", time, first, "_last").where("_first <= _last")
 
 
 def _floor_log2(number: Column) -> Column:

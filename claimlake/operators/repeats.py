@@ -7,17 +7,24 @@ from claimlake.runtime.scratch import materialize
 from claimlake.runtime.sizes import fits_broadcast, is_small
 
 
-def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
-    """All rows whose key occurs more than once, and perhaps others. Group the result by key to be sure.
+def split_repeats(rows: DataFrame, key: str, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Part the rows that have a key into those whose key may occur more than once, and those whose key does not.
 
     Only the keys' 8-byte hashes are shuffled, a quarter of the size of an id. The hashes that
-    repeat then filter a second scan, unless they are too many to broadcast.
+    repeat then part a second scan, unless they are too many to broadcast. ``keys`` may be any
+    frame that is cheaper to read and has each key at least as often.
     """
     keyed = rows.dropna(subset=key)
     if is_small(rows):
-        return keyed
-    hashes = keyed.groupBy(F.xxhash64(key).alias("_hash")).count()
+        return keyed, keyed.limit(0)
+    hashes = (keys or rows).dropna(subset=key).groupBy(F.xxhash64(key).alias("_hash")).count()
     repeated = materialize(hashes.where("count > 1").select("_hash"))
     if not fits_broadcast(repeated):
-        return keyed
-    return keyed.join(F.broadcast(repeated), F.xxhash64(key) == F.col("_hash"), "left_semi")
+        return keyed, keyed.limit(0)
+    same = F.xxhash64(key) == F.col("_hash")
+    return keyed.join(F.broadcast(repeated), same, "left_semi"), keyed.join(F.broadcast(repeated), same, "left_anti")
+
+
+def possible_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """All rows whose key occurs more than once, and perhaps others. Group the result by key to be sure."""
+    return split_repeats(rows, key)[0]

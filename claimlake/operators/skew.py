@@ -80,18 +80,32 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """Estimate which values of the key columns are hot, with one pass over those columns."""
     if is_small(rows):
         return HotKeys(columns)
-    spark = rows.sparkSession
-    least_rows = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
+    return find_busy_keys(rows, *columns, least_share=0.5 / shuffle_partitions(rows.sparkSession))
+
 
+def find_busy_keys(rows: DataFrame, *columns: str, least_share: float = 0) -> HotKeys:
+    """The keys with enough rows to be hot, in a table of any size. This is for work that grows faster than rows."""
+    least_rows = _least_hot_rows(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     sampled = rows.select(*columns).sample(fraction, seed=0).select(F.xxhash64(*columns).alias("hash"))
     counts = sampled.rollup("hash").count().where(F.col("count") >= least_rows * fraction)
     largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    half_a_partition = largest.pop(None, 0) / shuffle_partitions(spark) / 2
-    hot = {key: count for key, count in largest.items() if count >= half_a_partition}
+    least_count = largest.pop(None, 0) * least_share
+    hot = {key: count for key, count in largest.items() if count >= least_count}
     return HotKeys(columns, tuple(hot), int(sum(hot.values()) / fraction))
 
 
+def hot_keys_by_count(counts: DataFrame, key: str, count: str) -> HotKeys:
+    """The hot keys of a table whose rows have been counted per key already, so that it need not be read again."""
+    many = counts.where(F.col(count) >= _least_hot_rows(counts.sparkSession)).select(F.xxhash64(key), count)
+    largest = dict(many.distinct().orderBy(F.desc(count)).take(MAX_HOT_KEYS))
+    return HotKeys((key,), tuple(largest), sum(largest.values()))
+
+
+def _least_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension on equal keys, however the facts are skewed.
 
@@ -106,17 +120,25 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return hot.scatter(facts).join(hot.replicate(dimension), hot.join_columns, how).drop(SALT)
 
 
-def join_either_skewed(larger: DataFrame, smaller: DataFrame, key: str) -> DataFrame:
+def join_either_skewed(larger: DataFrame, smaller: DataFrame, key: str, in_larger: HotKeys | None = None) -> DataFrame:
     """An inner join for tables that may both repeat their key, as tables that were never validated can.
 
-    The rows of a hot key are scattered on the side where it is hot, and repeated on the other.
+    Pass ``in_larger`` if the hot keys of the larger table are known already.
     """
     if fits_broadcast(smaller):
         return larger.join(smaller, key)
     larger, smaller = larger.dropna(subset=key), smaller.dropna(subset=key)
-    in_larger, in_smaller = side_by_side(larger.sparkSession, lambda rows: find_hot_keys(rows, key), (larger, smaller))
-    only_in_smaller = tuple(set(in_smaller.hashes) - set(in_larger.hashes))
-    in_smaller = replace(in_smaller, hashes=only_in_smaller, salt=f"{SALT}_of_smaller")
-    on = list(dict.fromkeys([*in_larger.join_columns, *in_smaller.join_columns]))
-    joined = in_smaller.replicate(in_larger.scatter(larger)).join(in_larger.replicate(in_smaller.scatter(smaller)), on)
-    return joined.drop(in_larger.salt, in_smaller.salt)
+    unknown = (smaller, larger) if in_larger is None else (smaller,)
+    in_smaller, *found = side_by_side(larger.sparkSession, lambda rows: find_hot_keys(rows, key), unknown)
+    larger, smaller, on = salt_both(larger, smaller, found[0] if found else in_larger, in_smaller)
+    return larger.join(smaller, on).drop(*on[1:])
+
+
+def salt_both(
+    left: DataFrame, right: DataFrame, in_left: HotKeys, in_right: HotKeys
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Scatter each hot key on the side where it is hot and repeat it on the other; both sides and their keys."""
+    only_in_right = tuple(set(in_right.hashes) - set(in_left.hashes))
+    in_right = replace(in_right, hashes=only_in_right, salt=f"{SALT}_of_right")
+    on = list(dict.fromkeys([*in_left.join_columns, *in_right.join_columns]))
+    return in_right.replicate(in_left.scatter(left)), in_left.replicate(in_right.scatter(right)), on

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.functions.money import join_amount, safe_ratio, split_amount, total
+from claimlake.functions.money import from_subtractable_parts, safe_ratio, subtractable_parts, total
 from claimlake.functions.times import year_month
 from claimlake.operators.intervals import Points, sum_within
 from claimlake.operators.skew import lookup
@@ -130,14 +130,9 @@ def encounter_summary(encounters: DataFrame, claims: DataFrame, as_of: datetime)
 
     A claim does not name its encounter, so it counts in full for every stay that it falls in.
     """
-    units, fractions = split_amount(F.col("total_billed_amount"))
-    summed = sum_within(
-        stays(encounters, as_of),
-        Points(claims, "claim_start_date"),
-        "patient_id",
-        {"_units": units, "_fractions": fractions},
-    )
-    billed = join_amount(F.col("_units"), F.col("_fractions")).alias("total_billed_amount_encounter")
+    parts = subtractable_parts(F.col("total_billed_amount"))
+    summed = sum_within(stays(encounters, as_of), Points(claims, "claim_start_date"), "patient_id", parts)
+    billed = from_subtractable_parts().alias("total_billed_amount_encounter")
     return stamp(summed.select(*encounters.columns, billed), GOLD, as_of)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimlake.operators import graph, intervals, ranking, running, skew
 from claimlake.operators.repeats import possible_repeats
 from claimlake.operators.replicate import replicate
+from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import temporary_settings
 from tests.support import bag, plan_of, rows_of, utc
 
@@ -176,12 +177,27 @@ def contains(span, point):
     return span[0] == point[0] and span[2] <= point[2] <= span[3]
 
 
-def test_join_within_finds_each_pair_once(timeline):
+def test_join_within_finds_each_pair_once(timeline, any_size):
     pairs = intervals.join_within(timeline["points"], timeline["spans"], "key")
     expected = Counter((point[1], span[1]) for point, spans in timeline["by_point"] for span in spans)
     assert bag(pairs, "point", "span") == expected
 
 
+@pytest.mark.parametrize("point_count, span_count", [(20_000, 200), (200, 20_000)])
+def test_the_pairs_of_one_key_and_date_are_made_by_many_tasks(spark, point_count, span_count):
+    day = F.lit(utc("2024-01-01"))
+    points = materialize(spark.range(point_count).select(F.lit("walk-in").alias("key"), "id", day.alias("at")))
+    spans = materialize(spark.range(span_count).select(F.lit("walk-in").alias("key"), F.col("id").alias("span")))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        pairs = intervals.join_within(intervals.Points(points, "at"), intervals.Intervals(spans, day, day), "key")
+        assert largest_task_share(pairs) <= 0.25 and pairs.count() == 4_000_000
+
+
+def test_only_the_points_of_busy_keys_are_filed_more_than_once(timeline):
+    filed = intervals._filed_points(timeline["points"], F.col("key") == "hot")
+    assert bag(filed.where("key <> 'hot'"), "key", "point", "at") == bag(timeline["points"].rows.where("key <> 'hot'"))
+
+
 def test_sum_within_equals_summing_over_pairs(timeline, any_size):
     values = {"count": F.lit(1), "letters": F.length("point")}
     summed = intervals.sum_within(timeline["spans"], timeline["points"], "key", values)

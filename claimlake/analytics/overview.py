@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.money import safe_ratio, total
-from claimlake.functions.times import DEFAULT_AS_OF, age_years, instant, year_month
+from claimlake.functions.times import age_years, instant, run_time, year_month
 from claimlake.operators.skew import lookup
 from claimlake.plans.cleaned import CleanedExtracts
 
 
-def age_distribution(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def age_distribution(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The number of registrations of each age and gender."""
-    age = age_years(F.col("date_of_birth"), instant(as_of)).alias("age")
+    age = age_years(F.col("date_of_birth"), instant(run_time(as_of))).alias("age")
     return CleanedExtracts(spark, folder).patients().groupBy(age, "gender").agg(F.count("*").alias("patient_count"))
 
 

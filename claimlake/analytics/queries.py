@@ -5,7 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.analytics import billing, care, estimates, finance, models, network, payers, spending
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
+from claimlake.operators.skew import find_hot_keys
 from claimlake.plans import cleaning
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.runtime.scratch import materialize
@@ -25,12 +26,13 @@ def claim_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def patient_running_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Each patient's account statement, with the balance after every posting."""
-    return billing.running_balances(CleanedExtracts(spark, folder).postings())
+    extracts = CleanedExtracts(spark, folder)
+    return billing.running_balances(extracts.postings(), find_hot_keys(extracts.renamed(TRANSACTIONS), "patient_id"))
 
 
-def receivables_aging(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def receivables_aging(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Each provider's unpaid claims by the time since they were last billed."""
-    return billing.aged_receivables(CleanedExtracts(spark, folder).claims(), as_of)
+    return billing.aged_receivables(CleanedExtracts(spark, folder).claims(), run_time(as_of))
 
 
 def receivables_roll_forward(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,29 +93,30 @@ def payment_lag_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     return payers.payment_lags(extracts.claims(), extracts.bronze(TRANSACTIONS), current_payers)
 
 
-def payer_payment_development(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def payer_payment_development(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """What was paid under each payer for each month of service, and what will be once its claims are settled."""
+    as_of = run_time(as_of)
     extracts = CleanedExtracts(spark, folder)
     current_payers = cleaning.latest_encounters(extracts.bronze(ENCOUNTERS))
     triangle = finance.payment_triangle(extracts.claims(), extracts.postings(), current_payers, as_of)
     return finance.expected_payments(materialize(triangle), as_of)
 
 
-def payer_member_months(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def payer_member_months(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Each payer's members and its coverage per member, month by month."""
-    return finance.member_months(CleanedExtracts(spark, folder).encounters(), as_of)
+    return finance.member_months(CleanedExtracts(spark, folder).encounters(), run_time(as_of))
 
 
-def claims_in_stays(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def claims_in_stays(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Every claim matched to each stay of the same patient during which it starts."""
     extracts = CleanedExtracts(spark, folder)
-    return care.claims_in_stays(extracts.claims(), cleaning.stays(extracts.encounters(), as_of))
+    return care.claims_in_stays(extracts.claims(), cleaning.stays(extracts.encounters(), run_time(as_of)))
 
 
-def claim_encounter_assignment(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def claim_encounter_assignment(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Each claim assigned to at most one stay, with the number of stays it falls in."""
     extracts = CleanedExtracts(spark, folder)
-    return care.assign_claims(extracts.claims(), extracts.encounters(), as_of)
+    return care.assign_claims(extracts.claims(), extracts.encounters(), run_time(as_of))
 
 
 def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,14 +124,14 @@ def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
     return care.readmissions(CleanedExtracts(spark, folder).encounters())
 
 
-def care_episodes(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def care_episodes(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Each patient's overlapping stays merged into episodes of care, with their cost."""
-    return care.episodes(CleanedExtracts(spark, folder).encounters(), as_of)
+    return care.episodes(CleanedExtracts(spark, folder).encounters(), run_time(as_of))
 
 
-def daily_census(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def daily_census(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Admissions, discharges and running stays for every day and encounter type."""
-    return care.census(CleanedExtracts(spark, folder).encounters(), as_of)
+    return care.census(CleanedExtracts(spark, folder).encounters(), run_time(as_of))
 
 
 def patient_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,14 +162,15 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.heavy_keys(CleanedExtracts(spark, folder).cells(TRANSACTIONS), columns)
 
 
-def encounter_cost_model(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def encounter_cost_model(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The expected cost of the last year's encounters, learned from earlier ones."""
     extracts = CleanedExtracts(spark, folder)
-    return models.predict_costs(extracts.encounters(), extracts.bronze(PATIENTS), as_of - _HELD_OUT)
+    return models.predict_costs(extracts.encounters(), extracts.bronze(PATIENTS), run_time(as_of) - _HELD_OUT)
 
 
-def readmission_risk_model(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def readmission_risk_model(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The risk of readmission for the last year's inpatient discharges, learned from earlier ones."""
+    as_of = run_time(as_of)
     extracts = CleanedExtracts(spark, folder)
     patients = extracts.bronze(PATIENTS)
     return models.score_readmission_risk(extracts.encounters(), patients, as_of - _HELD_OUT, as_of)

@@ -5,18 +5,20 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake import views
+from claimlake.functions.cells import accepting_times
+from claimlake.functions.times import run_time
 from claimlake.plans import refresh, repairs, workload
 from claimlake.plans.bronze import read_bronze
 from claimlake.plans.corrections import CorrectedEncounters
 from claimlake.plans.history import record_published_patients
-from claimlake.plans.scale_out import Copies, scale_out
+from claimlake.plans.scale_out import Copies, scale_out, tune_copies
 from claimlake.plans.silver import ENCOUNTERS_FACT, read_silver
 from claimlake.quality import delivery
 from claimlake.quality.reconciliation import reconcile_warehouse
@@ -36,6 +38,7 @@ _ROWS_SHOWN = 50
 _STREAMS = (
     *(source.bronze_table for source in SOURCES),
     "transactions",
+    "transaction_feed",
     "claim_totals",
     "latest_payers",
     "payer_days",
@@ -62,12 +65,12 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     if not options.warehouse.startswith("jdbc:"):
         return ParquetWarehouse(spark, options.warehouse)
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return JdbcWarehouse(spark, options.warehouse, properties)
+    return JdbcWarehouse(spark, options.warehouse, properties, options.connections)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     warehouse, layers = _warehouse(spark, options), options.layer or refresh.LAYERS
-    runs = refresh.refresh(options.delivery, warehouse, options.as_of, layers, options.resume, options.time_format)
+    runs = refresh.refresh(options.delivery, warehouse, options.as_of, layers, options.resume)
     if options.history:
         refresh.record_history(spark, runs, options.as_of, options.history)
     _show(refresh.load_audit(runs))
@@ -75,7 +78,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 
 def _repair(spark: SparkSession, options: Namespace) -> int:
-    run = repairs.repair_silver(_warehouse(spark, options), options.as_of, options.tables, options.time_format)
+    run = repairs.repair_silver(_warehouse(spark, options), options.as_of, options.tables)
     _show(refresh.load_audit([run]))
     return 1 if run.not_loaded else 0
 
@@ -117,6 +120,7 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
     live = LiveJobs(inbox, warehouse, options.as_of, RunOptions(options.every, options.state_partitions))
     starts = {source.bronze_table: partial(live.start_bronze, source) for source in SOURCES} | {
         "transactions": live.start_transactions,
+        "transaction_feed": live.start_transaction_feed,
         "claim_totals": live.start_claim_totals,
         "latest_payers": lambda: live.start_latest_payers(read_bronze(warehouse, PAYERS)),
         "payer_days": live.start_payer_days,
@@ -135,6 +139,8 @@ def _scale_out(spark: SparkSession, options: Namespace) -> int:
 
 def _tune(spark: SparkSession, options: Namespace) -> int:
     warehouse = _warehouse(spark, options)
+    if options.copies:
+        return _show(tune_copies(warehouse, options.layouts))
     return _show(workload.tune(read_bronze(warehouse, PATIENTS), read_bronze(warehouse, ENCOUNTERS), options.layouts))
 
 
@@ -155,7 +161,7 @@ def _sql(spark: SparkSession, options: Namespace) -> int:
 
 
 def _register(spark: SparkSession, options: Namespace) -> int:
-    print("\n".join(views.register_views(ParquetWarehouse(spark, options.warehouse))))
+    print("\n".join(ParquetWarehouse(spark, options.warehouse).register_views(options.prefix)))
     return 0
 
 
@@ -177,23 +183,22 @@ def _list_reports() -> int:
 
 
 def _timed(command: ArgumentParser) -> None:
-    now = datetime.now(timezone.utc)
-    command.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="the run time (default: now)")
+    command.add_argument("--as-of", type=datetime.fromisoformat, default=run_time(), help="the run time (default: now)")
+    command.add_argument(
+        "--time-format", action="append", help="a way of writing times besides ISO-8601, such as 'M/d/yyyy[ H:mm]'"
+    )
 
 
 def _anywhere(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the warehouse: a folder or a jdbc: URL")
     command.add_argument("--jdbc-properties", type=Path, help="a JSON file of connection properties, such as user")
+    command.add_argument("--connections", type=int, default=JdbcWarehouse.connections, help="per database table")
 
 
 def _in_folder(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the warehouse's folder")
 
 
-def _builds_silver(command: ArgumentParser) -> None:
-    command.add_argument("--time-format", help="how times are written if not as ISO-8601, such as 'M/d/yyyy[ H:mm]'")
-
-
 def _with_output(command: ArgumentParser) -> None:
     command.add_argument("--output", help="write all rows to this new folder instead of showing the first")
     command.add_argument("--output-format", choices=FILE_FORMATS, default="parquet")
@@ -204,13 +209,13 @@ def _add_loading_commands(add: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
     command.add_argument("--types", action="store_true", help="infer each column's type instead")
 
-    command = add("refresh", _refresh, "load bronze, silver and gold", _anywhere, _timed, _builds_silver)
+    command = add("refresh", _refresh, "load bronze, silver and gold", _anywhere, _timed)
     command.add_argument("--delivery", help="the folder of the five CSV files; needed for bronze")
     command.add_argument("--layer", action="append", choices=refresh.LAYERS, help="only this layer; may be repeated")
     command.add_argument("--resume", action="store_true", help="keep what a stopped run with this --as-of had finished")
     command.add_argument("--history", help="a Parquet folder to which each table's outcome and time are added")
 
-    command = add("repair", _repair, "publish rejected silver tables repaired", _anywhere, _timed, _builds_silver)
+    command = add("repair", _repair, "publish rejected silver tables repaired", _anywhere, _timed)
     command.add_argument("tables", nargs="+", choices=repairs.REPAIRS)
 
     add("snapshot", _snapshot, "add patients' changes to their history", _in_folder, _timed)
@@ -237,7 +242,9 @@ def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     command.add_argument("statement", help="Spark SQL, such as 'SELECT * FROM gold_payer_performance'")
     command.add_argument("--explain", action="store_true", help="show the query's plan instead of its rows")
 
-    add("register", _register, "offer the tables as views in Spark's catalog", _in_folder)
+    command = add("register", _register, "keep views of the tables in Spark's catalog from now on", _in_folder)
+    command.add_argument("--prefix", default="", help="put before the layers' names, if warehouses share a catalog")
+
     add("reconcile", _reconcile, "compare the money in each layer's tables", _anywhere)
 
     command = add("land", _land, "turn a CSV delivery into the Parquet extracts that reports read")
@@ -260,7 +267,8 @@ def _add_load_test_commands(add: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--fact-copies", type=int, default=Copies.facts)
 
     command = add("tune", _tune, "lay bronze out for the standard lookups and time them", _anywhere)
-    command.add_argument("--layouts", required=True, help="the folder for the layouts; existing ones are kept")
+    command.add_argument("--layouts", required=True, help="the folder for the layouts; those still true are kept")
+    command.add_argument("--copies", action="store_true", help="take the tables that were multiplied, not bronze")
 
 
 def build_parser() -> ArgumentParser:
@@ -270,7 +278,7 @@ def build_parser() -> ArgumentParser:
 
     def add(name: str, run: Callable | None, purpose: str, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, time_format=None)
         for add_options in shared:
             add_options(command)
         return command
@@ -290,4 +298,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error("loading bronze needs --delivery")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimlake").setLevel(logging.INFO)
-    return options.run(build_session(f"claimlake {options.command}"), options)
+    spark = build_session(f"claimlake {options.command}")
+    with accepting_times(spark, options.time_format or ()):
+        return options.run(spark, options)

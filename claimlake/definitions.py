@@ -9,7 +9,7 @@ import re
 from pathlib import Path
 
 from claimlake.functions.cells import MISSING_TOKENS
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
 
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _TIME = r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?"
@@ -18,7 +18,6 @@ _OFFSET = r"coalesce(try_cast(regexp_extract(@, ':\d\d[.\d]*\+?(-?\d\d:\d\d)$',
 
 # Shorthands that statements write as ``$name(column)``. ``@`` stands for the column.
 _SHORTHANDS = {
-    "as_of": f"TIMESTAMP '{DEFAULT_AS_OF:%Y-%m-%d %H:%M:%S}'",
     "cells": rf"CASE WHEN COLUMNS(*) NOT IN ({_TOKENS}) THEN COLUMNS(*) END AS '\0'",
     "time": (
         f"CASE WHEN regexp_full_match(@, '{_TIME}') AND @ >= '0001' "
@@ -38,6 +37,7 @@ _SHORTHANDS = {
 def sql_definition(name: str, *more_folders: Path) -> str:
     """One self-contained statement for a query, with the statements it builds on as common tables."""
     paths = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    shorthands = _SHORTHANDS | {"as_of": f"TIMESTAMP '{run_time():%Y-%m-%d %H:%M:%S}'"}
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:
@@ -45,9 +45,7 @@ def sql_definition(name: str, *more_folders: Path) -> str:
         for used in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if used in paths and used not in statements:
                 include(used)
-        statements[wanted] = re.sub(
-            r"\$(\w+)\(([\w.\"]*)\)", lambda use: _SHORTHANDS[use[1]].replace("@", use[2]), text
-        )
+        statements[wanted] = re.sub(r"\$(\w+)\(([\w.\"]*)\)", lambda use: shorthands[use[1]].replace("@", use[2]), text)
 
     include(name)
     tables = ",\n".join(f"{table} AS (\n{text})" for table, text in statements.items())

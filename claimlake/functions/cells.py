@@ -4,11 +4,18 @@ Spark's own casts are more lenient than billing data allows: they read ``5d`` as
 as a timestamp. Each reader here checks the shape of a cell before it casts.
 """
 
+import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake.runtime.session import temporary_settings
+
+# Senders' own ways of writing a time, separated by semicolons, such as "MM/DD/YYYY;d.M.yyyy[ H:mm]".
+TIME_FORMATS_SETTING = "spark.claimlake.timeFormats"
+
 # The spellings of "no value" that spreadsheets and export tools write.
 MISSING_TOKENS = (
     "",
@@ -59,8 +66,35 @@ def nullify_missing(rows: DataFrame, columns: Iterable[str] | None = None) -> Da
     return rows.selectExpr(*map(cleaned, rows.columns))
 
 
+def accepting_times(spark: SparkSession, formats: Iterable[str]) -> AbstractContextManager:
+    """Jobs, reports and streams that are started within this block also read times in the given formats.
+
+    A format is a Spark datetime pattern, in which ``Y`` and ``D`` may stand for ``y`` and ``d``.
+    """
+    return temporary_settings(spark, {TIME_FORMATS_SETTING: ";".join([*time_formats(spark), *formats])})
+
+
+def time_formats(spark: SparkSession) -> list[str]:
+    """The formats that a session reads besides ISO-8601, in the order in which it tries them."""
+    return list(filter(None, spark.conf.get(TIME_FORMATS_SETTING, "").split(";")))
+
+
 def to_time(cell: Column) -> Column:
-    """Read an ISO-8601 date or time, in UTC unless it names a zone. Anything else is null."""
+    """Read a time in ISO-8601 or in the first of the session's formats that fits. Anything else is null."""
+    return F.coalesce(*_readings(cell).values())
+
+
+def format_of_time(cell: Column) -> Column:
+    """The format in which ``to_time`` reads a cell, as it was declared, or ``ISO``."""
+    return F.coalesce(*(F.when(time.isNotNull(), name) for name, time in _readings(cell).items()))
+
+
+def _readings(cell: Column) -> dict[str, Column]:
+    return {"ISO": _iso_time(cell)} | {name: _time_in(cell, name) for name in time_formats(SparkSession.active())}
+
+
+def _iso_time(cell: Column) -> Column:
+    """An ISO-8601 date or time, in UTC unless it names a zone."""
     with_zone = (
         F.when(cell.rlike(rf"\A{_DATE}{_CLOCK}{_ZONE}\z"), cell)
         .when(cell.rlike(rf"\A{_DATE}{_CLOCK}\z"), F.concat(cell, F.lit("Z")))
@@ -69,11 +103,12 @@ def to_time(cell: Column) -> Column:
     return with_zone.try_cast("timestamp")
 
 
-def as_iso_time(cell: Column, time_format: str) -> Column:
-    """Rewrite a UTC time in a format such as ``M/d/yyyy[ H:mm]`` so that ``to_time`` reads it. Other cells stay."""
-    time = F.try_to_timestamp(F.concat(cell, F.lit("|Z")), F.lit(f"{time_format}'|'X"))
-    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.coalesce(in_utc.cast("string"), cell)
+def _time_in(cell: Column, time_format: str) -> Column:
+    """A UTC time of the years 1 to 9999 that fills the whole cell."""
+    pattern = re.sub(r"('[^']*')|[YD]", lambda part: part[1] or part[0].lower(), time_format)
+    time = F.try_to_timestamp(F.concat(cell, F.lit("|Z")), F.lit(f"{pattern}'|'X"))
+    first, last = (F.lit(bound).cast("timestamp") for bound in ("0001-01-01T00:00:00Z", "9999-12-31T23:59:59.999999Z"))
+    return F.when(time.between(first, last), time)
 
 
 def is_number(cell: Column) -> Column:

@@ -1,5 +1,6 @@
 """Days, months and ages. Everything is reckoned in UTC, whatever the session's time zone."""
 
+import os
 from datetime import datetime, timezone
 
 from pyspark.sql import Column
@@ -9,8 +10,14 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 DAYS_PER_YEAR = 365.25
 
-# The run time of a report that is given none. It is fixed so that such a report can be repeated.
-DEFAULT_AS_OF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+# Names an ISO-8601 time for every job that is given none, so that its results can be repeated.
+RUN_TIME_VARIABLE = "CLAIMLAKE_AS_OF"
+
+
+def run_time(as_of: datetime | None = None) -> datetime:
+    """The time that a job runs as of: the one given, else the one in ``CLAIMLAKE_AS_OF``, else now."""
+    pinned = os.environ.get(RUN_TIME_VARIABLE)
+    return in_utc(as_of or (datetime.fromisoformat(pinned) if pinned else datetime.now(timezone.utc)))
 
 
 def in_utc(moment: datetime) -> datetime:

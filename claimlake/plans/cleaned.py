@@ -1,11 +1,11 @@
 """Cleaned tables computed on the fly from Parquet extracts, for work that needs no warehouse."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
 from claimlake.plans import cleaning, gold
 from claimlake.plans.silver import CLAIMS_FACT, SilverTable, patients_dim
 from claimlake.runtime.scratch import materialize
@@ -18,7 +18,7 @@ from claimlake.sources.extracts import Extracts
 class CleanedExtracts(Extracts):
     """Extracts seen through the cleaning rules. No contract is applied: every row comes, valid or not."""
 
-    as_of: datetime = DEFAULT_AS_OF
+    as_of: datetime = field(default_factory=run_time)
 
     def patients(self) -> DataFrame:
         return cleaning.clean_patients(self.bronze(PATIENTS))

@@ -5,26 +5,31 @@ A silver table or mart is published only if it keeps its contract, but its rows
 either way, and whatever builds on a silver table here gets all of its rows, valid or not.
 """
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.functions.text import prefix_key
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
 from claimlake.operators.frames import summary_frame
+from claimlake.operators.skew import hot_keys_by_count
 from claimlake.plans import bronze, cleaning, gold, refresh, repairs, scale_out, silver, wide_tables, workload
 from claimlake.plans.cleaned import CleanedExtracts
 from claimlake.plans.corrections import CorrectedEncounters
 from claimlake.plans.history import PatientHistory
 from claimlake.plans.scale_out import Copies
+from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
-from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS
+from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS, TRANSACTIONS
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, SILVER
 from claimlake.validation.publish import publish
 
+log = logging.getLogger(__name__)
+
 
 def _silver(
     table: silver.SilverTable, spark: SparkSession, folder: str, as_of: datetime, target: str | None
@@ -51,125 +56,128 @@ def _layout_folder(spark: SparkSession, target: str | None) -> str:
 
 
 def silver_patients_dim(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """The patient dimension: clean names, age, standard gender and the latest encounter's payer."""
-    return _silver(silver.PATIENTS_DIM, spark, folder, as_of, target)
+    return _silver(silver.PATIENTS_DIM, spark, folder, run_time(as_of), target)
 
 
 def silver_payers_dim(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """The payer dimension: every payer that has an id and a name."""
-    return _silver(silver.PAYERS_DIM, spark, folder, as_of, target)
+    return _silver(silver.PAYERS_DIM, spark, folder, run_time(as_of), target)
 
 
 def silver_encounters_fact(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """The encounter fact: typed visits and stays with their length, cost and coverage."""
-    return _silver(silver.ENCOUNTERS_FACT, spark, folder, as_of, target)
+    return _silver(silver.ENCOUNTERS_FACT, spark, folder, run_time(as_of), target)
 
 
 def silver_claims_fact(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """The claim fact: billed, paid and outstanding totals from each claim's postings."""
-    return _silver(silver.CLAIMS_FACT, spark, folder, as_of, target)
+    return _silver(silver.CLAIMS_FACT, spark, folder, run_time(as_of), target)
 
 
 def silver_claims_transactions_fact(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """The transaction fact: typed postings with amount, procedure and type."""
-    return _silver(silver.TRANSACTIONS_FACT, spark, folder, as_of, target)
+    return _silver(silver.TRANSACTIONS_FACT, spark, folder, run_time(as_of), target)
 
 
 def gold_patient_monthly_summary(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Each patient's claims, billed and paid amounts by month."""
-    return _gold(gold.MONTHLY_SUMMARY, spark, folder, as_of, target)
+    return _gold(gold.MONTHLY_SUMMARY, spark, folder, run_time(as_of), target)
 
 
 def gold_payer_performance(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """How much was billed and paid under each payer, going by each patient's latest payer."""
-    return _gold(gold.PAYER_PERFORMANCE, spark, folder, as_of, target)
+    return _gold(gold.PAYER_PERFORMANCE, spark, folder, run_time(as_of), target)
 
 
 def gold_encounter_summary(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Every encounter with the total of its patient's claims that start during the stay."""
-    return _gold(gold.ENCOUNTER_SUMMARY, spark, folder, as_of, target)
+    return _gold(gold.ENCOUNTER_SUMMARY, spark, folder, run_time(as_of), target)
 
 
 def gold_procedure_analysis(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Procedure codes ranked by the total amount charged."""
-    return _gold(gold.PROCEDURE_ANALYSIS, spark, folder, as_of, target)
+    return _gold(gold.PROCEDURE_ANALYSIS, spark, folder, run_time(as_of), target)
 
 
 def gold_provider_activity_summary(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Providers ranked by billed cost, with the patients and encounters they saw."""
-    return _gold(gold.PROVIDER_ACTIVITY, spark, folder, as_of, target)
+    return _gold(gold.PROVIDER_ACTIVITY, spark, folder, run_time(as_of), target)
 
 
 def silver_load(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the extracts as bronze and run the silver layer on them; the outcome of each table."""
+    as_of = run_time(as_of)
     extracts, warehouse = Extracts(spark, folder), ParquetWarehouse.at(spark, target)
     bronze.load_extracts(extracts, warehouse, as_of)
     return silver.load_silver(warehouse, warehouse, as_of).audit().drop("layer")
 
 
 def gold_load(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Run the gold layer on all silver rows, also those silver would reject; the outcome of each mart."""
+    as_of = run_time(as_of)
     build, unchecked = CleanedExtracts(spark, folder, as_of).silver, ParquetWarehouse.at(spark, None)
     side_by_side(spark, lambda table: unchecked.table(SILVER, table.name).replace(build(table)), gold.INPUTS)
     return gold.load_gold(unchecked, ParquetWarehouse.at(spark, target), as_of).audit().drop("layer")
 
 
 def refresh_from_extracts(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Run all three layers on the extracts; the outcome of each of the fifteen tables."""
+    as_of = run_time(as_of)
     warehouse = ParquetWarehouse.at(spark, target)
     landed = bronze.load_extracts(Extracts(spark, folder), warehouse, as_of)
     return refresh.load_audit([landed, *refresh.refresh(None, warehouse, as_of, (SILVER, GOLD))])
 
 
 def bronze_claims(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the claims extract as bronze; the stored table."""
     warehouse = ParquetWarehouse.at(spark, target)
-    bronze.load_extracts(Extracts(spark, folder), warehouse, as_of, (CLAIMS,)).raise_errors()
+    bronze.load_extracts(Extracts(spark, folder), warehouse, run_time(as_of), (CLAIMS,)).raise_errors()
     return bronze.read_bronze(warehouse, CLAIMS)
 
 
 def bronze_patients_renewed(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the current patient extract as bronze and replace it with the next, unless that is empty."""
     extracts, warehouse = Extracts(spark, folder), ParquetWarehouse.at(spark, target)
     for source in (PATIENTS, NEXT_PATIENTS):
-        rows = bronze.add_lineage(extracts.bronze(source), source.file_name, as_of)
+        rows = bronze.add_lineage(extracts.bronze(source), source.file_name, run_time(as_of))
         publish(rows, warehouse.table(BRONZE, PATIENTS.bronze_table))
     return bronze.read_bronze(warehouse, PATIENTS)
 
 
 def all_reported_encounters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Collect the encounters of the extract and those in clinics' files in one new table."""
-    from_clinics = clinic_encounters(spark, folder)
+    from_clinics = clinic_encounters(spark, folder, target)
     table = ParquetWarehouse.at(spark, target).table(BRONZE, "bronze_all_encounters")
     table.create_empty(from_clinics.schema)
     table.append(Extracts(spark, folder).bronze(ENCOUNTERS))
@@ -178,19 +186,20 @@ def all_reported_encounters(spark: SparkSession, folder: str, target: str | None
 
 
 def charge_ledger(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the coded charges behind the procedure mart as a new table, for drilling into it."""
+    as_of = run_time(as_of)
     table = ParquetWarehouse.at(spark, target).table(SILVER, "charge_ledger")
     table.create(cleaning.coded_charges(CleanedExtracts(spark, folder, as_of).silver(silver.TRANSACTIONS_FACT)))
     return table.read()
 
 
 def validated_publish(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the current and then the next patient extract to one table; what each run left in it."""
-    extracts = CleanedExtracts(spark, folder, as_of)
+    extracts = CleanedExtracts(spark, folder, run_time(as_of))
     table = ParquetWarehouse.at(spark, target).table(SILVER, silver.PATIENTS_DIM.name)
     runs = []
     for number, source in enumerate((PATIENTS, NEXT_PATIENTS), start=1):
@@ -204,10 +213,10 @@ def validated_publish(
 
 
 def patients_quarantine(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the valid rows of the next patient extract and quarantine the rest with a reason."""
-    rows = CleanedExtracts(spark, folder, as_of).patients_dim(NEXT_PATIENTS)
+    rows = CleanedExtracts(spark, folder, run_time(as_of)).patients_dim(NEXT_PATIENTS)
     warehouse = ParquetWarehouse.at(spark, target)
     sound = repairs.publish_valid_patients(rows, warehouse).rows
     return sound.unionByName(repairs.quarantined_patients(warehouse), allowMissingColumns=True)
@@ -216,11 +225,12 @@ def patients_quarantine(
 def patients_dim_history(
     spark: SparkSession,
     folder: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     target: str | None = None,
     next_after: timedelta = timedelta(days=7),
 ) -> DataFrame:
     """Record the valid rows of the current and then the next patient extract; each version and when it held."""
+    as_of = run_time(as_of)
     extracts, history = CleanedExtracts(spark, folder, as_of), PatientHistory(ParquetWarehouse.at(spark, target))
     for source, moment in ((PATIENTS, as_of), (NEXT_PATIENTS, as_of + next_after)):
         triaged = repairs.triage_patients(extracts.patients_dim(source))
@@ -229,17 +239,19 @@ def patients_dim_history(
 
 
 def transactions_dedupe(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the transaction fact with resent and corrected postings resolved to one row per id."""
-    rows = CleanedExtracts(spark, folder, as_of).silver(silver.TRANSACTIONS_FACT)
-    return repairs.publish_resolved_transactions(rows, ParquetWarehouse.at(spark, target)).rows
+    raw = Extracts(spark, folder).bronze(TRANSACTIONS)
+    rows = silver.transactions_fact(raw, run_time(as_of))
+    return repairs.publish_resolved_transactions(rows, ParquetWarehouse.at(spark, target), ids=raw).rows
 
 
 def encounters_upsert(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store the encounter fact and merge later corrections and new encounters into it."""
+    as_of = run_time(as_of)
     extracts, encounters = Extracts(spark, folder), CorrectedEncounters(ParquetWarehouse.at(spark, target))
     encounters.start_from(silver.ENCOUNTERS_FACT.build(extracts.bronze, as_of))
     encounters.merge(extracts.encounter_updates(), as_of)
@@ -247,9 +259,10 @@ def encounters_upsert(
 
 
 def monthly_partition_refresh(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Build the monthly provider mart, then apply corrections by rewriting only the months they touch."""
+    as_of = run_time(as_of)
     extracts, encounters = Extracts(spark, folder), CorrectedEncounters(ParquetWarehouse.at(spark, target))
     encounters.start_from(silver.ENCOUNTERS_FACT.build(extracts.bronze, as_of))
     encounters.refresh_mart()
@@ -259,73 +272,79 @@ def monthly_partition_refresh(
 
 
 def patient_encounters(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store each encounter together with its patient's name."""
-    return _wide(wide_tables.PATIENT_ENCOUNTERS, spark, folder, as_of, target)
+    return _wide(wide_tables.PATIENT_ENCOUNTERS, spark, folder, run_time(as_of), target)
 
 
 def patient_claims(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store each claim's totals together with its patient's name."""
-    return _wide(wide_tables.PATIENT_CLAIMS, spark, folder, as_of, target)
+    return _wide(wide_tables.PATIENT_CLAIMS, spark, folder, run_time(as_of), target)
 
 
-def claim_transactions(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
-) -> DataFrame:
+def claim_transactions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store each posting together with its claim's billed total."""
-    return _wide(wide_tables.CLAIM_TRANSACTIONS, spark, folder, as_of, target)
+    extracts = Extracts(spark, folder)
+    totalled = silver.totalled_claims(extracts.bronze(CLAIMS), extracts.bronze(TRANSACTIONS))
+    claims = materialize(totalled.select("claim_id", "total_billed_amount", "transaction_count"))
+    hot_claims = hot_keys_by_count(claims, "claim_id", "transaction_count")
+    postings = cleaning.clean_transactions(extracts.bronze(TRANSACTIONS))
+    table = ParquetWarehouse.at(spark, target).table(SILVER, wide_tables.CLAIM_TRANSACTIONS.name)
+    table.create(wide_tables.claim_transactions(claims, postings, hot_claims))
+    log.info("%s was created with %d rows", table.name, table.read().count())
+    return table.read()
 
 
 def encounter_payer(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store each insured encounter's cost and coverage together with its payer's name."""
-    return _wide(wide_tables.ENCOUNTER_PAYER, spark, folder, as_of, target)
+    return _wide(wide_tables.ENCOUNTER_PAYER, spark, folder, run_time(as_of), target)
 
 
 def patient_payer(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, target: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Store every patient with the name of their primary payer, if they have one."""
-    return _wide(wide_tables.PATIENT_PAYER, spark, folder, as_of, target)
+    return _wide(wide_tables.PATIENT_PAYER, spark, folder, run_time(as_of), target)
 
 
 def scale_payers(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """The payer dimension multiplied, with numbered keys."""
-    return scale_out.scaled(silver.PAYERS_DIM, CleanedExtracts(spark, folder, as_of).silver, copies)
+    return scale_out.scaled(silver.PAYERS_DIM, CleanedExtracts(spark, folder, run_time(as_of)).silver, copies)
 
 
 def scale_patients(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """The patient dimension multiplied, with numbered keys that link to the multiplied payers."""
-    return scale_out.scaled(silver.PATIENTS_DIM, CleanedExtracts(spark, folder, as_of).silver, copies)
+    return scale_out.scaled(silver.PATIENTS_DIM, CleanedExtracts(spark, folder, run_time(as_of)).silver, copies)
 
 
 def scale_encounters(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """The encounter fact multiplied, each copy linking to its own patients and payers."""
-    return scale_out.scaled(silver.ENCOUNTERS_FACT, CleanedExtracts(spark, folder, as_of).silver, copies)
+    return scale_out.scaled(silver.ENCOUNTERS_FACT, CleanedExtracts(spark, folder, run_time(as_of)).silver, copies)
 
 
 def scale_claims(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """The claim fact multiplied, each copy linking to its own patients."""
-    return scale_out.scaled(silver.CLAIMS_FACT, CleanedExtracts(spark, folder, as_of).silver, copies)
+    return scale_out.scaled(silver.CLAIMS_FACT, CleanedExtracts(spark, folder, run_time(as_of)).silver, copies)
 
 
 def scale_transactions(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """The transaction fact multiplied, each copy linking to its own claims."""
-    return scale_out.scaled(silver.TRANSACTIONS_FACT, CleanedExtracts(spark, folder, as_of).silver, copies)
+    return scale_out.scaled(silver.TRANSACTIONS_FACT, CleanedExtracts(spark, folder, run_time(as_of)).silver, copies)
 
 
 def scale_updates(spark: SparkSession, folder: str, copies: Copies = Copies()) -> DataFrame:
@@ -343,10 +362,10 @@ def scaled_encounter_keys(spark: SparkSession, folder: str, copy: int = 1) -> Da
 
 
 def scaled_payer_links(
-    spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF, copies: Copies = Copies()
+    spark: SparkSession, folder: str, as_of: datetime | None = None, copies: Copies = Copies()
 ) -> DataFrame:
     """How many multiplied encounters find each payer; those under a null name have lost the link."""
-    build = CleanedExtracts(spark, folder, as_of).silver
+    build = CleanedExtracts(spark, folder, run_time(as_of)).silver
     per_payer = scale_out.multiply(build(silver.ENCOUNTERS_FACT).groupBy("payer_id").count(), copies.facts)
     linked = per_payer.join(scale_out.scaled(silver.PAYERS_DIM, build, copies), "payer_id", "left")
     return linked.groupBy("payer_name").agg(F.sum("count").alias("encounter_count"))
@@ -355,17 +374,19 @@ def scaled_payer_links(
 def scale_out_silver(
     spark: SparkSession,
     folder: str,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     target: str | None = None,
     copies: Copies = Copies(),
 ) -> DataFrame:
     """Store all five silver tables multiplied, and five joins of the copies; the row count of each."""
+    as_of = run_time(as_of)
     return scale_out.scale_out(CleanedExtracts(spark, folder, as_of).silver, ParquetWarehouse.at(spark, target), copies)
 
 
-def clinic_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all clinics' CSV files, whatever their headers, as one text table in bronze form."""
-    return bronze.ingest_small_files(Extracts(spark, folder).encounter_files(), ENCOUNTERS)
+def clinic_encounters(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The records of all clinics' CSV files as one text table in bronze form; files that fail are quarantined."""
+    texts = Extracts(spark, folder).encounter_files()
+    return bronze.ingest_small_files(texts, ENCOUNTERS, ParquetWarehouse.at(spark, target))
 
 
 def latest_encounters(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,3 +447,41 @@ def tuned_query_workload(spark: SparkSession, folder: str, target: str | None =
     extracts = Extracts(spark, folder)
     timings = workload.tune(extracts.bronze(PATIENTS), extracts.bronze(ENCOUNTERS), _layout_folder(spark, target))
     return timings.select("query_name", "rows_before", "rows_after")
+
+
+def layout_maintenance(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The standard lookups from layouts as their sources are loaded, replaced, added to and then left alone."""
+    extracts, warehouse = Extracts(spark, folder), ParquetWarehouse.at(spark, target)
+    patients, encounters = (warehouse.table(BRONZE, source.bronze_table) for source in (PATIENTS, ENCOUNTERS))
+    patients.replace(extracts.bronze(PATIENTS))
+    changes = (
+        lambda: encounters.replace(extracts.bronze(ENCOUNTERS)),
+        lambda: patients.replace(extracts.bronze(NEXT_PATIENTS)),
+        lambda: encounters.append(extracts.encounter_updates().select(ENCOUNTERS.bronze_columns)),
+        lambda: None,
+    )
+    counts = []
+    for stage, change in enumerate(changes, start=1):
+        change()
+        answers = workload.ask_layouts(patients.read(), encounters.read(), _layout_folder(spark, warehouse.root))
+        counts += [(stage, name, rows) for name, (rows, _) in answers.items()]
+    return summary_frame(spark, counts, "stage int, query_name string, row_count bigint")
+
+
+def scaled_load_test(
+    spark: SparkSession,
+    folder: str,
+    as_of: datetime | None = None,
+    target: str | None = None,
+    copies: Copies = Copies(),
+) -> DataFrame:
+    """Multiply patients and encounters, and count the standard lookups on the copies before and after layout."""
+    extracts, warehouse = CleanedExtracts(spark, folder, run_time(as_of)), ParquetWarehouse.at(spark, target)
+    described = scale_out.with_descriptions(extracts.bronze(ENCOUNTERS), extracts.as_of)
+
+    def read(table: silver.SilverTable) -> DataFrame:
+        return described if table == silver.ENCOUNTERS_FACT else extracts.silver(table)
+
+    scale_out.store_copies((silver.PATIENTS_DIM, silver.ENCOUNTERS_FACT), read, warehouse, copies)
+    timings = scale_out.tune_copies(warehouse, _layout_folder(spark, warehouse.root))
+    return timings.select("query_name", "rows_before", "rows_after")

@@ -2,12 +2,15 @@
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators.ranking import greatest_per_key
+from claimlake.operators.repeats import split_repeats
 from claimlake.operators.skew import lookup
+from claimlake.plans.bronze import read_bronze
 from claimlake.plans.layer import LayerRun, read_or_empty
 from claimlake.plans.silver import (
     MAX_AGE,
@@ -16,7 +19,6 @@ from claimlake.plans.silver import (
     STANDARD_GENDERS,
     TRANSACTIONS_CONTRACT,
     TRANSACTIONS_FACT,
-    bronze_reader,
 )
 from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
@@ -34,10 +36,15 @@ _POSTING_PRECEDENCE = (
 )
 
 
-def resolve_resends(transactions: DataFrame) -> DataFrame:
-    """Reduce the transaction fact to one row per id, with the number of ``source_rows`` behind it."""
-    latest = greatest_per_key(transactions, ["transaction_id"], _POSTING_PRECEDENCE, F.count("*").alias("source_rows"))
-    return latest.select(*transactions.columns, "source_rows")
+def resolve_resends(transactions: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Reduce the transaction fact to one row per id, with the number of ``source_rows`` behind it.
+
+    Only the rows of repeated ids are shuffled. Those are looked for in ``ids`` if it is given,
+    such as the rows before cleaning.
+    """
+    resent, single = split_repeats(transactions, "transaction_id", ids)
+    latest = greatest_per_key(resent, ["transaction_id"], _POSTING_PRECEDENCE, F.count("*").alias("source_rows"))
+    return single.withColumn("source_rows", F.lit(1)).unionByName(latest)
 
 
 def triage_patients(patients: DataFrame) -> DataFrame:
@@ -53,10 +60,10 @@ def triage_patients(patients: DataFrame) -> DataFrame:
     return lookup(distinct, contested, "patient_id").select(*patients.columns, reason.alias("reason"))
 
 
-def publish_resolved_transactions(transactions: DataFrame, target: Warehouse) -> Outcome:
+def publish_resolved_transactions(transactions: DataFrame, target: Warehouse, ids: DataFrame | None = None) -> Outcome:
     """Publish the transaction fact with one row per id."""
     table = target.table(SILVER, TRANSACTIONS_CONTRACT.table)
-    return publish(resolve_resends(transactions), table, TRANSACTIONS_CONTRACT)
+    return publish(resolve_resends(transactions, ids), table, TRANSACTIONS_CONTRACT)
 
 
 def publish_valid_patients(patients: DataFrame, target: Warehouse) -> Outcome:
@@ -81,13 +88,11 @@ REPAIRS = {
 }
 
 
-def repair_silver(
-    warehouse: Warehouse, as_of: datetime, names: Iterable[str] = tuple(REPAIRS), time_format: str | None = None
-) -> LayerRun:
+def repair_silver(warehouse: Warehouse, as_of: datetime, names: Iterable[str] = tuple(REPAIRS)) -> LayerRun:
     """Build the named tables from stored bronze once more, and publish them repaired."""
 
     def repair(name: str) -> Outcome:
         table, publish_repaired = REPAIRS[name]
-        return publish_repaired(table.build(bronze_reader(warehouse, time_format), as_of), warehouse)
+        return publish_repaired(table.build(partial(read_bronze, warehouse), as_of), warehouse)
 
     return LayerRun(SILVER, warehouse, tuple(side_by_side(warehouse.spark, repair, sorted(set(names)))))

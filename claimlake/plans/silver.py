@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions.cells import time_formats
 from claimlake.functions.times import age_years, instant
 from claimlake.operators.skew import lookup
 from claimlake.plans import cleaning
@@ -95,9 +96,9 @@ TRANSACTIONS_CONTRACT = Contract(
 )
 
 
-def conform(rows: DataFrame, contract: Contract, as_of: datetime) -> DataFrame:
-    """Stamp rows with the run time and keep the contract's columns, in its order."""
-    return stamp(rows, SILVER, as_of).select(contract.columns)
+def conform(rows: DataFrame, contract: Contract, as_of: datetime, *also: str) -> DataFrame:
+    """Stamp rows with the run time and keep the contract's columns, in its order, and any others named."""
+    return stamp(rows, SILVER, as_of).select(*contract.columns, *also)
 
 
 def patients_dim(patients: DataFrame, encounters: DataFrame, payers: DataFrame, as_of: datetime) -> DataFrame:
@@ -130,13 +131,21 @@ def encounters_fact(encounters: DataFrame, as_of: datetime) -> DataFrame:
     return conform(cleaning.clean_encounters(encounters), ENCOUNTERS_CONTRACT, as_of)
 
 
-def claims_fact(claims: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each claim with what was billed, paid and left open on it; 0 if it has no postings."""
+def totalled_claims(claims: DataFrame, transactions: DataFrame, *also: str) -> DataFrame:
+    """Each claim with its ``transaction_count`` and totals, which are 0 without postings, and any columns named.
+
+    A total that is no number, because an amount is beyond all range, stays so for the contract to refuse.
+    """
     bills = cleaning.clean_claims(claims).select(
-        "claim_id", "patient_id", "provider_id", "claim_start_date", "claim_end_date"
+        "claim_id", "patient_id", "provider_id", "claim_start_date", "claim_end_date", *also
     )
     totalled = lookup(bills, cleaning.claim_totals(transactions), "claim_id")
-    return conform(totalled.fillna(0.0, list(cleaning.CLAIM_TOTALS)), CLAIMS_CONTRACT, as_of)
+    return totalled.withColumns({name: F.coalesce(name, F.lit(0.0)) for name in cleaning.CLAIM_TOTALS})
+
+
+def claims_fact(claims: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """Each claim with what was billed, paid and left open on it; 0 if it has no postings."""
+    return conform(totalled_claims(claims, transactions), CLAIMS_CONTRACT, as_of)
 
 
 def transactions_fact(transactions: DataFrame, as_of: datetime) -> DataFrame:
@@ -175,29 +184,16 @@ def read_silver(warehouse: Warehouse, table: SilverTable) -> DataFrame:
     return read_or_empty(warehouse, SILVER, table.name, table.contract.schema)
 
 
-def bronze_reader(warehouse: Warehouse, time_format: str | None) -> Callable[[Source], DataFrame]:
-    """What gives ``SilverTable.build`` the stored bronze tables, with times in a form that it can read."""
-    return lambda source: cleaning.standardize_times(read_bronze(warehouse, source), source, time_format)
-
-
 def load_silver(
-    source: Warehouse,
-    target: Warehouse,
-    as_of: datetime,
-    tables: tuple[SilverTable, ...] = TABLES,
-    resume: bool = False,
-    time_format: str | None = None,
+    source: Warehouse, target: Warehouse, as_of: datetime, tables: tuple[SilverTable, ...] = TABLES, resume: bool = False
 ) -> LayerRun:
-    """Build the silver tables from the bronze in ``source`` and publish those that pass to ``target``.
-
-    Times may be in ``time_format``, a Spark datetime pattern, as well as in ISO-8601.
-    """
-    read = bronze_reader(source, time_format)
+    """Build the silver tables from the bronze in ``source`` and publish those that pass to ``target``."""
+    read, formats = partial(read_bronze, source), time_formats(source.spark)
 
     def step(table: SilverTable) -> Step:
         inputs = {each.bronze_table: source.table(BRONZE, each.bronze_table).revision() for each in table.sources}
-        if time_format:
-            inputs["time_format"] = time_format
+        if formats:
+            inputs["time_formats"] = ";".join(formats)
         return Step(table.name, partial(table.build, read, as_of), inputs, table.contract)
 
     return run_layer(SILVER, map(step, tables), target, as_of, resume)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.cells import is_number, to_amount, to_time
 from claimlake.functions.money import total
 from claimlake.functions.text import recode, title_case
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
 from claimlake.plans import cleaning, silver
 from claimlake.plans.bronze import add_lineage
 from claimlake.plans.layer import stamp
@@ -60,20 +60,20 @@ def renamed_claims(spark: SparkSession, folder: str) -> DataFrame:
     return Extracts(spark, folder).renamed(CLAIMS)
 
 
-def encounters_with_lineage(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def encounters_with_lineage(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The encounters as bronze would store them."""
-    return add_lineage(Extracts(spark, folder).bronze(ENCOUNTERS), ENCOUNTERS.file_name, as_of)
+    return add_lineage(Extracts(spark, folder).bronze(ENCOUNTERS), ENCOUNTERS.file_name, run_time(as_of))
 
 
-def stamped_updates(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def stamped_updates(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The encounter updates cleaned and marked with the run time, before any competes with another."""
-    return stamp(cleaning.clean_encounters(Extracts(spark, folder).encounter_updates()), SILVER, as_of)
+    return stamp(cleaning.clean_encounters(Extracts(spark, folder).encounter_updates()), SILVER, run_time(as_of))
 
 
-def clinic_encounters_as_silver(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def clinic_encounters_as_silver(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The rows that clinics' files would add to the encounter fact, in its columns."""
     parsed = csv_text.parse_files(Extracts(spark, folder).encounter_files(), ENCOUNTERS)
-    return silver.encounters_fact(csv_text.file_records(parsed, ENCOUNTERS), as_of)
+    return silver.encounters_fact(csv_text.file_records(parsed, ENCOUNTERS), run_time(as_of))
 
 
 def complete_patients(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake.functions.times import DEFAULT_AS_OF
+from claimlake.functions.times import run_time
 from claimlake.operators.frames import stack
 from claimlake.plans import gold, silver
 from claimlake.plans.cleaned import CleanedExtracts
@@ -87,20 +87,22 @@ def clinic_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.header_drift(parsed, ENCOUNTERS)
 
 
-def silver_contract_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def silver_contract_report(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """How many rows break each rule of the five silver contracts."""
-    build = CleanedExtracts(spark, folder, as_of).silver
+    build = CleanedExtracts(spark, folder, run_time(as_of)).silver
     return stack(side_by_side(spark, lambda table: rule_report(build(table), table.contract), silver.TABLES))
 
 
-def gold_contract_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def gold_contract_report(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """How many rows break each rule of the five gold contracts."""
+    as_of = run_time(as_of)
     read = CleanedExtracts(spark, folder, as_of).mart_inputs().__getitem__
     return stack(side_by_side(spark, lambda mart: rule_report(mart.build(read, as_of), mart.contract), gold.MARTS))
 
 
-def layer_reconciliation(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """The money that each table would hold, and how much is lost or counted again on the way to it."""
+    as_of = run_time(as_of)
     extracts = CleanedExtracts(spark, folder, as_of)
     inputs = extracts.mart_inputs()
     builders = {source.bronze_table: partial(extracts.bronze, source) for source in SOURCES}
@@ -109,9 +111,9 @@ def layer_reconciliation(spark: SparkSession, folder: str, as_of: datetime = DEF
     return reconcile(spark, lambda _, name: builders[name]())
 
 
-def failure_report(spark: SparkSession, folder: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def failure_report(spark: SparkSession, folder: str, as_of: datetime | None = None) -> DataFrame:
     """Every case that would reject the next patient extract, with its rule and offending value."""
-    patients = materialize(CleanedExtracts(spark, folder, as_of).patients_dim(NEXT_PATIENTS))
+    patients = materialize(CleanedExtracts(spark, folder, run_time(as_of)).patients_dim(NEXT_PATIENTS))
     cases = failure_cases(patients, silver.PATIENTS_CONTRACT)
     log_cases(silver.PATIENTS_DIM.name, cases.take(CASES_SHOWN))
     return cases

@@ -8,19 +8,25 @@ that stops at any point leaves the previous version whole. No data is moved or d
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from claimlake.functions.cells import quoted
 from claimlake.runtime import files
 from claimlake.runtime.scratch import scratch_folder
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER, Draft, TableExistsError, TableNotFoundError
 
 _PART = "table_part"
 _COMPANIONS = "companions"
+_REGISTRATIONS = "_registrations"
+
+# Tables that streams keep have names that start like this. They change too often for the catalog to follow.
+LIVE = "live_"
 
 
 @dataclass(frozen=True)
@@ -32,12 +38,22 @@ class Version:
     parts: Mapping[str, str]
     built_from: Mapping[str, str]
 
+    def as_sql(self, path: str) -> str:
+        """A query for these rows that needs nothing but Spark. ``path`` is the table's folder."""
+        if not self.parts:
+            nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in self.schema]
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        columns = ", ".join(map(quoted, self.schema.names))
+        folders = [quoted(f"{path}/{folder}") for folder in self.parts.values()]
+        return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{folder}" for folder in folders)
+
 
 class ParquetTable:
     """A table in one folder, for one writer at a time and any number of readers."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, on_change: Callable[["ParquetTable"], object] | None = None):
         self.spark = spark
+        self._on_change = on_change
         self.path = path.rstrip("/")
         self.name = self.path.rsplit("/", 1)[-1]
 
@@ -162,6 +178,8 @@ class ParquetTable:
     def _commit(self, version: Version) -> None:
         content = {"schema": version.schema.jsonValue(), "parts": version.parts, "built_from": version.built_from}
         files.create_text(self.spark, self._version_file(version.number), json.dumps(content))
+        if self._on_change:
+            self._on_change(self)
 
 
 @dataclass(frozen=True)
@@ -177,7 +195,31 @@ class ParquetWarehouse:
         return cls(spark, root or scratch_folder(spark, "warehouse"))
 
     def table(self, layer: str, name: str) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.root}/{layer}/{name}")
+        return ParquetTable(self.spark, f"{self.root}/{layer}/{name}", partial(self._point_views, layer))
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """From now on, keep the catalog's view ``<prefix><layer>.<table>`` at the current version of each table.
+
+        Every session that shares the catalog can query it without this package, and any job that
+        publishes a table moves its view. The tables of streams are left out. Returns the views so far.
+        """
+        registration = f"{self.root}/{_REGISTRATIONS}/{prefix}views"
+        if not files.exists(self.spark, registration):
+            files.create_text(self.spark, registration, "")
+        return [view for layer, table in self.tables() for view in self._point_views(layer, table)]
+
+    def _point_views(self, layer: str, table: ParquetTable) -> list[str]:
+        if table.name.startswith(LIVE):
+            return []
+        registrations = files.names_in(self.spark, f"{self.root}/{_REGISTRATIONS}")
+        databases = [name.removesuffix("views") + layer for name in registrations if name.endswith("views")]
+        for database in map(quoted, databases):
+            rows = table.version().as_sql(files.qualified(self.spark, table.path))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            # Replacing a view drops it first, and a reader could come in between.
+            for verb in ("CREATE VIEW IF NOT EXISTS", "ALTER VIEW"):
+                self.spark.sql(f"{verb} {database}.{quoted(table.name)} AS {rows}")
+        return [f"{database}.{table.name}" for database in databases]
 
     def tables(self) -> list[tuple[str, ParquetTable]]:
         """Every table that has been published, with its layer."""

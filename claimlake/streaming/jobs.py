@@ -15,10 +15,11 @@ from claimlake.functions.money import total
 from claimlake.functions.times import utc_date
 from claimlake.plans import cleaning
 from claimlake.plans.bronze import add_lineage
+from claimlake.plans.feeds import transaction_feed
 from claimlake.plans.layer import stamp, stamp_field
 from claimlake.plans.silver import transactions_fact
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, SOURCES, TRANSACTIONS, Source
-from claimlake.sources.parquet import ParquetWarehouse
+from claimlake.sources.parquet import LIVE, ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
 from claimlake.streaming.arrivals import Inbox, first_arrivals, read_arrivals
 from claimlake.streaming.matching import StayMatcher
@@ -42,15 +43,16 @@ class LiveTables:
     def __init__(self, warehouse: ParquetWarehouse):
         self._warehouse = warehouse
         table = warehouse.table
-        self.transactions = AppendTable(table(SILVER, "live_claims_transactions"))
-        self.unusable_transactions = AppendTable(table(QUARANTINE, "live_claims_transactions"))
-        self.claims_in_stays = AppendTable(table(SILVER, "live_claims_in_stays"))
-        self.claim_totals = UpsertTable(table(SILVER, "live_claim_totals"), ("claim_id",))
-        self.latest_payers = UpsertTable(table(SILVER, "live_latest_payers"), ("patient_id",))
-        self.payer_days = UpsertTable(table(GOLD, "live_payer_daily_totals"), ("service_day", "payer_id"))
+        self.transactions = AppendTable(table(SILVER, f"{LIVE}claims_transactions"))
+        self.unusable_transactions = AppendTable(table(QUARANTINE, f"{LIVE}claims_transactions"))
+        self.transaction_feed = AppendTable(table(SILVER, f"{LIVE}transaction_feed"))
+        self.claims_in_stays = AppendTable(table(SILVER, f"{LIVE}claims_in_stays"))
+        self.claim_totals = UpsertTable(table(SILVER, f"{LIVE}claim_totals"), ("claim_id",))
+        self.latest_payers = UpsertTable(table(SILVER, f"{LIVE}latest_payers"), ("patient_id",))
+        self.payer_days = UpsertTable(table(GOLD, f"{LIVE}payer_daily_totals"), ("service_day", "payer_id"))
 
     def bronze(self, source: Source) -> AppendTable:
-        return AppendTable(self._warehouse.table(BRONZE, f"live_{source.name}"))
+        return AppendTable(self._warehouse.table(BRONZE, f"{LIVE}{source.name}"))
 
     def all(self) -> list[AppendTable]:
         """Every one of them, whether or not its stream was ever started."""
@@ -82,6 +84,11 @@ class LiveJobs(LiveTables):
             self.unusable_transactions.follow(unusable, "append", self._options),
         ]
 
+    def start_transaction_feed(self) -> list[StreamingQuery]:
+        """Clean transactions as they come, resends included, noting the format of each one's time."""
+        rows = transaction_feed(self._arrivals(TRANSACTIONS), self._as_of)
+        return [self.transaction_feed.follow(rows, "append", self._options)]
+
     def start_claim_totals(self) -> list[StreamingQuery]:
         """Keep each claim's billed, paid and outstanding totals current."""
         totals = cleaning.claim_totals(self._arrivals(TRANSACTIONS))

@@ -1,9 +1,15 @@
 """The warehouse's tables under names that SQL can use."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
 from claimlake.functions.cells import quoted
-from claimlake.runtime import files
-from claimlake.sources.parquet import ParquetTable, ParquetWarehouse
-from claimlake.sources.warehouse import QUARANTINE
+from claimlake.operators.frames import summary_frame
+from claimlake.plans.layer import LayerRun, stamp_field
+from claimlake.runtime.session import side_by_side
+from claimlake.sources.parquet import ParquetWarehouse
+from claimlake.sources.warehouse import BRONZE, QUARANTINE
 from claimlake.streaming.jobs import LiveTables
 
 
@@ -20,27 +26,19 @@ def open_views(warehouse: ParquetWarehouse) -> list[str]:
     return names
 
 
-def register_views(warehouse: ParquetWarehouse) -> list[str]:
-    """Point the catalog's view ``<layer>.<table>`` at the current version of each table.
-
-    Every session that shares the catalog can then query it without this package. The tables
-    that streams keep are left out, since a view would be out of date with the next batch.
-    """
-    spark, streamed = warehouse.spark, {live.table.path for live in LiveTables(warehouse).all()}
-    names = []
-    for layer, table in warehouse.tables():
-        if table.path not in streamed:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            spark.sql(f"CREATE OR REPLACE VIEW {layer}.{quoted(table.name)} AS {_current_rows(table)}")
-            names.append(f"{layer}.{table.name}")
-    return names
+def visible_outcomes(
+    spark: SparkSession, reader: SparkSession, runs: Iterable[LayerRun], prefix: str = ""
+) -> DataFrame:
+    """Each table of a refresh with its status, and the rows and run time that ``reader`` now sees in its view."""
 
+    def ask(table: tuple[str, str, str]) -> tuple:
+        layer, name, _ = table
+        view, stamp = f"{prefix}{layer}.{name}", "execution_timestamp" if layer == BRONZE else stamp_field(layer).name
+        if not reader.catalog.tableExists(view):
+            return *table, 0, None
+        return *table, *reader.sql(f"SELECT count(*), unix_micros(max({stamp})) FROM {view}").first()
 
-def _current_rows(table: ParquetTable) -> str:
-    version = table.version()
-    if not version.parts:
-        nulls = [f"CAST(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in version.schema]
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    columns, path = ", ".join(map(quoted, version.schema.names)), files.qualified(table.spark, table.path)
-    folders = [quoted(f"{path}/{folder}") for folder in version.parts.values()]
-    return " UNION ALL ".join(f"SELECT {columns} FROM parquet.{folder}" for folder in folders)
+    tables = [(run.layer, outcome.table, outcome.status) for run in runs for outcome in run.outcomes]
+    schema = "layer string, table_name string, status string, visible_rows bigint, micros bigint"
+    answers = summary_frame(spark, side_by_side(reader, ask, tables), schema)
+    return answers.selectExpr("* EXCEPT (micros)", "timestamp_micros(micros) AS visible_run_time")

@@ -11,12 +11,16 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlake.functions.times import RUN_TIME_VARIABLE
 from claimlake.operators.skew import HOT_KEY_SETTING
 from claimlake.runtime.session import build_session
 from claimlake.sources.catalog import ENCOUNTERS, NEXT_PATIENTS, SOURCES
 
+os.environ[RUN_TIME_VARIABLE] = "2026-01-01T00:00:00Z"
+
 _RECEIVED = ("received_at", pa.timestamp("us", "UTC"))
 
 SCHEMAS = {
@@ -55,6 +59,8 @@ def local_session() -> SparkSession:
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

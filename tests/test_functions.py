@@ -1,4 +1,5 @@
 import random
+import time
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -68,7 +69,28 @@ def test_a_senders_own_time_format_is_read_in_utc_beside_iso(spark, any_size):
         "2024-03-10T02:30:00+01:00": utc("2024-03-10T01:30:00"),
         **dict.fromkeys(["2/30/2024", "3/10/2024 noon", "junk", None]),
     }
-    assert applied(spark, lambda cell: cells.to_time(cells.as_iso_time(cell, "M/d/yyyy[ H:mm]")), expected) == expected
+    with cells.accepting_times(spark, ["M/d/yyyy[ H:mm]"]):
+        assert applied(spark, cells.to_time, expected) == expected
+    assert applied(spark, cells.to_time, ["6/15/1930"]) == {"6/15/1930": None}
+
+
+def test_the_first_format_that_fits_the_whole_cell_counts(spark):
+    expected = {"01/02/2024": "MM/DD/YYYY", "13/02/2024": "DD/MM/YYYY", "2024-01-02": "ISO"}
+    expected |= dict.fromkeys(["1/2/2024", " 01/02/2024", "01/02/2024 ", "01/02/24", "01/02/0000", "01/02/+12024"])
+    with cells.accepting_times(spark, ["MM/DD/YYYY", "DD/MM/YYYY"]):
+        assert applied(spark, cells.format_of_time, expected) == expected
+
+
+def test_a_job_runs_as_of_the_given_time_else_the_pinned_one_else_now(monkeypatch):
+    monkeypatch.setenv(times.RUN_TIME_VARIABLE, "2020-02-02")
+    assert [times.run_time(utc("2001-01-01")), times.run_time()] == [utc("2001-01-01"), utc("2020-02-02")]
+    monkeypatch.delenv(times.RUN_TIME_VARIABLE)
+    assert abs(times.run_time().timestamp() - time.time()) < 60
+
+
+def test_a_name_starts_with_the_title_case_of_its_first_letter(spark):
+    expected = {"ǆon": "ǅon", "ßa": "Ssa", "ﬁona": "Fiona"}
+    assert applied(spark, text.title_case, expected) == expected
 
 
 def test_numbers_and_amounts(spark):

@@ -2,6 +2,8 @@ from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,12 +146,36 @@ def test_an_existing_layout_is_kept_and_opens_in_a_new_catalog(spark, tmp_path,
     before = listing()
     for known in spark.catalog.listTables(pattern="buckets_*"):
         spark.sql(f"DROP TABLE {known.name}")
-    for_join, for_filter = lay_out(numbers.limit(0))
+    for_join, for_filter = lay_out(numbers)
     joined = for_join.apply(lambda left, right: left.join(right, "id"))
     assert (joined.count(), for_filter.all_rows().count(), listing()) == (5, 5, before)
     assert "Exchange" not in plan_of(joined)
 
 
+def test_only_the_layouts_of_a_source_that_changed_are_rebuilt(spark, tmp_path, as_if_large):
+    def deliver(name, ids):
+        pq.write_table(pa.table({"id": ids}), tmp_path / f"{name} {{1}}.parquet")
+
+    def lay_out(where="true"):
+        left, right = (spark.read.parquet(f"{tmp_path}/{name}*.parquet") for name in ("left", "right"))
+        joined = JoinLayout.ensure(left, right, f"{tmp_path}/join", "id").apply(
+            lambda one, other: one.join(other, "id")
+        )
+        return joined.count(), FilterLayout.ensure(
+            right.where(where), f"{tmp_path}/filter", "id"
+        ).rows_with("a").count()
+
+    def versions():
+        return [len(list(tmp_path.glob(f"{name}/*/*.json"))) for name in ("join/left", "join/right", "filter")]
+
+    deliver("left", ["a", "b"])
+    deliver("right", ["a"] + ["c"] * 29)
+    assert (lay_out(), lay_out(), versions()) == ((1, 1), (1, 1), [1, 1, 1])
+    deliver("right", ["c"] + ["a"] * 29)
+    assert (lay_out(), versions()) == ((29, 29), [1, 2, 2])
+    assert (lay_out("id <> 'a'"), versions()) == ((29, 0), [1, 2, 3])
+
+
 def test_hot_keys_are_kept_out_of_the_buckets_and_no_row_is_lost(spark, tmp_path, as_if_large):
     left = spark.createDataFrame([("hot",), ("cold",), (None,), ("alone",)], "id string")
     right = spark.createDataFrame([("hot",)] * 30 + [("cold",)] * 2 + [(None,)] * 20, "id string")

@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from claimlake.sources.parquet import ParquetWarehouse
 from claimlake.streaming.jobs import LiveTables
-from claimlake.views import open_views, register_views
+from claimlake.views import open_views
 from tests.support import bag
 
 
@@ -29,10 +30,13 @@ def test_every_published_table_is_a_view_and_a_live_one_shows_its_current_rows(s
     }
 
 
-def test_a_registered_view_changes_only_when_it_is_registered_again(spark, filled):
-    assert register_views(filled) == ["silver._parts", "gold.no_rows", "quarantine._parts"]
-    assert (spark.table("gold.no_rows").dtypes, spark.table("gold.no_rows").count()) == ([("id", "bigint")], 0)
-    filled.table("silver", "_parts").replace(spark.range(7, 8))
-    assert bag(spark.table("silver._parts")) == bag(spark.range(4))
-    register_views(filled)
-    assert bag(spark.table("silver._parts")) == Counter([(7,)])
+def test_registered_views_follow_every_publication_by_any_job(spark, filled):
+    assert filled.register_views() == ["silver._parts", "gold.no_rows", "quarantine._parts"]
+    reader, later_job = spark.newSession(), ParquetWarehouse(spark, filled.root)
+    assert (reader.table("gold.no_rows").dtypes, reader.table("gold.no_rows").count()) == ([("id", "bigint")], 0)
+    draft = later_job.table("silver", "_parts").draft(spark.range(7, 8).withColumn("more", F.lit("x")))
+    assert bag(reader.table("silver._parts")) == bag(spark.range(4))
+    later_job.table("silver", "_parts").publish(draft)
+    later_job.table("gold", "rejected").replace(spark.range(1))
+    assert bag(reader.table("silver._parts")) == Counter([(7, "x")])
+    assert bag(reader.table("gold.rejected")) == Counter([(0,)])

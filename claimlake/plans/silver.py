@@ -185,7 +185,11 @@ def read_silver(warehouse: Warehouse, table: SilverTable) -> DataFrame:
 
 
 def load_silver(
-    source: Warehouse, target: Warehouse, as_of: datetime, tables: tuple[SilverTable, ...] = TABLES, resume: bool = False
+    source: Warehouse,
+    target: Warehouse,
+    as_of: datetime,
+    tables: tuple[SilverTable, ...] = TABLES,
+    resume: bool = False,
 ) -> LayerRun:
     """Build the silver tables from the bronze in ``source`` and publish those that pass to ``target``."""
     read, formats = partial(read_bronze, source), time_formats(source.spark)

@@ -18,6 +18,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jconf.autoBroadcastJoinThreshold()
 
 
+def bytes_per_scan_task(spark: SparkSession) -> range:
+    """From the fewest bytes of files that the session thinks worth a task to the most that it gives one."""
+    return range(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` are computed from."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -182,8 +182,8 @@ def test_coverage_has_subtotals_at_every_depth(check):
 def test_the_lag_runs_to_the_first_payment_and_is_never_negative(check):
     paid = [("a", "2023-12-01"), ("b", "2024-01-03T23:00:00"), ("b", "2024-06-01"), ("c", "2024-01-31")]
     postings = [posting(day, None, day, id, "PAYMENT", payments="1") for id, day in paid]
-    claims = [claim(id, "2024-01-01") for id in "abcd"]
-    check(analytics.payment_lag_by_payer, [("z", 4, 3, 2, 30)], encounters=SWITCHES, claims=claims, claims_transactions=postings)
+    tables = {"claims": [claim(id, "2024-01-01") for id in "abcd"], "claims_transactions": postings}
+    check(analytics.payment_lag_by_payer, [("z", 4, 3, 2, 30)], encounters=SWITCHES, **tables)
 
 
 def test_a_gap_month_counts_as_nothing_and_the_thirteenth_drops_out(check):

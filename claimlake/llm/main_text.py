@@ -4,8 +4,8 @@ Within a page, article text shares a few root-to-leaf tag paths and is long and
 the page's furniture is short, bare or linked (Wu et al., "Web News Extraction via Path Ratios",
 2013). So text length and punctuation are added up per path, smoothed over related paths so that
 headings and lists profit from the paragraphs beside them, fused into one score, and compared with
-a share of the page's best. A path is also weighted by what its tags and class names say of it,
-because a one-line article has worse ratios than the advert above it.
+a share of the page's best. A path is also weighted by what its tags and class names say of it and
+by its nearness to the headline, because a one-line article has worse ratios than the comments on it.
 """
 
 import re
@@ -40,6 +40,8 @@ _TEXT_STRUCTURE = frozenset(
 _DECAY = 0.2
 # The weight of a path outside the article, on a page that marks one.
 _OUTSIDE_ARTICLE = 0.05
+# The weight of a path far from the headline. One beside it has 1.
+_FAR_FROM_HEADLINE = 0.3
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؛؟।]")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -48,17 +50,32 @@ _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 @dataclass(eq=False, slots=True)
 class _Path:
     parent: "_Path | None" = field(repr=False)
+    tag: str = ""
     is_furniture: bool = False
     # 2 within an article, 1 elsewhere within the page's main part, else 0.
     standing: int = 0
-    conductance: float = _DECAY
+    elements: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
+    # How many paths with text it is or leads to.
+    kinds_of_text: int = 0
 
+    @property
+    def is_record(self) -> bool:
+        """Whether it repeats with several kinds of text inside, as a comment with its author does."""
+        return self.elements > 1 and self.kinds_of_text > 1 and self.tag != "section"
 
-def with_main_text(pages: DataFrame, *, threshold: float = 0.3, html_column: str = "html") -> DataFrame:
+    @property
+    def conductance(self) -> float:
+        """What smoothing leaves of a ratio that passes between this path and its parent."""
+        is_paragraph = self.elements > 1 and self.blocks > 1 and self.kinds_of_text == 1
+        is_part_of_article = self.parent.standing == 2 and self.tag != "article" and not self.is_record
+        return 1.0 if self.tag in _TEXT_STRUCTURE or is_paragraph or is_part_of_article else _DECAY
+
+
+def with_main_text(pages: DataFrame, *, threshold: float = 0.5, html_column: str = "html") -> DataFrame:
     """Add ``text``: the blocks whose paths score at least ``threshold`` times the page's best, one per line.
 
     Character references are decoded, and white space within a block, a single ``<br>`` included,
@@ -74,7 +91,7 @@ def with_main_text(pages: DataFrame, *, threshold: float = 0.3, html_column: str
     )
 
 
-def main_text(html: str, threshold: float = 0.3) -> str:
+def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     elements, blocks = read_page(html)
     path_of = _tag_paths(elements, blocks)
@@ -84,7 +101,9 @@ def main_text(html: str, threshold: float = 0.3) -> str:
         path.chars += len(block.text)
         path.link_chars += block.link_chars
         path.marks += len(_PUNCTUATION.findall(block.text))
-    scores = _scores(list(dict.fromkeys(path_of.values())))
+    headlines = (block for block in blocks if block.element.tag == "h1" and not path_of[block.element].is_furniture)
+    headline = max(headlines, key=lambda block: len(block.text), default=None)
+    scores = _scores(list(dict.fromkeys(path_of.values())), headline and path_of[headline.element])
     least = threshold * max(scores.values(), default=0)
     selected = {path for path, score in scores.items() if score > 0 and score >= least}
     return "\n".join(block.text for block in blocks if path_of[block.element] in selected)
@@ -97,43 +116,65 @@ def _words_in(names: str) -> frozenset[str]:
 
 
 def _tag_paths(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
-    """Each element's path, parents first. Elements share one if their tags and names agree all the way up."""
-    wrappers, known = _wrappers(elements, blocks), {}
+    """Each element's path, parents first. Elements share one if their tags and names agree all the way up.
+
+    An element around a headline is told apart from its siblings even if nothing else names it.
+    """
+    around_headline = _around(elements, "h1")
+    wrappers, known = _wrappers(elements, blocks, around_headline), {}
     path_of = {elements[0]: _Path(None)}
     for element in elements[1:]:
         parent, tag, words = path_of[element.parent], element.tag, _words_in(element.names)
         if tag == "h1" and parent.standing == 2 and "header" in (element.parent.tag, *_words_in(element.parent.names)):
             parent = parent.parent
         is_marked = (tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS)) and element not in wrappers
-        if (step := (parent, tag, words, is_marked)) not in known:
+        if (step := (parent, tag, words, is_marked, element in around_headline)) not in known:
             standing = max(parent.standing, 2 if tag == "article" else int(tag == "main"))
-            conducts = tag in _TEXT_STRUCTURE or parent.standing == 2 and tag != "article"
-            known[step] = _Path(parent, parent.is_furniture or is_marked, standing, 1.0 if conducts else _DECAY)
+            known[step] = _Path(parent, tag, parent.is_furniture or is_marked, standing)
         path_of[element] = known[step]
+        known[step].elements += 1
     return path_of
 
 
-def _wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
+def _around(elements: list[Element], *tags: str) -> set[Element]:
+    """The elements that have one of the tags, or hold one that does."""
+    found = set()
+    for element in reversed(elements[1:]):
+        if element.tag in tags or element in found:
+            found |= {element, element.parent}
+    return found
+
+
+def _wrappers(elements: list[Element], blocks: list[Block], around_headline: set[Element]) -> set[Element]:
     """Elements around the main part, or around a headline and most of the text. Their names mean nothing."""
-    chars, around_main, around_headline = dict.fromkeys(elements, 0), set(), set()
+    chars = dict.fromkeys(elements, 0)
     for block in blocks:
         chars[block.element] += 0 if block.element.tag == "h1" else len(block.text) - block.link_chars
     for element in reversed(elements[1:]):
         chars[element.parent] += chars[element]
-        if element.tag in ("html", "body", "main") or element in around_main:
-            around_main |= {element, element.parent}
-        if element.tag == "h1" or element in around_headline:
-            around_headline.add(element.parent)
-    large = {element for element in around_headline if 2 * chars[element] > chars[elements[0]]}
-    return around_main | {element for element in large if element.tag in ("article", "div", "form", "section")}
+    containers = (element for element in around_headline if element.tag in ("article", "div", "form", "section"))
+    large = {element for element in containers if 2 * chars[element] > chars[elements[0]]}
+    return large | _around(elements, "html", "body", "main")
 
 
-def _scores(paths: list[_Path]) -> dict[_Path, float]:
+def _scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
     """The fused score of every path that has text and is not furniture."""
     with_text = [path for path in paths if path.chars > path.link_chars and not path.is_furniture]
+    for path in reversed(paths[1:]):
+        path.kinds_of_text += path.blocks > 0
+        path.parent.kinds_of_text += path.kinds_of_text
+    records = {paths[0]: 1}
+    for path in paths[1:]:
+        records[path] = path.elements if path.is_record else records[path.parent]
+    nearness = _smoothed(paths, {headline: 1.0} if headline else {})
     best_standing = max((path.standing for path in with_text), default=0)
-    # Dividing by the root of the number of blocks rewards both much text and much text per block.
-    weights = {path: _OUTSIDE_ARTICLE ** (best_standing - path.standing) / sqrt(path.blocks) for path in with_text}
+
+    def weight(path: _Path) -> float:
+        prior = _OUTSIDE_ARTICLE ** (best_standing - path.standing) * max(sqrt(nearness[path]), _FAR_FROM_HEADLINE)
+        # Dividing by roots rewards much text in all, but also much text per block and per record.
+        return prior / sqrt(path.blocks * records[path])
+
+    weights = {path: weight(path) for path in with_text}
     lengths = _smoothed(paths, {path: (path.chars - path.link_chars) * weights[path] for path in with_text})
     marks = _smoothed(paths, {path: (path.marks + 1) * weights[path] for path in with_text})
     return {path: sqrt(lengths[path] * marks[path]) * (1 - path.link_chars / path.chars) for path in with_text}

@@ -26,6 +26,12 @@ LAYOUTS = {
     f'<div class="ad-slot">{prose(6, 30)}</div><form><p>{prose(7, 30)}</form></div><div id="comments">{COMMENTS}</div>',
     "anonymous": f'<div class="x1">{LINKS}</div><div class="k">{prose(4, 12)}</div><div class="q"><div class="z">{BODY}'
     f'</div><div class="w"><h3>More</h3><p>{prose(5, 15)}</p>{LINKS}</div></div><div class="f"><p>{prose(6, 14)}</div>',
+    "unnamed_comments": f'<div class="k"><p>{prose(4, 45)}</div><div class="q"><div class="z">{BODY}</div>'
+    f'<div class="w"><h3>Six replies</h3>{COMMENTS}</div></div><div class="f"><p>{prose(6, 40)}<p>{prose(7, 30)}</div>',
+    "comments_in_article": f"<article>{BODY}<div>{COMMENTS}</div></article>",
+    "only_divs": f'<div class="k">{prose(4, 30)}</div><div class="z"><h1>{ARTICLE[0]}</h1>'
+    f'<div>{"</div><div>".join(ARTICLE[1:])}</div></div><div class="w">{COMMENTS}</div>',
+    "bare_divs": f"<div>{LINKS}</div><div>{prose(4, 20)}</div><div>{BODY}</div><div>{prose(5, 20)}</div>",
     "table": f'<table><tr><td>{LINKS}<td class="c"><div>{BODY}</div><tr><td class="f">{prose(4, 10)}</table>',
     "one_form": f'<form id="page"><div class="menu">{LINKS}</div>'
     f'<div class="layout-sidebar"><div>{BODY}</div></div></form>',

@@ -2,8 +2,13 @@
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
 of the corpus tables. All but the last return the columns they were given.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
+import logging
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ from claimlake.llm.quality import fit_quality_model, with_quality
 from claimlake.llm.queries import GOOD_QUALITY, read_table, sequence_layout
 from claimlake.llm.simhash import near_duplicates
 from claimlake.runtime.scratch import materialize
+from claimlake.runtime.session import build_session
+
+log = logging.getLogger(__name__)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -29,17 +37,24 @@ def _unwrapped(wrapped: DataFrame, docs: DataFrame) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in ``lang``, and drop the documents that are not clearly in one of them.
 
-    Texts that are null or have no letter go. So do all, if no document has a language.
+    Texts that are null or have no letter go. If there is no language to learn, nothing is dropped.
     """
-    return _unwrapped(with_language(_wrapped(docs), fit_language_model(docs)).where("accepted"), docs)
+    model = fit_language_model(docs)
+    if not model.languages:
+        log.warning("No document has a language to learn from, so all are kept")
+        return docs
+    return _unwrapped(with_language(_wrapped(docs), model).where("accepted"), docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled neighbours are not mostly good.
 
-    Null and empty texts go. So do all, if no document has a label.
+    Null and empty texts go. If no document is labelled good, nothing is dropped.
     """
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    if not model.labels.any():
+        log.warning("No document is labelled good, so all are kept")
+        return docs
     return _unwrapped(with_quality(_wrapped(docs), model).where(F.col("score") >= GOOD_QUALITY), docs)
 
 
@@ -79,3 +94,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the places of the pieces")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)

@@ -92,8 +92,9 @@ def plan_of(frame: DataFrame) -> str:
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            if table.stem in statement:
+                connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return connection.sql(statement).to_arrow_table()
 
 

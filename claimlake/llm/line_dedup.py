@@ -1,11 +1,14 @@
 """Removing lines that repeat across a corpus, exactly or nearly, and keeping the first of each kind.
 
-1. Every line gets MinHash bands. Only 8-byte keys and line hashes are shuffled, and only the
-   buckets that hold different lines are kept.
-2. Each member of a bucket is verified against the bucket's least member by exact Jaccard
-   similarity, and union-find joins those that pass. This settles most buckets in linear work.
+1. Every line is filed under its MinHash bands. Only keys and hashes are shuffled, and only the
+   lines that share a bucket, or occur twice, are looked at again.
+2. Each member of a bucket is verified against the bucket's leader by exact Jaccard similarity,
+   and union-find joins those that pass. This settles most buckets in linear work.
 3. In the other buckets, all members that are still unconnected are verified against the rest.
 4. Of all occurrences of a component's lines, the first stays.
+
+Both sides of each join come straight from a shuffle, so adaptive execution splits the rows of a
+very common line over many tasks.
 """
 
 from collections.abc import Iterator
@@ -18,21 +21,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
-from claimlake.llm.arrays import list_column, mix64, run_offsets, run_starts
+from claimlake.llm.arrays import run_offsets
+from claimlake.llm.buckets import Entries, shared_buckets
 from claimlake.llm.linking import LINK_SCHEMA, Links, complete_components, components, link_tiles
 from claimlake.llm.minhash import LineSimilarity
-from claimlake.llm.tasks import Batches, gathered, map_batches, slices, text_of
-from claimlake.operators.skew import lookup
+from claimlake.llm.tasks import Batches, map_batches, slices
 from claimlake.runtime.files import unique_name
 from claimlake.runtime.scratch import freeing_shuffles, materialize
-from claimlake.runtime.sizes import shuffle_partitions
-
-# How many band entries a task sorts at a time, on either side of the shuffle. Each takes 16 bytes.
-_ENTRIES_AT_A_TIME = 1 << 20
-
-_MARGIN = " \t\v\f\r"
 
-# ``hash`` alone finds a line's text; with ``check`` it is the line's 128-bit identity.
+# ``hash`` alone finds a line's text; with ``check`` it is the line's identity, of 127 bits.
 _IDENTITY = ["hash", "check"]
 
 
@@ -46,117 +43,84 @@ def without_repeated_lines(
 ) -> DataFrame:
     """Keep one line of each group of alike lines: the earliest in the document with the least id.
 
-    Returns every row with its text shortened, ``n_lines`` (before) and ``removed_lines`` (their
-    numbers, from 0). Lines end at LF and are compared without white space at their ends. Blank
-    lines always stay, and a text that loses no line is returned as it was, null or not.
+    Returns every row with its text shortened and ``removed_lines``, their numbers from 0. Lines end
+    at LF and are compared without a final CR and without spaces at their ends. Blank lines always
+    stay, and a text that loses no line is returned as it was, null or not.
 
     Long texts and lines are compared whole. A null id comes after all others. Rows that repeat
-    both id and text are one document and get the same result. Columns with the results' names are
+    both id and text are one document and get the same result. A column named ``removed_lines`` is
     replaced, and no rows give no rows. ``block_size`` bounds a task's memory and changes no result.
     """
-    lines = _lines(documents, id_column, text_column)
+    document, text = F.col(quoted(id_column)), F.col(quoted(text_column)).cast("string")
+    lines = _lines(documents, document, text)
     with freeing_shuffles(documents.sparkSession):
-        occurrences = materialize(lines.drop("line"))
-        members = materialize(_bucket_members(lines, occurrences.count(), similarity))
-        candidates = _candidates(lines, members)
-        alike = _alike_lines(members, candidates, similarity, block_size)
-        removals = _removals(occurrences, materialize(candidates.join(alike, "node").select(*_IDENTITY, "component")))
-    return _shortened(documents, removals, id_column, text_column)
+        filed = lines.select("line", "hash", F.xxhash64("place").alias("occurrence"))
+        members = materialize(shared_buckets(filed, partial(_entries, similarity=similarity)))
+        suspects = _suspects(lines, members)
+        texts = suspects.dropna(subset="line").select(*_IDENTITY, "line").distinct()
+        candidates = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+        alike = _alike_lines(members.where(_is_band()), candidates, similarity, block_size)
+        removals = _removals(suspects, candidates.join(alike, "node").select(*_IDENTITY, "component"))
 
-
-def _split(text_column: str) -> Column:
-    return F.split(text_of(text_column), "\n")
+    name = unique_name("removal")
+    removal = F.col(name)
+    same = document.eqNullSafe(removal["id"]) & (F.xxhash64(text) == removal["version"])
+    joined = documents.join(removals.select(F.struct("*").alias(name)).hint("shuffle_hash"), same, "left")
+    rest = F.when(removal.isNull(), text).otherwise(_without_lines(text, removal["numbers"]))
+    results = {text_column: rest, "removed_lines": F.coalesce(removal["numbers"], F.array())}
+    return joined.withColumns(results).drop(name)
 
 
-def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _lines(documents: DataFrame, document: Column, text: Column) -> DataFrame:
     """Each ``line`` that is not blank, its identity and its ``place``, which orders all lines."""
-    texts = documents.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
-    versions = texts.select("id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
-    numbered = versions.select("id", "version", F.posexplode_outer("lines").alias("number", "line"))
-    trimmed = numbered.withColumn("line", F.btrim("line", F.lit(_MARGIN))).where("line <> ''")
-    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "version", "number").alias("place")
-    return trimmed.select("line", F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(1), "line").alias("check"), place)
-
-
-def _bucket_members(lines: DataFrame, line_count: int, similarity: LineSimilarity) -> DataFrame:
-    """``bucket``, ``hash`` and ``leader`` for the lines that share a band with a different line.
-
-    Entries travel as arrays, one per shard of the key space, which costs a small part of what a
-    row for each would. The number of shards grows with the corpus, so their size does not.
-    """
-    shards = max(8 * shuffle_partitions(lines.sparkSession), line_count * similarity.bands // _ENTRIES_AT_A_TIME)
-
-    def entries(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            for part in slices([batch["line"]]):
-                keys = similarity.band_keys(batch["line"][part].to_numpy(zero_copy_only=False))
-                yield keys.ravel(), np.repeat(batch["hash"][part].to_numpy(), similarity.bands)
-
-    def send(batches: Batches) -> Iterator[tuple]:
-        return (_by_shard(*some, shards) for some in gathered(entries(batches), _ENTRIES_AT_A_TIME))
-
-    sent = map_batches(lines.select("hash", "line"), send, "shard long, buckets array<long>, hashes array<long>")
-    return sent.groupBy("shard").applyInArrow(_shared_buckets, "bucket long, hash long, leader long")
-
-
-def _find_shared(buckets: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Which entries have a bucket to themselves; and the distinct other ones, with their buckets' least hashes."""
-    order = np.argsort(buckets)
-    starts = run_starts(buckets[order])
-    is_alone = starts & np.roll(starts, -1)
-    rest = order[~is_alone]
-    rest = rest[np.lexsort((hashes[rest], buckets[rest]))]
-    rest = rest[run_starts(buckets[rest], hashes[rest])]
-    runs = run_offsets(buckets[rest])
-    return order[is_alone], buckets[rest], hashes[rest], np.repeat(hashes[rest[runs[:-1]]], np.diff(runs))
-
-
-def _by_shard(buckets: np.ndarray, hashes: np.ndarray, shards: int) -> tuple:
-    """Deal entries out to shards. Of a bucket's lines here, only the least goes to the bucket's own shard.
-
-    The others go, with a copy of it, to a shard that depends on that line. So however large a
-    bucket is, its shard gets one entry from each call.
-    """
-    alone, shared, members, leaders = _find_shared(buckets, hashes)
-    leads = members == leaders
-    in_company = ~(leads & np.roll(leads, -1))
-    routes = np.concatenate([buckets[alone], shared[leads], (shared ^ leaders)[in_company]])
-    buckets = np.concatenate([buckets[alone], shared[leads], shared[in_company]])
-    hashes = np.concatenate([hashes[alone], members[leads], members[in_company]])
-    targets = (mix64(routes.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(targets, kind="stable")
-    runs = run_offsets(targets[order])
-    return targets[order[runs[:-1]]].astype(np.int64), list_column(buckets[order], runs), list_column(hashes[order], runs)
+    versions = documents.select(document.alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
+    numbered = versions.select("id", "version", F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    bare = F.expr(r"trim(if(endswith(line, '\r'), left(line, length(line) - 1), line))")
+    return numbered.withColumn("line", bare).where("line <> ''").select(
+        "line",
+        F.xxhash64("line").bitwiseOR(1).alias("hash"),
+        F.xxhash64(F.lit(1), "line").alias("check"),
+        F.struct(F.col("id").isNull().alias("unnamed"), "id", "version", "number").alias("place"),
+    )
+
+
+def _entries(batches: Batches, similarity: LineSimilarity) -> Iterator[Entries]:
+    """Each occurrence under its line's hash, which is odd, and each hash under its bands' keys, made even."""
+    for batch in batches:
+        yield batch["hash"].to_numpy(), batch["occurrence"].to_numpy()
+        hashes, firsts = np.unique(batch["hash"].to_numpy(), return_index=True)
+        lines = batch["line"].take(firsts)
+        for part in slices([lines]):
+            keys = similarity.band_keys(lines[part].to_numpy(zero_copy_only=False))
+            yield keys.ravel() & ~1, np.repeat(hashes[part], similarity.bands)
 
 
-def _shared_buckets(shard: pa.Table) -> pa.Table:
-    entries = (shard[name].combine_chunks().flatten().to_numpy() for name in ("buckets", "hashes"))
-    _, buckets, hashes, leaders = _find_shared(*entries)
-    leads = hashes == leaders
-    return pa.table({"bucket": buckets, "hash": hashes, "leader": leaders}).filter(~(leads & np.roll(leads, -1)))
+def _is_band() -> Column:
+    return F.col("bucket").bitwiseAND(1) == 0
 
 
-def _candidates(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct lines that are in a bucket, each numbered as a ``node``."""
-    wanted = materialize(members.select("hash").distinct())
-    texts = lines.select(*_IDENTITY, "line").join(wanted, "hash", "left_semi").distinct()
-    return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+def _suspects(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """The occurrences of the lines that are repeated or share a band; with the ``line`` only in the second case."""
+    named = members.groupBy(F.when(_is_band(), F.col("member")).otherwise(F.col("bucket")).alias("hash"))
+    wanted = materialize(named.agg(F.bool_or(_is_band()).alias("shares_band")))
+    found = lines.join(wanted.hint("shuffle_hash"), "hash")
+    return materialize(found.select(*_IDENTITY, "place", F.when(F.col("shares_band"), F.col("line")).alias("line")))
 
 
 def _alike_lines(members: DataFrame, candidates: DataFrame, similarity: LineSimilarity, block_size: int) -> DataFrame:
     """The ``component`` of every ``node`` that is alike to another in one of its buckets."""
-    leaders = candidates.selectExpr("hash AS leader", "node AS neighbour", "line AS other")
-    pairs = members.where("hash <> leader").select("hash", "leader").distinct()
-    texts = pairs.join(leaders, "leader").join(candidates, "hash").select("node", "neighbour", "line", "other")
-    known = components(map_batches(texts, partial(_alike_pairs, similarity=similarity), LINK_SCHEMA))
+    texts = candidates.select("hash", "node", "line")
+    pairs = members.where("member <> leader").select(F.col("member").alias("hash"), "leader").distinct()
+    compared = pairs.join(texts.toDF("leader", "neighbour", "other"), "leader").join(texts, "hash")
+    verify = partial(_alike_pairs, similarity=similarity)
+    known = components(map_batches(compared.select("node", "neighbour", "line", "other"), verify, LINK_SCHEMA))
 
     def link(tiles: DataFrame) -> DataFrame:
-        with_texts = tiles.join(candidates, "node").select("tile", "node", "component", "line")
+        with_texts = tiles.join(texts, "node").select("tile", "node", "line")
         return link_tiles(with_texts, partial(_alike_in_tiles, similarity=similarity))
 
-    over_two = materialize(members.groupBy("bucket").count().where("count > 2").select("bucket"))
-    crowded = lookup(members, over_two, "bucket", "left_semi").join(candidates, "hash").select("bucket", "node")
-    return complete_components(crowded, known, link, block_size)
+    crowded = members.where("NOT is_pair").select("bucket", F.col("member").alias("hash"))
+    return complete_components(crowded.join(texts, "hash").select("bucket", "node"), known, link, block_size)
 
 
 def _alike_pairs(batches: Batches, similarity: LineSimilarity) -> Iterator[Links]:
@@ -174,29 +138,19 @@ def _alike_in_tiles(rows: pa.RecordBatch, similarity: LineSimilarity) -> Links:
     return nodes[ends[:, 0]], nodes[ends[:, 1]]
 
 
-def _removals(occurrences: DataFrame, alike: DataFrame) -> DataFrame:
+def _removals(suspects: DataFrame, alike: DataFrame) -> DataFrame:
     """For each document that loses lines, its ``id``, its ``version`` and their ``numbers``."""
     group = [F.coalesce("component", name).alias(name) for name in _IDENTITY]
-    grouped = materialize(lookup(occurrences, alike, _IDENTITY).select(*group, "place"))
-    groups = grouped.groupBy(*_IDENTITY).agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    repeated = lookup(grouped, materialize(groups.where("size > 1").drop("size")), _IDENTITY, "inner")
-    later = repeated.where(F.col("place") != F.col("first")).select("place.*")
+    grouped = materialize(suspects.join(alike, _IDENTITY, "left").select(*group, "place"))
+    firsts = materialize(grouped.groupBy(*_IDENTITY).agg(F.min("place").alias("first")))
+    later = grouped.join(firsts, _IDENTITY).where(F.col("place") != F.col("first")).select("place.*")
     return materialize(later.groupBy("id", "version").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
-def _shortened(documents: DataFrame, removals: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    name = unique_name("removal")
-    removal, text = F.col(name), F.col(quoted(text_column))
-    same = F.col(quoted(id_column)).eqNullSafe(removal["id"]) & (F.xxhash64(text_of(text_column)) == removal["version"])
-    joined = documents.join(removals.select(F.struct("*").alias(name)), same, "left")
-
-    def outcome(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["numbers"])
-        rest = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
-        removed = F.coalesce(removal["numbers"], F.array())
-        return F.struct(F.coalesce(rest, text).alias("text"), F.size(lines).alias("size"), removed.alias("removed"))
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.concat_ws("\n", F.transform(staying, lambda number: lines[number]))
 
     # Going through a one-element array splits the text once, however often its lines are used.
-    decided = joined.withColumn(name, F.transform(F.array(_split(text_column)), outcome)[0])
-    results = {text_column: removal["text"], "n_lines": removal["size"], "removed_lines": removal["removed"]}
-    return decided.withColumns(results).drop(name)
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]

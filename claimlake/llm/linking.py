@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from claimlake.llm.tasks import Batches, gathered, map_batches
 from claimlake.operators.graph import connected_components
-from claimlake.operators.skew import lookup
 from claimlake.runtime.scratch import materialize
 
 LINK_SCHEMA = "node long, neighbour long"
@@ -43,13 +42,15 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     rounds of joins, which are needed only where a component crosses tasks.
     """
     stored = materialize(links)
-    shares = stored.coalesce(stored.count() // links_per_task + 1)
+    count = stored.count()
 
     def forests(batches: Batches) -> Iterator[Links]:
-        parts = ([column.to_numpy() for column in batch.columns] for batch in batches)
-        return (unite(*ends) for ends in gathered(parts, links_per_task))
+        for ends in gathered(([column.to_numpy() for column in batch.columns] for batch in batches), links_per_task):
+            nodes, roots = unite(*ends)
+            yield from ((nodes, roots), (np.unique(roots),) * 2)
 
-    return materialize(connected_components(map_batches(shares, forests, LINK_SCHEMA)))
+    trees = map_batches(stored.coalesce(count // links_per_task + 1), forests, LINK_SCHEMA)
+    return materialize(trees.toDF("node", "component") if count < links_per_task else connected_components(trees))
 
 
 def link_tiles(members: DataFrame, compare: Callable[[pa.RecordBatch], Links]) -> DataFrame:
@@ -86,7 +87,8 @@ def complete_components(
     is_loose, loose, large = F.col("component") != F.col("largest"), F.col("loose_blocks"), F.col("large_blocks")
     own = F.when(is_loose, F.pmod(F.xxhash64("node"), loose)).otherwise(loose + F.pmod(F.xxhash64("node"), large))
     others = F.array_remove(F.sequence(F.lit(0), F.when(is_loose, loose + large).otherwise(loose) - 1), own)
-    meetings = lookup(labelled, unsettled, "bucket", "inner").withColumn("other", F.explode(others))
+    # Both sides are stored, so adaptive execution splits a large bucket in this join.
+    meetings = labelled.join(unsettled, "bucket").withColumn("other", F.explode(others))
     tile = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
     return components(link(meetings.select(tile.alias("tile"), *labelled.columns)).union(known))
 

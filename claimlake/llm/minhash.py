@@ -6,13 +6,15 @@ from functools import cache
 
 import numpy as np
 
-from claimlake.llm.arrays import code_points, mix64, run_offsets, run_starts, window_hashes
+from claimlake.llm.arrays import code_points, mix64, owners_of, run_starts, window_hashes
 
 _EMPTY = np.iinfo(np.uint32).max
 
 # The most cells of a line-by-shingle matrix that are held at once.
 _MATRIX_CELLS = 1 << 22
 
+_BITMAP_BITS = 11
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -64,54 +66,73 @@ class LineSimilarity:
 
     def alike_pairs(self, lines: Sequence[str], others: Sequence[str]) -> np.ndarray:
         """Whether each line is alike to the one at the same place in ``others``."""
-        shingles, owners = self._shingles([*lines, *others])
-        pairs, sides = owners % len(lines), owners // len(lines)
-        bits = len(lines).bit_length()
-        keys = np.sort((shingles << bits | pairs) << 1 | sides)
-        keys = keys[run_starts(keys)] >> 1
-        pairs, is_first = keys & ((1 << bits) - 1), run_starts(keys)
-        either, both = (np.bincount(pairs[chosen], minlength=len(lines)) for chosen in (is_first, ~is_first))
-        return both / either >= self.threshold
+        pairs = np.array([lines, others], dtype=object).T
+        alike = self._may_be_alike(pairs.ravel())
+        if alike.any():
+            shingles, offsets, bits = self._shingles(pairs[alike].ravel())
+            sides = np.arange(len(offsets) - 1)
+            keys = np.sort(shingles << 1 | np.repeat(sides >> 1 << bits + 1 | sides & 1, np.diff(offsets)))
+            # Sorted by pair, shingle and side, neighbours differ in the last bit alone where both sides have a shingle.
+            changes = np.append(2, keys[1:] ^ keys[:-1])
+            either, both = (np.add.reduceat(it, offsets[:-1:2], dtype=np.int32) for it in (changes > 1, changes == 1))
+            alike[alike] = both / either >= self.threshold
+        return alike
 
     def alike_matrix(self, lines: Sequence[str]) -> np.ndarray:
         """Whether each line is alike to each later one."""
-        shingles, owners = self._shingles(lines)
+        shingles, offsets, _ = self._shingles(lines)
         bits = len(lines).bit_length()
-        keys = np.sort(shingles << bits | owners)
+        keys = np.sort(shingles << bits | owners_of(offsets))
         keys = keys[run_starts(keys)]
-        shingles, owners = keys >> bits, keys & ((1 << bits) - 1)
+        owners, is_new = keys & (1 << bits) - 1, run_starts(keys >> bits)
         sizes = np.bincount(owners, minlength=len(lines))
 
-        holder_counts = np.diff(run_offsets(shingles))
-        is_shared = np.repeat(holder_counts > 1, holder_counts)
-        owners, columns = owners[is_shared], np.cumsum(run_starts(shingles[is_shared])) - 1
+        is_shared = ~(is_new & np.append(is_new[1:], True))
+        owners, columns = owners[is_shared], np.cumsum(is_new[is_shared]) - 1
         both, width = np.zeros((len(lines), len(lines))), _MATRIX_CELLS // len(lines) + 1
-        for first in range(0, np.count_nonzero(holder_counts > 1), width):
+        for first in range(0, columns.max(initial=-1) + 1, width):
             part = slice(*np.searchsorted(columns, [first, first + width]))
             holds = np.zeros((len(lines), columns[part][-1] - first + 1), dtype=np.float32)
             holds[owners[part], columns[part] - first] = 1
             both += holds @ holds.T
         return np.triu(both / (sizes[:, None] + sizes - both) >= self.threshold, 1)
 
+    def _may_be_alike(self, lines: Sequence[str]) -> np.ndarray:
+        """Rule out pairs of consecutive lines by bitmaps of their hashed shingles, which needs no sorting.
+
+        Two sets differ in at least as many shingles as their bitmaps do in bits, so no alike pair is ruled out.
+        """
+        codes, offsets, overhang = self._characters(lines)
+        cells = np.repeat(np.arange(len(lines)) << _BITMAP_BITS, np.diff(offsets))
+        cells += window_hashes(codes, self.shingle_chars) >> (32 - _BITMAP_BITS)
+        cells[overhang] = cells[offsets[:-1, None]]
+        bitmaps = np.zeros((len(lines), 1 << _BITMAP_BITS), dtype=bool)
+        bitmaps.ravel()[cells] = True
+        differing = np.bitwise_count((bitmaps[::2] ^ bitmaps[1::2]).view(np.uint64)).sum(axis=1)
+        return differing * (1 + self.threshold) <= (1 - self.threshold) * np.diff(offsets[::2]) + 1e-9
+
     def _characters(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lines' code points and offsets, and the positions too near a line's end to start a shingle."""
         codes, offsets = code_points([line.ljust(self.shingle_chars, "\n") for line in lines])
-        return codes, offsets, (offsets[1:, None] - np.arange(1, self.shingle_chars)).ravel()
+        return codes, offsets, offsets[1:, None] - np.arange(1, self.shingle_chars)
 
-    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A number for each shingle, equal only for equal ones, and its line. Room is left to append the line."""
+    def _shingles(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, int]:
+        """A number for each shingle, equal only for equal ones; the lines' offsets; and the numbers' width in bits.
+
+        Room is left to append a line's number. Positions near a line's end repeat its first shingle.
+        """
         codes, offsets, overhang = self._characters(lines)
-        ranks = np.cumsum(np.bincount(codes) > 0) - 1
-        letters, alphabet = ranks[codes], int(ranks[-1]) + 1
-        shingles, span = letters.copy(), alphabet
+        shingles, letter_bits = codes.astype(np.int64), int(codes.max()).bit_length()
+        bits = letter_bits
         for shift in range(1, self.shingle_chars):
-            if (span * alphabet).bit_length() + len(lines).bit_length() > 62:
+            if bits + letter_bits + len(lines).bit_length() > 63:
                 distinct, shingles = np.unique(shingles, return_inverse=True)
-                span = len(distinct)
-            shingles *= alphabet
-            shingles[:-shift] += letters[shift:]
-            span *= alphabet
-        return np.delete(shingles, overhang), np.repeat(np.arange(len(lines)), np.diff(offsets) - self.shingle_chars + 1)
+                bits = len(distinct).bit_length()
+            shingles <<= letter_bits
+            shingles[:-shift] |= codes[shift:]
+            bits += letter_bits
+        shingles[overhang] = shingles[offsets[:-1, None]]
+        return shingles, offsets, bits
 
 
 @cache

@@ -84,7 +84,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat an earlier one, exactly or nearly, and which those were."""
     shortened = without_repeated_lines(read_table(spark, folder, "documents"))
-    return shortened.select("doc_id", "text", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines")
+    return shortened.select("doc_id", "text", F.size("removed_lines").alias("n_removed"), "removed_lines")
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from claimlake.llm import line_dedup, minhash, queries
+from claimlake.llm import buckets, minhash, queries
 from claimlake.llm.line_dedup import without_repeated_lines
 from claimlake.llm.minhash import LineSimilarity
 from tests.llm.corpus import ODD_ROWS, documents_of, edited, groups_by_hand, prose, stored_rows
@@ -25,11 +25,14 @@ def jaccard(one, other):
 
 def removed_by_hand(rows, are_candidates=lambda a, b: True):
     """The places ``(id, number)`` of the lines that comparing all pairs removes, for rows in order of their ids."""
-    places = [(key, at, line.strip(" \t\v\f\r")) for key, text in rows for at, line in enumerate((text or "").split("\n"))]
+    written = [(key, at, line) for key, text in rows for at, line in enumerate((text or "").split("\n"))]
+    places = [(key, at, line.removesuffix("\r").strip(" ")) for key, at, line in written]
     lines = list(dict.fromkeys(line for *_, line in places if line))
     sets = [shingles(line) for line in lines]
     close = ((a, b) for a, b in combinations(range(len(lines)), 2) if jaccard(sets[a], sets[b]) >= 0.8)
-    group_of = dict(zip(lines, groups_by_hand(len(lines), ((a, b) for a, b in close if are_candidates(lines[a], lines[b])))))
+    group_of = dict(
+        zip(lines, groups_by_hand(len(lines), ((a, b) for a, b in close if are_candidates(lines[a], lines[b]))))
+    )
     firsts = {}
     return {(key, at) for key, at, line in places if line and firsts.setdefault(group_of[line], (key, at)) != (key, at)}
 
@@ -47,13 +50,15 @@ def test_the_first_of_each_group_of_alike_lines_stays(spark):
         (3, notice),
         (4, None),
     ]
-    result = without_repeated_lines(documents_of(spark, rows).withColumns({"n_lines": F.lit("x"), "id": F.lit("mine")}))
-    assert {key: rest for key, *rest in rows_of(result, "doc_id", "text", "n_lines", "removed_lines", "id")} == {
-        1: [f"First body.\n{notice}.\nShort\n", 5, [3], "mine"],
-        2: ["\nSecond body.", 4, [0, 3], "mine"],
-        3: ["", 1, [0], "mine"],
-        4: [None, 1, [], "mine"],
-        None: ["Unnamed body.", 2, [0], "mine"],
+    result = without_repeated_lines(
+        documents_of(spark, rows).withColumns({"removed_lines": F.lit("x"), "id": F.lit("mine")})
+    )
+    assert {key: rest for key, *rest in rows_of(result, "doc_id", "text", "removed_lines", "id")} == {
+        1: [f"First body.\n{notice}.\nShort\n", [3], "mine"],
+        2: ["\nSecond body.", [0, 3], "mine"],
+        3: ["", [0], "mine"],
+        4: [None, [], "mine"],
+        None: ["Unnamed body.", [0], "mine"],
     }
 
 
@@ -112,14 +117,17 @@ def test_bands_find_pairs_near_the_threshold_in_short_and_long_lines(words):
     close = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.9]
     left, right = (LineSimilarity().band_keys(side) for side in zip(*close))
     assert len(close) > 1_000 and (left == right).any(axis=1).mean() > 0.995
-    assert (left[1:] == left[:-1]).any(axis=1).mean() < 0.05
+    unrelated = [
+        LineSimilarity().recall(jaccard(shingles(one), shingles(other))) for (one, _), (other, _) in pairwise(close)
+    ]
+    assert (left[1:] == left[:-1]).any(axis=1).mean() == pytest.approx(np.mean(unrelated), rel=0.5, abs=0.002)
 
 
-def test_a_bucket_sends_one_entry_to_its_own_shard_however_many_lines_it_has():
+def test_a_bucket_sends_three_entries_to_its_own_shard_however_many_lines_it_has():
     def shard_sizes(hashes):
-        shards, _, members = line_dedup._by_shard(np.full(len(hashes), 77), np.array(hashes), 1_000)
-        return dict(zip(shards.tolist(), members.value_lengths().to_pylist()))
+        shards, packed = buckets._by_shard(np.full(len(hashes), 77), np.array(hashes), 1_000)
+        return {shard: len(entries) // 16 for shard, entries in zip(shards.tolist(), packed)}
 
     (home,) = shard_sizes([5])
     first, second = shard_sizes(range(10, 500)), shard_sizes(range(600, 900))
-    assert first[home] == second[home] == 1 and set(first) & set(second) == {home}
+    assert first[home] == second[home] == 3 and set(first) & set(second) == {home}

@@ -27,7 +27,7 @@ def planted(tmp_path_factory):
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, planted):
-    clashing = {name: F.lit("mine") for name in ("score", "accepted", "kept", "n_lines", "others", "a.b")}
+    clashing = {name: F.lit("mine") for name in ("score", "accepted", "kept", "removed_lines", "others", "a.b")}
     docs, removed = read_table(spark, planted, "documents").withColumns(clashing), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = materialize(stage(spark, docs, planted))
@@ -39,7 +39,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_every_column(spark, planted)
         "line_dedup": {203},
         "simhash_near_dedup": {204},
     }
-    assert rows_of(docs.where("doc_id = 202")) == [(202, prose(202, 80), "ka", None, len(prose(202, 80)), *["mine"] * 6)]
+    assert rows_of(docs.where("doc_id = 202")) == [
+        (202, prose(202, 80), "ka", None, len(prose(202, 80)), *["mine"] * 6)
+    ]
 
 
 def test_the_sample_is_packed_without_its_junk(spark, sample):
@@ -56,5 +58,10 @@ def test_every_stage_takes_odd_rows(spark, tmp_path, stage):
     assert {(100,), (101,), (102,), (None,)} <= set(rows_of(kept, "doc_id"))
 
 
+def test_filters_with_nothing_to_learn_from_drop_nothing(spark, odd_corpus):
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        assert stage(spark, read_table(spark, odd_corpus, "documents"), odd_corpus).count() == len(ODD_ROWS)
+
+
 def test_no_documents_give_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []

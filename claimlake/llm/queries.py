@@ -14,6 +14,7 @@ from claimlake.llm.simhash import near_duplicates
 from claimlake.llm.token_counts import with_token_counts
 from claimlake.llm.token_pieces import token_pieces
 from claimlake.llm.vocabularies import tokenizer_file
+from claimlake.runtime.sizes import bytes_per_scan_task, input_bytes
 
 SEQUENCE_TOKENS = 2_048
 END_ID = 0
@@ -35,8 +36,10 @@ SELECT * FROM exact_duplicate_groups"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the corpus tables. The operators are bound by CPU, so what one task might read alone is dealt out."""
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    is_one_task = input_bytes(rows) in bytes_per_scan_task(spark) and len(rows.inputFiles()) == 1
+    return rows.repartition(spark.sparkContext.defaultParallelism) if is_one_task else rows
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -6,7 +6,7 @@ group is settled when it has one member or its texts have ended. Most texts are
 first few dozen bytes, and the rest of them is never compared.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from claimlake.functions.cells import quoted
 from claimlake.operators.frames import stack
 from claimlake.operators.skew import lookup
-from claimlake.runtime.scratch import materialize
+from claimlake.runtime.scratch import freeing_shuffles, materialize
 
 # The bytes in the digit of each level. The last digit takes all that is left.
 DIGIT_WIDTHS = (96, 1_024, 32_768)
@@ -51,24 +51,15 @@ def exact_duplicates(
     results = {"keep_id": "best.id", "group_size": "size", "kept": "best.row = row"}
     names = [name for name in dict.fromkeys([id_column, *carry]) if name.lower() not in results]
     digits = materialize(_digits(documents, id_column, text_column, names, digit_widths), by="level")
-    first_digits = digits.where("level = 0")
-
-    settled, members = [], first_digits.select(F.lit(0).alias("part"), "row", "claim", "digit", "ended")
-    for level in count(1):
-        divided = _split(members)
-        is_open = (F.col("size") > 1) & ~F.col("ended")
-        settled.append(divided.where(~is_open).select("row", "size", "best"))
-        still_open = divided.where(is_open).select(F.col("best.row").alias("part"), "row", "claim")
-        if still_open.isEmpty():
-            break
-        next_digits = digits.where(F.col("level") == level).select("row", "digit", "ended")
-        members = materialize(still_open.join(next_digits, "row"))
-
-    joined = first_digits.select("row", "carried").join(stack(settled), "row")
+    with freeing_shuffles(documents.sparkSession):
+        settled = stack(_settle(digits))
+    joined = digits.where("level = 0").select("row", "carried").join(settled, "row")
     return joined.selectExpr("carried.*", *(f"{value} AS {name}" for name, value in results.items()))
 
 
-def _digits(documents: DataFrame, id_column: str, text_column: str, names: list[str], widths: Sequence[int]) -> DataFrame:
+def _digits(
+    documents: DataFrame, id_column: str, text_column: str, names: list[str], widths: Sequence[int]
+) -> DataFrame:
     """One row for each digit of each text. That of level 0 also has the row's ``claim`` to be kept, least first."""
     text, document = F.col(quoted(text_column)).cast("string"), F.col(quoted(id_column))
     rows = documents.select(
@@ -92,6 +83,21 @@ def _digits(documents: DataFrame, id_column: str, text_column: str, names: list[
     )
 
 
+def _settle(digits: DataFrame) -> Iterator[DataFrame]:
+    """Level by level, the rows whose group is final, with its ``size`` and ``best`` claim."""
+    members = digits.where("level = 0").select(F.lit(0).alias("part"), "row", "claim", "digit", "ended")
+    for level in count(1):
+        divided = _split(members)
+        is_open = (F.col("size") > 1) & ~F.col("ended")
+        yield divided.where(~is_open).select("row", "size", "best")
+        still_open = divided.where(is_open).select(F.col("best.row").alias("part"), "row", "claim")
+        if still_open.isEmpty():
+            return
+        next_digits = digits.where(F.col("level") == level).select("row", "digit", "ended")
+        # The open rows are narrow and evenly spread, so the wide digits can stream past them unsorted.
+        members = materialize(next_digits.join(still_open.hint("shuffle_hash"), "row"))
+
+
 def _split(members: DataFrame) -> DataFrame:
     """Divide each ``part`` by its members' digit, and tell each member its new group's ``size`` and ``best`` claim.
 

@@ -61,7 +61,11 @@ def categories() -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Split texts at runs of ASCII white space."""
-    parts = pc.ascii_split_whitespace(texts)
+    return words_in(pc.ascii_split_whitespace(texts))
+
+
+def words_in(parts: pa.ListArray) -> Words:
+    """The parts that are not empty, of texts that have been split."""
     encoded = parts.flatten().dictionary_encode()
     indices, offsets = encoded.indices.to_numpy(), offsets_of(parts.value_lengths().to_numpy())
     blanks = np.flatnonzero(indices == encoded.dictionary.index("").as_py())

@@ -51,6 +51,10 @@ class Normalizer:
             end -= len(space)
         return normalized[:end], sources[: end + 1]
 
+    def alters(self, text: bytes) -> bool:
+        """Whether any part of a text would be replaced or dropped."""
+        return bool(self._longest_prefixes(np.frombuffer(text, np.uint8))) or self.remove_extra_spaces and b"  " in text
+
     def _longest_prefixes(self, data: np.ndarray) -> Rules:
         """Walk the trie from every position at once."""
         if not self.character_map:

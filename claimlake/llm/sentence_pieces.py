@@ -5,30 +5,35 @@ of every byte. The model then cuts the normalised text into pieces with its own
 off, and the pieces' ends are projected back through that record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from claimlake.functions.cells import quoted
-from claimlake.llm.arrays import list_column, offsets_of
-from claimlake.llm.character_map import Normalizer
+from claimlake.llm.arrays import list_column, offsets_of, words_in
+from claimlake.llm.character_map import SPACE_SYMBOL, Normalizer
 from claimlake.llm.tasks import text_of, with_results
-from claimlake.llm.token_pieces import ID_BYTES, pack_ids
+from claimlake.llm.token_ids import ID_BYTES, PackedEncoder, pack_ids
 from claimlake.llm.vocabularies import on_executors
 
 # Field numbers in the model file's protocol buffer: of the model, of its trainer and of its normaliser.
 _TRAINER, _NORMALIZER = 2, 3
-_SPACE_AS_SUFFIX = 24
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _USER_SYMBOL, _BYTE_FALLBACK = 3, 24, 31, 35
 _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 
+_BPE = 2
+
 # Appended to a model, this overrides its normaliser with an empty map and all three options off.
 _NO_NORMALIZER = bytes.fromhex("1a08 1200 1800 2000 2800")
 
+_SLICE_BYTES = 2 << 20
+
 
 def with_pieces(
     documents: DataFrame, model_path: str, *, add_ends: bool = True, decode: bool = False, text_column: str = "text"
@@ -46,7 +51,7 @@ def with_pieces(
     codec = on_executors(documents.sparkSession, model_path, PieceCodec)
 
     def pieces(texts: pa.Array) -> list:
-        encoded = [codec().encode(text, add_ends) for text in texts.cast(pa.large_binary()).to_pylist()]
+        encoded = list(codec().encode(texts.cast(pa.large_binary()).to_pylist(), add_ends))
         offsets = offsets_of([len(ids) for ids, _, _ in encoded])
         ids, starts, ends = (np.concatenate(column, dtype=np.int32) for column in zip(*encoded))
         results = [*(list_column(values, offsets) for values in (ids, starts, ends)), pack_ids(ids, offsets)]
@@ -55,7 +60,7 @@ def with_pieces(
         return results
 
     schema = "ids array<int>, starts array<int>, ends array<int>, packed_ids binary" + ", decoded string" * decode
-    return with_results(documents, pieces, schema, text_of(text_column))
+    return with_results(documents, pieces, schema, text_of(text_column), slice_bytes=_SLICE_BYTES)
 
 
 def with_decoded_text(rows: DataFrame, model_path: str, *, ids_column: str = "packed_ids") -> DataFrame:
@@ -78,24 +83,41 @@ class PieceCodec:
 
     def __init__(self, model: bytes) -> None:
         trainer, rules = (
-            dict(_fields(b"".join(value for number, value in _fields(model) if number == part)))
+            list(_fields(b"".join(value for number, value in _fields(model) if number == part)))
             for part in (_TRAINER, _NORMALIZER)
         )
-        if trainer.get(_SPACE_AS_SUFFIX):
-            raise ValueError("models that put the space after a word are not supported")
-        options = (
-            bool(rules.get(option, True)) for option in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES)
-        )
-        self.normalizer = Normalizer(rules.get(_CHARACTER_MAP, b""), *options)
+        symbols = [value for number, value in trainer if number == _USER_SYMBOL]
+        trainer, rules = dict(trainer), dict(rules)
+        options = (bool(rules.get(each, True)) for each in (_ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES))
+        self._normalizer = Normalizer(rules.get(_CHARACTER_MAP, b""), *options)
+        if trainer.get(_SPACE_AS_SUFFIX) or any(map(self._normalizer.alters, symbols)):
+            raise ValueError(
+                "models that put spaces after words, or shield symbols from normalising, are not supported"
+            )
+
         self._decoder = SentencePieceProcessor(model_proto=model)
         self._cutter = cutter = SentencePieceProcessor(model_proto=model + _NO_NORMALIZER)
-        pieces = range(cutter.get_piece_size())
-        self._widths = np.array([1 if cutter.is_byte(at) else len(cutter.id_to_piece(at).encode()) for at in pieces])
+        self._encoder = PackedEncoder(lambda texts: cutter.encode(texts, num_threads=1))
+        pieces = [cutter.id_to_piece(at).encode() for at in range(cutter.get_piece_size())]
+        self._widths = np.array([1 if cutter.is_byte(at) else len(piece) for at, piece in enumerate(pieces)])
+        merges_locally = trainer.get(_MODEL_TYPE) == _BPE and trainer.get(_BYTE_FALLBACK)
+        crosses_words = any(b" " in _mark_words(piece)[1:] for piece in pieces)
+        self._by_word = merges_locally and self._normalizer.escape_spaces and not crosses_words
+
+    def encode(self, texts: Sequence[bytes], add_ends: bool = True) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each UTF-8 text its ids, and where in it each piece starts and ends."""
+        normalized, sources = zip(*map(self._normalizer.normalize, texts))
+        if self._by_word:
+            packed = self._encoder.by_word(
+                words_in(pc.split_pattern(pa.array(list(map(_mark_words, normalized))), " "))
+            )
+        else:
+            packed = self._encoder.whole(pa.array(normalized))
+        for parts in zip(packed.to_pylist(), normalized, sources):
+            yield self._project(*parts, add_ends)
 
-    def encode(self, text: bytes, add_ends: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of a UTF-8 text, and where in it each piece starts and ends."""
-        normalized, sources = self.normalizer.normalize(text)
-        ids = np.array(self._cutter.encode(normalized), dtype=np.int32)
+    def _project(self, packed: bytes, normalized: bytes, sources: np.ndarray, add_ends: bool) -> tuple[np.ndarray, ...]:
+        ids = np.frombuffer(packed, dtype="<i4")
         widths = self._widths[ids]
         if len(unknown := np.flatnonzero(ids == self._cutter.unk_id())):
             surfaces = self._cutter.encode(normalized.decode(), out_type=str)
@@ -111,6 +133,11 @@ class PieceCodec:
         return self._decoder.decode(ids.tolist()) or "" if (ids < len(self._widths)).all() else None
 
 
+def _mark_words(normalized: bytes) -> bytes:
+    """Put a plain space, which normalised text has none of, before each run of space symbols."""
+    return normalized.replace(SPACE_SYMBOL, b" " + SPACE_SYMBOL).replace(SPACE_SYMBOL + b" ", SPACE_SYMBOL)
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and values of the fields of a protocol buffer message."""
     at = 0

@@ -1,35 +1,22 @@
 """Documents as token ids, cut into pieces that each fit one training sequence."""
 
 import os
-from itertools import chain, islice
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimlake.functions.cells import quoted
-from claimlake.llm.arrays import list_column, offsets_of, split_words
-from claimlake.llm.tasks import slices, text_of, with_results
+from claimlake.llm.arrays import split_words
+from claimlake.llm.tasks import text_of, with_results
+from claimlake.llm.token_ids import ID_BYTES, PackedEncoder
 from claimlake.llm.vocabularies import on_executors
 
-ID_BYTES = 4
-
-# About 130 MB in each worker. Frequent words come early, so the first ones are the ones to keep.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
-
 _SLICE_BYTES = 4 << 20
 
 
-def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each run of ids as one binary value of little-endian unsigned 32-bit integers, as training shards hold them."""
-    buffers = [None, pa.py_buffer((offsets * ID_BYTES).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def token_pieces(
     documents: DataFrame,
     tokenizer_path: str,
@@ -47,10 +34,10 @@ def token_pieces(
     A null or empty text is one piece that holds ``end_id``. Every row gives its own pieces, even
     if its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
-    encoder = on_executors(documents.sparkSession, tokenizer_path, _Encoder)
+    encoder = on_executors(documents.sparkSession, tokenizer_path, _encoder)
     texts = documents.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
     encoded = with_results(
-        texts, lambda some: [encoder().encode(some)], "ids binary", F.col("text"), slice_bytes=_SLICE_BYTES
+        texts, lambda some: [encoder()(some)], "ids binary", F.col("text"), slice_bytes=_SLICE_BYTES
     )
     ended = encoded.select("id", F.concat("ids", F.lit(end_id.to_bytes(ID_BYTES, "little"))).alias("ids"))
     starts = F.sequence(F.lit(0), (F.length("ids") / ID_BYTES).cast("int") - 1, F.lit(capacity))
@@ -64,41 +51,18 @@ def token_pieces(
     )
 
 
-class _Encoder:
-    """A ``tokenizers`` tokenizer that encodes each distinct word only once, if it drops white space anyway."""
-
-    def __init__(self, definition: bytes) -> None:
-        # A task owns one core; the library would start a thread for every core of the machine.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._by_word = marks_word_ends and not self._tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self._by_word:
-            return self._encode_each(texts)
-        words = split_words(texts)
-        ids = pa.array(list(map(self._known.get, words.distinct.to_numpy(zero_copy_only=False))), pa.binary())
-        if ids.null_count:
-            new_words = words.distinct.filter(ids.is_null())
-            new_ids = self._encode_each(new_words)
-            self._remember(new_words, new_ids)
-            ids = pc.replace_with_mask(ids, ids.is_null(), new_ids)
-        return pc.binary_join(list_column(ids.take(words.indices), words.offsets), b"")
+def _encoder(definition: bytes) -> Callable[[pa.Array], pa.Array]:
+    """A ``tokenizers`` tokenizer as a function from texts to packed ids; word by word if it drops white space."""
+    # A task owns one core; the library would start a thread for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_buffer(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        packed = []
-        for part in slices([texts]):
-            some = texts[part].to_numpy(zero_copy_only=False).tolist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            packed.append(pack_ids(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))))
-        return pa.concat_arrays(packed)
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        if room := _REMEMBERED_WORDS - len(self._known):
-            short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-            pairs = zip(*(column.filter(short).to_numpy(zero_copy_only=False) for column in (words, ids)))
-            self._known.update(islice(pairs, room))
+    encoder = PackedEncoder(encode)
+    if getattr(tokenizer.model, "end_of_word_suffix", None) and encode([" \t\n\v\f\r"]) == [[]]:
+        return lambda texts: encoder.by_word(split_words(texts))
+    return encoder.whole

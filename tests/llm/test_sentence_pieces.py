@@ -24,13 +24,15 @@ def varint(number):
 
 
 @cache
-def models(rule=None, dummy_prefix=True, squeeze=False):
-    """The model as it is, or with another compiled character map and space rules; as a codec and in the library."""
+def models(rule=None, dummy_prefix=True, squeeze=False, unigram=False):
+    """The model as it is, or with another character map, space rules or type; as a codec and in the library."""
     model = Path(tokenizer_file(MODEL)).read_bytes()
     if rule:
         rules = SentencePieceNormalizer(rule_name=rule).serialized_normalizer_spec()
         rules += bytes([0x18, dummy_prefix, 0x20, squeeze, 0x28, True])
         model += b"\x1a" + varint(len(rules)) + rules
+    if unigram:
+        model += bytes([0x12, 2, 0x18, 1])
     return PieceCodec(model), SentencePieceProcessor(model_proto=model)
 
 
@@ -58,13 +60,13 @@ FRAGMENTS = [*" \t\n\0aeA▁ﬁ½ｶﾞ㍿΅̣​　\xa0각😀", "  ", "the",
 
 
 @pytest.mark.parametrize(
-    "rules", [(), ("nmt_nfkc", True, True), ("nmt_nfkc_cf", True, False), ("nfkc", False, True)], ids=str
+    "rules", [(), ("nmt_nfkc", True, True), ("nmt_nfkc_cf", True, False), ("nfkc", False, True, True)], ids=str
 )
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
 @given(text=st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text())
 def test_ids_and_spans_match_the_library_under_any_character_map(rules, text):
     codec, library = models(*rules)
-    ids, starts, ends = codec.encode(text.encode(), add_ends=False)
+    ((ids, starts, ends),) = codec.encode([text.encode()], add_ends=False)
     expected = library.encode_as_offset_mapping(text)
     assert ids.tolist() == expected["ids"]
     assert list(zip(starts, ends)) == [tuple(len(text[:at].encode()) for at in span) for span in expected["offsets"]]
@@ -73,7 +75,7 @@ def test_ids_and_spans_match_the_library_under_any_character_map(rules, text):
 def test_a_piece_of_normalised_text_points_at_what_was_written():
     codec, library = models("nmt_nfkc", True, True)
     data = "  ﬁne   ｃａｔ".encode()
-    ids, starts, ends = codec.encode(data, add_ends=False)
+    ((ids, starts, ends),) = codec.encode([data], add_ends=False)
     assert library.id_to_piece(ids.tolist()) == ["▁fine", "▁cat"]
     assert [data[start:end].decode() for start, end in zip(starts, ends)] == ["ﬁne", "   ｃａｔ"]
 

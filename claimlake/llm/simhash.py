@@ -6,8 +6,8 @@ retained, and their bit distance is verified.
 
 A single posting list holds one fingerprint in 256, far too many to pair up. The tally therefore
 starts from the intersections of several lists: the *anchors* are sets of positions, chosen so that
-any ``8 - d`` positions include one of them. No pair is lost, and with four positions an intersection
-holds about a dozen unrelated fingerprints out of fifty billion.
+any ``8 - d`` positions include one of them. No pair is lost, whatever their size. They are as
+small as keeps unrelated fingerprints apart: with four positions, a dozen of fifty billion meet.
 """
 
 from collections.abc import Sequence
@@ -81,14 +81,16 @@ def near_duplicates(
     moved = lookup(linked.select("node", "component"), group_firsts, "component", "inner")
     firsts = nodes.join(moved, "node", "left").select("node", F.coalesce("group_first", "first").alias("first"))
 
-    verdicts = lookup(rows.select("row", "node"), firsts, "node", "inner")
+    verdicts = lookup(rows.select("row", "node"), materialize(firsts), "node", "inner")
     results = {"fingerprint": "node", "component_id": "first.id", "kept": "first.row = row"}
     own = [f"carried.{quoted(name)}" for name in rows.schema["carried"].dataType.names if name.lower() not in results]
     joined = rows.select("row", "carried").join(verdicts, "row")
     return joined.selectExpr(*own, *(f"{value} AS {name}" for name, value in results.items()))
 
 
-def hamming_components(nodes: DataFrame, max_distance: int, block_size: int = 256) -> DataFrame:
+def hamming_components(
+    nodes: DataFrame, max_distance: int, block_size: int = 256, anchor_size: int | None = None
+) -> DataFrame:
     """For distinct 64-bit values ``node``, the ``component`` of each that is within ``max_distance`` bits of another.
 
     An intersection of over ``block_size`` values is first linked block by block, and then across
@@ -96,7 +98,8 @@ def hamming_components(nodes: DataFrame, max_distance: int, block_size: int = 25
     """
     if not 0 <= max_distance <= _BYTES - 2:
         raise ValueError(f"the distance must be from 0 to {_BYTES - 2} bits")
-    masks = np.array([sum(0xFF << 8 * at for at in anchor) for anchor in anchors(max_distance)], dtype=np.uint64)
+    anchor_size = min(anchor_size or nodes.count().bit_length() // 8 + 1, _BYTES - max_distance - 1)
+    masks = np.array([sum(0xFF << 8 * at for at in each) for each in anchors(max_distance, anchor_size)], np.uint64)
     anchored = nodes.withColumn("anchor", F.explode(F.lit(masks.view(np.int64).tolist()).cast("array<long>")))
     entries = anchored.withColumn("bucket", F.xxhash64("anchor", F.col("node").bitwiseAND(F.col("anchor"))))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
@@ -111,12 +114,12 @@ def hamming_components(nodes: DataFrame, max_distance: int, block_size: int = 25
     return known if crowded.isEmpty() else complete_components(crowded, known, link, block_size)
 
 
-def anchors(max_distance: int) -> list[tuple[int, ...]]:
-    """Few sets of byte positions, picked greedily, such that any ``8 - max_distance`` positions include one."""
+def anchors(max_distance: int, size: int) -> list[tuple[int, ...]]:
+    """Few sets of ``size`` byte positions, picked greedily, so that any ``8 - max_distance`` include one."""
     matching = _BYTES - max_distance
     uncovered, chosen = [set(positions) for positions in combinations(range(_BYTES), matching)], []
     while uncovered:
-        options = combinations(range(_BYTES), matching - 1)
+        options = combinations(range(_BYTES), size)
         chosen.append(max(options, key=lambda option: sum(positions.issuperset(option) for positions in uncovered)))
         uncovered = [positions for positions in uncovered if not positions.issuperset(chosen[-1])]
     return chosen

@@ -35,12 +35,14 @@ def test_groups_are_those_of_comparing_all_pairs(spark, corpus):
 
 @pytest.mark.parametrize("distance", range(7))
 def test_any_positions_that_must_match_include_an_anchor(distance):
-    for matching in combinations(range(8), 8 - distance):
-        assert any(set(anchor) <= set(matching) for anchor in anchors(distance))
+    for size in range(1, 8 - distance):
+        chosen = anchors(distance, size)
+        for matching in combinations(range(8), 8 - distance):
+            assert any(set(anchor) <= set(matching) for anchor in chosen)
 
 
-@pytest.mark.parametrize("distance, block_size", [(3, 256), (3, 8), (1, 4)])
-def test_no_link_is_lost_in_chains_and_crowded_buckets(spark, as_if_large, distance, block_size):
+@pytest.mark.parametrize("distance, block_size, anchor_size", [(3, 256, None), (3, 8, 4), (1, 4, 3)])
+def test_no_link_is_lost_in_chains_and_crowded_buckets(spark, as_if_large, distance, block_size, anchor_size):
     draw = random.Random(distance)
 
     def flipped(value, bits):
@@ -54,7 +56,7 @@ def test_no_link_is_lost_in_chains_and_crowded_buckets(spark, as_if_large, dista
     firsts = close_groups([value % 2**64 for value in signed], distance)
     expected = {signed[at]: signed[first] for at, first in enumerate(firsts) if firsts.count(first) > 1}
     nodes = spark.createDataFrame([(value,) for value in signed], "node long")
-    assert dict(rows_of(hamming_components(nodes, distance, block_size))) == expected
+    assert dict(rows_of(hamming_components(nodes, distance, block_size, anchor_size))) == expected
 
 
 def test_a_large_group_of_copies_keeps_one_row_and_carries_other_columns(spark, as_if_large):

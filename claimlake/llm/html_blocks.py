@@ -54,7 +54,7 @@ class Block:
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. Any markup is accepted, as a browser would."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks

@@ -33,11 +33,11 @@ ODD_TEXTS = [
     "two words",
     "  Leading and trailing  ",
     "It's they're we'll I'd 'tis 'r 'l ''s 12,345.67",
-    "nul \0 and \x1c separators \x85\xa0 　 end",
-    "é J̌ İSTANBUL ΟΔΟΣ ﬁne ǆ ①",
-    "😀👩‍👩‍👧 漢字かな交じり文 مرحبا",
+    "nul \0 and \x1c separators \x85\xa0 \u3000 end",
+    "é J\u030c İSTANBUL ΟΔΟΣ ﬁne ǆ ①",
+    "😀👩\u200d👩\u200d👧 漢字かな交じり文 مرحبا",
     "a<|endoftext|>b <|endoftext|> <|startoftext|><|endoftext",
-    "<s> </s> <unk> <0x41> ▁ ▁▁ �",
+    "<s> </s> <unk> <0x41> ▁ ▁▁ \ufffd",
     "x" * 5_000,
     " " * 700 + "y",
 ]

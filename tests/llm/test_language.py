@@ -63,7 +63,7 @@ def test_scores_of_single_words_are_about_as_high_as_their_accuracy(spark, sampl
 
 
 def test_odd_rows_all_get_a_result(spark, model):
-    rows = [*ODD_ROWS, (200, "123 !? ½ ́")]
+    rows = [*ODD_ROWS, (200, "123 !? ½ \u0301")]
     predicted = with_language(documents_of(spark, rows).withColumn("score", F.lit("clash")), model)
     results = rows_of(predicted, "text", "lang_pred", "score", "accepted")
     assert len(results) == len(rows)

@@ -55,7 +55,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<article><header><h1>Title</h1><p>By someone</p></header><p>Body.</p></article>", "Title\nBody."),
         ("<nav>menu</nav><article></article><footer>Small print.</footer>", ""),
         ("no markup at all", "no markup at all"),
-        ("<![if x]></div></b><p>a < b &#" + "9" * 5_000 + ";", "a < b �"),
+        ("<![if x]></div></b><p>a < b &#" + "9" * 5_000 + ";", "a < b \ufffd"),
     ],
     ids=range(10),
 )

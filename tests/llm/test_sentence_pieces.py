@@ -56,7 +56,7 @@ def test_spans_tile_the_original_bytes(spark):
         assert "".join(data[start:end].decode() for start, end in zip(starts, ends)) == (text or "")
 
 
-FRAGMENTS = [*" \t\n\0aeA▁ﬁ½ｶﾞ㍿΅̣​　\xa0각😀", "  ", "the", "ﷺ"]
+FRAGMENTS = [*" \t\n\0aeA▁ﬁ½ｶ\uff9e㍿¨\u0323\u0301\u200b\u3000\xa0각😀", "  ", "the", "ﷺ"]
 
 
 @pytest.mark.parametrize(

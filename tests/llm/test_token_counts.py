@@ -88,4 +88,4 @@ def test_clashing_columns_are_replaced_and_a_filter_does_not_count_twice(spark):
 def test_bytes_that_are_not_text_count_as_replacement_characters(spark):
     broken = spark.range(1).select(F.lit(b"a\xffb").cast("string").alias("text"))
     counted = with_token_counts(broken, tokenizer_file(VOCABULARY))
-    assert rows_of(counted, "n_tokens") == [tuple(library_counts(["a�b"]))]
+    assert rows_of(counted, "n_tokens") == [tuple(library_counts(["a\ufffdb"]))]

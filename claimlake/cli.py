@@ -184,6 +184,10 @@ def _list_reports() -> int:
 
 def _timed(command: ArgumentParser) -> None:
     command.add_argument("--as-of", type=datetime.fromisoformat, default=run_time(), help="the run time (default: now)")
+    _reads_times(command)
+
+
+def _reads_times(command: ArgumentParser) -> None:
     command.add_argument(
         "--time-format", action="append", help="a way of writing times besides ISO-8601, such as 'M/d/yyyy[ H:mm]'"
     )
@@ -247,7 +251,7 @@ def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
 
     add("reconcile", _reconcile, "compare the money in each layer's tables", _anywhere)
 
-    command = add("land", _land, "turn a CSV delivery into the Parquet extracts that reports read")
+    command = add("land", _land, "turn a CSV delivery into the Parquet extracts that reports read", _reads_times)
     command.add_argument("--delivery", required=True, help="the folder of the five CSV files")
     command.add_argument("--clinic-files", help="a folder of small CSV files of further encounters")
     command.add_argument("--extracts", required=True, help="the folder for the new extracts")

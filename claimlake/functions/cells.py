@@ -39,6 +39,7 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
+_ISO = "ISO"
 _DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?+"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -89,8 +90,14 @@ def format_of_time(cell: Column) -> Column:
     return F.coalesce(*(F.when(time.isNotNull(), name) for name, time in _readings(cell).items()))
 
 
+def as_iso_time(cell: Column) -> Column:
+    """Rewrite a time in one of the session's formats as ISO-8601, so that any session reads it. Other cells stay."""
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(to_time(cell)), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.when(format_of_time(cell) != _ISO, in_utc.cast("string")).otherwise(cell)
+
+
 def _readings(cell: Column) -> dict[str, Column]:
-    return {"ISO": _iso_time(cell)} | {name: _time_in(cell, name) for name in time_formats(SparkSession.active())}
+    return {_ISO: _iso_time(cell)} | {name: _time_in(cell, name) for name in time_formats(SparkSession.active())}
 
 
 def _iso_time(cell: Column) -> Column:

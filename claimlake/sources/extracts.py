@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlake.functions.cells import nullify_missing
+from claimlake.functions.cells import as_iso_time, nullify_missing, time_formats
 from claimlake.runtime.session import side_by_side
 from claimlake.sources.catalog import ENCOUNTERS, SOURCES, Source, text_schema
 from claimlake.sources.csv_files import normalize_headers, read_csv
@@ -25,12 +25,13 @@ class Extracts:
         return f"{self.folder}/{table}.parquet"
 
     def land(self, delivery: str) -> None:
-        """Write the five CSV sources in a delivery folder as new extracts."""
+        """Write the five CSV sources in a delivery folder as new extracts, times in a declared format as ISO-8601."""
 
         def land_one(source: Source) -> None:
             cells = normalize_headers(read_csv(self.spark, f"{delivery}/{source.file_name}"))
             source.check_header(cells.columns)
-            cells.write.parquet(self.path(source.name))
+            times = [name for name in source.times if name in cells.columns and time_formats(self.spark)]
+            cells.withColumns({name: as_iso_time(cells[name]) for name in times}).write.parquet(self.path(source.name))
 
         side_by_side(self.spark, land_one, SOURCES)
 

@@ -1,7 +1,9 @@
 import pytest
 
 from claimlake.cli import main
+from claimlake.plans.corrections import CorrectedEncounters
 from claimlake.sources.parquet import ParquetWarehouse
+from claimlake.streaming.jobs import LiveTables
 from tests.small_delivery import FILES, assert_as_expected, deliver
 from tests.support import bag, rows_of, utc, write_extracts
 
@@ -133,3 +135,41 @@ def test_a_resumed_refresh_takes_up_a_time_format_that_was_missing(warehouse, tm
     assert main([*command, "--as-of", "2026-01-01", "--layer", "bronze", "--layer", "silver"]) == 1
     assert main([*command, "--as-of", "2026-01-01", "--resume", "--time-format", "M/d/yyyy[ H:mm]"]) == 0
     assert_as_expected(warehouse)
+
+
+US_DATES = ["--time-format", "MM/DD/YYYY"]
+
+
+def test_landed_times_are_rewritten_if_their_format_is_declared(spark, tmp_path):
+    folder = deliver(tmp_path / "in", claims="Id,PATIENTID,SERVICEDATE\na,p,03/04/2024\nb,p,2024-03-05\nc,p,soon\n")
+    assert main(["land", "--delivery", folder, "--extracts", f"{tmp_path}/out", *US_DATES]) == 0
+    landed = dict(rows_of(spark.read.parquet(f"{tmp_path}/out/claims.parquet"), "id", "servicedate"))
+    assert landed == {"a": "2024-03-04 00:00:00", "b": "2024-03-05", "c": "soon"}
+
+
+def test_reports_corrections_and_streams_read_a_declared_format(spark, warehouse, tmp_path):
+    visit = {"id": "e", "patient": "p", "provider": "d", "start": "03/04/2024"}
+    update = visit | {"update_id": 1, "received_at": utc("2026-01-02")}
+    folder = write_extracts(tmp_path / "in", {"encounters": [visit], "encounter_updates": [update]})
+    spark.read.parquet(f"{folder}/encounters.parquet").write.parquet(f"{tmp_path}/inbox/encounters")
+    for command in (
+        ["report", "latest_encounters", "--extracts", folder, "--output", f"{tmp_path}/latest"],
+        ["correct", "--extracts", folder, "--warehouse", warehouse.root],
+        ["stream", "payer_days", "--inbox", f"{tmp_path}/inbox", "--format", "parquet", "--warehouse", warehouse.root],
+    ):
+        assert main([*command, *US_DATES]) == 0
+    day = utc("2024-03-04")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/latest"), "encounter_date") == [(day,)]
+    assert rows_of(CorrectedEncounters(warehouse).read(), "encounter_date") == [(day,)]
+    assert rows_of(LiveTables(warehouse).payer_days.read(), "service_day") == [(day.date(),)]
+
+
+def test_multiplied_tables_are_tuned(loaded, tmp_path, capsys):
+    twice = [f"--{kind}-copies=2" for kind in ("payer", "patient", "fact")]
+    assert main(["scale-out", "--warehouse", loaded.root, "--target", f"{tmp_path}/copies", *twice]) == 0
+    assert main(["tune", "--copies", "--warehouse", f"{tmp_path}/copies", "--layouts", f"{tmp_path}/layouts"]) == 0
+    patients, encounters = (
+        loaded.table("silver", f"silver_{name}").read() for name in ("patients_dim", "encounters_fact")
+    )
+    pairs = 2 * patients.join(encounters, "patient_id").count()
+    assert pairs and f"|join_count|{pairs}|" in capsys.readouterr().out.replace(" ", "")

@@ -28,6 +28,9 @@ Batches = Iterator[pa.RecordBatch]
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 128
 
+# Several copies of a batch are held on its way to Python, outside the JVM's heap. Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "12m"
+
 
 def text_of(column: str) -> Column:
     """A text column as every operator reads it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -59,8 +62,9 @@ def with_results(
                 results = compute(*(column[part] for column in columns))
                 arrays = [pa.array(values, field.type) for values, field in zip(results, arrow_fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
+        _release_memory()
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     result = files.unique_name("result")
     # Otherwise a later filter on one of the results would be given its own copy of the function.
     once = F.arrow_udf(evaluate, fields).asNondeterministic()
@@ -76,8 +80,9 @@ def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Sequence]
         arrow_schema = pa.schema(to_arrow_type(fields))
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        _release_memory()
 
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(evaluate, fields)
 
 
@@ -94,6 +99,18 @@ def gathered(parts: Iterable[Sequence[np.ndarray]], rows: int) -> Iterator[list[
         yield [np.concatenate(column) for column in zip(*held)]
 
 
+def _release_memory() -> None:
+    """Give back what the allocators hold on to, since the worker goes on to tasks with other needs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_SIZE)
+
+
 @lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
     """Hand this package to the executors once, so that it need not be installed on them."""

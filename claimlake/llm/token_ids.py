@@ -1,7 +1,7 @@
 """Token ids packed as bytes, and a memory of the ids of words."""
 
 from collections.abc import Callable, Sequence
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,8 @@ from claimlake.llm.tasks import slices
 
 ID_BYTES = 4
 
-# About 130 MB in each worker. Frequent words come early, so the first ones are the ones to keep.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+# What a worker keeps of words and their ids. Frequent words come early, so the first are the ones to keep.
+_REMEMBERED_BYTES = 48 << 20
 
 
 def pack_ids(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -28,11 +27,12 @@ class PackedEncoder:
 
     def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]]) -> None:
         self._encode = encode
-        self._known: dict[str | bytes, bytes] = {}
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """Encode each text by itself."""
-        packed = []
+        packed = [pa.array([], pa.binary())]
         for part in slices([texts]):
             ids = self._encode(texts[part].to_numpy(zero_copy_only=False).tolist())
             packed.append(pack_ids(np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))))
@@ -40,16 +40,18 @@ class PackedEncoder:
 
     def by_word(self, words: Words) -> pa.Array:
         """Encode texts whose tokens never cross words. A word that was met before is not encoded again."""
-        ids = pa.array(list(map(self._known.get, words.distinct.to_numpy(zero_copy_only=False))), pa.binary())
-        if ids.null_count:
-            new_words = words.distinct.filter(ids.is_null())
-            new_ids = self.whole(new_words)
-            self._remember(new_words, new_ids)
-            ids = pc.replace_with_mask(ids, ids.is_null(), new_ids)
-        return pc.binary_join(list_column(ids.take(words.indices), words.offsets), b"")
-
-    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        if room := _REMEMBERED_WORDS - len(self._known):
-            short = pc.less_equal(pc.binary_length(words), _LONGEST_REMEMBERED)
-            pairs = zip(*(column.filter(short).to_numpy(zero_copy_only=False) for column in (words, ids)))
-            self._known.update(islice(pairs, room))
+        places = pc.index_in(pa.chunked_array(self._words, words.distinct.type), value_set=words.distinct)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words.distinct)), known)
+        new_words = words.distinct.take(new)
+        new_ids = self.whole(new_words)
+        ids = pa.concat_arrays([*pa.chunked_array(self._ids, pa.binary()).filter(places.is_valid()).chunks, new_ids])
+        if len(new) and sum(
+            part.nbytes for part in (*self._words, *self._ids, new_words, new_ids)
+        ) <= _REMEMBERED_BYTES:
+            self._words.append(new_words)
+            self._ids.append(new_ids)
+
+        rows = np.empty(len(ids), dtype=np.int32)
+        rows[np.concatenate([known, new])] = np.arange(len(ids))
+        return pc.binary_join(list_column(ids.take(rows[words.indices]), words.offsets), b"")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _LINE_END = r"\r?\n"
-_RECORD = rf"\G(?:{_LINE_END})*+(?!\z)(?:({_FIELD}(?:,{_FIELD})*+)(?:{_LINE_END}|\z)|(?s:.++))"
+# A line without quotes, as most are, need not be taken field by field.
+_FIELDS = rf'[^"\r\n]++|{_FIELD}(?:,{_FIELD})*+'
+_RECORD = rf"\G(?:{_LINE_END})*+(?!\z)(?:({_FIELDS})(?:{_LINE_END}|\z)|(?s:.++))"
 _ENDS_IN_QUOTE = rf'\A(?:{_FIELD}(?:,|{_LINE_END}))*+"{_IN_QUOTES}\z'
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -47,3 +49,8 @@ def unquote(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_IN_QUOTES})"', 1)
     after = F.substr(field, F.length(inside) + 3)
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+
+
+def values_of(record: Column) -> Column:
+    """The values of one record."""
+    return F.when(record.contains('"'), F.transform(split_fields(record), unquote)).otherwise(F.split(record, ","))

@@ -63,22 +63,21 @@ def read_file_by_file(
     # The outer variant, because Spark would split the text once more to see if a plain one has rows.
     records = texts.select(name, F.posexplode_outer(csv_syntax.split_records(text)).alias("at", "record")).dropna()
     cut_off = F.raise_error(F.concat(FILE_NAME, F.lit(" ends inside a quoted field")))
-    fields = F.when(record == "", cut_off).otherwise(csv_syntax.split_fields(record))
+    fields = F.when(record == "", cut_off).otherwise(csv_syntax.values_of(record))
     split = records.select(FILE_NAME, (F.col("at") == 0).alias("is_header"), once(fields).alias("fields"))
     return _cells(split, header, FILE_NAME)
 
 
 def _cells(records: DataFrame, header: list[str], *also: str) -> DataFrame:
-    """The values of records' quoted ``fields``, after checking and dropping each that ``is_header``."""
+    """Records' ``fields`` as columns, after checking and dropping each that ``is_header``."""
     fields = F.col("fields")
-    names = F.transform(fields, lambda field: F.lower(csv_syntax.unquote(field)))
     is_data = (
         F.when(F.array_size(fields) > len(header), F.raise_error(f"A record has more than {len(header)} fields"))
         .when(~F.col("is_header"), True)
-        .when(names == F.lit([name.lower() for name in header]), False)
+        .when(F.lower(F.array_join(fields, "\n")) == "\n".join(header).lower(), False)
         .otherwise(F.raise_error(f"A file's header is not {', '.join(header)}"))
     )
-    cells = [csv_syntax.unquote(F.get(fields, at)).alias(name or f"unnamed_{at}") for at, name in enumerate(header)]
+    cells = [F.get(fields, at).alias(name or f"unnamed_{at}") for at, name in enumerate(header)]
     return records.where(is_data).select(*cells, *also)
 
 

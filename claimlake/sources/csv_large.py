@@ -19,13 +19,13 @@ from claimlake.operators.running import Sweep, accumulate, running_max, running_
 from claimlake.runtime.scratch import materialize
 
 # Not a whole number, so that the ends of pieces cannot keep step with records of a fixed number of lines.
-_LINES_PER_PIECE = 100 * math.e
+_LINES_PER_PIECE = 2_000 * math.e
 
 _PIECE = ["file_path", "block", "piece"]
 
 
 def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
-    """Turn the lines of the text source, split at LF, into each record's quoted ``fields`` and ``is_header``.
+    """Turn the lines of the text source, split at LF, into each record's ``fields`` and ``is_header``.
 
     It is an error if a file ends inside a quoted field, or starts with a record of data.
     """
@@ -35,7 +35,7 @@ def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
     _refuse_broken_files(runs, header)
 
     deceptive = materialize(runs.where("hides_whole_lines").select(_PIECE))
-    in_place = numbered.where("is_whole").select(*_PIECE, "fields").join(deceptive, _PIECE, "left_anti")
+    in_place = numbered.where("is_whole").select(*_PIECE, "record").join(deceptive, _PIECE, "left_anti")
     texts = pieces.where("text <> ''").select(*_PIECE, "text")
     if not deceptive.isEmpty():
         read_again = numbered.select(*_PIECE, "line", "value").join(deceptive, _PIECE, "left_semi")
@@ -44,8 +44,9 @@ def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
 
     gathered = texts.join(runs, _PIECE).groupBy("file_path", "run").agg(_joined(_place(), F.col("text")).alias("text"))
     records = gathered.select("run", F.posexplode_outer(csv_syntax.split_records(F.col("text"))).alias("at", "record"))
-    moved = records.dropna().select(csv_syntax.split_fields(F.col("record")), F.expr("run = 0 AND at = 0"))
-    return in_place.select("fields", F.lit(False).alias("is_header")).union(moved)
+    moved = records.dropna().select("record", F.expr("run = 0 AND at = 0"))
+    every = in_place.select("record", F.lit(False).alias("is_header")).union(moved)
+    return every.select("is_header", once(csv_syntax.values_of(F.col("record"))).alias("fields"))
 
 
 def _place() -> Column:
@@ -57,23 +58,25 @@ def _joined(order: Column, text: Column) -> Column:
 
 
 def _numbered(lines: DataFrame, header: list[str]) -> DataFrame:
-    """Each line with its piece, its ``fields`` if it were a record, and whether it ``is_whole``. A header is not."""
+    """Each line with its piece, its ``record`` without the line end, and whether it ``is_whole``. A header is not."""
     counted = lines.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         "value",
     )
-    value, fields = F.col("value"), F.col("fields")
-    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    records = counted.withColumn("record", once(record))
-    split = records.withColumn("fields", once(csv_syntax.split_fields(F.col("record"))))
-    # The fields stop short of the line's end exactly if a quote opens and does not close.
-    opens = F.octet_length(F.array_join(fields, ",")) < F.octet_length("record")
-    is_data = (F.col("record") != "") & (F.lower(csv_syntax.unquote(F.get(fields, 0))) != header[0].lower())
-    is_whole = ~F.col("opens") & (F.array_size(fields) == len(header)) & is_data
+    value, record, opens = F.col("value"), F.col("record"), F.col("opens")
+    bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    width = F.when(record.contains('"'), F.array_size(csv_syntax.split_fields(record))).otherwise(commas + 1)
+    is_data = (record != "") & (_lead(record) != _lead(F.lit(header[0])))
+    marked = counted.withColumn("record", once(bare)).withColumn("opens", csv_syntax.ends_in_quote(record))
     piece = F.floor(F.col("line") / _LINES_PER_PIECE)
-    return split.withColumns({"opens": opens, "piece": piece}).withColumn("is_whole", is_whole)
+    return marked.withColumns({"piece": piece, "is_whole": ~opens & (width == len(header)) & is_data})
+
+
+def _lead(record: Column) -> Column:
+    return F.lower(F.replace(F.substring_index(record, ",", 1), F.lit('"')))
 
 
 def _pieces(numbered: DataFrame) -> DataFrame:

@@ -100,7 +100,7 @@ def read_text(request, spark, tmp_path):
     [
         ("a,b\n1,5.0\r\n2,NA\r\n", [("1", "5.0"), ("2", None)]),
         ('a,b\r\n1,"x\r"\r\n"y\r\nz",2\r\n"Bob" Smith,3\r\n', [("1", "x\r"), ("y\r\nz", "2"), ("Bob Smith", "3")]),
-        ("\r\n" * 600 + "a,b\r\na,b\r\n1,2\r", [("a", "b"), ("1", "2")]),
+        ("\r\n" * 12_000 + "a,b\r\na,b\r\n1,2\r", [("a", "b"), ("1", "2")]),
     ],
     ids=["mixed_line_ends", "quoted_returns", "blank_lines_first"],
 )

@@ -7,17 +7,16 @@ from claimlake.runtime.scratch import materialize
 from claimlake.runtime.sizes import fits_broadcast, is_small
 
 
-def split_repeats(rows: DataFrame, key: str, keys: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def split_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Part the rows that have a key into those whose key may occur more than once, and those whose key does not.
 
     Only the keys' 8-byte hashes are shuffled, a quarter of the size of an id. The hashes that
-    repeat then part a second scan, unless they are too many to broadcast. ``keys`` may be any
-    frame that is cheaper to read and has each key at least as often.
+    repeat then part a second scan, unless they are too many to broadcast.
     """
     keyed = rows.dropna(subset=key)
     if is_small(rows):
         return keyed, keyed.limit(0)
-    hashes = (keys or rows).dropna(subset=key).groupBy(F.xxhash64(key).alias("_hash")).count()
+    hashes = keyed.groupBy(F.xxhash64(key).alias("_hash")).count()
     repeated = materialize(hashes.where("count > 1").select("_hash"))
     if not fits_broadcast(repeated):
         return keyed, keyed.limit(0)

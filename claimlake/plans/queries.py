@@ -22,6 +22,7 @@ from claimlake.plans.history import PatientHistory
 from claimlake.plans.scale_out import Copies
 from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
+from claimlake.runtime.sizes import is_small
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, NEXT_PATIENTS, PATIENTS, TRANSACTIONS
 from claimlake.sources.extracts import Extracts
 from claimlake.sources.parquet import ParquetWarehouse
@@ -242,9 +243,8 @@ def transactions_dedupe(
     spark: SparkSession, folder: str, as_of: datetime | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the transaction fact with resent and corrected postings resolved to one row per id."""
-    raw = Extracts(spark, folder).bronze(TRANSACTIONS)
-    rows = silver.transactions_fact(raw, run_time(as_of))
-    return repairs.publish_resolved_transactions(rows, ParquetWarehouse.at(spark, target), ids=raw).rows
+    read, warehouse = Extracts(spark, folder).bronze, ParquetWarehouse.at(spark, target)
+    return repairs.publish_resolved_transactions(read, warehouse, run_time(as_of)).rows
 
 
 def encounters_upsert(
@@ -289,8 +289,10 @@ def claim_transactions(spark: SparkSession, folder: str, target: str | None = No
     """Store each posting together with its claim's billed total."""
     extracts = Extracts(spark, folder)
     totalled = silver.totalled_claims(extracts.bronze(CLAIMS), extracts.bronze(TRANSACTIONS))
-    claims = materialize(totalled.select("claim_id", "total_billed_amount", "transaction_count"))
-    hot_claims = hot_keys_by_count(claims, "claim_id", "transaction_count")
+    claims, hot_claims = totalled.select("claim_id", "total_billed_amount", "transaction_count"), None
+    if not is_small(claims):
+        claims = materialize(claims)
+        hot_claims = hot_keys_by_count(claims, "claim_id", "transaction_count")
     postings = cleaning.clean_transactions(extracts.bronze(TRANSACTIONS))
     table = ParquetWarehouse.at(spark, target).table(SILVER, wide_tables.CLAIM_TRANSACTIONS.name)
     table.create(wide_tables.claim_transactions(claims, postings, hot_claims))

@@ -1,6 +1,6 @@
 """Ways to publish a table that its contract would otherwise reject whole."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import partial
 
@@ -18,10 +18,11 @@ from claimlake.plans.silver import (
     PATIENTS_DIM,
     STANDARD_GENDERS,
     TRANSACTIONS_CONTRACT,
-    TRANSACTIONS_FACT,
+    transactions_fact,
 )
 from claimlake.runtime.scratch import materialize
 from claimlake.runtime.session import side_by_side
+from claimlake.sources.catalog import TRANSACTIONS, Source
 from claimlake.sources.warehouse import QUARANTINE, SILVER, Warehouse
 from claimlake.validation.publish import Outcome, publish
 
@@ -36,13 +37,12 @@ _POSTING_PRECEDENCE = (
 )
 
 
-def resolve_resends(transactions: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Reduce the transaction fact to one row per id, with the number of ``source_rows`` behind it.
+def resolve_resends(transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """The transaction fact of rows in bronze form with one row per id, and the number of ``source_rows`` behind it.
 
-    Only the rows of repeated ids are shuffled. Those are looked for in ``ids`` if it is given,
-    such as the rows before cleaning.
+    The repeated ids are picked out before any cell is converted, and only their rows are shuffled.
     """
-    resent, single = split_repeats(transactions, "transaction_id", ids)
+    resent, single = (transactions_fact(rows, as_of) for rows in split_repeats(transactions, "transaction_id"))
     latest = greatest_per_key(resent, ["transaction_id"], _POSTING_PRECEDENCE, F.count("*").alias("source_rows"))
     return single.withColumn("source_rows", F.lit(1)).unionByName(latest)
 
@@ -60,10 +60,10 @@ def triage_patients(patients: DataFrame) -> DataFrame:
     return lookup(distinct, contested, "patient_id").select(*patients.columns, reason.alias("reason"))
 
 
-def publish_resolved_transactions(transactions: DataFrame, target: Warehouse, ids: DataFrame | None = None) -> Outcome:
-    """Publish the transaction fact with one row per id."""
+def publish_resolved_transactions(read: Callable[[Source], DataFrame], target: Warehouse, as_of: datetime) -> Outcome:
+    """Publish the transaction fact with one row per id. ``read`` gives a source in bronze form."""
     table = target.table(SILVER, TRANSACTIONS_CONTRACT.table)
-    return publish(resolve_resends(transactions, ids), table, TRANSACTIONS_CONTRACT)
+    return publish(resolve_resends(read(TRANSACTIONS), as_of), table, TRANSACTIONS_CONTRACT)
 
 
 def publish_valid_patients(patients: DataFrame, target: Warehouse) -> Outcome:
@@ -83,8 +83,8 @@ def quarantined_patients(warehouse: Warehouse) -> DataFrame:
 
 
 REPAIRS = {
-    "patients": (PATIENTS_DIM, publish_valid_patients),
-    "transactions": (TRANSACTIONS_FACT, publish_resolved_transactions),
+    "patients": lambda read, target, as_of: publish_valid_patients(PATIENTS_DIM.build(read, as_of), target),
+    "transactions": publish_resolved_transactions,
 }
 
 
@@ -92,7 +92,6 @@ def repair_silver(warehouse: Warehouse, as_of: datetime, names: Iterable[str] =
     """Build the named tables from stored bronze once more, and publish them repaired."""
 
     def repair(name: str) -> Outcome:
-        table, publish_repaired = REPAIRS[name]
-        return publish_repaired(table.build(partial(read_bronze, warehouse), as_of), warehouse)
+        return REPAIRS[name](partial(read_bronze, warehouse), warehouse, as_of)
 
     return LayerRun(SILVER, warehouse, tuple(side_by_side(warehouse.spark, repair, sorted(set(names)))))

@@ -3,8 +3,8 @@
 Texts are cut into chunks of equal length at arbitrary places, and all chunks run through the
 compiled tokenizer side by side. Each gives a map from the state it is entered in to the state it
 leaves and the tokens it emits. Such maps compose associatively, so a parallel prefix scan yields
-the true state and the running count after every chunk (Hillis and Steele, "Data Parallel
-Algorithms", 1986). One endless word costs no more steps than many short texts.
+the count from every chunk on (Hillis and Steele, "Data Parallel Algorithms", 1986). One endless
+word costs hardly more steps than many short texts.
 """
 
 import re
@@ -22,6 +22,9 @@ from claimlake.llm.vocabularies import on_executors
 # The machine forgets its past at each word, so this much of a chunk's end nearly always tells how it is left.
 _LOOKBACK = 24
 
+# A chunk's number and a state are held as one integer.
+_STATES = 1 << 32
+
 # Enough chunks side by side that each step of the machine is one sizeable array operation.
 _SLICE_BYTES = 4 << 20
 
@@ -53,8 +56,8 @@ def count_tokens(machine: CountingTransducer, texts: list[str], chunk_chars: int
         special = re.compile("|".join(map(re.escape, sorted(machine.special_strings, key=len, reverse=True))))
         texts = [special.sub(SPECIAL_TOKEN, text) for text in texts]
     codes, offsets = code_points([text + END_OF_TEXT * (chunk_chars - len(text) % chunk_chars) for text in texts])
-    running = np.append(0, _prefix_scan(*_state_maps(machine, codes.reshape(-1, chunk_chars))))
-    return np.diff(running[offsets // chunk_chars])
+    to_the_end = _prefix_scan(*_state_maps(machine, codes.reshape(-1, chunk_chars)))
+    return -np.diff(to_the_end[offsets // chunk_chars])
 
 
 def _run(machine: CountingTransducer, states: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,33 +69,36 @@ def _run(machine: CountingTransducer, states: np.ndarray, chunks: np.ndarray) ->
 
 
 def _state_maps(machine: CountingTransducer, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each chunk's map, over all states in which the chunk before it can be left.
+    """The chunks' maps as one list of entries: a chunk, and a state in which the one before it can be left.
 
-    Entered in its ``j``-th state, chunk ``i`` emits ``counts[i, j]`` tokens and leaves in the next
-    chunk's state number ``leads_to[i, j]``. The first states are guesses; columns are added until
-    no map leads outside the next one.
+    Entry ``i`` emits ``counts[i]`` tokens and ``leads_to[i]`` an entry of the next chunk. First come
+    a guess for each chunk, which is right where a text starts, and an entry for the very end.
+    More are added until no map leads outside the next one.
     """
-    entry = np.full(len(chunks), START, dtype=np.int64)
-    entry[1:], _ = _run(machine, entry[1:], chunks[:-1, -_LOOKBACK:])
-    entries, exits, counts = (column[:, None] for column in (entry, *_run(machine, entry, chunks)))
-    while True:
-        matches = exits[:, :, None] == np.roll(entries, -1, axis=0)[:, None, :]
-        outside = ~matches.any(axis=2)
-        before = np.flatnonzero(outside.any(axis=1))
-        if not len(before):
-            return matches.argmax(axis=2), counts
-        entry = exits[before, outside[before].argmax(axis=1)]
-        entries, exits, counts = (np.column_stack([table, table[:, 0]]) for table in (entries, exits, counts))
-        entries[before + 1, -1] = entry
-        exits[before + 1, -1], counts[before + 1, -1] = _run(machine, entry, chunks[before + 1])
+    guesses = np.full(len(chunks) + 1, START, dtype=np.int64)
+    guesses[1:], _ = _run(machine, guesses[1:], chunks[:, -_LOOKBACK:])
+    entries = np.arange(len(guesses)) * _STATES + guesses
+    states, counts = _run(machine, guesses[:-1], chunks)
+    exits, counts = np.append(np.arange(1, len(guesses)) * _STATES + states, entries[-1]), np.append(counts, 0)
+    while len(missed := np.setdiff1d(exits, entries)):
+        new = np.setdiff1d(np.append(missed, _likewise(missed, guesses)), entries)
+        numbers, states = np.divmod(new[new < len(chunks) * _STATES], _STATES)
+        entries = np.append(entries, numbers * _STATES + states)
+        states, emitted = _run(machine, states, chunks[numbers])
+        exits, counts = np.append(exits, (numbers + 1) * _STATES + states), np.append(counts, emitted)
+    order = np.argsort(entries)
+    return order[np.searchsorted(entries, exits, sorter=order)], counts
+
+
+def _likewise(missed: np.ndarray, guesses: np.ndarray) -> np.ndarray:
+    """A missed state for every chunk with the same guess. In a long run of dashes, each would miss it in turn."""
+    wrong, firsts = np.unique(guesses[missed // _STATES], return_index=True)
+    alike = np.flatnonzero(np.isin(guesses, wrong))
+    return alike * _STATES + missed[firsts][np.searchsorted(wrong, guesses[alike])] % _STATES
 
 
 def _prefix_scan(leads_to: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Compose every map with all before it, doubling the reach each time; the tokens up to each chunk's end."""
-    reach = 1
-    while reach < len(counts):
-        through = leads_to[:-reach]
-        counts[reach:] = counts[:-reach] + np.take_along_axis(counts[reach:], through, axis=1)
-        leads_to[reach:] = np.take_along_axis(leads_to[reach:], through, axis=1)
-        reach *= 2
-    return counts[:, 0]
+    """Compose every map with all after it, doubling the reach each time; the tokens from each entry to the end."""
+    for _ in range(len(counts).bit_length()):
+        leads_to, counts = leads_to[leads_to], counts + counts[leads_to]
+    return counts

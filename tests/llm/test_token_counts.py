@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimlake.llm import queries, transducer
+from claimlake.llm import queries, token_counts, transducer
 from claimlake.llm.token_counts import count_tokens, with_token_counts
 from claimlake.llm.transducer import CountingTransducer
 from claimlake.llm.vocabularies import tokenizer_file
@@ -59,6 +59,14 @@ def test_states_are_carried_through_words_that_span_many_chunks():
     assert count_tokens(machine(), texts, 37).tolist() == library_counts(texts)
 
 
+def test_a_long_run_of_one_character_is_not_settled_chunk_by_chunk(monkeypatch):
+    passes, run = [], token_counts._run
+    monkeypatch.setattr(token_counts, "_run", lambda *arguments: passes.append(1) or run(*arguments))
+    texts = ["-" * 100_000, "x" + "a" * 100_001, "ab " + "=" * 100_003]
+    assert count_tokens(machine(), texts, 192).tolist() == library_counts(texts)
+    assert len(passes) < 20
+
+
 def test_characters_of_every_plane_are_classed_as_the_library_does():
     characters = [chr(code) for code in (*range(0x300), *range(0x300, 0xD800, 41), *range(0xE000, 0x110000, 997))]
     texts = [f"a{each}b 1{each}2 .{each}, {each}{each} " for each in characters]

@@ -28,6 +28,7 @@ _ENDED_BY = {
     "tbody": {"tbody", "tfoot"},
 }
 
+_OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and such a reference is no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -55,7 +56,9 @@ def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, parents first, and its blocks in order. Any markup is accepted, as a browser would."""
     reader = _Reader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.close()
+    # A tag or comment that never ends takes the rest of the page. Closing would retry it from every ``<`` in it.
+    if not _OPEN_MARKUP.match(reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 

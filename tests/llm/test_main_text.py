@@ -68,6 +68,11 @@ def test_huge_and_deep_pages_are_read_whole():
     assert main_text("<div>" * 30_000 + "Deep." + "</span>" * 30_000) == "Deep."
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!-- >", "</", "<?"])
+def test_markup_that_never_ends_is_dropped_at_once(opening):
+    assert main_text("<p>Kept.</p>" + opening * 200_000) == "Kept."
+
+
 FRAGMENTS = "<p> </p> <div> </div> <li> <td> <article> <header> <h1> </h1> <svg> </body> <![ <!-- & < > a .".split()
 
 

@@ -5,21 +5,30 @@ fingerprint picks one word and one point within its weight, by random numbers th
 word alone (Ioffe, "Improved Consistent Sampling, Weighted Minhash and L1 Sketching", 2010). Two
 texts agree on a sample with a probability equal to their generalised Jaccard similarity: the sum
 of the smaller weights over the sum of the larger.
+
+The random numbers are drawn once, into pools, and a word's hash picks its own stretch of each
+(Raff et al., "Engineering a Simplified 0-Bit Consistent Weighted Sampling", 2018).
 """
 
 from collections.abc import Mapping
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.arrays import list_column, mix32, mix64, owners_of, run_offsets, split_words, text_hashes
-from claimlake.llm.tasks import text_of, with_results
+from claimlake.llm.tasks import SLICE_BYTES, text_of, with_results
+
+# So many bits of a term's hash pick its place in each of the four pools.
+_POOL_BITS = 16
 
-# Large slices pay, because the random numbers of a word are drawn once for all texts that have it.
-_SLICE_BYTES = 4 << 20
+# The numbers of so many terms stay in the processor's cache.
+_TERMS_AT_A_TIME = 512
 
 
 def with_fingerprints(
@@ -43,7 +52,7 @@ def with_fingerprints(
         return [list_column(part.ravel(), offsets) for part in np.split(signatures, len(texts))]
 
     schema = ", ".join(f"`{name}` array<int>" for name in columns.values())
-    slice_bytes = _SLICE_BYTES * len(columns)
+    slice_bytes = SLICE_BYTES * len(columns)
     return with_results(documents, fingerprints, schema, *map(text_of, columns), slice_bytes=slice_bytes)
 
 
@@ -75,24 +84,43 @@ def text_signatures(texts: pa.Array, samples: int) -> np.ndarray:
 def weighted_samples(
     terms: np.ndarray, weights: np.ndarray, entries: np.ndarray, starts: np.ndarray, samples: int
 ) -> np.ndarray:
-    """Sample bags of hashed ``terms`` with positive ``weights``. A bag is the ``entries`` between two starts."""
-    log_weights = np.log(weights, dtype=np.float32)
-    high, low = (terms >> 32).astype(np.uint32), terms.astype(np.uint32)
-    seeds = iter(mix64(np.arange(1, 5 * samples + 1, dtype=np.uint64)).astype(np.uint32) | 1)
-
-    def uniform() -> np.ndarray:
-        bits = mix32(high * next(seeds) + low)
-        return ((bits >> 8) | 1).view(np.int32).astype(np.float32) * np.float32(2**-24)
-
-    signatures = np.empty((samples, len(starts)), dtype=np.uint32)
-    contests = np.empty((len(terms), 2), dtype="<u4")
-    for sample in range(samples):
-        # Minus the logarithm of the product of two uniform numbers is Gamma(2, 1).
-        step, scale, shift = -np.log(uniform() * uniform()), -np.log(uniform() * uniform()), uniform()
-        level = np.floor(log_weights / step + shift)
-        rank = scale * np.exp(step * (shift - level - 1))
-        # Positive floats sort as their bits do, so the least 64-bit value has the winner's sample in its low half.
-        contests[:, 0] = mix32(level.astype(np.int32).view(np.uint32) * (high | 1) + low)
-        contests[:, 1] = rank.view(np.uint32)
-        signatures[sample] = np.minimum.reduceat(contests.view("<u8").ravel().take(entries), starts)
-    return signatures.T.view(np.int32)
+    """Sample bags of hashed ``terms`` with positive ``weights``. A bag is the ``entries`` between two starts.
+
+    A sample is the term, and the level within its weight, that has the least rank. A rank depends
+    on those two alone, so it also serves as their name.
+    """
+    hashes, log_weights = mix64(terms)[entries], np.log(weights).astype(np.float32)[entries]
+    places = np.array([hashes >> _POOL_BITS * pool & (1 << _POOL_BITS) - 1 for pool in range(4)], dtype=np.intp)
+    least = np.full((len(starts), samples), np.inf, dtype=np.float32)
+    for own, (start, stop) in zip(least, pairwise([*starts.tolist(), len(entries)])):
+        for first in range(start, stop, _TERMS_AT_A_TIME):
+            part = slice(first, min(first + _TERMS_AT_A_TIME, stop))
+            np.minimum(own, _ranks(places[:, part], log_weights[part], samples).min(axis=0), out=own)
+    return mix32(least.view(np.uint32)).view(np.int32)
+
+
+def _ranks(places: np.ndarray, log_weights: np.ndarray, samples: int) -> np.ndarray:
+    """The rank of each term in each sample: a gamma ``scale`` over the end of the step that holds its weight.
+
+    On a logarithmic axis the steps have a Gamma(2, 1) length: the sum of two exponential numbers,
+    which say how far one step reaches below and above the weight 1. So that weight needs no logarithm.
+    """
+    scales, even, odd, exponentials = _pools(samples)
+    # The least of these wins in a long text. Two pools together have far finer values than one could hold.
+    uniform = (even[places[1]] ^ odd[places[2]]).astype(np.float32)
+    ranks = scales[places[0]] * uniform
+    others = np.flatnonzero(log_weights)
+    below = exponentials[places[3, others]]
+    step = below - np.log(uniform[others] * np.float32(2**-31))
+    ranks[others] *= np.exp(-step * np.floor((log_weights[others, None] + below) / step))
+    return ranks
+
+
+@cache
+def _pools(samples: int) -> tuple[np.ndarray, ...]:
+    """Overlapping rows of ``samples`` numbers: Gamma(2, 1), even and odd ones of 31 bits, and exponential."""
+    bits = mix64(np.arange(1, 5 * ((1 << _POOL_BITS) + samples - 1) + 1, dtype=np.uint64)).reshape(5, -1)
+    exponentials = -np.log(((bits[:3] >> 12) + 0.5) * 2.0**-52).astype(np.float32)
+    integers = (bits[3:] >> 33).astype(np.int32)
+    pools = exponentials[0] + exponentials[1], integers[0] & ~1, integers[1] | 1, exponentials[2]
+    return tuple(sliding_window_view(pool, samples) for pool in pools)

@@ -39,6 +39,15 @@ def test_weights_need_not_be_whole_numbers():
     assert (one == another).mean() == pytest.approx(1.3 / 3.4, abs=0.025)
 
 
+def test_the_rate_holds_for_bags_with_more_terms_than_a_pool_has_numbers():
+    rare, frequent = 100_000, 50
+    terms = np.arange(rare + frequent, dtype=np.uint64)
+    weights = np.where(terms < rare, 1, rare // frequent)
+    entries = np.append(np.arange(len(terms)), np.arange(rare, len(terms)))
+    whole, frequent_only = weighted_samples(terms, weights, entries, np.array([0, len(terms)]), 2_000)
+    assert (whole == frequent_only).mean() == pytest.approx(0.5, abs=0.035)
+
+
 def test_the_samples_of_a_fingerprint_are_independent():
     pairs = [(f"a{at} a{at} b{at} c{at}", f"a{at} b{at} b{at} d{at}") for at in range(2_000)]
     ones, others = (text_signatures(pa.array(side), 128) for side in zip(*pairs))

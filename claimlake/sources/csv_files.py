@@ -45,16 +45,22 @@ def read_csv(spark: SparkSession, path: str, split_above: int = SPLIT_ABOVE_BYTE
     ends inside a quoted field, or one whose header differs from its neighbours', fails the read
     rather than lose or misplace cells. A file of over ``split_above`` bytes is read by many tasks.
     """
-    header, lines = read_header(spark, path), spark.read.text(path, lineSep="\n")
-    is_large = F.col("_metadata.file_size") > split_above
-    cells = read_file_by_file(spark.read, path, header, ~is_large).drop(FILE_NAME)
-    if input_bytes(lines) > split_above and not lines.where(is_large).isEmpty():
-        cells = cells.union(_cells(split_into_records(lines.where(is_large), header), header))
-    return nullify_missing(cells)
+    return nullify_missing(read_cells(spark, [path], read_header(spark, path), split_above).drop(FILE_NAME))
+
+
+def read_cells(spark: SparkSession, paths: list[str], header: list[str], split_above: int) -> DataFrame:
+    """The cells, as written, of files of any size that have the given header, and each row's ``FILE_NAME``."""
+    lines, is_large = spark.read.text(paths, lineSep="\n"), F.col("_metadata.file_size") > split_above
+    cells = read_file_by_file(spark.read, paths, header, ~is_large)
+    if input_bytes(lines) <= split_above or lines.where(is_large).isEmpty():
+        return cells
+    records = split_into_records(lines.where(is_large), header)
+    named = records.withColumn(FILE_NAME, F.substring_index("file_path", "/", -1))
+    return cells.union(_cells(named, header, FILE_NAME))
 
 
 def read_file_by_file(
-    reader: DataFrameReader | DataStreamReader, path: str, header: list[str], chosen: Column
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], header: list[str], chosen: Column
 ) -> DataFrame:
     """The cells of the ``chosen`` files and each row's ``FILE_NAME``. Each file is parsed in the task that reads it."""
     texts = reader.text(path, wholetext=True).where(chosen)

@@ -25,7 +25,7 @@ _PIECE = ["file_path", "block", "piece"]
 
 
 def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
-    """Turn the lines of the text source, split at LF, into each record's ``fields`` and ``is_header``.
+    """Turn the lines of the text source, split at LF, into each record's ``file_path``, ``fields`` and ``is_header``.
 
     It is an error if a file ends inside a quoted field, or starts with a record of data.
     """
@@ -43,10 +43,10 @@ def split_into_records(lines: DataFrame, header: list[str]) -> DataFrame:
         texts = texts.join(deceptive, _PIECE, "left_anti").union(entire)
 
     gathered = texts.join(runs, _PIECE).groupBy("file_path", "run").agg(_joined(_place(), F.col("text")).alias("text"))
-    records = gathered.select("run", F.posexplode_outer(csv_syntax.split_records(F.col("text"))).alias("at", "record"))
-    moved = records.dropna().select("record", F.expr("run = 0 AND at = 0"))
-    every = in_place.select("record", F.lit(False).alias("is_header")).union(moved)
-    return every.select("is_header", once(csv_syntax.values_of(F.col("record"))).alias("fields"))
+    each = F.posexplode_outer(csv_syntax.split_records(F.col("text"))).alias("at", "record")
+    moved = gathered.select("file_path", "run", each).dropna().selectExpr("file_path", "record", "run = 0 AND at = 0")
+    every = in_place.select("file_path", "record", F.lit(False).alias("is_header")).union(moved)
+    return every.select("file_path", "is_header", once(csv_syntax.values_of(F.col("record"))).alias("fields"))
 
 
 def _place() -> Column:

@@ -1,9 +1,12 @@
 """Files that keep arriving in a folder, as a stream of rows in bronze form."""
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from claimlake.functions.cells import nullify_missing
 from claimlake.sources import csv_files
@@ -11,20 +14,26 @@ from claimlake.sources.catalog import Source, text_schema
 
 FILE_FORMATS = ("csv", "parquet")
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class Inbox:
     """The folder in which files arrive, in one subfolder per source table.
 
     CSV files have the source's standard columns or, if ``headers_like`` names the folder of a
-    sample delivery, the header of the file there. One task holds each CSV file whole, so files of
-    more than a few hundred megabytes are for a batch load.
+    sample delivery, the header of the file there. On its way into bronze, a CSV file of over
+    ``split_above`` bytes is read by many tasks. The other jobs hold each CSV file in one task, so
+    give them Parquet if files exceed a few hundred megabytes. For them no path may hold a wildcard
+    character such as ``*`` or ``[``, or Spark reads the other files of its batch twice.
     """
 
     folder: str
     file_format: str = "csv"
     files_per_batch: int | None = None
     headers_like: str | None = None
+    split_above: int = csv_files.SPLIT_ABOVE_BYTES
 
 
 def read_arrivals(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
@@ -32,25 +41,50 @@ def read_arrivals(spark: SparkSession, inbox: Inbox, source: Source) -> DataFram
 
     A stream has one schema, so a CSV file with other columns stops it rather than fill the wrong ones.
     """
-    records = _records(spark, inbox, source)
+    reader, folder = _reader(spark, inbox), f"{inbox.folder}/{source.name}"
+    if inbox.file_format == "csv":
+        records = csv_files.read_file_by_file(reader, folder, _header(spark, inbox, source), F.lit(True))
+    else:
+        rows = reader.load(folder, inbox.file_format, text_schema(source.columns))
+        records = rows.withColumn(csv_files.FILE_NAME, F.col("_metadata.file_name"))
+    return _in_bronze_form(records, source)
+
+
+def watch_csv(spark: SparkSession, inbox: Inbox, source: Source) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """A stream of the paths of arriving CSV files, and a function from a batch of it to the rows of ``read_arrivals``.
+
+    That function divides a large file among many tasks, which takes more passes than a stream's
+    own plan can make. It collects only the batch's paths, which Spark has listed already.
+    """
+    header = _header(spark, inbox, source)
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        # If one name holds a wildcard, Spark lists the batch's other files twice.
+        paths = sorted({_WILDCARD.sub(r"\\\g<0>", file.path) for file in batch.collect()})
+        return _in_bronze_form(csv_files.read_cells(spark, paths, header, inbox.split_above), source)
+
+    files = _reader(spark, inbox).load(f"{inbox.folder}/{source.name}", "binaryFile", _FILE_SCHEMA)
+    return files.select("path"), rows_of
+
+
+def _reader(spark: SparkSession, inbox: Inbox) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", inbox.files_per_batch) if inbox.files_per_batch else reader
+
+
+def _header(spark: SparkSession, inbox: Inbox, source: Source) -> list[str]:
+    sample = inbox.headers_like and f"{inbox.headers_like}/{source.file_name}"
+    return csv_files.read_header(spark, sample) if sample else list(source.columns)
+
+
+def _in_bronze_form(records: DataFrame, source: Source) -> DataFrame:
+    records = csv_files.normalize_headers(records)
     source.check_header(records.columns)
     absent = {name: F.lit(None).cast("string") for name in source.columns if name not in records.columns}
     rows = records.withColumns(absent).select(*source.columns, F.col(csv_files.FILE_NAME).alias("source_file"))
     return nullify_missing(source.rename(rows), source.bronze_columns)
 
 
-def _records(spark: SparkSession, inbox: Inbox, source: Source) -> DataFrame:
-    reader, folder = spark.readStream, f"{inbox.folder}/{source.name}"
-    if inbox.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", inbox.files_per_batch)
-    if inbox.file_format != "csv":
-        rows = reader.load(folder, inbox.file_format, text_schema(source.columns))
-        return rows.withColumn(csv_files.FILE_NAME, F.col("_metadata.file_name"))
-    sample = inbox.headers_like and f"{inbox.headers_like}/{source.file_name}"
-    header = csv_files.read_header(spark, sample) if sample else list(source.columns)
-    return csv_files.normalize_headers(csv_files.read_file_by_file(reader, folder, header, F.lit(True)))
-
-
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first comes. Needs update mode.
 

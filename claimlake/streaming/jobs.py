@@ -21,9 +21,9 @@ from claimlake.plans.silver import transactions_fact
 from claimlake.sources.catalog import CLAIMS, ENCOUNTERS, SOURCES, TRANSACTIONS, Source
 from claimlake.sources.parquet import LIVE, ParquetWarehouse
 from claimlake.sources.warehouse import BRONZE, GOLD, QUARANTINE, SILVER
-from claimlake.streaming.arrivals import Inbox, first_arrivals, read_arrivals
+from claimlake.streaming.arrivals import Inbox, first_arrivals, read_arrivals, watch_csv
 from claimlake.streaming.matching import StayMatcher
-from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable
+from claimlake.streaming.sinks import AppendTable, RunOptions, UpsertTable, start_stream
 
 
 def wait_for(queries: Iterable[StreamingQuery]) -> None:
@@ -68,9 +68,16 @@ class LiveJobs(LiveTables):
 
     def start_bronze(self, source: Source) -> list[StreamingQuery]:
         """Append each arriving file of a source to bronze, unchanged and with lineage."""
-        arrivals = self._arrivals(source).withColumnRenamed("source_file", "_file")
-        rows = add_lineage(arrivals, F.col("_file"), self._as_of).drop("_file")
-        return [self.bronze(source).follow(rows, "append", self._options)]
+        bronze, rows = self.bronze(source), self._with_lineage(self._arrivals(source))
+        if self._inbox.file_format != "csv":
+            return [bronze.follow(rows, "append", self._options)]
+        paths, rows_of = watch_csv(self._warehouse.spark, self._inbox, source)
+
+        def write(arrived: DataFrame, batch: int) -> None:
+            bronze.write_batch(self._with_lineage(rows_of(arrived)), batch)
+
+        bronze.create_for(rows)
+        return [start_stream(paths, "append", write, bronze.table, self._options)]
 
     def start_transactions(self) -> list[StreamingQuery]:
         """Clean transactions, dropping resends however late they come, and quarantine the unusable."""
@@ -118,5 +125,9 @@ class LiveJobs(LiveTables):
         encounters = cleaning.clean_encounters(self._arrivals(ENCOUNTERS))
         return [StayMatcher(self.claims_in_stays).follow(claims, encounters, self._options)]
 
+    def _with_lineage(self, arrivals: DataFrame) -> DataFrame:
+        renamed = arrivals.withColumnRenamed("source_file", "_file")
+        return add_lineage(renamed, F.col("_file"), self._as_of).drop("_file")
+
     def _arrivals(self, source: Source) -> DataFrame:
         return read_arrivals(self._warehouse.spark, self._inbox, source)

@@ -126,6 +126,23 @@ def test_a_senders_own_header_is_declared_by_a_sample(warehouse, tmp_path, line_
     assert stored == [("y1", "Alpha\r\nCare", None, "first.csv")]
 
 
+def test_a_large_arriving_file_enters_bronze_through_many_tasks(spark, warehouse, tmp_path):
+    large = [(f"y{number}", f"Plan\r\n{number}" if number % 7 else "Plain", "PRIVATE") for number in range(900)]
+    header, folder = "id,name,ownership\n", tmp_path / "payers"
+    folder.mkdir()
+    (folder / "empty.csv").touch()
+    live = LiveJobs(Inbox(str(tmp_path), split_above=1_000), warehouse, AS_OF)
+    wait_for(live.start_bronze(PAYERS))
+    (folder / "large.csv").write_text(header + "".join('{},"{}",{}\n'.format(*row) for row in large), newline="")
+    (folder / "small [1]*.csv").write_text(f"{header}z,Small,PUBLIC\n")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "6000"}):
+        wait_for(live.start_bronze(PAYERS))
+    stored = live.bronze(PAYERS).read()
+    assert bag(stored, *PAYERS.bronze_columns) == Counter([*large, ("z", "Small", "PUBLIC")])
+    written = bag(stored.where("source_file = 'large.csv'").select(F.input_file_name()))
+    assert len(written) > 3 and written.total() == len(large)
+
+
 def test_a_sample_without_a_required_column_is_refused(warehouse, tmp_path):
     (tmp_path / "payers").mkdir()
     (tmp_path / "payers.csv").write_text("id,ownership\n")

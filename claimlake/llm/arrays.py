@@ -42,6 +42,13 @@ def run_offsets(*ordered: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*ordered)), len(ordered[0]))
 
 
+def pairs_within(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The earlier and the later element of every pair that lies in one run. Runs must be short."""
+    pair_offsets = offsets_of(offsets[1:][owners_of(offsets)] - np.arange(offsets[-1]) - 1)
+    earlier = owners_of(pair_offsets)
+    return earlier, earlier + 1 + np.arange(len(earlier)) - pair_offsets[earlier]
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """One Arrow list for each run of values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
-from claimlake.llm.arrays import run_offsets
+from claimlake.llm.arrays import pairs_within, run_offsets
 from claimlake.llm.buckets import Entries, shared_buckets
 from claimlake.llm.linking import LINK_SCHEMA, Links, complete_components, components, link_tiles
 from claimlake.llm.minhash import LineSimilarity
@@ -116,7 +116,7 @@ def _alike_lines(members: DataFrame, candidates: DataFrame, similarity: LineSimi
     known = components(map_batches(compared.select("node", "neighbour", "line", "other"), verify, LINK_SCHEMA))
 
     def link(tiles: DataFrame) -> DataFrame:
-        with_texts = tiles.join(texts, "node").select("tile", "node", "line")
+        with_texts = tiles.join(texts, "node").select("tile", "node", "component", "line")
         return link_tiles(with_texts, partial(_alike_in_tiles, similarity=similarity))
 
     crowded = members.where("NOT is_pair").select("bucket", F.col("member").alias("hash"))
@@ -132,9 +132,14 @@ def _alike_pairs(batches: Batches, similarity: LineSimilarity) -> Iterator[Links
 
 
 def _alike_in_tiles(rows: pa.RecordBatch, similarity: LineSimilarity) -> Links:
-    nodes, lines = rows["node"].to_numpy(), rows["line"].to_numpy(zero_copy_only=False)
-    tiles = pairwise(run_offsets(rows["tile"].to_numpy()))
-    ends = np.concatenate([start + np.argwhere(similarity.alike_matrix(lines[start:stop])) for start, stop in tiles])
+    """Sift the unconnected pairs of all tiles at once, and verify only the lines of those that remain."""
+    tiles, nodes, known, lines = (column.to_numpy(zero_copy_only=False) for column in rows.columns)
+    earlier, later = pairs_within(run_offsets(tiles))
+    unconnected = np.column_stack([earlier, later])[known[earlier] != known[later]]
+    hopeful = np.unique(unconnected[similarity.may_be_alike(lines, unconnected)])
+    groups = (hopeful[start:stop] for start, stop in pairwise(run_offsets(tiles[hopeful])))
+    found = (group[np.argwhere(similarity.alike_matrix(lines[group]))] for group in groups)
+    ends = np.concatenate([np.empty((0, 2), dtype=np.intp), *found])
     return nodes[ends[:, 0]], nodes[ends[:, 1]]
 
 

@@ -14,6 +14,7 @@ _EMPTY = np.iinfo(np.uint32).max
 _MATRIX_CELLS = 1 << 22
 
 _BITMAP_BITS = 11
+_PAIRS_AT_A_TIME = 2_048
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ class LineSimilarity:
         bins = self.bands * self.band_rows
         codes, offsets, overhang = self._characters(lines)
         hashes = window_hashes(codes, self.shingle_chars) >> 1
-        cells = np.repeat(np.arange(len(lines)) * bins, np.diff(offsets)) + ((hashes & 0xFFFF) * bins >> 16)
+        cells = np.repeat(np.arange(len(lines), dtype=np.uint32) * bins, np.diff(offsets))
+        cells += (hashes & 0xFFFF) * bins >> 16
         hashes[overhang] = _EMPTY
         least = np.full(len(lines) * bins, _EMPTY, dtype=np.uint32)
         np.minimum.at(least, cells, hashes)
@@ -60,14 +62,15 @@ class LineSimilarity:
         for leaps in _donor_leaps(bins):
             if not len(empty):
                 break
-            dense[empty] = borrowed = least[empty + leaps[own_bins]]
-            empty, own_bins = empty[borrowed == _EMPTY], own_bins[borrowed == _EMPTY]
+            dense[empty] = borrowed = least.take(empty + leaps.take(own_bins))
+            unfilled = np.flatnonzero(borrowed == _EMPTY)
+            empty, own_bins = empty.take(unfilled), own_bins.take(unfilled)
         return dense.reshape(len(lines), bins)
 
     def alike_pairs(self, lines: Sequence[str], others: Sequence[str]) -> np.ndarray:
         """Whether each line is alike to the one at the same place in ``others``."""
         pairs = np.array([lines, others], dtype=object).T
-        alike = self._may_be_alike(pairs.ravel())
+        alike = self.may_be_alike(pairs.ravel(), np.arange(pairs.size).reshape(-1, 2))
         if alike.any():
             shingles, offsets, bits = self._shingles(pairs[alike].ravel())
             sides = np.arange(len(offsets) - 1)
@@ -97,8 +100,8 @@ class LineSimilarity:
             both += holds @ holds.T
         return np.triu(both / (sizes[:, None] + sizes - both) >= self.threshold, 1)
 
-    def _may_be_alike(self, lines: Sequence[str]) -> np.ndarray:
-        """Rule out pairs of consecutive lines by bitmaps of their hashed shingles, which needs no sorting.
+    def may_be_alike(self, lines: Sequence[str], pairs: np.ndarray) -> np.ndarray:
+        """Rule out ``pairs``, rows of two line numbers, by bitmaps of their hashed shingles, which needs no sorting.
 
         Two sets differ in at least as many shingles as their bitmaps do in bits, so no alike pair is ruled out.
         """
@@ -106,10 +109,15 @@ class LineSimilarity:
         cells = np.repeat(np.arange(len(lines)) << _BITMAP_BITS, np.diff(offsets))
         cells += window_hashes(codes, self.shingle_chars) >> (32 - _BITMAP_BITS)
         cells[overhang] = cells[offsets[:-1, None]]
-        bitmaps = np.zeros((len(lines), 1 << _BITMAP_BITS), dtype=bool)
-        bitmaps.ravel()[cells] = True
-        differing = np.bitwise_count((bitmaps[::2] ^ bitmaps[1::2]).view(np.uint64)).sum(axis=1)
-        return differing * (1 + self.threshold) <= (1 - self.threshold) * np.diff(offsets[::2]) + 1e-9
+        marks = np.zeros(len(lines) << _BITMAP_BITS, dtype=bool)
+        marks[cells] = True
+        bitmaps = np.packbits(marks).view(np.uint64).reshape(len(lines), -1)
+        differing = np.empty(len(pairs))
+        for first in range(0, len(pairs), _PAIRS_AT_A_TIME):
+            ones, others = bitmaps.take(pairs[first : first + _PAIRS_AT_A_TIME].T, axis=0)
+            differing[first : first + _PAIRS_AT_A_TIME] = np.bitwise_count(ones ^ others).sum(axis=1)
+        most_shingles = np.diff(offsets) - self.shingle_chars + 1
+        return differing * (1 + self.threshold) <= (1 - self.threshold) * most_shingles[pairs].sum(axis=1) + 1e-9
 
     def _characters(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lines' code points and offsets, and the positions too near a line's end to start a shingle."""

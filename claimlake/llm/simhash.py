@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.functions.cells import quoted
-from claimlake.llm.arrays import offsets_of, owners_of, run_offsets
+from claimlake.llm.arrays import owners_of, pairs_within, run_offsets
 from claimlake.llm.linking import Links, complete_components, components, link_tiles
 from claimlake.llm.tasks import text_of, with_results
 from claimlake.operators.skew import lookup
@@ -135,9 +135,7 @@ def _close_pairs(rows: pa.RecordBatch, max_distance: int) -> Links:
     order = np.argsort(terms, kind="stable")
     postings, lists = holders[order], run_offsets(terms[order])
 
-    pair_offsets = offsets_of(lists[1:][owners_of(lists)] - np.arange(len(postings)) - 1)
-    earlier = owners_of(pair_offsets)
-    later = earlier + 1 + np.arange(len(earlier)) - pair_offsets[earlier]
+    earlier, later = pairs_within(lists)
     pairs, tallies = np.unique(postings[earlier] * len(nodes) + postings[later], return_counts=True)
     left, right = np.divmod(pairs, len(nodes))
 

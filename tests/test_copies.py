@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from claimlake.operators.copies import PASS_ROWS_SETTING, family_of, shuffling_copies
 from claimlake.operators.skew import FAMILY, join_either_skewed
-from claimlake.plans import scale_out, wide_tables
-from claimlake.plans.silver import CLAIMS_FACT, PATIENTS_DIM
+from claimlake.plans import scale_out, wide_tables, workload
+from claimlake.plans.silver import CLAIMS_FACT, ENCOUNTERS_FACT, PATIENTS_DIM
 from claimlake.runtime.session import temporary_settings
-from tests.support import bag, plan_of
+from claimlake.sources.layouts import JoinLayout
+from tests.support import bag, plan_of, rows_of
 
 
 def made_up_ids(spark, count, **distinct):
@@ -51,3 +52,38 @@ def test_copies_are_shuffled_once_and_by_family(spark):
     shuffles = [line for line in plan.splitlines() if "hashpartitioning" in line]
     assert len(shuffles) == 2 and all(FAMILY in line and "claim_id" not in line for line in shuffles)
     assert "Broadcast" not in plan
+
+
+def test_copies_are_laid_out_side_by_side_and_give_the_same_answers(spark, warehouse, tmp_path, any_size):
+    people = [("busy", "Male"), ("twice", "Male"), ("twice", "Male"), ("alone", "Female"), (None, "Male")]
+    visits = [("e", "busy", "EMERGENCY", "Hospitalization", 1.0)] * 20 + [
+        ("f", "twice", "OUTPATIENT", "Patient-initiated visit", 1.0),
+        ("g", "unknown", "EMERGENCY", None, 1.0),
+        ("h", None, None, None, 1.0),
+    ]
+    columns = ["encounter_id", "patient_id", "encounter_type", "description", "total_claim_cost"]
+    tables = {
+        PATIENTS_DIM: scale_out.multiply(spark.createDataFrame(people, ["patient_id", "gender"]), 7),
+        ENCOUNTERS_FACT: scale_out.multiply(spark.createDataFrame(visits, columns), 3),
+    }
+    for table, rows in tables.items():
+        warehouse.table("silver", scale_out.SCALED_TABLES[table]).create(rows)
+    with temporary_settings(spark, {PASS_ROWS_SETTING: "40"}):
+        timings = scale_out.tune_copies(warehouse, f"{tmp_path}/layouts")
+    expected = {
+        "join_count": 22 * 3,
+        "filter_equals": 3,
+        "filter_contains": 20 * 3,
+        "union_all": 4 * 7 + 21 * 3,
+        "union_distinct": 2 * 7 + 1 + 2 * 3,
+    }
+    assert set(rows_of(timings, "query_name", "rows_before", "rows_after")) == {(k, n, n) for k, n in expected.items()}
+
+    layout = JoinLayout(spark, f"{tmp_path}/layouts/by_patient")
+    patients = layout.apply(lambda left, _: left.withColumn("file", F.input_file_name()))
+    assert bag(patients, "patient_id", "gender") == bag(tables[PATIENTS_DIM])
+    assert list(bag(patients.where("gender = 'Female'"), "file").values()) == [7]
+    plans = []
+    with shuffling_copies(spark, 0):
+        layout.apply(lambda *sides: plans.append(plan_of(workload.pairs_per_copied_patient(*sides))) or sides[0])
+    assert "Exchange" not in plans[0]

@@ -87,3 +87,15 @@ def test_copies_are_laid_out_side_by_side_and_give_the_same_answers(spark, wareh
     with shuffling_copies(spark, 0):
         layout.apply(lambda *sides: plans.append(plan_of(workload.pairs_per_copied_patient(*sides))) or sides[0])
     assert "Exchange" not in plans[0]
+
+
+@pytest.mark.parametrize("copies", [399, 400, 401, 1_234])
+def test_every_copy_is_made_once_wherever_the_last_batch_ends(spark, copies):
+    made = scale_out.multiply(spark.range(1).select(F.lit("a").alias("claim_id")), copies)
+    assert bag(made) == {(f"{number}_a",): 1 for number in range(1, copies + 1)}
+
+
+def test_many_copies_are_small_even_in_snappy_files(spark, tmp_path):
+    patients = scale_out.multiply(made_up_ids(spark, 500, patient_id=500, payer_id=5), 2_000)
+    patients.write.parquet(f"{tmp_path}/copies", compression="snappy")
+    assert bytes_in(tmp_path) < 5 * 500 * 2_000

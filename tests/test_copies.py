@@ -99,3 +99,9 @@ def test_many_copies_are_small_even_in_snappy_files(spark, tmp_path):
     patients = scale_out.multiply(made_up_ids(spark, 500, patient_id=500, payer_id=5), 2_000)
     patients.write.parquet(f"{tmp_path}/copies", compression="snappy")
     assert bytes_in(tmp_path) < 5 * 500 * 2_000
+
+
+def test_rows_that_share_a_key_are_copied_side_by_side(spark, tmp_path):
+    postings = scale_out.multiply(made_up_ids(spark, 4_000, transaction_id=4_000, claim_id=1_000), 100)
+    postings.write.parquet(f"{tmp_path}/copies", compression="snappy")
+    assert bytes_in(tmp_path) < 7 * 4_000 * 100
